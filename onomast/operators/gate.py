@@ -45,7 +45,8 @@ def judge_files(log_rows: DataFrame, rejected_rows: DataFrame, manifest: Manifes
     )
     counts = rejected_rows.groupBy("source_id", "file_log_id").agg(F.count("*").alias("rejected"))
     fails, pct = exceeds_threshold("rejected", "total"), rejected_pct("rejected", "total")
-    reason = F.format_string("%d of %d rows were rejected: %.1f%%, allowed %d%%", "rejected", "total", pct, "threshold")
+    figures = F.format_string("%d of %d rows were rejected; at most %d%% may be", "rejected", "total", "threshold")
+    reason = F.when(F.col("total") == 0, F.concat(F.lit("No row was loaded: "), figures)).otherwise(figures)
     return (
         files.join(counts, ["source_id", "file_log_id"], "left")
         .fillna(0, "rejected")

@@ -28,6 +28,8 @@ CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # The default is NUL, which would then vanish before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "quoteAll": "true",
