@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
@@ -19,7 +20,9 @@ from onomast.session import in_parallel
 from onomast.sources.pages import PAGE_READERS
 from onomast.tables import KINDS, RELEASE_FILES, SCRAPE_TARGETS, WIKI_PAGES, Table
 from onomast.views import Views
-from onomast.warehouse import Scope, Warehouse
+from onomast.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
 
 RUN_LOG = Table(
     "run_log",
@@ -50,10 +53,13 @@ def run_sources(
     sources = Views(warehouse, now).manifest.only(source_ids)
     outcomes = load(warehouse, _take_in(warehouse, sources, now, site, landing_files), now, force)
     report = _audit(warehouse, sources, outcomes, now)
+    failed_steps = dict(report.where("failed_step IS NOT NULL").select("source_id", "failed_step").collect())
+    for source_id, step in sorted(failed_steps.items()):
+        logger.warning("Source %s %s the step %s", source_id, "was stopped by" if strict else "failed", step)
     if not strict:
         refresh_marts(warehouse, now, None if source_ids is None else sources)
-    elif through := Scope.of(report.where("failed_step IS NULL"), "source_id").values:
-        refresh_marts(warehouse, now, sources.only(through))
+    elif through := sources.where(lambda source: source.source_id not in failed_steps):
+        refresh_marts(warehouse, now, through)
     return report
 
 

@@ -52,4 +52,5 @@ def _strongest_neighbours(names: DataFrame) -> DataFrame:
     same_length = F.min(node).over(same_rest.orderBy("cut").rangeBetween(0, 0))
     shorter = F.min(F.when(cut == 0, node)).over(same_rest)
     strongest = F.when(cut == 0, F.min(node).over(same_rest)).otherwise(F.least(same_length, shorter))
-    return variants.select("node", strongest.alias("parent")).groupBy("node").agg(F.min("parent").alias("parent"))
+    offers = variants.withColumn("parent", strongest).where("cut = 0 OR parent < node")
+    return offers.groupBy("node").agg(F.min("parent").alias("parent"))

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ GENDER_MODEL_REPORT = Table(
 HELD_OUT_DIGITS = ("0", "1", "2")
 ENDING_LENGTHS = (1, 2, 3, 4, 5)
 BEGINNING_LENGTHS = (2, 3)
-FEATURE_SLOTS = 2**16
+FEATURE_SLOTS = 2**14
 
 
 def labelled_names(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -34,25 +33,28 @@ def labelled_names(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     return names.withColumn("held_out", F.substring(F.sha2("name", 256), 1, 1).isin(*HELD_OUT_DIGITS))
 
 
-def train(names: DataFrame) -> PipelineModel:
-    """Fit a model to rows of `name` and `label`, from how a name begins and ends and all its letter triples."""
-    ends = [f"right(text, {length}) || '>'" for length in ENDING_LENGTHS]
-    ends += [f"'<' || left(text, {length})" for length in BEGINNING_LENGTHS]
-    pieces = f"array({', '.join(ends)}) || regexp_extract_all(text, '(?=(...)).')"
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {pieces} AS pieces FROM (SELECT *, lower(name) AS text FROM __THIS__)"),
-        HashingTF(inputCol="pieces", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True),
-        LogisticRegression(labelCol="is_female", regParam=0.001, standardization=False, maxIter=40, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(names.selectExpr("name", "double(label = 'F') AS is_female"))
+def with_features(names: DataFrame) -> DataFrame:
+    """Add `features`: how a `name` begins and ends, and all its letter triples, hashed into a fixed space."""
+    text = F.lower("name")
+    endings = (F.concat(F.right(text, F.lit(length)), F.lit(">")) for length in ENDING_LENGTHS)
+    beginnings = (F.concat(F.lit("<"), F.left(text, F.lit(length))) for length in BEGINNING_LENGTHS)
+    pieces = F.concat(F.array(*endings, *beginnings), F.regexp_extract_all(text, F.lit("(?=(...)).")))
+    hashing = HashingTF(inputCol="pieces", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True)
+    return hashing.transform(names.withColumn("pieces", pieces))
 
 
-def predict(model: PipelineModel | None, names: DataFrame) -> DataFrame:
+def train(names: DataFrame) -> LogisticRegressionModel:
+    """Fit a model to rows of `name` and `label`."""
+    regression = LogisticRegression(labelCol="is_female", regParam=0.0005, standardization=False, maxIter=25)
+    return regression.fit(with_features(names.selectExpr("name", "double(label = 'F') AS is_female")))
+
+
+def predict(model: LogisticRegressionModel | None, names: DataFrame) -> DataFrame:
     """Add `p_female` and the `predicted` gender code to `names`. Without a model, the odds are even."""
     if model is None:
         scored = names.withColumn("p_female", F.lit(0.5))
     else:
-        scored = model.transform(names).withColumn("p_female", vector_to_array(F.col("probability"))[1])
+        scored = model.transform(with_features(names)).withColumn("p_female", vector_to_array(F.col("probability"))[1])
     return scored.select(*names.columns, "p_female", F.expr("if(p_female >= 0.5, 'F', 'M') AS predicted"))
 
 
@@ -78,7 +80,7 @@ def train_and_test(warehouse: Warehouse, facts: DataFrame, dimensions: Dimension
             path = draft.new_folder("gender_model")
             train(training).save(path)
             # The stored model is the one tested. Unlike the fitted one, it does not drag the session into tasks.
-            model = PipelineModel.load(path)
+            model = LogisticRegressionModel.load(path)
         predictions = draft.replace(GENDER_PREDICTIONS, predict(model, names.where("held_out")))
         draft.replace(GENDER_MODEL_REPORT, accuracy(predictions, training).withColumn("model_path", F.lit(path)))
     return predictions

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,17 @@ def volume_by_country(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def births_cube(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Births and distinct forenames for every subset of country, gender and year. Null stands for all."""
-    cube = facts.cube(*FORENAMES.group).agg(
-        F.sum("count").alias("total_births"), F.count_distinct("name").alias("unique_names")
+    """Births and distinct forenames for every subset of country, gender and year. Null stands for all.
+
+    `cube` with a distinct count would shuffle eight copies of each fact. Here the facts are shuffled once,
+    by name, and copied afterwards. A name has at most one fact per country, gender and year.
+    """
+    choices = ((F.col(column), F.lit(None).alias(column)) for column in FORENAMES.group)
+    subsets = F.array(*(F.struct(*subset) for subset in product(*choices)))
+    copies = facts.repartition("name").select("name", "count", F.inline(subsets))
+    names = copies.groupBy("name", *FORENAMES.group).agg(F.sum("count").alias("births"))
+    cube = names.groupBy(*FORENAMES.group).agg(
+        F.sum("births").alias("total_births"), F.count("*").alias("unique_names")
     )
     return dimensions.label(cube).select("country", "gender", "year", "total_births", "unique_names")
 

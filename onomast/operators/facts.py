@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import itertools
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onomast.manifest import Manifest
+from onomast.manifest import Manifest, Source
 from onomast.operators.dimensions import Dimensions
 from onomast.operators.frames import broadcast_if_small
 from onomast.operators.staging import Staging
@@ -20,18 +21,21 @@ FIRST_FORENAME_YEAR = 1975
 def source_countries(manifest: Manifest, countries: DataFrame) -> DataFrame:
     """Each source's `country_id`, and a `lane` number that tells the sources of one country apart.
 
-    A source matches by subdivision, or by country code if neither side has a subdivision. Both cases
-    fold into one key, because Spark runs a join on either-or conditions as a nested loop.
+    A source matches by subdivision, or by country code if neither side has a subdivision. That either-or
+    is settled here, per country, so that the rows of a source need only a hash join on its id.
     """
-    place = F.coalesce("subdivision_code", "iso_alpha2").alias("place")
-    whole = F.col("subdivision_code").isNull().alias("whole")
-    countries = countries.where("country_id IS NOT NULL").select("country_id", place, whole)
-    lane = F.lit(0)
-    for source_id, number in _lanes(manifest).items():
-        if number:
-            lane = F.when(F.col("source_id") == source_id, number).otherwise(lane)
-    sources = manifest.frame(place, whole, lane.alias("lane"))
-    return countries.join(F.broadcast(sources), ["place", "whole"]).drop("place", "whole")
+    lanes, subdivision = _lanes(manifest), F.col("subdivision_code")
+
+    def candidate(source: Source) -> Column:
+        if source.subdivision_code is None:
+            matches = subdivision.isNull() & (F.col("iso_alpha2") == source.iso_alpha2)
+        else:
+            matches = subdivision == source.subdivision_code
+        return F.when(matches, source.source_id)
+
+    candidates = F.posexplode(F.array(*map(candidate, manifest)).cast("array<string>")).alias("index", "source_id")
+    pairs = countries.select("country_id", candidates).where("country_id IS NOT NULL AND source_id IS NOT NULL")
+    return pairs.selectExpr("source_id", "country_id", f"int(array({', '.join(map(str, lanes))})[index]) AS lane")
 
 
 def has_count() -> Column:
@@ -39,6 +43,15 @@ def has_count() -> Column:
     return F.col("count") > 0
 
 
+def last_year() -> Column:
+    """Aggregate: the latest year of some facts.
+
+    Every fact has a count. Reading it anyway keeps Spark from pruning the plan of the facts, so that this
+    aggregate shares their shuffle with the rest of the query instead of staging the raw rows again.
+    """
+    return F.max(F.when(has_count(), F.col("year")))
+
+
 def in_published_years(kind: Kind) -> Column:
     """True for staged rows of a year that is published."""
     return F.col("year") >= FIRST_FORENAME_YEAR if kind == FORENAMES else F.lit(True)
@@ -68,7 +81,7 @@ def build_facts(staging: Staging, dimensions: Dimensions) -> DataFrame:
     kind, manifest = staging.kind, staging.manifest
     if kind != FORENAMES or not manifest:
         return sum_sources(staging.staged, kind, manifest, dimensions)
-    lanes = sorted(set(_lanes(manifest).values()))
+    lanes = sorted(set(_lanes(manifest)))
     count = F.expr(" + ".join(f"max(if(lane = {lane}, count, 0))" for lane in lanes))
     return conform(staging.accepted, kind, manifest, dimensions).groupBy(*kind.key).agg(count.alias("count"))
 
@@ -89,10 +102,7 @@ def apply_fact_changes(facts: DataFrame, changes: DataFrame, kind: Kind) -> Data
     return facts.join(changes, list(kind.key), "left_anti").unionByName(written)
 
 
-def _lanes(manifest: Manifest) -> dict[str, int]:
-    """Number the sources of each country from 0."""
-    seen, lanes = Counter(), {}
-    for source in manifest:
-        lanes[source.source_id] = seen[source.place]
-        seen[source.place] += 1
-    return lanes
+def _lanes(manifest: Manifest) -> list[int]:
+    """For each source in turn, its number among the sources of its country, from 0."""
+    numbers = defaultdict(itertools.count)
+    return [next(numbers[source.place]) for source in manifest]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from onomast.session import materialize
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+SPREAD_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,9 +20,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a scan for broadcast if its files are small; otherwise leave the join to a shuffle."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    """Mark `rows` for broadcast if the files they come from are small; otherwise leave the join to a shuffle."""
+    return F.broadcast(rows) if _input_bytes(rows) <= MAX_BROADCAST_BYTES else rows
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -37,8 +37,8 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal `rows` out by `key` to at least one task per core, before work that is heavy for their size."""
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *key)
+    by_size = min(_input_bytes(rows) // SPREAD_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *key)
 
 
 def first_rows(rows: DataFrame, order: Sequence[str | Column], limit: int, offset: int = 0) -> DataFrame:
@@ -85,3 +85,9 @@ def _ordered_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str |
     The cuts come from a sample, so the slices are stored to give every reader the same ones.
     """
     return materialize(rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id()))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that `rows` are derived from; huge if Spark does not know it."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onomast.functions.numbers import percent
+from onomast.operators.facts import last_year
 from onomast.operators.frames import broadcast_if_small
 from onomast.session import materialize
 from onomast.tables import Kind
@@ -57,8 +58,8 @@ def _look_up(facts: DataFrame, kind: Kind, levels: DataFrame, how: str) -> DataF
 
 def latest_year(rows: DataFrame, per: Sequence[str]) -> DataFrame:
     """The `rows` of the latest year of each combination of the dimension ids `per`."""
-    latest = rows.groupBy(*per).agg(F.max("year").alias("year"))
-    return rows.join(F.broadcast(latest), [*per, "year"], "left_semi")
+    latest = rows.groupBy(*per).agg(last_year().alias("year"))
+    return rows.join(F.broadcast(latest), [*per, "year"])
 
 
 def with_time_series(yearly: DataFrame) -> DataFrame:

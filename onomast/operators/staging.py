@@ -158,6 +158,13 @@ class Staging:
         """One row per `key` with its `count`. Sources are never merged with each other."""
         return self.fill_counts(self.merge_repeats(self.accepted))
 
+    @property
+    def years(self) -> DataFrame:
+        """Each `year` that the raw rows claim, found without judging them. Accepted rows have no other."""
+        claims = self.manifest.attach(self.raw.select("source_id", "year").distinct(), _profile_columns())
+        years = claims.withColumn("year_number", parse_int(F.col("year"))).select(self._year().alias("year"))
+        return years.where("year BETWEEN 1 AND 9999")
+
     def merge_repeats(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """Reduce accepted rows to one per `key`. The result can be merged again with later rows."""
         summed = self._has_profile(lambda profile: profile.sums_repeats)
@@ -177,10 +184,13 @@ class Staging:
             # null check that would normalize them twice.
             "name": F.coalesce(name, F.lit("")),
             "gender_code": F.col("gender_code"),
-            "year": F.expr(f"coalesce(if(dated, year_number, snapshot_year), {self.current_year})"),
+            "year": self._year(),
             "count": F.expr("CASE WHEN measure <> 0 THEN bigint(measure) WHEN defaults_per = 'row' THEN 1 END"),
         }
 
+    def _year(self) -> Column:
+        return F.expr(f"if(dated, coalesce(year_number, 0), coalesce(snapshot_year, {self.current_year}))")
+
     def _has_profile(self, applies: Callable[[Profile], bool]) -> Column:
         return self.manifest.where(lambda source: applies(PROFILES[source.staging])).selected
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from onomast.functions.numbers import per_million, percent, sum_where
 from onomast.operators.dimensions import Dimensions, label_columns
-from onomast.operators.facts import has_count
+from onomast.operators.facts import last_year
 from onomast.operators.frames import union_all
 from onomast.operators.rankings import count_levels, with_time_series
 from onomast.tables import FORENAMES, Kind
@@ -15,6 +15,8 @@ from onomast.tables import FORENAMES, Kind
 # A trend compares two periods of this length, and takes a change of more than this percentage.
 TREND_YEARS = 5
 TREND_MARGIN_PCT = 10
+# Staging accepts only years below this.
+YEAR_LIMIT = 10_000
 
 FORENAME_LABELS = label_columns(FORENAMES)
 
@@ -51,14 +53,14 @@ def trend_summary(facts: DataFrame, kind: Kind, dimensions: Dimensions) -> DataF
     so surnames are always called stable.
     """
     figures = [
-        F.max(F.struct("count", "year")).alias("peak"),
+        # Count and year as one number: the maximum of a struct would cost a sort.
+        F.max(F.col("count") * YEAR_LIMIT + F.col("year")).alias("peak"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     ]
     direction = F.lit("stable")
     if kind == FORENAMES:
-        # Every fact has a count. Reading it lets this subquery share the main query's shuffle.
-        latest = facts.agg(F.max(F.when(has_count(), F.col("year")))).scalar()
+        latest = facts.agg(last_year()).scalar()
         facts = facts.withColumn("period", F.floor((latest - F.col("year")) / TREND_YEARS))
         recent, previous = (sum_where(F.col("period") == period, "count") for period in (0, 1))
         direction = (
@@ -67,12 +69,13 @@ def trend_summary(facts: DataFrame, kind: Kind, dimensions: Dimensions) -> DataF
             .otherwise(direction)
         )
     lives = facts.groupBy("name", *kind.series).agg(*figures, direction.alias("trend_direction"))
-    return dimensions.label(lives).select(
+    peaks = lives.withColumn("peak_count", F.expr(f"peak DIV {YEAR_LIMIT}"))
+    return dimensions.label(peaks).select(
         "name",
         *label_columns(kind),
-        F.col("peak.year").alias("peak_year"),
-        F.col("peak.count").alias("peak_count"),
-        per_million("peak.count").alias("peak_count_per_m"),
+        (F.col("peak") - F.col("peak_count") * YEAR_LIMIT).cast("int").alias("peak_year"),
+        "peak_count",
+        per_million("peak_count").alias("peak_count_per_m"),
         "first_year",
         "last_year",
         "trend_direction",

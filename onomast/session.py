@@ -12,9 +12,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Most plans start with the same staging code. These two let it be compiled once, not once per plan.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+TUNING = {
+    # Names compress to a few bytes per row. At Spark's smallest split, 4 MB, one task would get a million.
+    "spark.sql.files.openCostInBytes": "256k",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -22,8 +31,16 @@ DEFAULT_SETTINGS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("onomast").config(map=DEFAULT_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("onomast").config(map=STARTUP_SETTINGS | (settings or {}))
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give `spark` those `TUNING` settings that it has no value of its own for. None of them changes a result."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -48,6 +48,8 @@ class TextFormat:
     row: Callable[[], Column]
     has_header: bool = True
     strips_header: bool = False
+    # Of two columns with the same title, otherwise the last one counts.
+    first_title_counts: bool = False
 
 
 def _yearly_row() -> Column:
@@ -99,7 +101,11 @@ def _is_rank_record() -> Column:
     return F.coalesce(F.col("label").endswith("Rank"), F.lit(False))
 
 
-STATBANK_COLUMNS = {"label": "Statistic Label", "year": "Year", "name": FROM_LAYOUT, "count": "VALUE"}
+def _statbank_format(row: Callable[[], Column]) -> TextFormat:
+    columns = {"label": "Statistic Label", "year": "Year", "name": FROM_LAYOUT, "count": "VALUE"}
+    return TextFormat(columns, row, strips_header=True, first_title_counts=True)
+
+
 TEXT_FORMATS = {
     "yearly_text": TextFormat(dict.fromkeys(["name", "sex", "count"]), _yearly_row, has_header=False),
     "census_csv": TextFormat({"name": "name", "count": "count"}, _census_row),
@@ -107,8 +113,8 @@ TEXT_FORMATS = {
     "recoded_csv": TextFormat(
         {"year": "Year", "sex": "Sex", "name": "Name", "count": "Number", "rank": "Rank"}, _recoded_row
     ),
-    "statbank_forenames": TextFormat(STATBANK_COLUMNS, _statbank_forename_row, strips_header=True),
-    "statbank_surnames": TextFormat(STATBANK_COLUMNS, _statbank_surname_row, strips_header=True),
+    "statbank_forenames": _statbank_format(_statbank_forename_row),
+    "statbank_surnames": _statbank_format(_statbank_surname_row),
 }
 
 
@@ -156,9 +162,10 @@ def _positions(spec: TextFormat) -> Column:
             return F.lit(None)
         if not spec.has_header:
             return F.lit(list(spec.columns).index(field) + 1)
-        title = spec.columns[field]
-        found = F.array_position("header", F.col("layout.name_column") if title is FROM_LAYOUT else title)
-        return F.when(found > 0, found)
+        title = F.col("layout.name_column") if spec.columns[field] is FROM_LAYOUT else spec.columns[field]
+        first = F.array_position("header", title)
+        last = F.size("header") + 1 - F.array_position(F.reverse("header"), title)
+        return F.when(first > 0, first if spec.first_title_counts else last)
 
     return F.struct(*(position(field).cast("int").alias(field) for field in FIELDS))
 

@@ -22,7 +22,8 @@ def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: i
 def replay(warehouse: Warehouse, table: Table, batches: int) -> DataFrame:
     """A stored `table` as a stream of about so many `batches`, to backfill a streaming job from history.
 
-    The feed is laid out once per warehouse, so a backfill that was stopped finds the same files again.
+    A file stream takes whole files, so the rows are laid out in enough of them to give every core work in
+    every batch. That happens once per warehouse: a backfill that was stopped finds the same files again.
     """
     spark, feed = warehouse.spark, Table(f"feeds/{table.name}", table.schema)
     if not warehouse.has_written(feed):

@@ -101,6 +101,7 @@ def _files():
         "girls/a.csv": b"\xef\xbb\xbf Year ,Girls Names,VALUE,Statistic Label\n2024,Lua,\n2024,Lia\n2024,Lia,2,A Rank \n",
         "girls/b.csv": b"Year,Boys Names,VALUE\n2024,Mason,2\n",
         "census/a.csv": "count,x,name\n9,,o'leary-AB0CD\n,,Blank\n3\n(S),, éLA\xa0\n4,,ALL OTHER NAMES\n".encode(),
+        "census/twice.csv": b"name,count,name\nFirst,2,Last\n",
         "census/b.csv": b"Name, count\nMason,1\n",
         "summed/a.csv": b' "Surname",Count \r\nMASON,5\n',
         "summed/b.csv": b'"Surname",Count\r\nMASON,5\nMason,5\nMason,5\n',
