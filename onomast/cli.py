@@ -1,4 +1,4 @@
-"""The command line: run sources into a warehouse, or run any plan by name."""
+"""The command line: keep a warehouse up to date, or run any plan by name."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from onomast.jobs.configure import load_configuration
 from onomast.jobs.dashboards import refresh_dashboards
 from onomast.jobs.run import run_sources
 from onomast.manifest import MAX_SOURCES
@@ -17,25 +18,35 @@ from onomast.plans.catalog import PLANS
 from onomast.plans.context import NOW_SETTING, WIKI_SITE, current_time
 from onomast.session import build_session
 from onomast.sources.landing import scan_folder
+from onomast.streaming import arrivals
+from onomast.streaming.feeds import drain
 from onomast.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Carry out one command and return its exit code: 1 if a source of a run failed a step."""
     options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, plan in PLANS.items():
-            parameters = list(inspect.signature(plan).parameters.values())[2:]
-            print(name, *(f"{parameter.name}={json.dumps(parameter.default)}" for parameter in parameters))
-            print("   ", inspect.getdoc(plan))
-        return 0
-    spark = build_session(options.master)
-    spark.conf.set(NOW_SETTING, options.now or datetime.now(UTC).isoformat())
-    return _run(spark, options) if options.command == "run" else _plan(spark, options)
+    return options.command(options) or 0
+
+
+def _list(options: argparse.Namespace) -> None:
+    for name, plan in PLANS.items():
+        parameters = list(inspect.signature(plan).parameters.values())[2:]
+        print(name, *(f"{parameter.name}={json.dumps(parameter.default)}" for parameter in parameters))
+        print("   ", inspect.getdoc(plan))
+
+
+def _plan(options: argparse.Namespace) -> None:
+    result = PLANS[options.name](_session(options), options.data, **dict(options.set))
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(options.rows, truncate=60)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    warehouse, now = Warehouse(spark, options.warehouse, start_from=options.data), current_time(spark)
+def _run(options: argparse.Namespace) -> int:
+    warehouse = _warehouse(options)
+    now = current_time(warehouse.spark)
     report = run_sources(
         warehouse,
         now,
@@ -43,7 +54,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         force=options.force,
         strict=options.strict,
         site=options.site,
-        landing_files=scan_folder(spark, options.landing) if options.landing else None,
+        landing_files=scan_folder(warehouse.spark, options.landing) if options.landing else None,
     )
     if options.dashboards:
         refresh_dashboards(warehouse, now)
@@ -51,13 +62,35 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if report.where("failed_step IS NOT NULL").isEmpty() else 1
 
 
-def _plan(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = PLANS[options.name](spark, options.data, **dict(options.set))
-    if options.save:
-        result.write.parquet(options.save)
+def _watch(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+
+    def clock() -> datetime:
+        return current_time(warehouse.spark) if options.now else datetime.now(UTC)
+
+    writer = arrivals.load_arrivals(scan_folder(warehouse.spark, options.landing, as_stream=True), warehouse, clock)
+    if options.every:
+        writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
-        result.show(options.rows, truncate=60)
-    return 0
+        drain(writer)
+
+
+def _retired(options: argparse.Namespace) -> None:
+    for folder in Warehouse(_session(options), options.warehouse).retired_folders():
+        print(folder)
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    spark = build_session(options.master)
+    spark.conf.set(NOW_SETTING, options.now or datetime.now(UTC).isoformat())
+    return spark
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(_session(options), options.warehouse, start_from=options.data)
+    if options.config:
+        load_configuration(warehouse, options.config)
+    return warehouse
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -69,27 +102,41 @@ def _parameter(text: str) -> tuple[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="a folder of input tables, or a warehouse")
-    shared.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    shared.add_argument("--now", help="an ISO time to use in place of the clock")
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    session.add_argument("--now", help="an ISO time to use in place of the clock")
+    warehouse = argparse.ArgumentParser(add_help=False, parents=[session])
+    warehouse.add_argument("--warehouse", required=True, help="where results are kept from run to run")
+    inputs = argparse.ArgumentParser(add_help=False, parents=[warehouse])
+    inputs.add_argument("--data", help="a folder of input tables for a new warehouse to start from")
+    inputs.add_argument("--config", help="a JSON file of countries, genders, sources and scrape targets to load first")
 
     parser = argparse.ArgumentParser(prog="onomast", description="Forename and surname statistics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list all plans with their parameters")
+    commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[shared], help="take sources from their files to the marts")
-    run.add_argument("--warehouse", required=True, help="where results are kept from run to run")
+    run = commands.add_parser("run", parents=[inputs], help="take sources from their files to the marts")
+    run.add_argument("--landing", help="a folder of release files to use in place of their table")
     run.add_argument("--source", action="append", help="run only this source; may be repeated")
     run.add_argument("--force", action="store_true", help="reload sources whose files have not changed")
     run.add_argument("--strict", action="store_true", help="do not publish for a source that fails a step")
-    run.add_argument("--landing", help="a folder of release files to use in place of their table")
     run.add_argument("--site", default=WIKI_SITE, help="what relative links in stored pages are relative to")
     run.add_argument("--dashboards", action="store_true", help="refresh the dashboard datasets afterwards")
+    run.set_defaults(command=_run)
+
+    watch = commands.add_parser("watch", parents=[inputs], help="add newly arrived files to the marts")
+    watch.add_argument("--landing", required=True, help="the folder in which release files arrive")
+    watch.add_argument("--every", help="keep looking at this interval, such as '5 minutes', instead of once")
+    watch.set_defaults(command=_watch)
 
-    plan = commands.add_parser("plan", parents=[shared], help="run one plan and show or save its result")
+    plan = commands.add_parser("plan", parents=[session], help="run one plan and show or save its result")
     plan.add_argument("name", choices=PLANS, metavar="NAME")
+    plan.add_argument("--data", required=True, help="a folder of input tables, or a warehouse")
     plan.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="JSON or text")
     plan.add_argument("--rows", type=int, default=20, help="how many rows to show")
     plan.add_argument("--save", help="write all rows to this new Parquet folder instead")
+    plan.set_defaults(command=_plan)
+
+    commands.add_parser("list", help="list all plans with their parameters").set_defaults(command=_list)
+    retired = commands.add_parser("retired", parents=[warehouse], help="list folders that hold no current rows")
+    retired.set_defaults(command=_retired)
     return parser

@@ -77,7 +77,7 @@ def _take_in(
             return deliver_files(draft, intake.archive_files(draft, landing, filing), filing, now, keep_csv=True)
 
         def pages() -> Delivery:
-            scraped = intake.scrape_pages(draft, views.read(WIKI_PAGES), views.read(SCRAPE_TARGETS), scraping, site)
+            scraped = intake.scrape_pages(draft, draft.read(WIKI_PAGES), draft.read(SCRAPE_TARGETS), scraping, site)
             return deliver_scraped(scraped, scraping)
 
         if not (filing and scraping):

@@ -12,6 +12,7 @@ from onomast.session import materialize
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 SPREAD_BYTES_PER_TASK = 8 * 1024 * 1024
+MAX_TOP_ROWS = 10_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -44,8 +45,12 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 def first_rows(rows: DataFrame, order: Sequence[str | Column], limit: int, offset: int = 0) -> DataFrame:
     """The `limit` rows after the first `offset` in `order`, with their `position` from 1.
 
-    Every task keeps only its best `offset + limit` rows, so the window never sees more than that.
+    Every task keeps only its best `offset + limit` rows, so the window never sees more than that. Where
+    even those are too many for one task, all rows are numbered across the cluster.
     """
+    if offset + limit > MAX_TOP_ROWS:
+        page = number_rows(rows, [], order, "position").where(F.col("position").between(offset + 1, offset + limit))
+        return page.select(F.col("position").cast("int"), *rows.columns).orderBy("position")
     best = rows.orderBy(*order).limit(offset + limit)
     numbered = best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
     return numbered.where(F.col("position") > offset)

@@ -74,12 +74,13 @@ def rejection_summary(rejected_rows: DataFrame, log: DataFrame) -> DataFrame:
 
 def daily_activity(log: DataFrame) -> DataFrame:
     """Files by status, and rows and bytes loaded, per source and UTC `day`. `log` may be a stream."""
-    succeeded = F.col("status") == "success"
+    status = F.col("status")
+    # Counted from the epoch, so that the session's time zone has no say.
     day = F.expr(f"date_from_unix_date(int(floor(unix_micros(started_at) / {24 * MICROSECONDS_PER_HOUR}BD)))")
     return log.groupBy("source_id", day.alias("day")).agg(
-        *(F.count_if(F.col("status") == status).alias(f"{status}_files") for status in ("success", "failed", "rejected")),
-        sum_where(succeeded, "row_count").alias("rows_loaded"),
-        sum_where(succeeded, "file_size_bytes").alias("bytes_loaded"),
+        *(F.count_if(status == name).alias(f"{name}_files") for name in ("success", "failed", "rejected")),
+        sum_where(status == "success", "row_count").alias("rows_loaded"),
+        sum_where(status == "success", "file_size_bytes").alias("bytes_loaded"),
     )
 
 
@@ -89,33 +90,31 @@ def reconciliation(
     """Where each source's `raw_rows` went. They are counted apart from the figures that must add up to them."""
     raw = raw_rows.groupBy("source_id").agg(F.count("*").alias("raw_rows"))
     tallies = union_all([raw, *(_row_fates(staging, dimensions) for staging in stagings)])
-    figures = ("raw_rows", "rejected_rows", "merged_rows", *FATES)
-    return manifest.summarize(tallies.groupBy("source_id").agg(*(F.sum(name).alias(name) for name in figures))).fillna(0)
+    figures = (F.sum(name).alias(name) for name in ("raw_rows", "rejected_rows", "merged_rows", *FATES))
+    return manifest.summarize(tallies.groupBy("source_id").agg(*figures)).fillna(0)
 
 
 def _row_fates(staging: Staging, dimensions: Dimensions) -> DataFrame:
     """Partial tallies of one raw table. A source's rejected rows all merge into one row, without a name."""
     merged = staging.fill_counts(staging.merge_repeats(staging.typed, F.count("*").alias("rows")))
+    matched = _occurs_in(source_countries(staging.manifest, dimensions.countries), "source_id")
+    if staging.kind.gendered:
+        matched &= _occurs_in(dimensions.genders.withColumnRenamed("code", "gender_code"), "gender_code")
     fate = (
         F.when(F.col("name").isNull(), "rejected")
         .when(~F.coalesce(has_count(), F.lit(False)), "dropped_count")
         .when(~in_published_years(staging.kind), "dropped_year")
+        .when(~matched, "dropped_unmatched")
+        .otherwise("published_rows")
     )
-    gender = ["gender_code"] if staging.kind.gendered else []
-    tallies = merged.groupBy("source_id", *gender, fate.alias("fate")).agg(
-        F.sum("rows").alias("rows"), F.count("name").alias("staged")
-    )
-
-    def exists_in(rows: DataFrame, column: str, value: str) -> Column:
-        return F.array_contains(rows.agg(F.collect_set(column)).scalar(), F.col(value))
-
-    matched = exists_in(source_countries(staging.manifest, dimensions.countries), "source_id", "source_id")
-    if staging.kind.gendered:
-        matched &= exists_in(dimensions.genders, "code", "gender_code")
-    settled = tallies.withColumn("fate", F.coalesce("fate", F.when(matched, "published_rows").otherwise("dropped_unmatched")))
-    return settled.selectExpr(
+    return merged.withColumn("fate", fate).selectExpr(
         "source_id",
         "if(fate = 'rejected', rows, 0) AS rejected_rows",
-        "if(fate = 'rejected', 0, rows - staged) AS merged_rows",
-        *(f"if(fate = '{name}', staged, 0) AS {name}" for name in FATES),
+        "if(fate = 'rejected', 0, rows - 1) AS merged_rows",
+        *(f"bigint(fate = '{name}') AS {name}" for name in FATES),
     )
+
+
+def _occurs_in(lookup: DataFrame, column: str) -> Column:
+    """Whether a row's `column` is among the values of that column in a small `lookup` table."""
+    return F.array_contains(lookup.agg(F.collect_set(column)).scalar(), F.col(column))

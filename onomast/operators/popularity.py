@@ -97,8 +97,8 @@ def letter_distribution(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
     grid = dimensions.label(countries).withColumn("first_letter", F.explode(F.split(F.lit(ascii_uppercase), "")))
     count = F.coalesce(F.try_element_at("by_letter", "first_letter"), F.lit(0))
-    share = percent(count, F.col("births"), 2)
-    return grid.select("country", "country_code", "first_letter", count.alias("letter_count"), share.alias("letter_pct"))
+    share = percent(count, F.col("births"), 2).alias("letter_pct")
+    return grid.select("country", "country_code", "first_letter", count.alias("letter_count"), share)
 
 
 def letter_matrix(distribution: DataFrame) -> DataFrame:

@@ -85,7 +85,9 @@ def compare_names(requests: DataFrame, facts: DataFrame, dimensions: Dimensions,
         F.col("country_id").alias("only_country"),
     )
     answered = _answer(asked, facts, FORENAMES, dimensions, ["year", "gender_code", "name"])
-    return answered.selectExpr("request_id", "item_no", "position AS point_no", "item", "status", "country", "year", "count")
+    return answered.selectExpr(
+        "request_id", "item_no", "position AS point_no", "item", "status", "country", "year", "count"
+    )
 
 
 def _answer(asked: DataFrame, facts: DataFrame, kind: Kind, dimensions: Dimensions, order: list[str]) -> DataFrame:
@@ -101,12 +103,18 @@ def _answer(asked: DataFrame, facts: DataFrame, kind: Kind, dimensions: Dimensio
     matched = match_names(lookups.where("pattern IS NOT NULL"), facts.select("name").distinct())
     points = dimensions.label(facts.join(materialize(matched), "name")).where(wanted)
     numbered = number_rows(points.select("lookup", *order, "count"), ["lookup"], order, "position")
+    return _hand_out(numbered, asked.drop(*terms))
+
 
-    # Points are dealt out to lanes and a request visits every lane, so that neither a popular name nor a
-    # pattern with very many matches is left to one task. A lookup with any points has one in lane 1.
-    answers = numbered.withColumn("lane", (F.pmod(F.col("position") - 1, F.lit(ANSWER_LANES)) + 1).cast("int"))
-    visits = spread(asked.drop(*terms), "request_id").withColumn("lane", F.expr(f"explode(sequence(1, {ANSWER_LANES}))"))
-    answered = visits.join(answers, ["lookup", "lane"], "left").where("position IS NOT NULL OR lane = 1")
+def _hand_out(points: DataFrame, asked: DataFrame) -> DataFrame:
+    """Give each row of `asked` all `points` of its `lookup`, or one row with `position` 0 if there are none.
+
+    Points are dealt out to lanes and a request visits every lane, so that neither a popular name nor a
+    pattern with very many matches is left to one task. A lookup's first point is in lane 0.
+    """
+    dealt = points.withColumn("lane", F.pmod(F.col("position") - 1, F.lit(ANSWER_LANES)).cast("int"))
+    visits = spread(asked, "request_id").withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(ANSWER_LANES - 1))))
+    answered = visits.join(dealt, ["lookup", "lane"], "left").where("position IS NOT NULL OR lane = 0")
     return answered.withColumn("position", F.coalesce(F.col("position").cast("int"), F.lit(0)))
 
 
@@ -122,7 +130,8 @@ def series_documents(series: DataFrame) -> DataFrame:
 def comparison_documents(comparisons: DataFrame) -> DataFrame:
     """Nest the result of `compare_names`: per request, its `items` in order, each with its points."""
     request = ["request_id", "status", "country"]
-    items = comparisons.groupBy(*request, _part("point_no"), "item_no", "item").agg(_points("point_no", ["year", "count"]))
+    points = _points("point_no", ["year", "count"])
+    items = comparisons.groupBy(*request, _part("point_no"), "item_no", "item").agg(points)
     in_order = F.sort_array(F.collect_list(F.struct("item_no", "item", "points")))
     return items.groupBy(*request, "part").agg(in_order.alias("items"))
 

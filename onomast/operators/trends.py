@@ -118,7 +118,8 @@ def biggest_movers(rankings: DataFrame, dimensions: Dimensions, limit: int = 20)
         "count",
         per_million("count").alias("count_per_m"),
     )
-    return labelled.orderBy(F.desc("abs_rank_change"), F.desc("count"), "name", "gender", "country", "year").limit(limit)
+    order = [F.desc("abs_rank_change"), F.desc("count"), "name", "gender", "country", "year"]
+    return labelled.orderBy(*order).limit(limit)
 
 
 def chart_series(facts: DataFrame, dimensions: Dimensions, male_name: str, female_name: str) -> DataFrame:

@@ -17,15 +17,16 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Most plans start with the same staging code. These two let it be compiled once, not once per plan.
+    # A run generates far more than the 100 classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.codegen.useIdInClassName": "false",
 }
 TUNING = {
     # Names compress to a few bytes per row. At Spark's smallest split, 4 MB, one task would get a million.
     "spark.sql.files.openCostInBytes": "256k",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most plans start with the same staging code. Without a stage number in its name, it is compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

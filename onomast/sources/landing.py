@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from onomast.functions.text import decode_utf8, strip
 from onomast.manifest import Manifest
 
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a real folder as landing rows, with paths relative to it.
+
+def scan_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
+    """The files below a real folder as landing rows with relative paths, now or `as_stream` as they arrive.
 
     Spark's file listing leaves out empty files and names that start with a dot or an underscore.
     """
     root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     prefix = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    reader = (spark.readStream if as_stream else spark.read).format("binaryFile").schema(BINARY_FILE)
+    files = reader.option("recursiveFileLookup", "true").load(folder)
     relative = F.substr("path", F.lit(len(prefix) + 2))
     return files.select(relative.alias("path"), "content", F.col("modificationTime").alias("modified_at"))
 

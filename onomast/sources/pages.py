@@ -100,9 +100,8 @@ def ranked_surnames(pages: DataFrame, targets: DataFrame, manifest: Manifest, si
     sources = manifest.read_by(RANKED_PAGES)
     lists = targets.where(sources.selected & (F.col("page_type") == "ranking"))
     sighting = ["target_id", "position", "name", "origin_tag"]
-    listed = listed_names(pages, targets, sources, site).select("source_id", "name", F.struct(*sighting).alias("listed"))
-    ranked = ranked_entries(pages).join(lists, "url")
-    ranked = ranked.select("source_id", "name", F.struct(*sighting, "rank", "count").alias("ranked"))
+    listed = listed_names(pages, targets, sources, site).withColumn("listed", F.struct(*sighting))
+    ranked = ranked_entries(pages).join(lists, "url").withColumn("ranked", F.struct(*sighting, "rank", "count"))
     firsts = (
         union_all([listed, ranked])
         .groupBy("source_id", F.upper("name"))

@@ -1,12 +1,7 @@
-"""Running figures on loads and rejected rows.
-
-Both are streaming aggregations without a watermark, because a row counts however late it comes. Their
-state is one small row per source and day, or per file.
-"""
+"""Running figures on loads and rejected rows. Neither has a watermark: a row counts however late it comes."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,7 +16,7 @@ from onomast.session import materialize
 from onomast.streaming.feeds import into_warehouse, upsert
 from onomast.tables import Kind, Table
 from onomast.views import Views
-from onomast.warehouse import Transaction, Warehouse
+from onomast.warehouse import Scope, Transaction, Warehouse
 
 LOAD_ACTIVITY = Table(
     "load_activity",
@@ -32,33 +27,43 @@ REJECT_RATES = Table(
     "reject_rates",
     "source_id string, file_log_id bigint, seen bigint, rejected bigint, pct double, over_limit boolean",
 )
+FILE = ["source_id", "file_log_id"]
 
 
 def track_load_activity(log_stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Maintain `LOAD_ACTIVITY`: files, failures, rows and bytes per source and day."""
-    return _keep_current(daily_activity(log_stream), warehouse, LOAD_ACTIVITY, ["source_id", "day"])
+    """Maintain `LOAD_ACTIVITY`. Spark's state store holds the totals, one small row per source and day."""
+
+    def apply(draft: Transaction, batch: DataFrame) -> None:
+        updated = materialize(batch)
+        upsert(draft, LOAD_ACTIVITY, updated, updated, ["source_id", "day"], block="source_id")
+
+    return into_warehouse(daily_activity(log_stream), warehouse, LOAD_ACTIVITY.name, apply).outputMode("update")
 
 
 def track_reject_rates(raw_streams: dict[Kind, DataFrame], warehouse: Warehouse, now: datetime) -> DataStreamWriter:
-    """Maintain `REJECT_RATES`: each file's share of rejected rows so far, and whether that is over its limit."""
+    """Maintain `REJECT_RATES`: each file's share of rejected rows so far, and whether that is over its limit.
+
+    There is no end to the number of files, so each batch is added to the table instead of to a state store.
+    """
     manifest = Views(warehouse, now).manifest
-    rows = []
-    for kind, stream in raw_streams.items():
+
+    def verdicts(kind: Kind, stream: DataFrame) -> DataFrame:
         staging = Staging(stream, kind, manifest, now.year)
-        rows.append(staging.checked.select("source_id", "file_log_id", "rejection_reason"))
         # Rows of a source that has no rules for this table are seen, but never rejected.
-        rows.append(stream.where(manifest.selected & ~staging.manifest.selected).select("source_id", "file_log_id"))
-    tallies = union_all(rows).groupBy("source_id", "file_log_id")
-    counts = tallies.agg(F.count("*").alias("seen"), F.count("rejection_reason").alias("rejected"))
-    rates = manifest.attach(counts, gate.threshold()).withColumns(
-        {"pct": gate.rejected_pct("rejected", "seen"), "over_limit": gate.exceeds_threshold("rejected", "seen")}
-    )
-    return _keep_current(rates.drop("threshold"), warehouse, REJECT_RATES, ["source_id", "file_log_id"])
+        unjudged = stream.where(manifest.selected & ~staging.manifest.selected)
+        return union_all([staging.checked.select(*FILE, "rejection_reason"), unjudged.select(*FILE)])
 
-
-def _keep_current(totals: DataFrame, warehouse: Warehouse, table: Table, key: Sequence[str]) -> DataStreamWriter:
     def apply(draft: Transaction, batch: DataFrame) -> None:
-        updated = materialize(batch)
-        upsert(draft, table, updated, updated, key, block="source_id")
+        counts = (F.count("*").alias("seen"), F.count("rejection_reason").alias("rejected"))
+        new = materialize(batch.groupBy(*FILE).agg(*counts))
+        sources = Scope.of(new, "source_id")
+        if sources.values:
+            both = draft.read(REJECT_RATES).where(sources.condition).select(*new.columns).union(new)
+            totals = both.groupBy(*FILE).agg(F.sum("seen").alias("seen"), F.sum("rejected").alias("rejected"))
+            rates = manifest.attach(totals, gate.threshold()).withColumns(
+                {"pct": gate.rejected_pct("rejected", "seen"), "over_limit": gate.exceeds_threshold("rejected", "seen")}
+            )
+            draft.replace(REJECT_RATES, rates, sources)
 
-    return into_warehouse(totals, warehouse, table.name, apply).outputMode("update")
+    judged = union_all(verdicts(kind, stream) for kind, stream in raw_streams.items())
+    return into_warehouse(judged, warehouse, REJECT_RATES.name, apply)

@@ -90,6 +90,15 @@ class Warehouse:
         """The folders that hold current rows of `table`."""
         return [part["path"] for part in self._parts(table)]
 
+    def retired_folders(self) -> list[str]:
+        """The folders of published tables that hold no current rows: replaced ones, and those of jobs that died.
+
+        They can be deleted while no job is writing, once readers that started earlier have finished.
+        """
+        current = {part["path"] for parts in self._state["tables"].values() for part in parts}
+        listings = (self._files.globStatus(self._path(f"{self.root}/{name}/write=*")) for name in self._state["tables"])
+        return sorted({folder.getPath().toString() for listing in listings for folder in listing or ()} - current)
+
     def read(self, table: Table) -> DataFrame:
         """The current rows of `table`; none if it does not exist yet."""
         paths_by_filter = defaultdict(list)
@@ -203,7 +212,8 @@ class Transaction(Warehouse):
     def _write(self, table: Table, rows: DataFrame) -> tuple[dict, DataFrame]:
         base, path = f"{self.root}/{table.name}", self.new_folder(table.name)
         if table.schema:
-            rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.fields))
+            types = {field.name: field.dataType.simpleString() for field in table.fields}
+            rows = rows.selectExpr(*(f"CAST({name} AS {declared}) AS {name}" for name, declared in types.items()))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         writer = rows.write.format(table.format).options(**FORMAT_OPTIONS[table.format])

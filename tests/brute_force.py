@@ -37,8 +37,8 @@ def source_files(data):
 def _layout(file):
     dated = file["filename_date_re"] and re.search(file["filename_date_re"], file["filename"])
     year, versions = int(dated[1]) if dated else None, file["versions"] or [{"version": None}]
-    fitting = [v for v in versions if year is None or (v.get("first_year") or 0) <= year <= (v.get("last_year") or 9999)]
-    layout = fitting[0] if fitting else versions[-1]
+    ranges = [range(version.get("first_year") or 0, (version.get("last_year") or 9999) + 1) for version in versions]
+    layout = next((version for version, years in zip(versions, ranges) if year is None or year in years), versions[-1])
     return {"file_year": year, "version": layout["version"], "layout": layout}
 
 
@@ -182,8 +182,12 @@ def change_detection(data, files):
         yield source_id, current, loaded, "skip" if current == loaded else "reload"
 
 
+def valid_files(files, source_ids):
+    return [file for file in files if file["verdict"] == "valid" and file["source_id"] in source_ids]
+
+
 def valid_rows(files, source_ids):
-    return [row for file in files if file["verdict"] == "valid" and file["source_id"] in source_ids for row in file["rows"]]
+    return [row for file in valid_files(files, source_ids) for row in file["rows"]]
 
 
 def with_rows_replaced(data, new_rows):
@@ -215,7 +219,8 @@ def listed_names(data):
                 name = html.unescape(entry).strip()
                 name = name.split("(")[0].strip() if name.endswith(")") else name
                 article = not name or name.lower().startswith(("list of ", "clan ", "category:"))
-                if not (paged and article) and not (target["stop_name"] and name.lower() == target["stop_name"].lower()):
+                overview = target["stop_name"] is not None and name.lower() == target["stop_name"].lower()
+                if not overview and not (paged and article):
                     yield target | {"page_no": len(seen), "position": position, "name": name}
             link = re.search('<a[^>]*href="([^"]*)"[^>]*>next page</a>', pages[url])
             url = link and re.sub("^/", "https://wiki.example/", link[1].replace("&amp;", "&"))

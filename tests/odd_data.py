@@ -85,7 +85,8 @@ def _files():
         "vas_forenames/.yob2001.txt": b"Hidden,F,1\n",
         "vas_forenames/yob2002.TXT": b"Loud,F,1\n",
         "vas_forenames/deep/yob2003.txt": b"Deep,F,1\n",
-        "recoded/a.csv": b'Year,Sex,Name,Number,Rank\r\n2024, boy,"Ma,""son""\r\nJr",5,1,x\r\n\r\n \n""\n2024,Male,Lua,2',
+        "recoded/a.csv": b"Year,Sex,Name,Number,Rank\r\n"
+        + b'2024, boy,"Ma,""son""\r\nJr",5,1,x\r\n\r\n \n""\n2024,Male,Lua,2',
         "recoded/b.csv": b'"Name",Number,"Ye\nar",Sex\nO"Neil,3,2020\n"Lia" ,"4",2021,B\n"open,1\n',
         "recoded/c.csv": b"\nYear,Sex,Name,Number\n2024,Girl,Lia,1\n",
         "ranked/Boys2020.xlsx": workbook({"6": [["Name"], ["note", "x", "y"], [None, " NAME "], *table[1:]]}),
@@ -98,7 +99,8 @@ def _files():
         "ranked/boys2002.xlsx": zipped([("other.txt", "no workbook")]),
         "blocks/wide.xlsx": workbook({"G": blocks, "B": blocks[:3], "X": blocks}),
         "blocks/headless.xlsx": workbook({"B": [blocks[1], [], blocks[2]]}),
-        "girls/a.csv": b"\xef\xbb\xbf Year ,Girls Names,VALUE,Statistic Label\n2024,Lua,\n2024,Lia\n2024,Lia,2,A Rank \n",
+        "girls/a.csv": b"\xef\xbb\xbf Year ,Girls Names,VALUE,Statistic Label\n"
+        + b"2024,Lua,\n2024,Lia\n2024,Lia,2,A Rank \n",
         "girls/b.csv": b"Year,Boys Names,VALUE\n2024,Mason,2\n",
         "census/a.csv": "count,x,name\n9,,o'leary-AB0CD\n,,Blank\n3\n(S),, éLA\xa0\n4,,ALL OTHER NAMES\n".encode(),
         "census/twice.csv": b"name,count,name\nFirst,2,Last\n",
@@ -126,7 +128,8 @@ def _files():
 
 def _pages():
     listed = ["O&#039;Brien (surname)&nbsp;", "&amp;eacute;", "Ren&eacute", "LIST OF names", "Clan Ross", "(x)", "a)"]
-    ranked = '<dd>1. <a href="x"> Mason\xa0</a> 1,234</dd><dd>2.<a>Lua</a> ,</dd><dd>{0}. <a>O&#39;X</a>{0}<dd>4. <a>LUA</a>9'
+    ranked = '<dd>1. <a href="x"> Mason\xa0</a> 1,234</dd><dd>2.<a>Lua</a> ,</dd>'
+    ranked += '<dd>{0}. <a>O&#39;X</a>{0}<dd>4. <a>LUA</a>9'
     pages = {
         "/a": category_page(["Mason", "Overview", *listed], "/b?x=1&amp;y=2"),
         "/b?x=1&y=2": category_page(["MASON (a) (b)", "Lua", "Lúa"], f"{SITE}/c"),
@@ -214,12 +217,11 @@ def _entries(chance):
 
 def _requests(chance):
     texts = [
-        *("orlessa", "ORLESSA", " Orlessa", "Orles%", "%ssa", "L_a", "%i%", "___", "%", "", "Nobody", "ÉLA-TORN", "Ela%"),
+        *("orlessa", "ORLESSA", " Orlessa", "Orles%", "%ssa", "L_a", "%i%", "___", "%", "", "Nobody"),
+        *("ÉLA-TORN", "Ela%"),
         *("a.j.", "a_j_", "%a%a%", "M\\ason", "100\\%", "a\\_b", "x" * 300, "x%x", "жанна", "St. J%", "L[u]a", "^%"),
     ]
     requests = [(endpoint, text) for endpoint in ("forename", "surname") for text in texts * 2]
     requests += [("compare", " ,\xa0".join(chance.choices(texts, k=3))) for _ in range(30)]
-    return [
-        (number, *request, chance.choice([None, "XA", "XB", "XB-BRE", "xa"]), chance.choice([None, None, "F", "M", "f"]))
-        for number, request in enumerate(requests)
-    ]
+    countries, genders = [None, "XA", "XB", "XB-BRE", "xa"], [None, None, "F", "M", "f"]
+    return [(number, *asked, chance.choice(countries), chance.choice(genders)) for number, asked in enumerate(requests)]

@@ -74,7 +74,7 @@ def test_families_equal_comparing_all_pairs(spark, like_a_cluster):
         2: {"a" * length: length for length in range(1, 80)} | {"ab": 1, "xy": 5, "yx": 6},
     }
     rows = [(name, gender_id, 1, 2020, count) for gender_id, names in births.items() for name, count in names.items()]
-    expected = [(gender_id, *row) for gender_id, names in births.items() for row in brute_force.spelling_families(names)]
+    expected = [(key, *row) for key, names in births.items() for row in brute_force.spelling_families(names)]
     assert_rows(families.spelling_families(spark.createDataFrame(rows, FORENAMES.facts.schema)), expected)
 
 
@@ -125,8 +125,8 @@ def test_clusters_are_settled_and_beat_grouping_by_peak(spark, data_dir, facts,
     result = estimates.cluster_name_trajectories(spark, data_dir, out=str(tmp_path)).toArrow().to_pandas()
     result = result.set_index(SERIES).sort_index()
     shares = result[trajectories.SHARES]
-    periods = facts.assign(period=((facts.year - 1975) // 10).clip(upper=4)).pivot_table("count", SERIES, "period", "sum")
-    periods = periods.reindex(columns=range(5)).fillna(0).sort_index()
+    periods = facts.assign(period=((facts.year - 1975) // 10).clip(upper=4))
+    periods = periods.pivot_table("count", SERIES, "period", "sum").reindex(columns=range(5)).fillna(0).sort_index()
     assert np.allclose(shares, periods.div(periods.sum(axis=1), axis=0))
 
     def cost(grouping):

@@ -51,19 +51,20 @@ def test_standard_spelling(spark):
 def test_inner_capitals_are_restored_on_request_only(spark, make_data):
     raw = [("main", name, "1", None, "2020") for name in ("MCDONALD", "McDonald", "mackayla-mcgee", "Mcother")]
     folder = make_data(source_manifest=[source("main", staging="summed")], raw_surnames=raw)
-    expected = [("Mcdonald", "McDonald", True), ("Mackayla-Mcgee", "MacKayla-McGee", True), ("Mcother", "Mcother", False)]
-    assert_rows(cleaning.fix_name_prefixes(spark, folder), expected)
+    fixed = [("Mcdonald", "McDonald", True), ("Mackayla-Mcgee", "MacKayla-McGee", True)]
+    assert_rows(cleaning.fix_name_prefixes(spark, folder), [*fixed, ("Mcother", "Mcother", False)])
     assert sum(map(len, names.CAPITALIZED_STEMS.values())) == 37
 
 
 def test_initials(spark):
-    cases = {"Éabha": "E", "ǿn": "O", "Þór": "T", "Łucja": "L", "Ẵn": "A", "Đan": "D", "Жанна": "Ж", "'T": "'", "z": "Z"}
-    assert_maps(spark, names.initial, cases)
+    cases = {"Éabha": "E", "ǿn": "O", "Þór": "T", "Łucja": "L", "Ẵn": "A", "Đan": "D", "z": "Z"}
+    assert_maps(spark, names.initial, cases | {"Жанна": "Ж", "'T": "'"})
 
 
 def test_integers_are_parsed_strictly(spark):
     good = {" +12 ": 12, "-007": -7, "2147483647": 2**31 - 1}
-    assert_maps(spark, numbers.parse_int, good | dict.fromkeys(["2147483648", "1.0", "5\n", "\t5", "١٢", "", "-", None]))
+    bad = ["2147483648", "1.0", "5\n", "\t5", "١٢", "", "-", None]
+    assert_maps(spark, numbers.parse_int, good | dict.fromkeys(bad))
 
 
 def test_halves_are_rounded_up_exactly(spark):

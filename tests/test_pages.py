@@ -30,7 +30,8 @@ def test_listed_names(spark, data_dir, data):
     [(scraping.scrape_origin_surnames, "origin_pages"), (scraping.scrape_ranked_surnames, "ranked_pages")],
 )
 def test_merged_lists(spark, data_dir, data, plan, reader):
-    assert_records(plan(spark, data_dir), [row for row in brute_force.scraped_surnames(data) if row["reader"] == reader])
+    expected = [row for row in brute_force.scraped_surnames(data) if row["reader"] == reader]
+    assert_records(plan(spark, data_dir), expected)
 
 
 def test_first_spelling_wins_and_tags_keep_their_order(spark, make_data):
@@ -41,7 +42,10 @@ def test_first_spelling_wins_and_tags_keep_their_order(spark, make_data):
             ("site/two", category_page(["O&#039;BARRY (surname)"])),
             ("site/other", category_page(["O'Barry", "Doyle"])),
         ],
-        scrape_targets=[(1, "wiki", "category", "site/one", "native"), (2, "wiki", "category", "site/other", "adapted")],
+        scrape_targets=[
+            (1, "wiki", "category", "site/one", "native"),
+            (2, "wiki", "category", "site/other", "adapted"),
+        ],
     )
     merged = scraping.scrape_origin_surnames(spark, folder, site="site")
     assert_rows(merged, [("wiki", "O'BARRY", "native,adapted"), ("wiki", "Doyle", "adapted")])

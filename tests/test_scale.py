@@ -29,6 +29,12 @@ def test_numbering_a_hot_group_across_slices(spark, like_a_cluster):
     assert max(tasks.values()) < 2000
 
 
+def test_a_deep_page_is_found_without_a_giant_top_list(spark, like_a_cluster):
+    page = frames.first_rows(spark.range(50_000), [F.desc("id")], limit=2, offset=40_000)
+    assert page.collect() == [(40_001, 9999), (40_002, 9998)]
+    assert "TakeOrdered" not in executed_plan(page)
+
+
 def test_a_value_is_carried_over_slices_without_one(spark, like_a_cluster):
     rows = spark.range(3000).selectExpr("id DIV 2500 AS key", "id", "if(id IN (5, 2400), id, NULL) AS value")
     carried = frames.carry_forward(rows, ["key"], ["id"], "value", "previous").select("id", "previous")
@@ -39,7 +45,8 @@ def test_a_value_is_carried_over_slices_without_one(spark, like_a_cluster):
 def test_fingerprints_span_blocks_and_partitions(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(fingerprints, "HASHES_PER_BLOCK", 64)
     files = [("ab"[number % 3 == 0], f"file {number % 900}", f"{number:x}") for number in range(2000)]
-    found = fingerprints.fingerprints(spark.createDataFrame(files, ["source_id", "filename", "file_hash"]), ["source_id"])
+    inventory = spark.createDataFrame(files, ["source_id", "filename", "file_hash"])
+    found = fingerprints.fingerprints(inventory, ["source_id"])
     joined = {key: "".join(file[2] for file in sorted(files) if file[0] == key) for key in "ab"}
     assert_rows(found, [(key, brute_force.sha256(hashes.encode())) for key, hashes in joined.items()])
 
@@ -69,7 +76,9 @@ def test_ranking_sorts_count_levels_and_splits_a_hot_one(spark, configure):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
         }
     )
-    facts = spark.range(0, 100_000, 1, 8).selectExpr("id AS name", "1L AS country_id", "2020 AS year", "greatest(10 - id, 1) AS count")
+    facts = spark.range(0, 100_000, 1, 8).selectExpr(
+        "id AS name", "1L AS country_id", "2020 AS year", "greatest(10 - id, 1) AS count"
+    )
     assert count_levels(facts, SURNAMES).count() == 10
     ranked = rank_facts(facts, SURNAMES)
     assert "skew=true" in executed_plan(ranked)

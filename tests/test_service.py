@@ -80,7 +80,8 @@ def test_each_request_gets_a_document(spark, make_births, tmp_path):
     ]
     (comparison,) = documents(tmp_path, "comparison_documents")
     emma = [{"year": 2020, "count": 9}]
-    assert [(item["item"], item["points"]) for item in comparison["items"]] == [("emma", emma), ("", []), ("Emma", emma)]
+    items = [(item["item"], item["points"]) for item in comparison["items"]]
+    assert items == [("emma", emma), ("", []), ("Emma", emma)]
 
 
 def test_a_huge_answer_continues_in_further_documents(spark, make_births, tmp_path, monkeypatch):
@@ -91,8 +92,8 @@ def test_a_huge_answer_continues_in_further_documents(spark, make_births, tmp_pa
 
 
 def test_chart_requests_filter_group_and_limit(spark, make_births):
-    folder = make_births()
-    answer = charts.dataset_metrics(spark, folder, by=["name"], where={"country": "Vastoria", "year": [2020, 2021]}, limit=1)
+    folder, where = make_births(), {"country": "Vastoria", "year": [2020, 2021]}
+    answer = charts.dataset_metrics(spark, folder, by=["name"], where=where, limit=1)
     assert_rows(answer, [("Alex", 27, 1)])
     for bad in ({"dataset": "nothing"}, {"measures": ["nothing"]}, {"by": ["count"]}, {"where": {"count": 1}}):
         with pytest.raises(ValueError, match="Unknown"):

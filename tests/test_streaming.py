@@ -8,6 +8,7 @@ from shutil import copyfile
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from onomast.jobs.marts import refresh_marts
 from onomast.streaming import arrivals, entries, monitors, rankings
 from onomast.streaming.feeds import drain, read_feed
 from onomast.tables import ENTRY_CHANGES, FILE_LOG, FORENAMES, RELEASE_FILES, SURNAMES, USER_ENTRIES
@@ -59,11 +60,13 @@ def crashing(request, monkeypatch):
 
 def test_an_arriving_file_is_summed_once(make_feed, crashing):
     feed = make_feed(RELEASE_FILES, source_manifest=[source("main", "snapshot_csv", "summed")])
-    first, second = (("main/a.csv", b"Surname,Count\nMason,5\nB4d,1", NOW), ("main/b.csv", b"Surname,Count\nMASON,2", NOW))
+    first = ("main/a.csv", b"Surname,Count\nMason,5\nB4d,1", NOW)
+    second = ("main/b.csv", b"Surname,Count\nMASON,2", NOW)
     crashing(arrivals.load_arrivals(feed.deliver(first), feed.warehouse, lambda: NOW))
     drain(arrivals.load_arrivals(feed.deliver(first, second, second), feed.warehouse, lambda: NOW))
     assert_rows(feed.warehouse.read(SURNAMES.rankings), [("Mason", 1, 2014, 7, 1, 100.0)])
-    assert_rows(feed.warehouse.read(FILE_LOG).select("filename", "status"), [("a.csv", "rejected"), ("b.csv", "success")])
+    statuses = feed.warehouse.read(FILE_LOG).select("filename", "status")
+    assert_rows(statuses, [("a.csv", "rejected"), ("b.csv", "success")])
     assert_rows(feed.warehouse.read(SURNAMES.quarantine).select("name"), [("B4d",)])
 
 
@@ -92,6 +95,14 @@ def test_a_correction_reranks_its_year_and_leaves_the_others(make_feed):
     assert_rows(rewritten.select("year").distinct(), [(2020,)])
 
 
+def test_a_stream_does_not_overwrite_marts_of_batch_runs(make_feed):
+    row = ("main", "Ann", "F", "5", None, "2020")
+    feed = make_feed(FORENAMES.raw, raw_forenames=[row])
+    refresh_marts(feed.warehouse, NOW)
+    with pytest.raises(StreamingQueryException, match="come from batch runs"):
+        drain(rankings.track_rankings(feed.deliver(row), feed.warehouse, FORENAMES, NOW))
+
+
 def test_late_changes_take_effect_in_their_own_order(make_feed):
     feed = make_feed(ENTRY_CHANGES)
 

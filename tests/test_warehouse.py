@@ -55,7 +55,7 @@ def test_a_scope_can_be_emptied_and_spent_folders_are_dropped(rows, reopen):
     with warehouse.transaction() as draft:
         draft.replace(ITEMS, rows(("b", 5)), Scope("source_id", ["b"]))
     assert_rows(warehouse.read(ITEMS), [("b", 5)])
-    assert spent not in warehouse.folders(ITEMS)
+    assert warehouse.retired_folders() == [spent]
     assert_rows(first, [("a", 1), ("b", 2)])
 
 
