@@ -16,7 +16,7 @@ from onomast.session import in_parallel, materialize
 from onomast.sources import archives, landing, pages, workbooks
 from onomast.sources.releases import read_releases
 from onomast.tables import BY_SOURCE, Table
-from onomast.warehouse import Warehouse
+from onomast.warehouse import Scope, Warehouse
 
 ARCHIVED_FILES = Table(
     "archived_files",
@@ -56,6 +56,18 @@ def archive_files(warehouse: Warehouse, landing_files: DataFrame, sources: Manif
         return draft.replace(ARCHIVED_FILES, files.withColumn("retrieved_at", F.current_timestamp()), sources.scope)
 
 
+def update_archive(warehouse: Warehouse, landing_files: DataFrame, verdicts: DataFrame, sources: Manifest) -> DataFrame:
+    """Archive those `sources` whose files, as listed in `verdicts`, differ from their archived ones."""
+    outdated = sources
+    if warehouse.has_written(ARCHIVED_FILES):
+        both = union_all([verdicts, warehouse.read(ARCHIVED_FILES)]).where(sources.selected)
+        one_sided = both.groupBy("source_id", "filename", "sha256").count().where("count = 1")
+        outdated = sources.only(Scope.of(one_sided, "source_id").values)
+    if outdated:
+        archive_files(warehouse, landing_files, outdated)
+    return warehouse.read(ARCHIVED_FILES).where(sources.selected)
+
+
 def validate_files(warehouse: Warehouse, files: DataFrame, sources: Manifest, now: datetime) -> DataFrame:
     """Record for each matched file whether it is ready to load, and the reason if it is not."""
     with warehouse.transaction() as draft:
@@ -63,8 +75,8 @@ def validate_files(warehouse: Warehouse, files: DataFrame, sources: Manifest, no
 
 
 def file_verdicts(files: DataFrame, sources: Manifest, now: datetime) -> DataFrame:
-    """The rows of `VALIDATED_FILES` for matched `files`. Archived files are not hashed again."""
-    described = files if "sha256" in files.columns else landing.describe_files(files)
+    """The rows of `VALIDATED_FILES` for matched `files`."""
+    described = landing.describe_files(files)
     wrong_header = F.concat(F.lit("Unexpected columns: "), "found_columns")
     reason = F.when(F.col("verdict") == "skipped", "The file is empty").otherwise(wrong_header)
     judged = landing.validate_files(described, sources).withColumns({"reason": reason, "validated_at": F.lit(now)})

@@ -17,6 +17,7 @@ from onomast.manifest import Manifest
 from onomast.operators import checks, gate
 from onomast.operators.frames import union_all
 from onomast.session import in_parallel
+from onomast.sources.landing import match_files
 from onomast.sources.pages import PAGE_READERS
 from onomast.tables import KINDS, RELEASE_FILES, SCRAPE_TARGETS, WIKI_PAGES, Table
 from onomast.views import Views
@@ -52,13 +53,15 @@ def run_sources(
     """
     sources = Views(warehouse, now).manifest.only(source_ids)
     outcomes = load(warehouse, _take_in(warehouse, sources, now, site, landing_files), now, force)
-    report = _audit(warehouse, sources, outcomes, now)
+    with warehouse.transaction() as draft:
+        steps = [partial(_audit, draft, sources, outcomes, now)]
+        if not strict:
+            steps.append(partial(refresh_marts, draft, now, None if source_ids is None else sources))
+        report, *_ = in_parallel(warehouse.spark, *steps)
     failed_steps = dict(report.where("failed_step IS NOT NULL").select("source_id", "failed_step").collect())
     for source_id, step in sorted(failed_steps.items()):
         logger.warning("Source %s %s the step %s", source_id, "was stopped by" if strict else "failed", step)
-    if not strict:
-        refresh_marts(warehouse, now, None if source_ids is None else sources)
-    elif through := sources.where(lambda source: source.source_id not in failed_steps):
+    if strict and (through := sources.where(lambda source: source.source_id not in failed_steps)):
         refresh_marts(warehouse, now, through)
     return report
 
@@ -66,7 +69,7 @@ def run_sources(
 def _take_in(
     warehouse: Warehouse, sources: Manifest, now: datetime, site: str, landing_files: DataFrame | None
 ) -> Delivery:
-    """Archive and validate the files of file sources while the page sources are scraped."""
+    """Validate and archive the files of file sources while the page sources are scraped."""
     scraping = sources.read_by(*PAGE_READERS)
     filing = sources.with_files().where(lambda source: source not in scraping)
     with warehouse.transaction() as draft:
@@ -74,7 +77,9 @@ def _take_in(
 
         def files() -> Delivery:
             landing = views.read(RELEASE_FILES) if landing_files is None else landing_files
-            return deliver_files(draft, intake.archive_files(draft, landing, filing), filing, now, keep_csv=True)
+            verdicts = intake.validate_files(draft, match_files(landing, filing), filing, now)
+            archived = intake.update_archive(draft, landing, verdicts, filing)
+            return deliver_files(archived, verdicts, filing, keep_csv=True)
 
         def pages() -> Delivery:
             scraped = intake.scrape_pages(draft, draft.read(WIKI_PAGES), draft.read(SCRAPE_TARGETS), scraping, site)

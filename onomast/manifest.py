@@ -12,7 +12,7 @@ from onomast.tables import Kind
 from onomast.warehouse import Scope
 
 # The manifest is hand-kept configuration. This bound is what makes it safe to inline and broadcast.
-MAX_SOURCES = 10_000
+MAX_SOURCES = 1000
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onomast.operators.frames import union_all
 from onomast.session import in_parallel, materialize
 
 
@@ -22,17 +23,20 @@ def walk(starts: DataFrame, links: DataFrame) -> DataFrame:
     nodes = links.select("node")
     visits = starts.distinct().selectExpr("start", "start AS node", "0 AS steps").join(nodes, "node", "left_semi")
     jumps = links.join(nodes.selectExpr("node AS successor"), "successor", "left_semi")
-    stride = 1
+    stride, finished = 1, []
     while True:
         further = visits.join(jumps, "node").selectExpr("start", "successor AS node", f"steps + {stride} AS steps")
         reached = visits.unionByName(further).groupBy("start", "node").agg(F.min("steps").alias("steps"))
         onward = jumps.selectExpr("node AS successor", "successor AS beyond")
         doubled = jumps.join(onward, "successor").selectExpr("node", "beyond AS successor")
-        visits, jumps = in_parallel(links.sparkSession, partial(materialize, reached), partial(materialize, doubled))
+        reached, jumps = in_parallel(links.sparkSession, partial(materialize, reached), partial(materialize, doubled))
         stride *= 2
-        # A walk can go on only if its very last step still found a new node.
-        if visits.where(F.col("steps") == stride - 1).isEmpty():
-            return visits
+        # A walk can go on only if its very last step still found a new node. The others leave the loop.
+        going_on = reached.where(F.col("steps") == stride - 1).select("start")
+        if going_on.isEmpty():
+            return union_all([reached, *finished])
+        finished.append(reached.join(going_on, "start", "left_anti"))
+        visits = reached.join(going_on, "start", "left_semi")
 
 
 def find_roots(forest: DataFrame) -> DataFrame:

@@ -98,8 +98,9 @@ def merge_reloaded_facts(spark: SparkSession, data_dir: str, *, out: str | None
 
 
 def refresh_dashboards(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Store every dashboard dataset from one build of the marts, and return their sizes."""
+    """Rebuild the marts, store every dashboard dataset from that one build, and return their sizes."""
     views = writing(spark, data_dir, out)
+    marts.refresh_marts(views.warehouse, views.now)
     stored = dashboards.refresh_dashboards(views.warehouse, views.now)
     return union_all(
         rows.select(F.lit(name).alias("dataset"), F.count("*").alias("row_count")) for name, rows in stored.items()

@@ -9,4 +9,4 @@ UNION ALL
 SELECT 'female_name', country, year, pct_of_year_total
 FROM forename_share_history WHERE name = 'Orlessa' AND gender = 'Female'
 UNION ALL
-SELECT 'top_name', country, year, avg(top_name_pct) FROM top_name_share WHERE gender = 'Female' GROUP BY ALL
+SELECT 'top_name', country, year, round(avg(top_name_pct), 4) FROM top_name_share WHERE gender = 'Female' GROUP BY ALL

@@ -81,10 +81,15 @@ def run_sql(name, folder):
         return pa.table(database.sql(sql.statement(name)))
 
 
+def side_by_side(action, names):
+    """Call `action` for each name in a few threads, since one small job leaves most cores idle. Returns futures."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(action, name) for name in names}
+
+
 def start_plans(spark, names, folder):
-    """Run plans side by side, since one small plan leaves most cores idle. Returns futures of Arrow tables."""
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(lambda plan: plan(spark, folder).toArrow(), PLANS[name]) for name in names}
+    """Futures of the results of plans, as Arrow tables."""
+    return side_by_side(lambda name: PLANS[name](spark, folder).toArrow(), names)
 
 
 def bag(rows):
