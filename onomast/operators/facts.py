@@ -75,11 +75,11 @@ def sum_sources(staged: DataFrame, kind: Kind, manifest: Manifest, dimensions: D
 def build_facts(staging: Staging, dimensions: Dimensions) -> DataFrame:
     """The facts of a raw table.
 
-    Forenames, the bulk of the data, need one shuffle instead of two. All their sources keep the largest
-    of repeated counts, so a single aggregation can take that maximum per source and add the maxima up.
+    Where all sources keep the largest of repeated counts, as those of forenames do, one shuffle is enough:
+    a single aggregation takes that maximum per source and adds the maxima up.
     """
     kind, manifest = staging.kind, staging.manifest
-    if kind != FORENAMES or not manifest:
+    if not (manifest and staging.keeps_largest):
         return sum_sources(staging.staged, kind, manifest, dimensions)
     lanes = sorted(set(_lanes(manifest)))
     count = F.expr(" + ".join(f"max(if(lane = {lane}, count, 0))" for lane in lanes))

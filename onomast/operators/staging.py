@@ -107,13 +107,20 @@ class Staging:
 
     def restricted_to(self, sources: Manifest) -> Staging:
         """The same views for some sources only, without reading the raw rows of the others."""
-        return Staging(self.raw.where(sources.selected), self.kind, sources, self.current_year)
+        chosen = self.manifest.where(lambda source: source in sources)
+        return Staging(self.raw.where(chosen.selected), self.kind, chosen, self.current_year)
 
     @property
     def key(self) -> list[str]:
         """The columns that identify a staged row."""
         return ["source_id", "name", *(["gender_code"] if self.kind.gendered else []), "year"]
 
+    @property
+    def keeps_largest(self) -> bool:
+        """Whether a staged count is simply the largest of its accepted rows, in every source."""
+        profiles = (PROFILES[source.staging] for source in self.manifest)
+        return not any(profile.sums_repeats or profile.defaults_per == "name" for profile in profiles)
+
     @cached_property
     def checked(self) -> DataFrame:
         """Every raw row with its parsed values and `rejection_reason`, null if it breaks no rule."""

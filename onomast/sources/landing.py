@@ -11,6 +11,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from onomast.folders import Folder
 from onomast.functions.text import decode_utf8, strip
 from onomast.manifest import Manifest
 
@@ -22,11 +23,9 @@ def scan_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> Da
 
     Spark's file listing leaves out empty files and names that start with a dot or an underscore.
     """
-    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    prefix = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/")
     reader = (spark.readStream if as_stream else spark.read).format("binaryFile").schema(BINARY_FILE)
     files = reader.option("recursiveFileLookup", "true").load(folder)
-    relative = F.substr("path", F.lit(len(prefix) + 2))
+    relative = F.substr("path", F.lit(len(Folder(spark, folder).uri) + 2))
     return files.select(relative.alias("path"), "content", F.col("modificationTime").alias("modified_at"))
 
 

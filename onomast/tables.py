@@ -111,6 +111,13 @@ class Kind:
         """Raw rows that broke a staging rule."""
         return Table(f"rejected_{self.name}s", f"{self.raw.schema}, rejection_reason string", BY_SOURCE)
 
+    @property
+    def streamed(self) -> Table:
+        """The merged counts of each source, from which a stream carries the marts forward."""
+        gender = "gender_code string, " if self.gendered else ""
+        schema = f"source_id string, name string, {gender}year int, count bigint"
+        return Table(f"streamed_{self.name}s", schema, sort_by=("year",))
+
     @property
     def facts(self) -> Table:
         """The published count of each name."""

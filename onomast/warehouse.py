@@ -9,18 +9,20 @@ warehouse has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import copy
+import dataclasses
 import json
 import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from onomast.folders import Folder
 from onomast.tables import Table
 
 # The CSV dialect in which quotes, backslashes, line breaks and outer spaces all survive.
@@ -59,8 +61,48 @@ class Scope:
         return F.expr(self.column).isin(self.values)
 
 
+@dataclass(frozen=True)
+class Part:
+    """One folder of a table. `holds` and `replaced` map columns to values, as scopes do.
+
+    `base` is the table's folder if a job wrote this part, and None for a table that was given.
+    """
+
+    path: str
+    base: str | None = None
+    holds: dict[str, list] = field(default_factory=dict)
+    replaced: dict[str, list] = field(default_factory=dict)
+
+    def without(self, scope: Scope) -> Part | None:
+        """This part with the rows in `scope` masked, or None if it is known to have no others."""
+        replaced = {*self.replaced.get(scope.column, ()), *scope.values}
+        if scope.column in self.holds:
+            if replaced.issuperset(self.holds[scope.column]):
+                return None
+            replaced.intersection_update(self.holds[scope.column])
+        masks = {scope.column: sorted(replaced)} if replaced else {}
+        return dataclasses.replace(self, replaced=self.replaced | masks)
+
+
+@dataclass
+class Listing:
+    """The content of one JSON file: the parts of each written table, and each stream's last batch."""
+
+    inputs: str
+    version: int = 0
+    tables: dict[str, list[Part]] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, content: bytes) -> Listing:
+        """The listing that a JSON file holds."""
+        values = json.loads(content)
+        tables = {name: [Part(**part) for part in parts] for name, parts in values.pop("tables").items()}
+        return cls(tables=tables, **values)
+
+
 class Warehouse:
-    """The tables under `root`.
+    """The tables under `root`, as of the time it was opened or last published to through this object.
 
     A table that was never written is read where it lies, from `<inputs>/<table>.parquet`. So a plain
     folder of input tables is itself a warehouse, and starting a new one from it copies nothing.
@@ -69,108 +111,90 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, start_from: str | None = None):
         """Open `root`. If nothing is published there yet, it starts with the tables of `start_from`."""
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.root = self._files.makeQualified(self._path(root)).toString()
-        self._state = self._latest_state()
-        if self._state is None and start_from:
-            self._state = Warehouse(spark, start_from)._state | {"batches": {}}
-        elif self._state is None:
-            self._state = {"version": 0, "inputs": self.root, "tables": {}, "batches": {}}
+        self._folder = Folder(spark, root)
+        if published := self._folder.read_last("_published/*.json"):
+            self._listing = Listing.parse(published)
+        elif start_from:
+            self._listing = dataclasses.replace(Warehouse(spark, start_from)._listing, batches={})
+        else:
+            self._listing = Listing(inputs=self.root)
+
+    @property
+    def root(self) -> str:
+        """The full name of the warehouse's folder."""
+        return self._folder.uri
 
     def has_written(self, table: Table) -> bool:
         """Whether any job has published `table`."""
-        return table.name in self._state["tables"]
+        return table.name in self._listing.tables
 
     def last_batch(self, stream: str) -> int:
         """The id of the last published micro-batch of `stream`, or -1."""
-        return self._state["batches"].get(stream, -1)
+        return self._listing.batches.get(stream, -1)
 
     def folders(self, table: Table) -> list[str]:
         """The folders that hold current rows of `table`."""
-        return [part["path"] for part in self._parts(table)]
+        return [part.path for part in self._parts(table)]
 
     def retired_folders(self) -> list[str]:
         """The folders of published tables that hold no current rows: replaced ones, and those of jobs that died.
 
-        They can be deleted while no job is writing, once readers that started earlier have finished.
+        They can be deleted while no job is writing, unless an earlier reader, or a warehouse that started
+        from this one, still uses them.
         """
-        current = {part["path"] for parts in self._state["tables"].values() for part in parts}
-        listings = (self._files.globStatus(self._path(f"{self.root}/{name}/write=*")) for name in self._state["tables"])
-        return sorted({folder.getPath().toString() for listing in listings for folder in listing or ()} - current)
+        retired = []
+        for name, parts in sorted(self._listing.tables.items()):
+            current = {part.path.rpartition("/")[2] for part in parts}
+            written = self._folder.names(f"{name}/write=*")
+            retired += [f"{self.root}/{name}/{folder}" for folder in written if folder not in current]
+        return retired
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of `table`; none if it does not exist yet."""
-        paths_by_filter = defaultdict(list)
+        alike = defaultdict(list)
         for part in self._parts(table):
-            paths_by_filter[part["base"], json.dumps(part["replaced"], sort_keys=True)].append(part["path"])
-        scans = []
-        for (base, replaced), paths in paths_by_filter.items():
-            rows = self._scan(table, base, paths)
-            for column, values in json.loads(replaced).items():
-                rows = rows.where(~Scope(column, values).condition)
-            scans.append(rows)
-        if not scans:
+            alike[part.base, json.dumps(part.replaced, sort_keys=True)].append(part)
+        if not alike:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        return reduce(DataFrame.unionByName, scans)
+        return reduce(DataFrame.unionByName, (self._scan(table, parts) for parts in alike.values()))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written inside the block together, or nothing if the block raises."""
-        draft = Transaction(self)
-        yield draft
-        if draft._state != self._state:
-            self._publish(draft._state)
+        listing = copy.deepcopy(self._listing)
+        yield Transaction(self.spark, self._folder, listing)
+        if listing != self._listing:
+            self._publish(dataclasses.replace(listing, version=listing.version + 1))
+
+    def _publish(self, listing: Listing) -> None:
+        content = json.dumps(dataclasses.asdict(listing), indent=1).encode()
+        if not self._folder.write_new(f"_published/{listing.version:012d}.json", content):
+            raise RuntimeError(f"Another job has published to {self.root}; open it again and repeat the job")
+        self._listing = listing
 
-    def _parts(self, table: Table) -> list[dict]:
+    def _parts(self, table: Table) -> list[Part]:
         if self.has_written(table):
-            return self._state["tables"][table.name]
-        given = self._path(f"{self._state['inputs']}/{table.name}.{table.format}")
-        if not given.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(given):
-            return []
-        return [{"path": given.toString(), "base": None, "holds": {}, "replaced": {}}]
+            return self._listing.tables[table.name]
+        inputs, name = Folder(self.spark, self._listing.inputs), f"{table.name}.{table.format}"
+        return [Part(f"{inputs.uri}/{name}")] if inputs.has(name) else []
 
-    def _scan(self, table: Table, base: str | None, paths: list[str]) -> DataFrame:
+    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
+        """One scan of `parts` that differ in their path and what they hold only."""
         reader = self.spark.read.format(table.format).options(**FORMAT_OPTIONS[table.format])
-        if base and table.partition_by:
-            reader = reader.option("basePath", base)
-        if table.schema is None:
-            return reader.load(paths)
-        rows = reader.schema(table.schema).load(paths)
-        return rows.select(*table.fields.names) if base and table.partition_by else rows
-
-    def _latest_state(self) -> dict | None:
-        folder = self._path(f"{self.root}/_published")
-        if not self._files.exists(folder):
-            return None
-        versions = self._files.globStatus(self._path(folder, "*.json"))
-        if not versions:
-            return None
-        stream = self._files.open(versions[len(versions) - 1].getPath())
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
-
-    def _publish(self, state: dict) -> None:
-        state = state | {"version": state["version"] + 1}
-        pending = self._path(f"{self.root}/_published/{uuid.uuid4().hex}.pending")
-        target = self._path(f"{self.root}/_published/{state['version']:012d}.json")
-        stream = self._files.create(pending, False)
-        try:
-            stream.write(json.dumps(state, indent=1).encode())
-        finally:
-            stream.close()
-        if self._files.exists(target) or not self._files.rename(pending, target):
-            raise RuntimeError(f"Another job has published to {self.root}; open it again and repeat the job")
-        self._state = state
+        partitioned = table.partition_by and parts[0].base
+        if partitioned:
+            reader = reader.option("basePath", parts[0].base)
+        rows = reader.load([part.path for part in parts], schema=table.schema)
+        for column, values in parts[0].replaced.items():
+            rows = rows.where(~Scope(column, values).condition)
+        return rows.select(*table.fields.names) if partitioned else rows
 
 
 class Transaction(Warehouse):
     """A warehouse with unpublished writes, which its own reads see. Several threads may write at once."""
 
-    def __init__(self, parent: Warehouse):
-        vars(self).update(vars(parent), _state=copy.deepcopy(parent._state))
+    def __init__(self, spark: SparkSession, folder: Folder, listing: Listing):
+        self.spark, self._folder, self._listing = spark, folder, listing
         self._lock = threading.Lock()
 
     @contextmanager
@@ -180,66 +204,54 @@ class Transaction(Warehouse):
 
     def replace(self, table: Table, rows: DataFrame, scope: Scope | None = None) -> DataFrame:
         """Put `rows` in place of `table`, or of its rows in `scope`. Returns them as stored."""
-        part, stored = self._write(table, rows)
+        part = self._write(table, rows)
         self._add(table, part, scope, replacing=True)
-        return stored
+        return self._scan(table, [part])
 
     def replace_present(self, table: Table, rows: DataFrame, column: str) -> tuple[DataFrame, Scope]:
         """Replace only those values of `column` that occur in `rows`. Returns the stored rows and that scope."""
-        part, stored = self._write(table, rows)
+        part = self._write(table, rows)
+        stored = self._scan(table, [part])
         scope = Scope.of(stored, column)
         self._add(table, part, scope, replacing=True)
         return stored, scope
 
     def append(self, table: Table, rows: DataFrame, scope: Scope | None = None) -> DataFrame:
         """Add `rows`, which lie within `scope` if one is given. Returns them as stored."""
-        part, stored = self._write(table, rows)
+        part = self._write(table, rows)
         self._add(table, part, scope, replacing=False)
-        return stored
+        return self._scan(table, [part])
 
     def clear(self, table: Table) -> None:
         """Leave `table` without rows."""
-        self._state["tables"][table.name] = []
+        self._listing.tables[table.name] = []
 
     def mark_batch(self, stream: str, batch_id: int) -> None:
         """Record that these writes are the whole effect of one micro-batch of `stream`."""
-        self._state["batches"][stream] = batch_id
+        self._listing.batches[stream] = batch_id
 
     def new_folder(self, name: str) -> str:
         """Name a folder below `name` that nothing has been written to."""
-        return f"{self.root}/{name}/write=v{self._state['version'] + 1}-{uuid.uuid4().hex[:12]}"
+        return f"{self.root}/{name}/write=v{self._listing.version + 1}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[dict, DataFrame]:
-        base, path = f"{self.root}/{table.name}", self.new_folder(table.name)
+    def _write(self, table: Table, rows: DataFrame) -> Part:
+        part = Part(self.new_folder(table.name), base=f"{self.root}/{table.name}")
         if table.schema:
-            types = {field.name: field.dataType.simpleString() for field in table.fields}
+            types = {column.name: column.dataType.simpleString() for column in table.fields}
             rows = rows.selectExpr(*(f"CAST({name} AS {declared}) AS {name}" for name, declared in types.items()))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         writer = rows.write.format(table.format).options(**FORMAT_OPTIONS[table.format])
         if table.rows_per_file:
             writer = writer.option("maxRecordsPerFile", table.rows_per_file)
-        writer.partitionBy(*table.partition_by).save(path)
-        return {"path": path, "base": base, "replaced": {}}, self._scan(table, base, [path])
+        writer.partitionBy(*table.partition_by).save(part.path)
+        return part
 
-    def _add(self, table: Table, part: dict, scope: Scope | None, replacing: bool) -> None:
+    def _add(self, table: Table, part: Part, scope: Scope | None, replacing: bool) -> None:
+        if scope:
+            part = dataclasses.replace(part, holds={scope.column: scope.values})
         with self._lock:
             kept = self._parts(table)
             if replacing:
-                kept = _outside(kept, scope) if scope else []
-            self._state["tables"][table.name] = [*kept, part | {"holds": {scope.column: scope.values} if scope else {}}]
-
-
-def _outside(parts: list[dict], scope: Scope) -> list[dict]:
-    """Mask `scope` in each of `parts`, and leave out those that have nothing else to show."""
-    kept = []
-    for part in parts:
-        replaced = {*part["replaced"].get(scope.column, ()), *scope.values}
-        if scope.column in part["holds"]:
-            held = set(part["holds"][scope.column])
-            if held <= replaced:
-                continue
-            replaced &= held
-        masks = {scope.column: sorted(replaced)} if replaced else {}
-        kept.append(part | {"replaced": part["replaced"] | masks})
-    return kept
+                kept = filter(None, (old.without(scope) for old in kept)) if scope else ()
+            self._listing.tables[table.name] = [*kept, part]

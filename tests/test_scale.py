@@ -97,7 +97,15 @@ def test_forename_facts_take_one_shuffle_and_no_python(spark, odd_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["forename_rankings", "forename_share_history", "top_name_share", "biggest_movers", "trend_chart_series"]
+    "name",
+    [
+        "forename_rankings",
+        "forename_share_history",
+        "top_name_share",
+        "top_ten_forenames",
+        "biggest_movers",
+        "trend_chart_series",
+    ],
 )
 def test_plans_that_use_the_facts_twice_derive_them_once(spark, odd_dir, name):
     assert len(re.findall(r"FileScan parquet \[[^\]]*sex#", executed_plan(PLANS[name](spark, odd_dir)))) == 1

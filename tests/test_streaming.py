@@ -95,12 +95,15 @@ def test_a_correction_reranks_its_year_and_leaves_the_others(make_feed):
     assert_rows(rewritten.select("year").distinct(), [(2020,)])
 
 
-def test_a_stream_does_not_overwrite_marts_of_batch_runs(make_feed):
-    row = ("main", "Ann", "F", "5", None, "2020")
-    feed = make_feed(FORENAMES.raw, raw_forenames=[row])
+def test_a_stream_carries_on_from_a_batch_build(make_feed):
+    earlier = [("main", "Mason", "5", None, "2014"), ("main", "Mason", "1", None, "2000")]
+    feed = make_feed(RELEASE_FILES, source_manifest=[source("main", "snapshot_csv", "summed")], raw_surnames=earlier)
     refresh_marts(feed.warehouse, NOW)
-    with pytest.raises(StreamingQueryException, match="come from batch runs"):
-        drain(rankings.track_rankings(feed.deliver(row), feed.warehouse, FORENAMES, NOW))
+    arriving = feed.deliver(("main/a.csv", b"Surname,Count\nMason,2", NOW))
+    drain(arrivals.load_arrivals(arriving, feed.warehouse, lambda: NOW))
+    assert_rows(feed.warehouse.read(SURNAMES.facts), [("Mason", 1, 2014, 7), ("Mason", 1, 2000, 1)])
+    refresh_marts(feed.warehouse, NOW)
+    assert not feed.warehouse.folders(SURNAMES.streamed)
 
 
 def test_late_changes_take_effect_in_their_own_order(make_feed):
