@@ -15,6 +15,8 @@ from onomast.operators.frames import spread
 from onomast.session import materialize
 
 SHA256_HEX_LENGTH = 64
+# Cutting a name takes time that grows with the square of its length, so longer ones are screened first.
+LONG_NAME = 64
 
 
 def spelling_families(facts: DataFrame) -> DataFrame:
@@ -42,7 +44,9 @@ def spelling_families(facts: DataFrame) -> DataFrame:
 def _strongest_neighbours(names: DataFrame) -> DataFrame:
     """The `parent` of each `node`. A window holds at most one name per position and character."""
     cut, node = F.col("cut"), F.col("node")
-    cuts = spread(names, "node").withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("name"))))
+    last_cut = F.when(F.col("isolated"), 0).otherwise(F.length("name"))
+    flagged = spread(names.join(_isolated_long_names(names), "node", "left"), "node")
+    cuts = flagged.withColumn("cut", F.explode(F.sequence(F.lit(0), last_cut)))
     rest = F.when(cut == 0, F.col("name")).otherwise(F.overlay("name", F.lit(""), cut, 1))
     # A long remainder travels as its digest, or a name of n characters would shuffle n * n of them.
     key = F.when(F.octet_length("rest") < SHA256_HEX_LENGTH, F.col("rest")).otherwise(F.sha2("rest", 256))
@@ -54,3 +58,22 @@ def _strongest_neighbours(names: DataFrame) -> DataFrame:
     strongest = F.when(cut == 0, F.min(node).over(same_rest)).otherwise(F.least(same_length, shorter))
     offers = variants.withColumn("parent", strongest).where("cut = 0 OR parent < node")
     return offers.groupBy("node").agg(F.min("parent").alias("parent"))
+
+
+def _isolated_long_names(names: DataFrame) -> DataFrame:
+    """The long names that cannot have a neighbour, marked as `isolated`.
+
+    One edit spares the first or the second half of a name. Halves are measured by the shorter of two
+    neighbours, so each name offers them for its own length and for one less.
+    """
+    halves = [
+        f"struct({size} AS size, '{side}' AS side, xxhash64({side}(name, int(({size}) DIV 2))) AS half)"
+        for size in ("length(name)", "length(name) - 1")
+        for side in ("left", "right")
+    ]
+    offered = names.where(F.length("name") >= LONG_NAME).selectExpr("*", f"inline(array({', '.join(halves)}))")
+    owners = offered.groupBy("gender_id", "size", "side", "half").agg(
+        F.count("*").alias("names"), F.min(F.when(F.length("name") > LONG_NAME, F.col("node"))).alias("node")
+    )
+    unshared = owners.where("names = 1 AND node IS NOT NULL").groupBy("node").count()
+    return unshared.where(F.col("count") == len(halves)).select("node", F.lit(True).alias("isolated"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from onomast.functions.text import capitalize_words, decode_utf8, strip
 from onomast.manifest import Manifest
 from onomast.operators.frames import evaluate_once, spread
 from onomast.sources.landing import resolve_layouts
-from onomast.sources.rows import ROW_FIELDS, row_if
+from onomast.sources.rows import ROW_FIELDS, RowRule, row_if
 
 # RFC 4180: a field may open with a quoted part, in which a doubled quote is a quote.
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\n]*+'
@@ -35,6 +36,8 @@ SNAPSHOT_YEAR = "2014"
 FIELDS = (*ROW_FIELDS, "label")
 FROM_LAYOUT = None
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class TextFormat:
@@ -45,39 +48,39 @@ class TextFormat:
     """
 
     columns: dict[str, str | None]
-    row: Callable[[], Column]
+    row: Callable[[], RowRule]
     has_header: bool = True
     strips_header: bool = False
     # Of two columns with the same title, otherwise the last one counts.
     first_title_counts: bool = False
 
 
-def _yearly_row() -> Column:
+def _yearly_row() -> RowRule:
     year = F.regexp_extract("filename", "yob([0-9]{4})", 1)
     keep = F.col("count").isNotNull() & (year != "")
     return row_if(keep, name=F.col("name"), sex=F.col("sex"), count=F.col("count"), year=year)
 
 
-def _census_row() -> Column:
+def _census_row() -> RowRule:
     name = capitalize_words(F.col("name"))
     return row_if(_has_name_and_count(), name=name, count=F.col("count"), year=F.lit(CENSUS_YEAR))
 
 
-def _snapshot_row() -> Column:
+def _snapshot_row() -> RowRule:
     return row_if(_has_name_and_count(), name=F.col("name"), count=F.col("count"), year=F.lit(SNAPSHOT_YEAR))
 
 
-def _recoded_row() -> Column:
+def _recoded_row() -> RowRule:
     sex = F.when(F.substring("sex", 1, 1).isin("b", "B"), "M").otherwise("F")
     return row_if(F.lit(True), **{field: F.col(field) for field in ROW_FIELDS} | {"sex": sex})
 
 
-def _statbank_forename_row() -> Column:
+def _statbank_forename_row() -> RowRule:
     keep = _reaches_statbank_columns() & ~_is_rank_record()
     return row_if(keep, name=F.col("name"), sex=F.col("layout.sex"), count=F.col("count"), year=F.col("year"))
 
 
-def _statbank_surname_row() -> Column:
+def _statbank_surname_row() -> RowRule:
     wants_ranks, value = F.col("layout.value_meaning").eqNullSafe("rank"), F.col("count")
     wanted = F.col("positions.label").isNull() | (_is_rank_record() == wants_ranks)
     return row_if(
@@ -101,7 +104,7 @@ def _is_rank_record() -> Column:
     return F.coalesce(F.col("label").endswith("Rank"), F.lit(False))
 
 
-def _statbank_format(row: Callable[[], Column]) -> TextFormat:
+def _statbank_format(row: Callable[[], RowRule]) -> TextFormat:
     columns = {"label": "Statistic Label", "year": "Year", "name": FROM_LAYOUT, "count": "VALUE"}
     return TextFormat(columns, row, strips_header=True, first_title_counts=True)
 
@@ -122,21 +125,24 @@ def read_text_files(files: DataFrame, manifest: Manifest) -> DataFrame:
     """The rows of all `files` whose source has a text format: `source_id`, `filename` and `ROW_FIELDS`."""
     sources = manifest.read_by(*TEXT_FORMATS)
     formats = {source.reader: TEXT_FORMATS[source.reader] for source in sources} or TEXT_FORMATS
-
-    def by_format(choose: Callable[[TextFormat], Column | bool]) -> Column:
-        return F.coalesce(*(F.when(F.col("reader") == reader, choose(spec)) for reader, spec in formats.items()))
-
     texts = resolve_layouts(files.where(sources.selected), sources).withColumns(
         {
             "text": decode_utf8(F.col("content")),
-            "is_csv": by_format(lambda spec: spec.has_header),
-            "strips_header": by_format(lambda spec: spec.strips_header),
+            "is_csv": _by_reader(formats, lambda spec: spec.has_header),
+            "strips_header": _by_reader(formats, lambda spec: spec.strips_header),
         }
     )
-    bodies = _split_header(texts).withColumn("positions", by_format(_positions))
+    bodies = _split_header(texts).withColumn("positions", _by_reader(formats, _positions))
     records = _records(bodies, ["source_id", "filename", "reader", "layout", "is_csv", "positions"])
-    values = evaluate_once(records, **{field: _value(field) for field in FIELDS})
-    return values.select("source_id", "filename", F.inline(by_format(lambda spec: spec.row())))
+
+    rules = {reader: spec.row() for reader, spec in formats.items()}
+    values = {field: _by_reader(rules, lambda rule, field=field: rule.values[field]) for field in ROW_FIELDS}
+    return RowRule(_by_reader(rules, lambda rule: rule.keep), values).apply(_with_values(records))
+
+
+def _by_reader(choices: dict[str, T], pick: Callable[[T], Column | bool]) -> Column:
+    """For each row, what `pick` gives for the choice of the row's `reader`."""
+    return F.coalesce(*(F.when(F.col("reader") == reader, pick(choice)) for reader, choice in choices.items()))
 
 
 def _split_header(texts: DataFrame) -> DataFrame:
@@ -203,7 +209,11 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
 
 
-def _value(field: str) -> Column:
-    """A record's text for `field`: null if the record does not reach it, empty if it is blank."""
-    text = F.try_element_at("fields", F.col(f"positions.{field}"))
-    return F.when(F.col("is_csv"), strip(_unquote(text))).otherwise(text)
+def _with_values(records: DataFrame) -> DataFrame:
+    """Add a record's text for each of the `FIELDS`: null if the record does not reach it, empty if it is blank."""
+
+    def clean(text: Column) -> Column:
+        return F.when(F.col("is_csv"), strip(_unquote(text))).otherwise(text)
+
+    picked = records.withColumns({field: F.try_element_at("fields", f"positions.{field}") for field in FIELDS})
+    return evaluate_once(picked, **{field: clean(F.col(field)) for field in FIELDS})

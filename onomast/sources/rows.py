@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from typing import NamedTuple
 
-from onomast.functions.text import null_if_empty
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ROW_FIELDS = ("name", "sex", "count", "rank", "year")
 
 
-def row_if(keep: Column, **values: Column) -> Column:
-    """An array for `inline` that holds one row of text if `keep` is true. Empty and left-out values are null."""
-    fields = (null_if_empty(values[name]) if name in values else F.lit(None).cast("string") for name in ROW_FIELDS)
-    return F.when(keep, F.array(F.struct(*(field.alias(name) for field, name in zip(fields, ROW_FIELDS)))))
+class RowRule(NamedTuple):
+    """Which records of a file to `keep`, and the `values` of their `ROW_FIELDS`."""
+
+    keep: Column
+    values: dict[str, Column]
+
+    def apply(self, records: DataFrame) -> DataFrame:
+        """Rows of `source_id`, `filename` and `ROW_FIELDS`, all text, with null for what is empty."""
+        rows = records.where(self.keep).withColumns(self.values)
+        return rows.selectExpr("source_id", "filename", *(f"nullif({field}, '') AS {field}" for field in ROW_FIELDS))
+
+
+def row_if(keep: Column, **values: Column) -> RowRule:
+    """A rule under which the fields that are left out are null."""
+    return RowRule(keep, dict.fromkeys(ROW_FIELDS, F.lit(None).cast("string")) | values)

@@ -81,15 +81,15 @@ def _ranked_sheet(rows: DataFrame) -> DataFrame:
         }
     )
     filled = _cell("B").isNotNull() & _cell("C").isNotNull()
-    row = row_if(filled, rank=_cell("A"), name=_cell("B"), count=_cell("C"), sex=sex, year=year)
-    return located.where("choice = first_choice AND row_no > header_row").select(*FILE, F.inline(row))
+    rule = row_if(filled, rank=_cell("A"), name=_cell("B"), count=_cell("C"), sex=sex, year=year)
+    return rule.apply(located.where("choice = first_choice AND row_no > header_row"))
 
 
 def _timeseries_sheet(rows: DataFrame) -> DataFrame:
     """Year, surname, count and rank under one header row."""
     filled = _cell("B").isNotNull() & _cell("C").isNotNull()
-    row = row_if(filled, year=_cell("A"), name=_cell("B"), count=_cell("C"), rank=_cell("D"))
-    return rows.where("choice = 1 AND row_no > first_row").select(*FILE, F.inline(row))
+    rule = row_if(filled, year=_cell("A"), name=_cell("B"), count=_cell("C"), rank=_cell("D"))
+    return rule.apply(rows.where("choice = 1 AND row_no > first_row"))
 
 
 def _year_blocks(rows: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def _year_blocks(rows: DataFrame) -> DataFrame:
     name, count, rank = (strip(F.get("cells", F.col("start") + offset)) for offset in range(BLOCK_WIDTH))
     withheld = F.coalesce(rank, F.lit("")).isin(*WITHHELD)
     usable = name.isNotNull() & _is_integer(count) & (withheld | _is_integer(rank))
-    row = row_if(
+    rule = row_if(
         usable,
         name=name,
         sex=F.when(F.col("choice") == 1, "M").otherwise("F"),
@@ -114,7 +114,7 @@ def _year_blocks(rows: DataFrame) -> DataFrame:
         rank=F.when(~withheld, _plain_digits(rank)),
         year=F.col("year"),
     )
-    return long.select("*", F.inline("blocks")).select(*FILE, F.inline(row))
+    return rule.apply(long.select("*", F.inline("blocks")))
 
 
 def _is_integer(text: Column) -> Column:

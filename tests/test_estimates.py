@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -66,12 +67,20 @@ def test_frequent_names_stand_out_of_far_more_names_than_counters(spark):
     assert_finds_frequent_names(sketches.frequent_names(raw), raw.toArrow().to_pandas())
 
 
+def long_pairs(chance):
+    """Long names of about the length at which screening starts, each with one edit at an end or near the middle."""
+    for length, place, edit in product(range(62, 68), [0, 30, 31, 32, 33, 34, 61], ["", "X", "X{}", "XX{}"]):
+        name = "".join(chance.choices("abcdef", k=length))
+        yield from (name, name[:place] + edit.format(name[place]) + name[place + 1 :])
+
+
 def test_families_equal_comparing_all_pairs(spark, like_a_cluster):
     chance, long = random.Random(3), "Long" * 16
     short = {"".join(chance.choices("abÉ\N{MATHEMATICAL BOLD SMALL A}", k=chance.randint(1, 6))) for _ in range(600)}
     births = {
         1: {name: chance.randint(1, 9) for name in [*sorted(short), long, long[1:], long[2:], long + "x", long + "y"]},
-        2: {"a" * length: length for length in range(1, 80)} | {"ab": 1, "xy": 5, "yx": 6},
+        2: {name: chance.randint(1, 9) for name in long_pairs(chance)},
+        3: {"a" * length: length for length in range(1, 80)} | {"ab": 1, "xy": 5, "yx": 6},
     }
     rows = [(name, gender_id, 1, 2020, count) for gender_id, names in births.items() for name, count in names.items()]
     expected = [(key, *row) for key, names in births.items() for row in brute_force.spelling_families(names)]
