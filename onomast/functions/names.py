@@ -28,8 +28,8 @@ LAST_LATIN_VARIANT = 0x212B
 
 
 def is_plain_name(name: Column) -> Column:
-    """True for one capitalized ASCII word: the usual name, valid and in standard form as it stands."""
-    return name.rlike(r"\A[A-Z][a-z]*+\z")
+    """True for the usual name, capitalized words of letters: valid and in standard form as it stands."""
+    return name.rlike(r"\A\p{Lu}\p{Ll}*+(?:[' -]\p{Lu}\p{Ll}++)*+\z")
 
 
 def normalize_name(name: Column) -> Column:

@@ -46,4 +46,4 @@ def capitalize_words(text: Column, word_characters: str = r"\p{L}") -> Column:
 
 def fold_case(text: Column) -> Column:
     """Lower-case one character at a time, so that neither the length nor a letter's neighbours matter."""
-    return F.lower(F.translate(text, "İΣς", "iσσ"))
+    return F.replace(F.lower(F.replace(text, F.lit("İ"), F.lit("i"))), F.lit("ς"), F.lit("σ"))

@@ -43,7 +43,7 @@ def _dataset(name: str, derive: Callable[[Views], DataFrame], dimensions: str, *
 _DATASETS = (
     _dataset(
         "latest_forename_rankings",
-        lambda views: popularity.ranking_report(views.rankings(FORENAMES, latest=True), FORENAMES, views.dimensions),
+        lambda views: popularity.ranking_report(views.latest_rankings(FORENAMES), FORENAMES, views.dimensions),
         "name country country_code gender year",
         total_births="sum(count)",
         avg_rank="avg(rank)",
@@ -51,7 +51,7 @@ _DATASETS = (
     ),
     _dataset(
         "latest_surname_rankings",
-        lambda views: popularity.ranking_report(views.rankings(SURNAMES, latest=True), SURNAMES, views.dimensions),
+        lambda views: popularity.ranking_report(views.latest_rankings(SURNAMES), SURNAMES, views.dimensions),
         "name country country_code year",
         total_count="sum(count)",
         avg_rank="avg(rank)",
@@ -104,7 +104,7 @@ _DATASETS = (
     ),
     _dataset(
         "gender_neutral_names",
-        lambda views: popularity.gender_neutral(views.facts(FORENAMES), views.dimensions),
+        lambda views: popularity.gender_neutral(views.latest_facts(FORENAMES), views.dimensions),
         "name country country_code",
         male_count="sum(male_count)",
         female_count="sum(female_count)",
@@ -120,7 +120,7 @@ _DATASETS = (
     ),
     _dataset(
         "country_signature_names",
-        lambda views: popularity.signature_names(views.rankings(FORENAMES, latest=True), views.dimensions),
+        lambda views: popularity.signature_names(views.latest_rankings(FORENAMES), views.dimensions),
         "name country country_code gender",
         local_pct="max(local_pct)",
         global_avg_pct="max(global_avg_pct)",
@@ -136,7 +136,7 @@ _DATASETS = (
     ),
     _dataset(
         "letter_distribution",
-        lambda views: popularity.letter_distribution(views.facts(FORENAMES), views.dimensions),
+        lambda views: popularity.letter_distribution(views.latest_facts(FORENAMES), views.dimensions),
         "country country_code first_letter",
         letter_count="sum(letter_count)",
         avg_letter_pct="avg(letter_pct)",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ class Manifest:
         """The part of a stored table that belongs to the selected sources."""
         return Scope("source_id", self.ids)
 
-    @property
+    @cached_property
     def selected(self) -> Column:
         """True for rows of a selected source. As a filter it reaches the scan and prunes partitions."""
         return F.col("source_id").isin(self.ids) if self.sources else F.lit(False)

@@ -47,6 +47,11 @@ class Filters:
     year: int | None = None
     search: str | None = None
 
+    @property
+    def years(self) -> list[int] | None:
+        """The years that can match, or None for any."""
+        return [self.year] if self.year else None
+
     def apply(self, rows: DataFrame, dimensions: Dimensions) -> DataFrame:
         """The matching facts or rankings, labelled."""
         if self.year:

@@ -62,6 +62,13 @@ def latest_year(rows: DataFrame, per: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(latest), [*per, "year"])
 
 
+def find_latest_years(rows: DataFrame, kind: Kind) -> tuple[list[int], Column]:
+    """Look up the latest year of each country and gender. Returns those years and a filter for their rows."""
+    latest = sorted(rows.groupBy(*kind.series).agg(F.max("year").alias("year")).collect())
+    groups = (" AND ".join(f"{column} = {group[column]}" for column in kind.group) for group in latest)
+    return sorted({group.year for group in latest}), F.expr(" OR ".join(groups) or "false")
+
+
 def with_time_series(yearly: DataFrame) -> DataFrame:
     """Of figures that are already summed up per year, keep those of countries with more than one year."""
     country = Window.partitionBy("country_id")

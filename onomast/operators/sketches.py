@@ -16,10 +16,10 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 COUNTERS_PER_NAME = 32
 
 
-def name_sketches(all_facts: DataFrame) -> DataFrame:
+def name_sketches(names: DataFrame) -> DataFrame:
     """One HyperLogLog `sketch` of names per kind, country and year. Hashing first lets the empty name count."""
     sketch = F.hll_sketch_agg(F.xxhash64("name"), HLL_PRECISION)
-    return all_facts.groupBy("kind", "country_id", "year").agg(sketch.alias("sketch"))
+    return names.groupBy("kind", "country_id", "year").agg(sketch.alias("sketch"))
 
 
 def distinct_names_by_decade(sketches: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ All sources of a kind go through one scan and one list of rules. What differs be
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -110,6 +110,13 @@ class Staging:
         chosen = self.manifest.where(lambda source: source in sources)
         return Staging(self.raw.where(chosen.selected), self.kind, chosen, self.current_year)
 
+    def in_years(self, years: Collection[int]) -> Staging:
+        """The same views for some years only, without judging the raw rows of the others."""
+        undated = self._has_profile(lambda profile: not profile.dated)
+        stands_for_one = self._has_profile(lambda profile: (profile.snapshot_year or self.current_year) in years)
+        wanted = F.when(undated, stands_for_one).otherwise(parse_int(F.col("year")).isin(*years))
+        return Staging(self.raw.where(wanted), self.kind, self.manifest, self.current_year)
+
     @property
     def key(self) -> list[str]:
         """The columns that identify a staged row."""

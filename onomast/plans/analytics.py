@@ -16,20 +16,20 @@ from onomast.views import by_kind
 def top_ten_forenames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular forenames per country and gender in the latest year, ties included."""
     views = reading(spark, data_dir)
-    best = views.dimensions.label(views.rankings(FORENAMES, latest=True, max_rank=10))
+    best = views.dimensions.label(views.latest_rankings(FORENAMES, max_rank=10))
     return best.select("country", "gender", "name", "year", "count", "rank", "pct_of_year_total")
 
 
 def latest_forename_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete current forename ranking of each country and gender, with rates per million."""
     views = reading(spark, data_dir)
-    return popularity.ranking_report(views.rankings(FORENAMES, latest=True), FORENAMES, views.dimensions)
+    return popularity.ranking_report(views.latest_rankings(FORENAMES), FORENAMES, views.dimensions)
 
 
 def latest_surname_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete current surname ranking of each country, with rates per million."""
     views = reading(spark, data_dir)
-    return popularity.ranking_report(views.rankings(SURNAMES, latest=True), SURNAMES, views.dimensions)
+    return popularity.ranking_report(views.latest_rankings(SURNAMES), SURNAMES, views.dimensions)
 
 
 def forenames_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def trend_chart_series(
 def gender_neutral_names(spark: SparkSession, data_dir: str, *, limit: int = 100) -> DataFrame:
     """The most popular names that are given to both boys and girls."""
     views = reading(spark, data_dir)
-    return popularity.gender_neutral(views.facts(FORENAMES), views.dimensions, limit=limit)
+    return popularity.gender_neutral(views.latest_facts(FORENAMES), views.dimensions, limit=limit)
 
 
 def cross_country_names(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
@@ -103,13 +103,13 @@ def cross_country_names(spark: SparkSession, data_dir: str, *, limit: int = 50)
 def country_signature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusually popular each forename is in one country, compared with the others."""
     views = reading(spark, data_dir)
-    return popularity.signature_names(views.rankings(FORENAMES, latest=True), views.dimensions)
+    return popularity.signature_names(views.latest_rankings(FORENAMES), views.dimensions)
 
 
 def letter_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of births by first letter in each country's latest year, on a full A to Z grid."""
     views = reading(spark, data_dir)
-    return popularity.letter_distribution(views.facts(FORENAMES), views.dimensions)
+    return popularity.letter_distribution(views.latest_facts(FORENAMES), views.dimensions)
 
 
 def letter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def rank_band_shares(
 
     def bars(kind: Kind) -> DataFrame:
         first, last = forename_ranks if kind == FORENAMES else surname_ranks
-        best = views.rankings(kind, country, latest=True, max_rank=last)
+        best = views.latest_rankings(kind, country, max_rank=last)
         return popularity.band_shares(best, kind, views.dimensions, country, range(first, last + 1))
 
     return by_kind(bars)

@@ -8,13 +8,14 @@ from onomast.models import families, forecast, gender, trajectories
 from onomast.operators import sketches
 from onomast.plans.context import reading, writing
 from onomast.tables import FORENAMES, NAME_SKETCHES, RAW_FORENAMES
+from onomast.views import by_kind
 
 
 def approx_distinct_names(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store a small sketch per kind, country and year, and estimate distinct names by decade from them."""
     views = writing(spark, data_dir, out)
     with views.warehouse.transaction() as draft:
-        stored = draft.replace(NAME_SKETCHES, sketches.name_sketches(views.all_facts()))
+        stored = draft.replace(NAME_SKETCHES, sketches.name_sketches(by_kind(views.fact_keys)))
     return sketches.distinct_names_by_decade(stored)
 
 

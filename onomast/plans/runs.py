@@ -12,6 +12,7 @@ from onomast.jobs.run import run_sources
 from onomast.operators.frames import union_all
 from onomast.plans.context import MAIN_SOURCE, WIKI_SITE, writing
 from onomast.tables import FORENAMES
+from onomast.views import by_kind
 from onomast.warehouse import Warehouse
 
 
@@ -27,7 +28,7 @@ def run_all_sources(
     """Take all sources from landing files and pages to the marts, and return the published rankings."""
     views = writing(spark, data_dir, out)
     run_sources(views.warehouse, views.now, sources, force=force, site=site)
-    return views.all_rankings()
+    return by_kind(views.rankings)
 
 
 def run_one_source(
@@ -83,7 +84,7 @@ def refresh_marts(spark: SparkSession, data_dir: str, *, out: str | None = None)
     """Rebuild both fact tables and both ranking tables, and return the published rankings."""
     views = writing(spark, data_dir, out)
     marts.refresh_marts(views.warehouse, views.now)
-    return views.all_rankings()
+    return by_kind(views.rankings)
 
 
 def merge_reloaded_facts(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ def list_forenames(
 ) -> DataFrame:
     """Search, filter, sort and page the forename facts."""
     page, filters, views = Page(offset, limit), Filters(country, gender, year, search), reading(spark, data_dir)
-    facts = views.facts(FORENAMES, country)
+    facts = views.facts(FORENAMES, country, filters.years)
     return lookups.list_names(facts, FORENAMES, views.dimensions, filters, page, sort_by, descending)
 
 
@@ -44,7 +44,7 @@ def list_surnames(
 ) -> DataFrame:
     """Search, filter, sort and page the surname facts."""
     page, filters, views = Page(offset, limit), Filters(country, None, year, search), reading(spark, data_dir)
-    facts = views.facts(SURNAMES, country)
+    facts = views.facts(SURNAMES, country, filters.years)
     return lookups.list_names(facts, SURNAMES, views.dimensions, filters, page, sort_by, descending)
 
 
@@ -60,7 +60,8 @@ def top_forenames(
 ) -> DataFrame:
     """Page through forenames in the order of their rank."""
     page, filters, views = Page(offset, limit), Filters(country, gender, year), reading(spark, data_dir)
-    return lookups.top_names(views.rankings(FORENAMES, country), FORENAMES, views.dimensions, filters, page)
+    rankings = views.rankings(FORENAMES, country, filters.years)
+    return lookups.top_names(rankings, FORENAMES, views.dimensions, filters, page)
 
 
 def top_surnames(
@@ -74,7 +75,8 @@ def top_surnames(
 ) -> DataFrame:
     """Page through surnames in the order of their rank."""
     page, filters, views = Page(offset, limit), Filters(country, None, year), reading(spark, data_dir)
-    return lookups.top_names(views.rankings(SURNAMES, country), SURNAMES, views.dimensions, filters, page)
+    rankings = views.rankings(SURNAMES, country, filters.years)
+    return lookups.top_names(rankings, SURNAMES, views.dimensions, filters, page)
 
 
 def top_latest_forenames(
@@ -82,7 +84,7 @@ def top_latest_forenames(
 ) -> DataFrame:
     """The best-ranked forenames of one country's latest year, both genders together."""
     views = reading(spark, data_dir)
-    best = views.rankings(FORENAMES, country, latest=True, max_rank=limit)
+    best = views.latest_rankings(FORENAMES, country, max_rank=limit)
     return lookups.top_of_latest_year(best, views.dimensions, country, limit)
 
 

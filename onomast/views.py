@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import cached_property
 
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from onomast import tables
 from onomast.manifest import Manifest
 from onomast.operators.dimensions import Dimensions
-from onomast.operators.facts import build_facts, source_countries
+from onomast.operators.facts import build_facts, conform, source_countries
 from onomast.operators.frames import union_all
-from onomast.operators.rankings import latest_year, rank_facts
+from onomast.operators.rankings import find_latest_years, latest_year, rank_facts
 from onomast.operators.staging import Staging
 from onomast.session import materialize
 from onomast.tables import KINDS, Kind, Table
@@ -70,43 +70,62 @@ class Views:
         pairs = source_countries(self.manifest, countries)
         return self.manifest.only(Scope.of(pairs, "source_id").values)
 
-    def facts(self, kind: Kind, country: str | None = None) -> DataFrame:
+    def facts(self, kind: Kind, country: str | None = None, years: Collection[int] | None = None) -> DataFrame:
         """The count of each name per country, year and, for forenames, gender.
 
-        With a `country` code, the data of other countries is not even read.
+        With a `country` code or some `years`, other rows are dropped at the scan.
         """
-        countries = self.dimensions.countries_with(country) if country else None
         if self.warehouse.has_written(kind.facts):
-            return self._published(kind.facts, countries)
-        return build_facts(self.staging(kind, self.sources_of(countries) if country else None), self.dimensions)
+            return self._published(kind.facts, country, years)
+        staging = self.staging(kind, self.sources_of(self.dimensions.countries_with(country)) if country else None)
+        if years is None:
+            return build_facts(staging, self.dimensions)
+        # Stated once more on the facts, so that Spark knows it and drops a caller's filter on the same years.
+        return build_facts(staging.in_years(years), self.dimensions).where(F.col("year").isin(*years))
+
+    def latest_facts(self, kind: Kind, country: str | None = None) -> DataFrame:
+        """The `facts` of the latest year of each country and gender.
+
+        Where those years can be found without a shuffle they are looked up first, so that the rows of all
+        earlier years are never shuffled at all.
+        """
+        if not (self.warehouse.has_written(kind.facts) or self.staging(kind).keeps_largest):
+            return latest_year(self.facts(kind, country), kind.series)
+        years, is_latest = find_latest_years(self.facts(kind, country), kind)
+        return self.facts(kind, country, years).where(is_latest)
 
     def stored_facts(self, kind: Kind) -> DataFrame:
         """`facts` for callers that read them many times."""
         return self.facts(kind) if self.warehouse.has_written(kind.facts) else materialize(self.facts(kind))
 
-    def all_facts(self) -> DataFrame:
-        """The facts of both kinds, told apart by the column `kind`."""
-        return by_kind(self.facts)
+    def fact_keys(self, kind: Kind) -> DataFrame:
+        """The natural key of every fact at least once, for callers that repeats do not disturb."""
+        staging = self.staging(kind)
+        if self.warehouse.has_written(kind.facts) or not staging.keeps_largest:
+            return self.facts(kind).select(*kind.key)
+        return conform(staging.accepted, kind, staging.manifest, self.dimensions).select(*kind.key)
 
     def rankings(
-        self, kind: Kind, country: str | None = None, *, latest: bool = False, max_rank: int | None = None
+        self, kind: Kind, country: str | None = None, years: Collection[int] | None = None, max_rank: int | None = None
     ) -> DataFrame:
-        """Facts with rank and share: of all years or each series' `latest`, in full or up to `max_rank`."""
+        """`facts` with rank and share, in full or up to `max_rank`."""
+        if not self.warehouse.has_written(kind.rankings):
+            return rank_facts(self.facts(kind, country, years), kind, max_rank)
+        rows = self._published(kind.rankings, country, years)
+        return rows if max_rank is None else rows.where(F.col("rank") <= max_rank)
+
+    def latest_rankings(self, kind: Kind, country: str | None = None, max_rank: int | None = None) -> DataFrame:
+        """The `rankings` of the latest year of each country and gender."""
         if not self.warehouse.has_written(kind.rankings):
-            facts = self.facts(kind, country)
-            return rank_facts(latest_year(facts, kind.series) if latest else facts, kind, max_rank)
-        rows = self._published(kind.rankings, self.dimensions.countries_with(country) if country else None)
-        if max_rank is not None:
-            rows = rows.where(F.col("rank") <= max_rank)
-        return latest_year(rows, kind.series) if latest else rows
-
-    def all_rankings(self) -> DataFrame:
-        """The rankings of both kinds, told apart by the column `kind`."""
-        return by_kind(self.rankings)
-
-    def _published(self, table: Table, countries: DataFrame | None) -> DataFrame:
+            return rank_facts(self.latest_facts(kind, country), kind, max_rank)
+        years, is_latest = find_latest_years(self.rankings(kind, country), kind)
+        return self.rankings(kind, country, years, max_rank).where(is_latest)
+
+    def _published(self, table: Table, country: str | None, years: Collection[int] | None) -> DataFrame:
         rows = self.warehouse.read(table)
-        return rows if countries is None else rows.where(Scope.of(countries, "country_id").condition)
+        if country:
+            rows = rows.where(Scope.of(self.dimensions.countries_with(country), "country_id").condition)
+        return rows if years is None else rows.where(F.col("year").isin(*years))
 
 
 def by_kind(build: Callable[[Kind], DataFrame]) -> DataFrame:

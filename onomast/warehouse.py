@@ -206,7 +206,7 @@ class Transaction(Warehouse):
         """Put `rows` in place of `table`, or of its rows in `scope`. Returns them as stored."""
         part = self._write(table, rows)
         self._add(table, part, scope, replacing=True)
-        return self._scan(table, [part])
+        return self._scan(table, [part]) if table.schema else self.spark.read.schema(rows.schema).parquet(part.path)
 
     def replace_present(self, table: Table, rows: DataFrame, column: str) -> tuple[DataFrame, Scope]:
         """Replace only those values of `column` that occur in `rows`. Returns the stored rows and that scope."""

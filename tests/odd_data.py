@@ -10,7 +10,7 @@ GOOD_NAMES = "Orlessa ORLESSA Orlesa Orlessah Tavrund Lua Lia Lina Alia Mason É
 ODD_NAMES = [
     *(None, "", "  ", " a j ", "A J K", "a  j", "St. John", "o'LEARY", "J0hn", "Ann\n", "\tAnn", "-", "'", "x" * 300),
     *("E\N{COMBINING ACUTE ACCENT}la", "Henry \N{SMALL ROMAN NUMERAL EIGHT}", "Ann\xa0", "MCDONALD", "macleanmckay"),
-    *("Jones (name)", " Jones (a) (b) ", "(name)", "Jo.nes (x)", "Jones\t(x)\n", "100%", "a_b"),
+    *("Jones (name)", " Jones (a) (b) ", "(name)", "Jo.nes (x)", "Jones\t(x)\n", "100%", "a_b", "A J", "O'Leary-Ó Ann"),
 ]
 ODD_NUMBERS = [
     *(None, "", " ", "0", "-0", "-3", "+7", "007", " 12 ", "5\n", "\t5", "1.0", "1e3", "1,000", "١٢", "+", ".."),

@@ -11,6 +11,7 @@ from onomast.operators import chains, fingerprints, frames
 from onomast.operators.rankings import count_levels, rank_facts
 from onomast.plans import runs
 from onomast.plans.catalog import PLANS
+from onomast.plans.context import reading
 from onomast.tables import SURNAMES
 from tests import brute_force
 from tests.builders import assert_rows, run_sql
@@ -111,6 +112,17 @@ def test_plans_that_use_the_facts_twice_derive_them_once(spark, odd_dir, name):
     assert len(re.findall(r"FileScan parquet \[[^\]]*sex#", executed_plan(PLANS[name](spark, odd_dir)))) == 1
 
 
+def test_latest_rankings_shuffle_only_the_latest_years(spark, odd_dir):
+    before_the_shuffle = executed_plan(PLANS["top_ten_forenames"](spark, odd_dir)).partition("partial_max")[2]
+    assert re.search(r"try_cast\(year#\d+ as int\).* IN \(2024,2027\)", before_the_shuffle)
+
+
+@pytest.mark.parametrize("years", [[2002, 2014], [2025], []])
+def test_narrowing_to_years_keeps_undated_sources_in_theirs(spark, odd_dir, years):
+    expected = [row for row in run_sql("surname_facts", odd_dir).to_pylist() if row["year"] in years]
+    assert_rows(reading(spark, odd_dir).facts(SURNAMES, years=years), expected)
+
+
 def test_lookups_prune_the_published_marts(spark, odd_dir, tmp_path, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     runs.refresh_marts(spark, odd_dir, out=str(tmp_path))
