@@ -13,6 +13,7 @@ from onomast.views import Views
 from onomast.warehouse import Transaction, Warehouse
 
 INVALID_CHANGES = Table("invalid_entry_changes", f"{ENTRY_CHANGES.schema}, reason string")
+MERGED_CHANGES = Table("merged_entry_changes", "change_id bigint")
 COMPARISON_DOCUMENTS = Table(
     "comparison_documents",
     "request_id bigint, part int, status string, country string,"
@@ -29,12 +30,17 @@ def series_table(kind: Kind) -> Table:
 
 
 def merge_entries(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Apply `changes` to the stored user entries, all or none, and set the invalid ones aside."""
+    """Apply `changes` to the stored user entries, all or none, and set the invalid ones aside.
+
+    Changes that an earlier merge has seen are left out, so the job can be repeated on a log that grows.
+    """
     with warehouse.transaction() as draft:
-        merged, _ = in_parallel(
+        new = changes.join(draft.read(MERGED_CHANGES), "change_id", "left_anti")
+        merged, *_ = in_parallel(
             warehouse.spark,
-            lambda: draft.replace(USER_ENTRIES, entries.apply_changes(draft.read(USER_ENTRIES), changes)),
-            lambda: set_invalid_aside(draft, changes),
+            lambda: draft.replace(USER_ENTRIES, entries.apply_changes(draft.read(USER_ENTRIES), new)),
+            lambda: draft.append(MERGED_CHANGES, new.select("change_id")),
+            lambda: set_invalid_aside(draft, new),
         )
     return merged
 

@@ -40,6 +40,9 @@ DAMAGE = (
 )
 BATCH_ROWS = 10_000
 BATCH_INPUT_BYTES = 4 * 1024 * 1024
+# The most that Spark's binary and int types hold.
+MAX_MEMBER_BYTES = 2**31 - 16
+MAX_ROWS = 2**31 - 1
 # Limits of the XLSX format.
 MAX_COLUMNS = 16_384
 MAX_EXPONENT = 308
@@ -80,6 +83,8 @@ def zip_members(content: bytes, pattern: str) -> Iterator[tuple[str, bytes]]:
         members = {posixpath.basename(entry.filename): entry for entry in archive.infolist()}
         for name, entry in members.items():
             if name and fnmatchcase(name, pattern):
+                if entry.file_size > MAX_MEMBER_BYTES:
+                    raise ValueError(f"{name} is too large to unpack")
                 yield name, archive.read(entry)
 
 
@@ -98,6 +103,8 @@ def workbook_rows(content: bytes, sheets: list[str] | None = None) -> Iterator[t
                 row_no = 0
                 for row in _elements(book, parts[attributes["id"]], "row"):
                     row_no = int(row.get("r", row_no + 1))
+                    if not 1 <= row_no <= MAX_ROWS:
+                        raise ValueError(f"row {row_no} lies outside the sheet")
                     if cells := _cells(row, strings):
                         yield attributes["name"], row_no, cells
 

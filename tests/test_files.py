@@ -18,7 +18,7 @@ from onomast.sources.landing import scan_folder
 from onomast.sources.workbooks import SHEET_FORMATS
 from onomast.warehouse import Warehouse
 from tests import brute_force
-from tests.builders import NOW, assert_records, assert_rows, read_tables, source
+from tests.builders import NOW, assert_records, assert_rows, read_tables, source, workbook, zipped
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +95,21 @@ def test_damaged_files_are_reported(spark, odd_dir, tmp_path):
     assert_rows(warehouse.read(intake.UNREADABLE_ARCHIVES).drop("error"), [("bundles/b.zip",), ("bundles/c.zip",)])
 
 
+def test_no_damage_to_a_workbook_stops_the_job(spark, make_data):
+    # Workbooks with one byte changed, outside or inside their compression, made up for the test.
+    sound = workbook({"S": [["Name", 12.0], [], [1, None, "x"]]})
+    with zipfile.ZipFile(io.BytesIO(sound)) as book:
+        parts = {name: book.read(name) for name in book.namelist()}
+
+    def damaged(content):
+        return (content[:at] + byte + content[at + 1 :] for at in range(len(content)) for byte in (b"9", b"\xff"))
+
+    contents = [zipped((parts | {name: bad}).items()) for name in parts for bad in damaged(parts[name])]
+    contents += damaged(sound)
+    folder = make_data(release_files=[(f"{number}.xlsx", content, NOW) for number, content in enumerate(contents)])
+    assert 0 < files.read_workbook_cells(spark, folder).select("path").distinct().count() < len(contents)
+
+
 def test_converted_files_are_plain_csv_per_source(spark, make_data, tmp_path):
     folder = make_data(release_files=[("main/yob2020.txt", "Éla,F,3".encode(), NOW)])
     files.convert_source_files(spark, folder, out=str(tmp_path))

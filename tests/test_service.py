@@ -126,3 +126,9 @@ def test_entries_equal_a_replay_in_order(spark, data_dir, replayed, verdicts, pl
     assert_records(plan(spark, data_dir, out=str(tmp_path)), replayed[0])
     set_aside = Warehouse(spark, str(tmp_path)).read(INVALID_CHANGES).select("change_id", "reason")
     assert_records(set_aside, [row for row in verdicts if not row["valid"]])
+
+
+def test_merging_the_same_log_again_changes_nothing(spark, make_data, tmp_path):
+    folder = make_data(entry_changes=[(1, "update", 7, "Too early"), (2, "insert", 7, "Created")])
+    for _ in range(2):
+        assert_rows(service.merge_entry_changes(spark, folder, out=str(tmp_path)).select("name"), [("Created",)])
