@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 2^14 registers: at most 16 KiB per sketch, for a standard error of 0.8%.
-HLL_PRECISION = 14
+# A sketch keeps the 2^13 smallest hashes: at most 64 KiB, for a standard error of 1.1%.
+SKETCH_PRECISION = 13
 # A quantile is off by at most 1 / accuracy of its group's rows.
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -17,8 +17,11 @@ COUNTERS_PER_NAME = 32
 
 
 def name_sketches(names: DataFrame) -> DataFrame:
-    """One HyperLogLog `sketch` of names per kind, country and year. Hashing first lets the empty name count."""
-    sketch = F.hll_sketch_agg(F.xxhash64("name"), HLL_PRECISION)
+    """One theta `sketch` of names per kind, country and year. Hashing first lets the empty name count.
+
+    Unlike Spark's HyperLogLog sketch, it gives the same estimate in whatever order the rows come.
+    """
+    sketch = F.theta_sketch_agg(F.xxhash64("name"), SKETCH_PRECISION)
     return names.groupBy("kind", "country_id", "year").agg(sketch.alias("sketch"))
 
 
@@ -35,7 +38,7 @@ def distinct_names_between(sketches: DataFrame, first_year: int, last_year: int)
 
 
 def _estimate() -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_names")
+    return F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_PRECISION)).alias("distinct_names")
 
 
 def count_quantiles(facts: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ def test_distinct_names_are_within_five_percent(spark, data_dir, tmp_path):
     assert {row[:2]: row.distinct_names for row in between.collect()} == pytest.approx(exact, rel=0.05)
 
 
+def test_full_sketches_stay_small_and_ignore_row_order(spark):
+    names = spark.range(200_000).selectExpr("'any' AS kind", "1 AS country_id", "2020 + id % 3 AS year", "id AS name")
+    stored = [sketches.name_sketches(rows) for rows in (names, names.repartition(5, "name"))]
+    first, second = map(sketches.distinct_names_by_decade, stored)
+    assert_rows(first, second)
+    assert first.first().distinct_names == pytest.approx(200_000, rel=0.05)
+    assert max(len(row.sketch) for row in stored[0].collect()) < 66_000
+
+
 def test_quantiles_are_counts_near_their_position(spark, data_dir, facts):
     groups = {key: np.sort(rows["count"]) for key, rows in facts.groupby(["country_id", "gender_id", "year"])}
     estimated = estimates.approx_count_quantiles(spark, data_dir).collect()
