@@ -20,9 +20,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files that `rows` come from are small enough to be sent to every executor."""
+    return input_bytes(rows) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark `rows` for broadcast if the files they come from are small; otherwise leave the join to a shuffle."""
-    return F.broadcast(rows) if _input_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -38,7 +43,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal `rows` out by `key` to at least one task per core, before work that is heavy for their size."""
     spark = rows.sparkSession
-    by_size = min(_input_bytes(rows) // SPREAD_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    by_size = min(input_bytes(rows) // SPREAD_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *key)
 
 
@@ -92,7 +97,7 @@ def _ordered_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str |
     return materialize(rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id()))
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of everything that `rows` are derived from; huge if Spark does not know it."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
