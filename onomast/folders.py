@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,5 +40,15 @@ class Folder:
             stream.write(content)
         return not self._system.exists(target) and self._system.rename(pending, target)
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Make a folder of a new name inside this one, and remove it when the block ends."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._child(name))
+        try:
+            yield f"{self.uri}/{name}"
+        finally:
+            self._system.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from onomast.session import scratch_path, tuned
+from onomast.session import scratch_path
 from onomast.views import Views
 from onomast.warehouse import Warehouse
 
@@ -29,10 +29,10 @@ def current_time(spark: SparkSession) -> datetime:
 
 def reading(spark: SparkSession, data_dir: str) -> Views:
     """The data in `data_dir`, for a plan that stores nothing."""
-    return Views(Warehouse(tuned(spark), data_dir), current_time(spark))
+    return Views(Warehouse(spark, data_dir), current_time(spark))
 
 
 def writing(spark: SparkSession, data_dir: str, out: str | None) -> Views:
     """A warehouse that starts from `data_dir`, at `out` or else in scratch space."""
     root = out or scratch_path(spark, "warehouse")
-    return Views(Warehouse(tuned(spark), root, start_from=data_dir), current_time(spark))
+    return Views(Warehouse(spark, root, start_from=data_dir), current_time(spark))

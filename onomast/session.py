@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -28,16 +29,17 @@ TUNING = {
     # Most plans start with the same staging code. Without a stage number in its name, it is compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
 }
+# The local property that names the folder of the innermost `scratch_scope`.
+_SCOPE = "onomast.scratch"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("onomast").config(map=STARTUP_SETTINGS | (settings or {}))
-    return tuned((builder.master(master) if master else builder).getOrCreate())
-
+    """Start or reuse a session. Without `master`, the one given to spark-submit applies.
 
-def tuned(spark: SparkSession) -> SparkSession:
-    """Give `spark` those `TUNING` settings that it has no value of its own for. None of them changes a result."""
+    It gets those `TUNING` settings that it has no value of its own for. None of them changes a result.
+    """
+    builder = SparkSession.builder.appName("onomast").config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -50,12 +52,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     Only a local session may leave that setting out. It then gets a temporary folder that lasts as
     long as the process.
     """
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, release all that `materialize` stored in it, also by way of `in_parallel`."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with Folder(spark, _scratch_root(spark)).temporary("scope") as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
+def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = f"file://{_local_scratch().name}"
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
 
 
 @cache
@@ -68,10 +87,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy outlives any executor, ends the lineage, and tells the planner the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _store(rows, _rows_path(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and release whatever it stored on the way there."""
+    path = _rows_path(spark)
+    with scratch_scope(spark):
+        return _store(build(), path)
+
+
+def _rows_path(spark: SparkSession) -> str:
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    return f"{scope}/rows-{uuid.uuid4().hex}" if scope else scratch_path(spark, "rows")
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

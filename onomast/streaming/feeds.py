@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from onomast.session import scratch_scope
 from onomast.tables import Table
 from onomast.warehouse import Scope, Transaction, Warehouse
 
@@ -42,6 +43,7 @@ def into_warehouse(
 
     The batch id is published together with those writes. If Spark repeats the batch after a crash, it is
     recognized and skipped. The checkpoint lives in the warehouse, so that the two cannot drift apart.
+    Scratch space is released after each batch.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -49,7 +51,7 @@ def into_warehouse(
             # Stateful operators advance only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.transaction() as draft:
+        with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
             apply(draft, batch)
             draft.mark_batch(name, batch_id)
 

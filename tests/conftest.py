@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Lets a test point that setting at a folder of its own.
+        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
@@ -39,6 +41,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The generated sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from onomast.session import materialize, scratch_path
+from onomast.session import in_parallel, materialize, materialize_result, scratch_path
 from onomast.tables import Table
 from onomast.warehouse import Scope, Warehouse
 from tests.builders import assert_rows
@@ -73,6 +73,18 @@ def test_scratch_space_is_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_the_result_of_a_step_stays_in_scratch_space(spark, configure, tmp_path):
+    configure({"spark.checkpoint.dir": str(tmp_path)})
+    (tmp_path / "not ours").touch()
+
+    def build():
+        first, second = in_parallel(spark, lambda: materialize(spark.range(2)), lambda: materialize(spark.range(1)))
+        return materialize(first.union(second))
+
+    assert_rows(materialize_result(spark, build), [(0,), (0,), (1,)])
+    assert sorted(path.name[:4] for path in tmp_path.iterdir()) == ["not ", "rows"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
