@@ -42,9 +42,13 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal `rows` out by `key` to at least one task per core, before work that is heavy for their size."""
-    spark = rows.sparkSession
-    by_size = min(input_bytes(rows) // SPREAD_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *key)
+    by_size = min(input_bytes(rows) // SPREAD_BYTES_PER_TASK, shuffle_width(rows))
+    return rows.repartition(max(by_size, rows.sparkSession.sparkContext.defaultParallelism), *key)
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of tasks among which the session shares a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def first_rows(rows: DataFrame, order: Sequence[str | Column], limit: int, offset: int = 0) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
+from onomast.operators import frames
 from onomast.session import build_session
 from tests import odd_data
 from tests.builders import write_tables
@@ -85,3 +86,9 @@ def configure(spark):
 def like_a_cluster(configure):
     """Keeps small data in many partitions and joins it by shuffles, as happens to large data."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def nothing_is_small(like_a_cluster, monkeypatch):
+    """Takes the way of large tables wherever a small one would be broadcast."""
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
