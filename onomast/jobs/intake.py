@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from onomast.manifest import Manifest
 from onomast.operators.frames import union_all
-from onomast.session import in_parallel, materialize
+from onomast.session import in_parallel, materialize, scratch_scope
 from onomast.sources import archives, landing, pages, workbooks
 from onomast.sources.releases import read_releases
 from onomast.tables import BY_SOURCE, Table
@@ -42,9 +42,8 @@ SCRAPED_SURNAMES = Table(
     BY_SOURCE,
     format="csv",
 )
-ARCHIVE_MEMBERS = Table(
-    "archive_members", "path string, member string, size_bytes bigint, sha256 string, content binary"
-)
+ARCHIVE_MEMBERS = Table("archive_members", "path string, member string, size_bytes bigint, sha256 string")
+ARCHIVE_CHUNKS = Table("archive_chunks", "path string, member string, chunk_no int, content binary")
 UNREADABLE_ARCHIVES = Table("unreadable_archives", "path string, error string")
 UNREADABLE_WORKBOOKS = Table("unreadable_workbooks", "path string, error string")
 
@@ -109,11 +108,16 @@ def scrape_pages(
 
 
 def unpack_archives(warehouse: Warehouse, landing_files: DataFrame, pattern: str = "*.csv") -> DataFrame:
-    """Store the members of all ZIP releases that fit `pattern`, and list the unreadable archives."""
-    opened = materialize(archives.open_archives(landing_files, pattern))
-    with warehouse.transaction() as draft:
-        draft.replace(UNREADABLE_ARCHIVES, opened.where("error IS NOT NULL"))
-        return draft.replace(ARCHIVE_MEMBERS, landing.describe_files(opened.where("error IS NULL")))
+    """Store the members of all ZIP releases that fit `pattern`, in chunks, and list them and the damaged archives."""
+    with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
+        opened = materialize(archives.open_archives(landing_files, pattern))
+        members, *_ = in_parallel(
+            warehouse.spark,
+            lambda: draft.replace(ARCHIVE_MEMBERS, opened.where("sha256 IS NOT NULL")),
+            lambda: draft.replace(ARCHIVE_CHUNKS, opened.where("chunk_no IS NOT NULL")),
+            lambda: draft.replace(UNREADABLE_ARCHIVES, opened.where("error IS NOT NULL")),
+        )
+    return members
 
 
 def extract_cells(warehouse: Warehouse, landing_files: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def read_archive_members(
 ) -> DataFrame:
     """Unpack the members of ZIP releases, and list them with size and hash."""
     views = writing(spark, data_dir, out)
-    return intake.unpack_archives(views.warehouse, views.read(RELEASE_FILES), pattern).drop("content")
+    return intake.unpack_archives(views.warehouse, views.read(RELEASE_FILES), pattern)
 
 
 def _files(views: Views, sources: Manifest) -> DataFrame:

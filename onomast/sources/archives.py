@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onomast.operators.frames import spread
 from onomast.sources.unpack import unpack_files, zip_members
 
+MEMBER_ROW = "member string, chunk_no int, content binary, size_bytes bigint, sha256 string"
+
 
-def open_archives(landing: DataFrame, pattern: str = "*.csv") -> DataFrame:
-    """One row per archive `path` and `member` that fits `pattern`, with its unpacked `content`.
+def open_archives(landing: DataFrame, pattern: str = "*.csv", as_csv: bool = False) -> DataFrame:
+    """The members that fit `pattern`, by archive `path` and `member`. Folders inside an archive are flattened.
 
-    Folders inside an archive are flattened. A damaged archive gives one row with its `error`.
+    A member of any size gives rows of `chunk_no` and `content`, and one with its `size_bytes` and `sha256`. With
+    `as_csv`, each chunk can be parsed by itself. A damaged archive gives one row with its `error`.
     """
-    archives = landing.where(F.col("path").endswith(".zip")).select("path", "content", F.lit(pattern).alias("pattern"))
-    return unpack_files(spread(archives, "path"), ["path"], zip_members, "member string, content binary")
+    archives = landing.where(F.col("path").endswith(".zip")).select("path", "content")
+    unpack = partial(zip_members, pattern=pattern, as_csv=as_csv)
+    return unpack_files(spread(archives, "path"), ["path"], unpack, MEMBER_ROW)

@@ -1,19 +1,22 @@
 """Opening ZIP and XLSX containers inside tasks, for which Spark has no built-in function.
 
-This module uses only the standard library and Arrow and is sent along with the tasks, so executors do
-not need the package installed.
+The functions here use only the standard library and Arrow and are sent along with the tasks, so executors
+do not need the package installed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import lzma
 import posixpath
+import re
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from decimal import Decimal, InvalidOperation
 from fnmatch import fnmatchcase
+from functools import partial
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -23,6 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from onomast.functions.text import UTF8_BOM
+from onomast.sources.delimited import CSV_RECORD
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # What truncated, encrypted or malformed containers raise.
@@ -38,15 +44,18 @@ DAMAGE = (
     lzma.LZMAError,
     zlib.error,
 )
-BATCH_ROWS = 10_000
-BATCH_INPUT_BYTES = 4 * 1024 * 1024
-# The most that Spark's binary and int types hold.
-MAX_MEMBER_BYTES = 2**31 - 16
+# About how much unpacked data a task holds at a time.
+BATCH_BYTES = 32 * 1024 * 1024
+CHUNK_BYTES = 8 * 1024 * 1024
+# The most that Spark's int type holds.
 MAX_ROWS = 2**31 - 1
 # Limits of the XLSX format.
 MAX_COLUMNS = 16_384
 MAX_EXPONENT = 308
 
+_HEADER = re.compile(rb"(?:%b)?+%b\n" % (UTF8_BOM, CSV_RECORD.encode()))
+_WHOLE_RECORDS = re.compile(rb"(?:%b\n)*+" % CSV_RECORD.encode())
+
 
 def unpack_files(files: DataFrame, keys: list[str], unpack: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
     """Call `unpack` on the columns of each file that are not `keys`; it yields rows of the schema `ddl`.
@@ -57,39 +66,84 @@ def unpack_files(files: DataFrame, keys: list[str], unpack: Callable[..., Iterab
     schema = StructType([*files.select(*keys).schema, *found]).add("error", "string")
     arrow_schema, nothing = to_arrow_schema(schema), (None,) * len(found)
 
-    def to_batches(rows: list[tuple]) -> list[pa.RecordBatch]:
-        return pa.table(list(zip(*rows)), schema=arrow_schema).to_batches(BATCH_ROWS) if rows else []
+    def rows_of(file: dict) -> Iterator[tuple[tuple, int]]:
+        key = tuple(file.pop(name) for name in keys)
+        try:
+            return (((*key, *row, None), size) for row, size in _if_sound(partial(unpack, **file)))
+        except DAMAGE as error:
+            return iter([((*key, *nothing, f"{type(error).__name__}: {error}"), 0)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, input_bytes = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            key = tuple(file.pop(name) for name in keys)
-            try:
-                rows += [(*key, *row, None) for row in unpack(**file)]
-            except DAMAGE as error:
-                rows.append((*key, *nothing, f"{type(error).__name__}: {error}"))
-            input_bytes += len(file["content"])
-            if len(rows) >= BATCH_ROWS or input_bytes >= BATCH_INPUT_BYTES:
-                yield from to_batches(rows)
-                rows, input_bytes = [], 0
-        yield from to_batches(rows)
+        rows, held = [], 0
+        for row, size in (sized for batch in batches for file in batch.to_pylist() for sized in rows_of(file)):
+            rows.append(row)
+            held += size
+            if held >= BATCH_BYTES:
+                yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+                rows, held = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     return files.mapInArrow(run, schema)
 
 
-def zip_members(content: bytes, pattern: str) -> Iterator[tuple[str, bytes]]:
-    """The base name and bytes of each member that fits `pattern`. Of equal names, the last one counts."""
+def _if_sound(read: Callable[[], Iterable[tuple]]) -> Iterable[tuple[tuple, int]]:
+    """A file's rows with their sizes, once it has been read to its end. One too large to hold is read again."""
+    rows, total = [], 0
+    for row in read():
+        total += (size := _size(row))
+        if total <= BATCH_BYTES:
+            rows.append((row, size))
+    return rows if total <= BATCH_BYTES else ((row, _size(row)) for row in read())
+
+
+def _size(values: Iterable) -> int:
+    return sum(_size(value) if isinstance(value, list) else value.__sizeof__() + 8 for value in values)
+
+
+def zip_members(content: bytes, pattern: str, as_csv: bool = False) -> Iterator[tuple]:
+    """Rows of base name, chunk number, bytes, size and SHA-256 for each member that fits `pattern`.
+
+    A member gives its chunks, and then one row with nothing but its size and hash. Of equal names, the last one
+    counts. With `as_csv`, every chunk is a CSV file of its own: the member's header and some whole records.
+    """
     with ZipFile(io.BytesIO(content)) as archive:
         members = {posixpath.basename(entry.filename): entry for entry in archive.infolist()}
         for name, entry in members.items():
             if name and fnmatchcase(name, pattern):
-                if entry.file_size > MAX_MEMBER_BYTES:
-                    raise ValueError(f"{name} is too large to unpack")
-                yield name, archive.read(entry)
+                with archive.open(entry) as member:
+                    digest, sizes = hashlib.sha256(), []
+                    chunks = _chunks(member, digest.update, sizes.append)
+                    for number, chunk in enumerate(_between_records(chunks) if as_csv else chunks):
+                        yield name, number, chunk, None, None
+                yield name, None, None, sum(sizes), digest.hexdigest()
+
+
+def _chunks(stream: io.IOBase, hashed: Callable[[bytes], None], counted: Callable[[int], None]) -> Iterator[bytes]:
+    while chunk := stream.read(CHUNK_BYTES):
+        hashed(chunk)
+        counted(len(chunk))
+        yield chunk
+
+
+def _between_records(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Cut a CSV text anew where its records end, and put its header before each piece."""
+    text = next(chunks, b"")
+    for chunk in chunks:
+        if header := _HEADER.match(text):
+            end = _WHOLE_RECORDS.match(text, header.end()).end()
+            yield text[:end]
+            text = header[0] + text[end:]
+        text += chunk
+    if text:
+        yield text
 
 
 def workbook_rows(content: bytes, sheets: list[str] | None = None) -> Iterator[tuple[str, int, list]]:
-    """The sheet name, row number and cell texts of each non-empty row of the given or all sheets."""
+    """The sheet name, row number and cell texts of each non-empty row of the given or all sheets.
+
+    The other sheets are read too, so that damage anywhere makes a workbook unreadable for every reader alike.
+    """
     with ZipFile(io.BytesIO(content)) as book:
         parts, strings = {}, []
         for link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
@@ -99,14 +153,13 @@ def workbook_rows(content: bytes, sheets: list[str] | None = None) -> Iterator[t
                 strings = [_string(item) for item in _elements(book, part, "si")]
         for sheet in _elements(book, "xl/workbook.xml", "sheet"):
             attributes = {_local(name): value for name, value in sheet.attrib.items()}
-            if sheets is None or attributes["name"] in sheets:
-                row_no = 0
-                for row in _elements(book, parts[attributes["id"]], "row"):
-                    row_no = int(row.get("r", row_no + 1))
-                    if not 1 <= row_no <= MAX_ROWS:
-                        raise ValueError(f"row {row_no} lies outside the sheet")
-                    if cells := _cells(row, strings):
-                        yield attributes["name"], row_no, cells
+            row_no = 0
+            for row in _elements(book, parts[attributes["id"]], "row"):
+                row_no = int(row.get("r", row_no + 1))
+                if not 1 <= row_no <= MAX_ROWS:
+                    raise ValueError(f"row {row_no} lies outside the sheet")
+                if (cells := _cells(row, strings)) and (sheets is None or attributes["name"] in sheets):
+                    yield attributes["name"], row_no, cells
 
 
 def _local(tag: str) -> str:

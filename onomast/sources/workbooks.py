@@ -38,7 +38,7 @@ def cells_of(sheet_rows: DataFrame) -> DataFrame:
 
 
 def open_source_workbooks(files: DataFrame, manifest: Manifest) -> DataFrame:
-    """Like `open_landing_workbooks` for matched files, opening only the sheets their layouts name."""
+    """Like `open_landing_workbooks` for matched files, keeping only the sheets that their layouts name."""
     sources = manifest.read_by(*SHEET_FORMATS)
     books = resolve_layouts(files.where(sources.selected), sources).select(*FILE, "content", "layout.sheets")
     return unpack_files(spread(books, *FILE), FILE, workbook_rows, SHEET_ROW)

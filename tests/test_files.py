@@ -3,6 +3,7 @@
 import csv
 import io
 import zipfile
+import zlib
 from contextlib import suppress
 from itertools import product
 from pathlib import Path
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 
 from onomast.jobs import intake
 from onomast.plans import files
-from onomast.sources import delimited
+from onomast.sources import delimited, unpack
 from onomast.sources.landing import scan_folder
 from onomast.sources.workbooks import SHEET_FORMATS
 from onomast.warehouse import Warehouse
@@ -85,6 +86,33 @@ def test_archive_members(spark, data_dir, data):
     assert_rows(files.read_archive_members(spark, data_dir), rows)
 
 
+def test_members_of_any_size_are_stored_in_chunks(spark, make_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(unpack, "CHUNK_BYTES", 1000)
+    monkeypatch.setattr(unpack, "BATCH_BYTES", 3000)
+    members = {"large.csv": bytes(range(256)) * 100, "small.csv": b"x", "empty.csv": b""}
+    # An archive whose last member has a wrong checksum, made up for the test.
+    damaged = zipped([*members.items(), ("last.csv", b"y")]).replace(zlib.crc32(b"y").to_bytes(4, "little"), b"????")
+    folder = make_data(release_files=[("a.zip", zipped(members.items()), NOW), ("b.zip", damaged, NOW)])
+    listed = [("a.zip", name, len(content), brute_force.sha256(content)) for name, content in members.items()]
+    assert_rows(files.read_archive_members(spark, folder, out=str(tmp_path)), listed)
+    chunks = [row.content for row in sorted(Warehouse(spark, str(tmp_path)).read(intake.ARCHIVE_CHUNKS).collect())]
+    assert max(map(len, chunks)) == 1000 and b"".join(chunks) == b"".join(members.values())
+
+
+def test_damage_to_any_sheet_makes_a_workbook_unreadable_for_all(spark, make_data):
+    sheet = [["2020", "Name", "Count"], ["2020", "7", "5"]]
+    sound = workbook({"Data": sheet, "Notes": [["A note"]]})
+    with zipfile.ZipFile(io.BytesIO(sound)) as book:
+        # The sheet of notes is cut short, for the test.
+        damaged = zipped((name, book.read(name)[: -9 if "sheet1" in name else None]) for name in book.namelist())
+    manifest = [source(name, name, file_pattern="*.xlsx", versions=[{"sheets": ["Data"]}]) for name in SHEET_FORMATS]
+    folder = make_data(source_manifest=manifest, release_files=[("boys.xlsx", sound, NOW), ("girls.xlsx", damaged, NOW)])
+    assert_rows(files.read_workbook_cells(spark, folder).select("path").distinct(), [("boys.xlsx",)])
+    for reader in SHEET_FORMATS:
+        assert_rows(getattr(files, f"read_{reader}")(spark, folder).select("filename"), [("boys.xlsx",)])
+    assert_rows(files.unreadable_files(spark, folder).drop("error"), [(name, "girls.xlsx") for name in SHEET_FORMATS])
+
+
 def test_damaged_files_are_reported(spark, odd_dir, tmp_path):
     for plan in (files.convert_source_files, files.read_workbook_cells, files.read_archive_members):
         plan(spark, odd_dir, out=str(tmp_path))
