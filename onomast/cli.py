@@ -13,7 +13,6 @@ from pyspark.sql import SparkSession
 from onomast.jobs.configure import load_configuration
 from onomast.jobs.dashboards import refresh_dashboards
 from onomast.jobs.run import run_sources
-from onomast.manifest import MAX_SOURCES
 from onomast.plans.catalog import PLANS
 from onomast.plans.context import NOW_SETTING, WIKI_SITE, current_time
 from onomast.session import build_session
@@ -58,7 +57,7 @@ def _run(options: argparse.Namespace) -> int:
     )
     if options.dashboards:
         refresh_dashboards(warehouse, now)
-    report.orderBy("source_id").show(MAX_SOURCES, truncate=False)
+    report.orderBy("source_id").show(report.count(), truncate=False)
     return 0 if report.where("failed_step IS NOT NULL").isEmpty() else 1
 
 

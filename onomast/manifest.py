@@ -9,12 +9,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from onomast.operators.frames import is_small
 from onomast.tables import Kind
 from onomast.warehouse import Scope
 
-# The manifest is hand-kept configuration. This bound is what makes it safe to inline and broadcast.
-MAX_SOURCES = 1000
-
 
 @dataclass(frozen=True)
 class Source:
@@ -44,9 +42,7 @@ class Manifest:
     @classmethod
     def load(cls, table: DataFrame) -> Manifest:
         """Select all sources of a manifest table."""
-        rows = table.select(*(field.name for field in fields(Source))).take(MAX_SOURCES + 1)
-        if len(rows) > MAX_SOURCES:
-            raise ValueError(f"A manifest may list at most {MAX_SOURCES} sources")
+        rows = table.select(*(field.name for field in fields(Source))).collect()
         return cls(tuple(Source(*row) for row in sorted(rows, key=lambda row: row.source_id)), table)
 
     def __iter__(self) -> Iterator[Source]:
@@ -105,10 +101,14 @@ class Manifest:
         """One row per selected source: `source_id` and the given manifest columns."""
         return self.table.where(self.selected).select("source_id", *columns)
 
+    def broadcast(self, per_source: DataFrame) -> DataFrame:
+        """Mark a table of one short row per source for broadcast, if the manifest itself is small enough."""
+        return F.broadcast(per_source) if is_small(self.table) else per_source
+
     def attach(self, rows: DataFrame, *columns: str | Column) -> DataFrame:
         """Keep the `rows` of selected sources and add the given manifest columns to them."""
-        return rows.join(F.broadcast(self.frame(*columns)), "source_id")
+        return rows.join(self.broadcast(self.frame(*columns)), "source_id")
 
     def summarize(self, figures: DataFrame, *columns: str | Column) -> DataFrame:
         """Complete `figures`, at most one row per source, to exactly one row per selected source."""
-        return self.frame(*columns).join(F.broadcast(figures.where(self.selected)), "source_id", "left")
+        return self.frame(*columns).join(self.broadcast(figures.where(self.selected)), "source_id", "left")

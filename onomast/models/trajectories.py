@@ -22,7 +22,6 @@ CLUSTERS = Table("trajectory_clusters", "cluster int, size bigint, " + ", ".join
 
 # The search ends when at most this fraction of names is nearer to another cluster's mean than to its own.
 SETTLED = 0.01
-MAX_PASSES = 100
 
 Centre = tuple[float, ...]
 
@@ -38,14 +37,13 @@ def find_centres(points: DataFrame, clusters: int) -> list[Centre]:
     """Up to `clusters` centres for distinct `points` with a `weight`. A pass collects one row per cluster."""
     centres = _first_centres(points, clusters)
     groups = _groups(points, nearest(centres))
-    for _ in range(MAX_PASSES):
+    while True:
         means = [_centre(group) for group in groups]
         moved = sum_where(nearest(means) != nearest(centres), "weight").alias("moved")
         groups = _groups(points, nearest(means), moved)
         if sum(group.moved for group in groups) <= SETTLED * sum(group.size for group in groups):
-            break
+            return centres
         centres = means
-    return centres
 
 
 def nearest(centres: list[Centre]) -> Column:

@@ -35,7 +35,7 @@ def latest_batches(log: DataFrame, manifest: Manifest) -> DataFrame:
     """The rows of `log` that share the latest `started_at` of their source."""
     rows = log.where(manifest.selected)
     latest = rows.groupBy("source_id").agg(F.max("started_at").alias("started_at"))
-    return rows.join(F.broadcast(latest), ["source_id", "started_at"], "left_semi")
+    return rows.join(manifest.broadcast(latest), ["source_id", "started_at"], "left_semi")
 
 
 def judge_files(log_rows: DataFrame, rejected_rows: DataFrame, manifest: Manifest) -> DataFrame:

@@ -60,7 +60,7 @@ def scorecard(raw_rows: DataFrame, log: DataFrame, manifest: Manifest) -> DataFr
         F.max("started_at").alias("last_run_at"),
         F.max_by("rows_loaded", F.when(F.col("successes") > 0, F.col("started_at"))).alias("last_success_rows"),
     )
-    known = F.broadcast(history.where(manifest.selected))
+    known = manifest.broadcast(history.where(manifest.selected))
     return raw_row_counts(raw_rows, manifest).join(known, "source_id", "left").fillna(0)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from onomast.functions.numbers import per_million, percent, sum_where
+from onomast.functions.numbers import WIDE_INTEGER, per_million, percent, sum_where
 from onomast.operators.dimensions import Dimensions, label_columns
 from onomast.operators.facts import last_year
 from onomast.operators.frames import union_all
@@ -54,7 +54,7 @@ def trend_summary(facts: DataFrame, kind: Kind, dimensions: Dimensions) -> DataF
     """
     figures = [
         # Count and year as one number: the maximum of a struct would cost a sort.
-        F.max(F.col("count") * YEAR_LIMIT + F.col("year")).alias("peak"),
+        F.max(F.col("count").cast(WIDE_INTEGER) * YEAR_LIMIT + F.col("year")).alias("peak"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     ]
@@ -73,7 +73,7 @@ def trend_summary(facts: DataFrame, kind: Kind, dimensions: Dimensions) -> DataF
     return dimensions.label(peaks).select(
         "name",
         *label_columns(kind),
-        (F.col("peak") - F.col("peak_count") * YEAR_LIMIT).cast("int").alias("peak_year"),
+        (F.col("peak") % YEAR_LIMIT).cast("int").alias("peak_year"),
         "peak_count",
         per_million("peak_count").alias("peak_count_per_m"),
         "first_year",

@@ -34,9 +34,7 @@ def match_files(landing: DataFrame, manifest: Manifest) -> DataFrame:
     sources = manifest.with_files()
     owners = [F.when(matches_glob(F.col("path"), source.file_pattern), source.source_id) for source in sources]
     # Implied by the patterns, but simple enough to be pushed into the scan.
-    in_reach = F.lit(False)
-    for prefix in sorted({source.file_pattern.partition("*")[0] for source in sources}):
-        in_reach |= F.col("path").startswith(prefix)
+    in_reach = _starts_with_any(sorted({source.file_pattern.partition("*")[0] for source in sources}))
     filename = F.substring_index("path", "/", -1)
     files = landing.where(in_reach & ~filename.startswith(".")).select(
         F.explode(F.array(*owners).cast("array<string>")).alias("source_id"),
@@ -47,6 +45,13 @@ def match_files(landing: DataFrame, manifest: Manifest) -> DataFrame:
     return files.where(F.col("source_id").isNotNull())
 
 
+def _starts_with_any(prefixes: list[str]) -> Column:
+    """A balanced tree of alternatives, since a chain of thousands would overflow the planner's stack."""
+    if len(prefixes) > 1:
+        return _starts_with_any(prefixes[::2]) | _starts_with_any(prefixes[1::2])
+    return F.col("path").startswith(prefixes[0]) if prefixes else F.lit(False)
+
+
 def matches_glob(path: Column, pattern: str) -> Column:
     """Whether the whole of `path` fits `pattern`, in which `*` is any text without a slash."""
     regex = "[^/]*".join(map(re.escape, pattern.split("*")))
