@@ -27,8 +27,8 @@ def pattern_regex(pattern: Column) -> Column:
             F.when(token == "%", ")(?>.*?").when(token == "_", ".").when(token == "\\", "(?!)").otherwise(literal)
         )
 
-    tokens = F.regexp_extract_all(fold_case(pattern), F.lit(r"(?s)\\.|."), 0)
-    return F.concat(F.lit(r"(?s)\A(?>"), F.array_join(F.transform(tokens, translate), ""), F.lit(r"\z)"))
+    translated = F.array_join(F.transform(_tokens(fold_case(pattern)), translate), "")
+    return F.concat(F.lit(r"(?s)\A(?>"), translated, F.lit(r"\z)"))
 
 
 def with_edges(text: Column) -> Column:
@@ -41,13 +41,27 @@ def has_wildcard(pattern: Column) -> Column:
     return pattern.rlike(r"(?s)\A(?:\\.|[^%_])*+[%_]")
 
 
-def longest_literal(pattern: Column) -> Column:
-    """The longest text that `with_edges(name)` contains for every name that `pattern` matches."""
+def fixed_length(pattern: Column) -> Column:
+    """The length of every name that `pattern` matches, or null if a `%` leaves it open."""
+    return F.when(~F.array_contains(_tokens(pattern), "%"), F.size(_tokens(pattern)))
+
+
+def literal_runs(pattern: Column) -> Column:
+    """The texts between the wildcards. `with_edges(name)` contains them all if `pattern` matches the name."""
     runs = F.regexp_extract_all(with_edges(pattern), F.lit(r"(?s)(?:\\.|[^%_])++"), 0)
-    literals = F.transform(runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
-    return F.array_max(F.transform(literals, lambda text: F.struct(F.length(text), text.alias("text")))).text
+    return F.transform(runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
+
+
+def fragment_size(runs: Column) -> Column:
+    """The largest of the `FRAGMENT_SIZES` that fits into one of the `runs`."""
+    longest = F.array_max(F.transform(runs, F.length))
+    return F.coalesce(*(F.when(longest >= size, size) for size in FRAGMENT_SIZES))
+
+
+def fragments(text: Column, size: Column) -> Column:
+    """Every piece of `text` that has `size` characters."""
+    return F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d})).", size))
 
 
-def fragment_size(literal: Column) -> Column:
-    """The largest of the `FRAGMENT_SIZES` that fits into `literal`."""
-    return F.coalesce(*(F.when(F.length(literal) >= size, size) for size in FRAGMENT_SIZES))
+def _tokens(pattern: Column) -> Column:
+    return F.regexp_extract_all(pattern, F.lit(r"(?s)\\.|."), 0)

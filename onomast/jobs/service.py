@@ -1,4 +1,4 @@
-"""The service's work in bulk: merging changes to user entries and answering name requests."""
+"""Answering the service's name requests in bulk."""
 
 from __future__ import annotations
 
@@ -6,55 +6,34 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from onomast.operators import entries, series
-from onomast.session import in_parallel, materialize
-from onomast.tables import ENTRY_CHANGES, FORENAMES, USER_ENTRIES, Kind, Table
+from onomast.operators import series
+from onomast.session import materialize_result
+from onomast.tables import FORENAMES, Kind, Table
 from onomast.views import Views
-from onomast.warehouse import Transaction, Warehouse
+from onomast.warehouse import Warehouse
 
-INVALID_CHANGES = Table("invalid_entry_changes", f"{ENTRY_CHANGES.schema}, reason string")
-MERGED_CHANGES = Table("merged_entry_changes", "change_id bigint")
 COMPARISON_DOCUMENTS = Table(
     "comparison_documents",
-    "request_id bigint, part int, status string, country string,"
+    "request_id bigint, status string, country string,"
     " items array<struct<item_no: int, item: string, points: array<struct<year: int, count: bigint>>>>",
     format="json",
+    in_pieces=True,
 )
 
 
 def series_table(kind: Kind) -> Table:
     """The JSON documents that answer requests for one kind of name."""
     point = f"year: int, {'gender_code: string, ' if kind.gendered else ''}name: string, count: bigint"
-    schema = f"request_id bigint, part int, series map<string, array<struct<{point}>>>"
-    return Table(f"{kind.name}_documents", schema, format="json")
-
-
-def merge_entries(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Apply `changes` to the stored user entries, all or none, and set the invalid ones aside.
-
-    Changes that an earlier merge has seen are left out, so the job can be repeated on a log that grows.
-    """
-    with warehouse.transaction() as draft:
-        new = changes.join(draft.read(MERGED_CHANGES), "change_id", "left_anti")
-        merged, *_ = in_parallel(
-            warehouse.spark,
-            lambda: draft.replace(USER_ENTRIES, entries.apply_changes(draft.read(USER_ENTRIES), new)),
-            lambda: draft.append(MERGED_CHANGES, new.select("change_id")),
-            lambda: set_invalid_aside(draft, new),
-        )
-    return merged
-
-
-def set_invalid_aside(draft: Transaction, changes: DataFrame) -> None:
-    """Store the invalid `changes` with their reasons, except those that were delivered before."""
-    known = draft.read(INVALID_CHANGES)
-    draft.append(INVALID_CHANGES, entries.invalid_changes(changes).join(known, "change_id", "left_anti"))
+    schema = f"request_id bigint, series map<string, array<struct<{point}>>>"
+    return Table(f"{kind.name}_documents", schema, format="json", in_pieces=True)
 
 
 def answer_lookups(warehouse: Warehouse, requests: DataFrame, kind: Kind, now: datetime) -> DataFrame:
     """Write a JSON document for each request for this `kind` of name. Returns the answers as flat rows."""
     views = Views(warehouse, now)
-    answers = materialize(series.name_series(requests, views.stored_facts(kind), kind, views.dimensions))
+    answers = materialize_result(
+        warehouse.spark, lambda: series.name_series(requests, views.stored_facts(kind), kind, views.dimensions)
+    )
     with warehouse.transaction() as draft:
         draft.replace(series_table(kind), series.series_documents(answers))
     return answers
@@ -63,8 +42,10 @@ def answer_lookups(warehouse: Warehouse, requests: DataFrame, kind: Kind, now: d
 def answer_comparisons(warehouse: Warehouse, requests: DataFrame, default_country: str, now: datetime) -> DataFrame:
     """Write a JSON document for each request to compare forenames. Returns the answers as flat rows."""
     views = Views(warehouse, now)
-    facts = views.stored_facts(FORENAMES)
-    answers = materialize(series.compare_names(requests, facts, views.dimensions, default_country))
+    answers = materialize_result(
+        warehouse.spark,
+        lambda: series.compare_names(requests, views.stored_facts(FORENAMES), views.dimensions, default_country),
+    )
     with warehouse.transaction() as draft:
         draft.replace(COMPARISON_DOCUMENTS, series.comparison_documents(answers))
     return answers

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onomast.manifest import Manifest, Source
 from onomast.operators.dimensions import Dimensions
-from onomast.operators.frames import broadcast_if_small
+from onomast.operators.frames import broadcast_if_small, union_all
 from onomast.operators.staging import Staging
+from onomast.session import materialize
 from onomast.tables import FORENAMES, Kind
 
 # Forenames are published from this year on; surnames of any year are.
 FIRST_FORENAME_YEAR = 1975
+# With more sources in one country, an aggregate for each would cost more than a second shuffle.
+MOST_LANES = 16
 
 
 def source_countries(manifest: Manifest, countries: DataFrame) -> DataFrame:
@@ -57,14 +61,19 @@ def in_published_years(kind: Kind) -> Column:
     return F.col("year") >= FIRST_FORENAME_YEAR if kind == FORENAMES else F.lit(True)
 
 
-def conform(staged: DataFrame, kind: Kind, manifest: Manifest, dimensions: Dimensions) -> DataFrame:
-    """Keep the rows that can be published and give them dimension ids; rows without a match vanish."""
-    rows = staged.where(has_count() & in_published_years(kind))
-    rows = rows.join(F.broadcast(source_countries(manifest, dimensions.countries)), "source_id")
+def locate(staged: DataFrame, kind: Kind, manifest: Manifest, dimensions: Dimensions) -> DataFrame:
+    """Add dimension ids and a `lane` to the rows of published years; rows without a match vanish."""
+    countries = manifest.broadcast(source_countries(manifest, dimensions.countries))
+    rows = staged.where(in_published_years(kind)).join(countries, "source_id")
     if kind.gendered:
         genders = dimensions.genders.where("gender_id IS NOT NULL").selectExpr("gender_id", "code AS gender_code")
         rows = rows.join(broadcast_if_small(genders), "gender_code")
-    return rows.select("source_id", "lane", *kind.key, "count")
+    return rows
+
+
+def conform(staged: DataFrame, kind: Kind, manifest: Manifest, dimensions: Dimensions) -> DataFrame:
+    """Keep the rows that can be published and give them dimension ids."""
+    return locate(staged.where(has_count()), kind, manifest, dimensions).select("source_id", "lane", *kind.key, "count")
 
 
 def sum_sources(staged: DataFrame, kind: Kind, manifest: Manifest, dimensions: Dimensions) -> DataFrame:
@@ -79,13 +88,41 @@ def build_facts(staging: Staging, dimensions: Dimensions) -> DataFrame:
     a single aggregation takes that maximum per source and adds the maxima up.
     """
     kind, manifest = staging.kind, staging.manifest
-    if not (manifest and staging.keeps_largest):
-        return sum_sources(staging.staged, kind, manifest, dimensions)
     lanes = sorted(set(_lanes(manifest)))
+    if not (0 < len(lanes) <= MOST_LANES and staging.keeps_largest):
+        return sum_sources(staging.staged, kind, manifest, dimensions)
     count = F.expr(" + ".join(f"max(if(lane = {lane}, count, 0))" for lane in lanes))
     return conform(staging.accepted, kind, manifest, dimensions).groupBy(*kind.key).agg(count.alias("count"))
 
 
+def build_latest_facts(staging: Staging, dimensions: Dimensions) -> DataFrame:
+    """The facts of the latest year of each country and gender, without judging the raw rows of earlier years.
+
+    The last year that any row claims is tried first. Only where that has no facts are earlier ones tried, more
+    of them each time.
+    """
+    kind, claimed = staging.kind, defaultdict(list)
+    groups = locate(staging.claims, kind, staging.manifest, dimensions).select(*kind.group).distinct()
+    for group in sorted(groups.collect(), reverse=True):
+        claimed[group[:-1]].append(group)
+    found, depth = [], 1
+    while claimed or not found:
+        tried = [group for candidates in claimed.values() for group in candidates[:depth]]
+        in_reach = build_facts(staging.in_years({group.year for group in tried}), dimensions)
+        facts = materialize(in_reach.where(in_groups(tried, kind)))
+        latest = facts.groupBy(*kind.series).agg(F.max("year")).collect()
+        found.append(facts.where(in_groups(latest, kind)))
+        settled = {group[:-1] for group in latest}
+        claimed = {series: rest[depth:] for series, rest in claimed.items() if series not in settled and rest[depth:]}
+        depth *= 4
+    return union_all(found)
+
+
+def in_groups(groups: Iterable[tuple], kind: Kind) -> Column:
+    """True for the rows of some ranking groups."""
+    return F.expr(kind.group_label).isin(["/".join(map(str, group)) for group in groups])
+
+
 def fact_changes(old: DataFrame, new: DataFrame, kind: Kind) -> DataFrame:
     """The inserts, updates and deletes that turn the facts `old` into `new`, with both counts."""
     both = old.withColumnRenamed("count", "old_count").join(

@@ -6,42 +6,57 @@ A lookup is a `pattern`, with `only_gender` and `only_country` to narrow it, eac
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from onomast.functions.patterns import fragment_size, has_wildcard, longest_literal, pattern_regex, with_edges
+from onomast.functions import patterns as like
 from onomast.functions.text import fold_case, strip
 from onomast.operators.dimensions import Dimensions
-from onomast.operators.frames import broadcast_if_small, number_rows, spread
+from onomast.operators.frames import broadcast_if_small, number_rows
+from onomast.operators.joins import hand_out, join_in_cells, lookup
 from onomast.session import materialize
 from onomast.tables import FORENAMES, Kind
 
-# How many tasks share the work of repeating one lookup's answer for all who asked.
-ANSWER_LANES = 32
-# An answer with more points than this continues in a further document, with the next `part` number.
-POINTS_PER_DOCUMENT = 100_000
-
 
 def match_names(patterns: DataFrame, names: DataFrame) -> DataFrame:
-    """Pair each row of `patterns` with every one of the distinct `names` that its `pattern` matches.
+    """Pair each of the distinct `patterns` with every one of the distinct `names` that its `pattern` matches."""
+    # Unlike `rlike`, this function compiles a regular expression once for all consecutive rows that have it.
+    matches = F.regexp_instr("folded", F.col("regex")) > 0
+    return candidate_names(patterns, names).where(matches).select(*patterns.columns, "name")
+
 
-    Nothing is compared with everything. A pattern names one fragment that all its matches contain: its
-    whole text if it has no wildcard, otherwise a piece of its longest literal run. Names are joined on
-    their fragments of the sizes in use, and only those candidates are tested.
+def candidate_names(patterns: DataFrame, names: DataFrame) -> DataFrame:
+    """The pairs of a pattern, with its `regex`, and a `folded` name that are worth testing.
+
+    A key is a fragment that all matches of a pattern contain, with their length if the pattern fixes that. Each
+    pattern meets the names that have its rarest key. One with hardly any literal text still meets many names, so
+    the pairs of a common key are shared among many tasks.
     """
-    pattern, literal, size, text = F.col("pattern"), F.col("literal"), F.col("size"), F.col("text")
-    fragment = F.when(size.isNull(), literal).otherwise(F.substr(literal, F.lit(1), size))
-    probes = materialize(
-        patterns.withColumn("literal", longest_literal(pattern))
-        .withColumn("size", F.when(has_wildcard(pattern), fragment_size(literal)))
-        .select(*patterns.columns, "size", fragment.alias("fragment"), pattern_regex(pattern).alias("regex"))
+    pattern, size, length, text = F.col("pattern"), F.col("size"), F.col("length"), F.col("text")
+
+    def keys(pieces: Column, of_length: Column) -> Column:
+        return F.transform(pieces, lambda piece: F.concat_ws(":", F.coalesce(of_length, F.lit(-1)), piece))
+
+    pieces = F.flatten(F.transform("runs", lambda run: like.fragments(run, size)))
+    own_keys = F.array_distinct(keys(F.when(size.isNull(), F.col("runs")).otherwise(pieces), length))
+    options = materialize(
+        patterns.withColumns({"runs": like.literal_runs(pattern), "length": like.fixed_length(pattern)})
+        .withColumn("size", F.when(like.has_wildcard(pattern), like.fragment_size(F.col("runs"))))
+        .select(*patterns.columns, "size", length.isNotNull().alias("fixed"), F.explode(own_keys).alias("key"))
     )
-    sizes = [row.size for row in probes.select("size").dropna().distinct().collect()]
-    pieces = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}})).")) for length in sorted(sizes)]
-    fragments = F.explode(F.array_distinct(F.concat(F.array(text), *pieces)))
-    index = names.withColumn("text", with_edges(F.col("name"))).select("name", fragments.alias("fragment"))
-    candidates = index.join(probes, "fragment")
-    return candidates.where(F.rlike(fold_case(F.col("name")), F.col("regex"))).select(*patterns.columns, "name")
+    offered = [
+        keys(like.fragments(text, F.lit(shape.size)), length if shape.fixed else F.lit(None))
+        for shape in sorted(options.select("size", "fixed").dropna().distinct().collect())
+    ]
+    index = names.withColumns(
+        {"text": like.with_edges(F.col("name")), "folded": fold_case(F.col("name")), "length": F.length("name")}
+    ).select("name", "folded", F.explode(F.array_distinct(F.concat(keys(F.array(text), length), *offered))).alias("key"))
+    wanted = options.select("key", F.lit(True).alias("wanted")).distinct()
+    index = materialize(lookup(index, wanted, "key", spread_by="name").where("wanted").drop("wanted"))
+
+    counted = lookup(options, index.groupBy("key").count(), "key", spread_by="pattern")
+    rarest = materialize(counted.groupBy(*patterns.columns).agg(F.min(F.struct("count", "key")).key.alias("key")))
+    return join_in_cells(rarest.withColumn("regex", like.pattern_regex(pattern)), index, "key")
 
 
 def name_series(requests: DataFrame, facts: DataFrame, kind: Kind, dimensions: Dimensions) -> DataFrame:
@@ -103,43 +118,56 @@ def _answer(asked: DataFrame, facts: DataFrame, kind: Kind, dimensions: Dimensio
     matched = match_names(lookups.where("pattern IS NOT NULL"), facts.select("name").distinct())
     points = dimensions.label(facts.join(materialize(matched), "name")).where(wanted)
     numbered = number_rows(points.select("lookup", *order, "count"), ["lookup"], order, "position")
-    return _hand_out(numbered, asked.drop(*terms))
-
-
-def _hand_out(points: DataFrame, asked: DataFrame) -> DataFrame:
-    """Give each row of `asked` all `points` of its `lookup`, or one row with `position` 0 if there are none.
-
-    Points are dealt out to lanes and a request visits every lane, so that neither a popular name nor a
-    pattern with very many matches is left to one task. A lookup's first point is in lane 0.
-    """
-    dealt = points.withColumn("lane", F.pmod(F.col("position") - 1, F.lit(ANSWER_LANES)).cast("int"))
-    visits = spread(asked, "request_id").withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(ANSWER_LANES - 1))))
-    answered = visits.join(dealt, ["lookup", "lane"], "left").where("position IS NOT NULL OR lane = 0")
+    answered = hand_out(asked.drop(*terms), numbered, "lookup")
     return answered.withColumn("position", F.coalesce(F.col("position").cast("int"), F.lit(0)))
 
 
 def series_documents(series: DataFrame) -> DataFrame:
-    """Nest the result of `name_series`: per request, a `series` that maps each country to its ordered points."""
+    """The result of `name_series` as JSON: per request, a `series` that maps each country to its ordered points."""
     point = [name for name in series.columns if name not in ("request_id", "position", "country")]
-    countries = series.groupBy("request_id", _part("position"), "country").agg(_points("position", point))
-    entry = F.when(F.col("country").isNotNull(), F.struct("country", "points"))
-    by_country = F.map_from_entries(F.sort_array(F.collect_list(entry)))
-    return countries.groupBy("request_id", "part").agg(by_country.alias("series"))
+    found = F.col("position") > 0
+    document = _opened(F.struct("request_id", F.create_map().alias("series")))
+    country = F.when(found, F.substr(_opened(F.create_map("country", F.array())), F.lit(2)))
+    levels = [("request_id", document, F.lit("}}")), ("country", country, F.when(found, "]"))]
+    return _json_pieces(series, ["position"], levels, F.when(found, F.to_json(F.struct(*point))))
 
 
 def comparison_documents(comparisons: DataFrame) -> DataFrame:
-    """Nest the result of `compare_names`: per request, its `items` in order, each with its points."""
-    request = ["request_id", "status", "country"]
-    points = _points("point_no", ["year", "count"])
-    items = comparisons.groupBy(*request, _part("point_no"), "item_no", "item").agg(points)
-    in_order = F.sort_array(F.collect_list(F.struct("item_no", "item", "points")))
-    return items.groupBy(*request, "part").agg(in_order.alias("items"))
+    """The result of `compare_names` as JSON: per request, its `items` in order, each with its points."""
+    document = _opened(F.struct("request_id", "status", "country", F.array().alias("items")))
+    item = _opened(F.struct("item_no", "item", F.array().alias("points")))
+    levels = [("request_id", document, F.lit("]}")), ("item_no", item, F.lit("]}"))]
+    point = F.when(F.col("point_no") > 0, F.to_json(F.struct("year", "count")))
+    return _json_pieces(comparisons, ["item_no", "point_no"], levels, point)
 
 
-def _part(position: str) -> Column:
-    return F.expr(f"int(greatest({position} - 1, 0) DIV {POINTS_PER_DOCUMENT} + 1) AS part")
+def _opened(value: Column) -> Column:
+    """The JSON of an object whose last member is empty, cut off before the two brackets that close them."""
+    return F.regexp_replace(F.to_json(value), r"..\z", "")
 
 
-def _points(position: str, fields: list[str]) -> Column:
-    placed = F.when(F.col(position) > 0, F.struct(position, F.struct(*fields).alias("point")))
-    return F.sort_array(F.collect_list(placed)).point.alias("points")
+def _json_pieces(
+    rows: DataFrame, order: list[str], levels: list[tuple[str, Column, Column]], point: Column
+) -> DataFrame:
+    """One `piece` of text per row. Written one after the other, a task's pieces make one line per request.
+
+    The two `levels`, a document and its sections, each have a column that tells them apart, an opening and a
+    closing. No document is ever held in memory, so it can have any size.
+    """
+    within = Window.partitionBy("request_id").orderBy(*order)
+    (request, open_document, close_document), (section, open_section, close_section) = levels
+    first, last = F.lag(request).over(within).isNull(), F.lead(request).over(within).isNull()
+    opens = first | (F.lag(section).over(within) != F.col(section))
+    closes = last | (F.lead(section).over(within) != F.col(section))
+    piece = F.concat_ws(
+        "",
+        F.when(first, open_document).otherwise(","),
+        F.when(opens, open_section),
+        point,
+        F.when(closes, close_section),
+        F.when(last, close_document),
+    )
+    # The low 33 bits of this id count the rows of a task.
+    after_another = F.monotonically_increasing_id() % 2**33 > 0
+    pieces = rows.select(first.alias("first"), piece.alias("piece")).withColumn("after_another", after_another)
+    return pieces.select(F.concat_ws("", F.expr(r"if(first AND after_another, '\n', NULL)"), "piece").alias("piece"))

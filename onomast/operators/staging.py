@@ -142,7 +142,7 @@ class Staging:
         parsed = evaluate_once(
             rows,
             plain_name=is_plain_name(F.col("name_text")),
-            gender_code=F.upper(F.trim("sex")) if self.kind.gendered else F.lit(None).cast("string"),
+            gender_code=self._gender_code(),
             year_number=parse_int(F.col("year")),
             measure=parse_int(F.col("measure_text")),
         )
@@ -173,11 +173,12 @@ class Staging:
         return self.fill_counts(self.merge_repeats(self.accepted))
 
     @property
-    def years(self) -> DataFrame:
-        """Each `year` that the raw rows claim, found without judging them. Accepted rows have no other."""
-        claims = self.manifest.attach(self.raw.select("source_id", "year").distinct(), _profile_columns())
-        years = claims.withColumn("year_number", parse_int(F.col("year"))).select(self._year().alias("year"))
-        return years.where("year BETWEEN 1 AND 9999")
+    def claims(self) -> DataFrame:
+        """The `key`s, less the name, that raw rows claim, found without judging them. Accepted rows have no other."""
+        stated = self.raw.select("source_id", *(["sex"] if self.kind.gendered else []), "year").distinct()
+        parsed = self.manifest.attach(stated, _profile_columns()).withColumn("year_number", parse_int(F.col("year")))
+        claims = parsed.select("source_id", self._gender_code().alias("gender_code"), self._year().alias("year"))
+        return claims.where("year BETWEEN 1 AND 9999")
 
     def merge_repeats(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """Reduce accepted rows to one per `key`. The result can be merged again with later rows."""
@@ -202,6 +203,9 @@ class Staging:
             "count": F.expr("CASE WHEN measure <> 0 THEN bigint(measure) WHEN defaults_per = 'row' THEN 1 END"),
         }
 
+    def _gender_code(self) -> Column:
+        return F.upper(F.trim("sex")) if self.kind.gendered else F.lit(None).cast("string")
+
     def _year(self) -> Column:
         return F.expr(f"if(dated, coalesce(year_number, 0), coalesce(snapshot_year, {self.current_year}))")
 

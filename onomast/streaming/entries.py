@@ -1,42 +1,15 @@
-"""Keeping the user entries current from a feed that delivers changes late, out of order and twice.
-
-A late change can alter the effect of any later one, so the stream keeps every valid change. After each
-batch, the entries that it touches are worked out again from how they started.
-"""
+"""Keeping the user entries current from a feed that delivers changes late, out of order and twice."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from onomast.jobs.service import set_invalid_aside
-from onomast.operators.entries import apply_changes, validate_changes
-from onomast.session import in_parallel, materialize
-from onomast.streaming.feeds import into_warehouse, upsert
-from onomast.tables import ENTRY_CHANGES, USER_ENTRIES, Table
-from onomast.warehouse import Transaction, Warehouse
-
-STARTING_ENTRIES = Table("starting_entries", USER_ENTRIES.schema)
-CHANGE_HISTORY = Table("entry_change_history", ENTRY_CHANGES.schema, sort_by=("entry_id",))
-
-# Neighbouring ids share a block, since most changes go to recent entries.
-ENTRY_BLOCK = "pmod(id DIV 65536, 64)"
+from onomast.jobs.entries import merge_entries
+from onomast.streaming.feeds import into_warehouse
+from onomast.warehouse import Warehouse
 
 
 def track_entries(change_stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Maintain the user entries so that they always reflect all changes so far, in `change_id` order."""
-
-    def apply(draft: Transaction, changes: DataFrame) -> None:
-        in_parallel(draft.spark, lambda: set_invalid_aside(draft, changes), lambda: _update_entries(draft, changes))
-
-    return into_warehouse(change_stream, warehouse, "entry_changes", apply)
-
-
-def _update_entries(draft: Transaction, changes: DataFrame) -> None:
-    if not draft.has_written(STARTING_ENTRIES):
-        draft.replace(STARTING_ENTRIES, draft.read(USER_ENTRIES))
-    arrived = draft.append(CHANGE_HISTORY, validate_changes(changes).where("valid"))
-    touched = materialize(arrived.selectExpr("entry_id AS id").distinct())
-    history = draft.read(CHANGE_HISTORY).join(touched.withColumnRenamed("id", "entry_id"), "entry_id", "left_semi")
-    current = apply_changes(draft.read(STARTING_ENTRIES).join(touched, "id", "left_semi"), materialize(history))
-    upsert(draft, USER_ENTRIES, current, touched, ["id"], ENTRY_BLOCK)
+    return into_warehouse(change_stream, warehouse, "entry_changes", merge_entries)

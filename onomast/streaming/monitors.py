@@ -13,7 +13,7 @@ from onomast.operators.frames import union_all
 from onomast.operators.monitoring import daily_activity
 from onomast.operators.staging import Staging
 from onomast.session import materialize
-from onomast.streaming.feeds import into_warehouse, upsert
+from onomast.streaming.feeds import into_warehouse
 from onomast.tables import Kind, Table
 from onomast.views import Views
 from onomast.warehouse import Scope, Transaction, Warehouse
@@ -35,7 +35,7 @@ def track_load_activity(log_stream: DataFrame, warehouse: Warehouse) -> DataStre
 
     def apply(draft: Transaction, batch: DataFrame) -> None:
         updated = materialize(batch)
-        upsert(draft, LOAD_ACTIVITY, updated, updated, ["source_id", "day"], block="source_id")
+        draft.upsert(LOAD_ACTIVITY, updated, updated, ["source_id", "day"], Scope.of(updated, "source_id"))
 
     return into_warehouse(daily_activity(log_stream), warehouse, LOAD_ACTIVITY.name, apply).outputMode("update")
 

@@ -19,6 +19,10 @@ class Table:
     format: str = "parquet"
     # 0 leaves the size of files to Spark.
     rows_per_file: int = 0
+    # The rows to write are ready-made pieces of the files' text, in order.
+    in_pieces: bool = False
+    # An SQL expression with few values. Rows are stored in a folder for each, as if they had a column `block`.
+    block: str | None = None
 
     @cached_property
     def fields(self) -> StructType:
@@ -27,6 +31,13 @@ class Table:
 
 
 BY_SOURCE = ("source_id",)
+BLOCK = "block"
+
+
+def entry_block(id_column: str) -> str:
+    """Neighbouring ids share a block, since most changes go to recent entries."""
+    return f"int(pmod({id_column} DIV 65536, 1024))"
+
 
 COUNTRIES = Table(
     "countries",
@@ -70,6 +81,7 @@ USER_ENTRIES = Table(
     "user_entries",
     "id bigint, name string, name_type string, country_code string, gender_code string, year date,"
     " count bigint, notes string",
+    block=entry_block("id"),
 )
 ENTRY_CHANGES = Table(
     "entry_changes",
@@ -101,6 +113,11 @@ class Kind:
         """The columns within which names are ranked."""
         return (*self.series, "year")
 
+    @property
+    def group_label(self) -> str:
+        """An SQL expression that names a row's `group`."""
+        return f"concat_ws('/', {', '.join(self.group)})"
+
     @property
     def key(self) -> tuple[str, ...]:
         """The natural key of a fact."""
@@ -114,9 +131,9 @@ class Kind:
     @property
     def streamed(self) -> Table:
         """The merged counts of each source, from which a stream carries the marts forward."""
-        gender = "gender_code string, " if self.gendered else ""
-        schema = f"source_id string, name string, {gender}year int, count bigint"
-        return Table(f"streamed_{self.name}s", schema, sort_by=("year",))
+        gender = "gender_code string, gender_id bigint, " if self.gendered else ""
+        schema = f"source_id string, name string, {gender}country_id bigint, year int, count bigint"
+        return Table(f"streamed_{self.name}_counts", schema, sort_by=("year",))
 
     @property
     def facts(self) -> Table:

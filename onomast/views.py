@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from onomast import tables
 from onomast.manifest import Manifest
 from onomast.operators.dimensions import Dimensions
-from onomast.operators.facts import build_facts, conform, source_countries
+from onomast.operators.facts import build_facts, build_latest_facts, conform, source_countries
 from onomast.operators.frames import union_all
-from onomast.operators.rankings import find_latest_years, latest_year, rank_facts
+from onomast.operators.rankings import find_latest_years, rank_facts
 from onomast.operators.staging import Staging
 from onomast.session import materialize
 from onomast.tables import KINDS, Kind, Table
@@ -77,7 +77,7 @@ class Views:
         """
         if self.warehouse.has_written(kind.facts):
             return self._published(kind.facts, country, years)
-        staging = self.staging(kind, self.sources_of(self.dimensions.countries_with(country)) if country else None)
+        staging = self._staging_of(kind, country)
         if years is None:
             return build_facts(staging, self.dimensions)
         # Stated once more on the facts, so that Spark knows it and drops a caller's filter on the same years.
@@ -86,11 +86,10 @@ class Views:
     def latest_facts(self, kind: Kind, country: str | None = None) -> DataFrame:
         """The `facts` of the latest year of each country and gender.
 
-        Where those years can be found without a shuffle they are looked up first, so that the rows of all
-        earlier years are never shuffled at all.
+        Those years are looked up first, so that the rows of all earlier years are never shuffled at all.
         """
-        if not (self.warehouse.has_written(kind.facts) or self.staging(kind).keeps_largest):
-            return latest_year(self.facts(kind, country), kind.series)
+        if not self.warehouse.has_written(kind.facts):
+            return build_latest_facts(self._staging_of(kind, country), self.dimensions)
         years, is_latest = find_latest_years(self.facts(kind, country), kind)
         return self.facts(kind, country, years).where(is_latest)
 
@@ -121,6 +120,9 @@ class Views:
         years, is_latest = find_latest_years(self.rankings(kind, country), kind)
         return self.rankings(kind, country, years, max_rank).where(is_latest)
 
+    def _staging_of(self, kind: Kind, country: str | None) -> Staging:
+        return self.staging(kind, self.sources_of(self.dimensions.countries_with(country)) if country else None)
+
     def _published(self, table: Table, country: str | None, years: Collection[int] | None) -> DataFrame:
         rows = self.warehouse.read(table)
         if country:

@@ -14,7 +14,7 @@ import json
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onomast.folders import Folder
-from onomast.tables import Table
+from onomast.tables import BLOCK, Table
 
 # The CSV dialect in which quotes, backslashes, line breaks and outer spaces all survive.
 CSV_OPTIONS = {
@@ -73,6 +73,11 @@ class Part:
     holds: dict[str, list] = field(default_factory=dict)
     replaced: dict[str, list] = field(default_factory=dict)
 
+    def may_hold(self, scope: Scope) -> bool:
+        """False if this part is known to have no current row in `scope`."""
+        wanted = set(scope.values).difference(self.replaced.get(scope.column, ()))
+        return not wanted.isdisjoint(self.holds.get(scope.column, wanted))
+
     def without(self, scope: Scope) -> Part | None:
         """This part with the rows in `scope` masked, or None if it is known to have no others."""
         replaced = {*self.replaced.get(scope.column, ()), *scope.values}
@@ -149,14 +154,15 @@ class Warehouse:
             retired += [f"{self.root}/{name}/{folder}" for folder in written if folder not in current]
         return retired
 
-    def read(self, table: Table) -> DataFrame:
-        """The current rows of `table`; none if it does not exist yet."""
+    def read(self, table: Table, scope: Scope | None = None) -> DataFrame:
+        """The current rows of `table`; none if it does not exist yet. With a `scope`, other folders are not opened."""
         alike = defaultdict(list)
         for part in self._parts(table):
-            alike[part.base, json.dumps(part.replaced, sort_keys=True)].append(part)
+            if scope is None or part.may_hold(scope):
+                alike[part.base, json.dumps(part.replaced, sort_keys=True)].append(part)
         if not alike:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        return reduce(DataFrame.unionByName, (self._scan(table, parts) for parts in alike.values()))
+        return reduce(DataFrame.unionByName, (self._scan(table, parts, scope) for parts in alike.values()))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -178,15 +184,20 @@ class Warehouse:
         inputs, name = Folder(self.spark, self._listing.inputs), f"{table.name}.{table.format}"
         return [Part(f"{inputs.uri}/{name}")] if inputs.has(name) else []
 
-    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
+    def _scan(self, table: Table, parts: list[Part], scope: Scope | None = None) -> DataFrame:
         """One scan of `parts` that differ in their path and what they hold only."""
         reader = self.spark.read.format(table.format).options(**FORMAT_OPTIONS[table.format])
-        partitioned = table.partition_by and parts[0].base
-        if partitioned:
-            reader = reader.option("basePath", parts[0].base)
-        rows = reader.load([part.path for part in parts], schema=table.schema)
+        partitioned, written = table.partition_by or table.block, parts[0].base
+        if partitioned and written:
+            reader = reader.option("basePath", written)
+        schema = f"{table.schema}, {BLOCK} int" if table.block else table.schema
+        rows = reader.load([part.path for part in parts], schema=schema)
+        if table.block and not written:
+            rows = rows.withColumn(BLOCK, F.expr(table.block))
         for column, values in parts[0].replaced.items():
             rows = rows.where(~Scope(column, values).condition)
+        if scope:
+            rows = rows.where(scope.condition)
         return rows.select(*table.fields.names) if partitioned else rows
 
 
@@ -222,6 +233,16 @@ class Transaction(Warehouse):
         self._add(table, part, scope, replacing=False)
         return self._scan(table, [part])
 
+    def upsert(self, table: Table, rows: DataFrame, touched: DataFrame, key: Sequence[str], scope: Scope) -> None:
+        """Put `rows` in place of those whose `key` occurs in `touched`, writing only the `scope` that holds them all.
+
+        Null is a key like any other.
+        """
+        if scope.values:
+            stored, keys = self.read(table, scope), touched.select(*key)
+            untouched = stored.join(keys, [stored[column].eqNullSafe(keys[column]) for column in key], "left_anti")
+            self.replace(table, untouched.unionByName(rows), scope)
+
     def clear(self, table: Table) -> None:
         """Leave `table` without rows."""
         self._listing.tables[table.name] = []
@@ -236,15 +257,21 @@ class Transaction(Warehouse):
 
     def _write(self, table: Table, rows: DataFrame) -> Part:
         part = Part(self.new_folder(table.name), base=f"{self.root}/{table.name}")
+        if table.in_pieces:
+            rows.write.text(part.path, lineSep=" ")
+            return part
         if table.schema:
             types = {column.name: column.dataType.simpleString() for column in table.fields}
             rows = rows.selectExpr(*(f"CAST({name} AS {declared}) AS {name}" for name, declared in types.items()))
+        folders = table.partition_by
+        if table.block:
+            rows, folders = rows.withColumn(BLOCK, F.expr(table.block)).hint("rebalance", BLOCK), (*folders, BLOCK)
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+            rows = rows.sortWithinPartitions(*folders, *table.sort_by)
         writer = rows.write.format(table.format).options(**FORMAT_OPTIONS[table.format])
         if table.rows_per_file:
             writer = writer.option("maxRecordsPerFile", table.rows_per_file)
-        writer.partitionBy(*table.partition_by).save(part.path)
+        writer.partitionBy(*folders).save(part.path)
         return part
 
     def _add(self, table: Table, part: Part, scope: Scope | None, replacing: bool) -> None:

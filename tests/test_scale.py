@@ -7,14 +7,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from onomast.operators import chains, fingerprints, frames
+from onomast.operators import chains, fingerprints, frames, joins, trends
 from onomast.operators.rankings import count_levels, rank_facts
+from onomast.operators.staging import Staging
 from onomast.plans import runs
 from onomast.plans.catalog import PLANS
 from onomast.plans.context import reading
-from onomast.tables import SURNAMES
+from onomast.tables import FORENAMES, SURNAMES
 from tests import brute_force
-from tests.builders import assert_rows, run_sql
+from tests.builders import NOW, assert_rows, run_sql, source
 
 
 def executed_plan(rows):
@@ -103,7 +104,6 @@ def test_forename_facts_take_one_shuffle_and_no_python(spark, odd_dir):
         "forename_rankings",
         "forename_share_history",
         "top_name_share",
-        "top_ten_forenames",
         "biggest_movers",
         "trend_chart_series",
     ],
@@ -112,9 +112,15 @@ def test_plans_that_use_the_facts_twice_derive_them_once(spark, odd_dir, name):
     assert len(re.findall(r"FileScan parquet \[[^\]]*sex#", executed_plan(PLANS[name](spark, odd_dir)))) == 1
 
 
-def test_latest_rankings_shuffle_only_the_latest_years(spark, odd_dir):
-    before_the_shuffle = executed_plan(PLANS["top_ten_forenames"](spark, odd_dir)).partition("partial_max")[2]
-    assert re.search(r"try_cast\(year#\d+ as int\).* IN \(2024,2027\)", before_the_shuffle)
+def test_latest_rankings_judge_and_shuffle_only_the_latest_years(spark, make_data, monkeypatch):
+    narrowed, in_years = [], Staging.in_years
+    monkeypatch.setattr(Staging, "in_years", lambda staging, years: narrowed.append(years) or in_years(staging, years))
+    births = [("main", "Ann", sex, "1", None, str(year)) for year in range(2000, 2021) for sex in "FM"]
+    best = PLANS["top_ten_forenames"](spark, make_data(raw_forenames=[*births, ("main", "B4d", "M", "1", None, "2030")]))
+    assert_rows(best.select("gender", "year"), [("Female", 2020), ("Male", 2020)])
+    assert narrowed == [{2020, 2030}, {2017, 2018, 2019, 2020}] and "sex#" not in executed_plan(best)
+    claims = reading(spark, make_data(raw_forenames=births)).staging(FORENAMES).claims
+    assert re.search(r"FileScan parquet \[source_id#\d+,sex#\d+,year#\d+\]", executed_plan(claims))
 
 
 @pytest.mark.parametrize("years", [[2002, 2014], [2025], []])
@@ -129,3 +135,33 @@ def test_lookups_prune_the_published_marts(spark, odd_dir, tmp_path, configure):
     plan = executed_plan(PLANS["name_history"](spark, str(tmp_path)))
     assert re.search(r"PartitionFilters: \[[^\]]*country_id#\d+L = 1", plan) and "EqualTo(name,Orlessa)" in plan
     assert "raw_forenames" not in plan
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark, nothing_is_small):
+    left = spark.range(1200).selectExpr("greatest(id - 999, 0) AS key", "id AS asked")
+    right = spark.range(5100).selectExpr("greatest(id - 4999, 0) AS key", "id AS answer")
+    pairs = joins.join_in_cells(left, right, "key")
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == pairs.distinct().count() == 1000 * 5000 + 100 and max(sizes) < sum(sizes) / 4
+
+
+def test_a_hot_key_is_looked_up_by_many_tasks(spark, nothing_is_small):
+    rows = spark.range(3000).selectExpr("greatest(id - 2499, 0) AS key", "id")
+    found = joins.lookup(rows, spark.range(10).selectExpr("id AS key", "-id AS value"), "key", spread_by="id")
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("value").alias("found"))
+    _, sizes, answered = zip(*tasks.collect())
+    assert (sum(sizes), sum(answered)) == (3000, 2509) and max(sizes) < 1500
+
+
+def test_over_a_thousand_sources(spark, make_data):
+    manifest = [source(f"s{number}") for number in range(1001)]
+    landed = [(f"s{number}/yob2020.txt", b"Ann,F,2", NOW) for number in range(1001)]
+    rankings = runs.run_all_sources(spark, make_data(source_manifest=manifest, release_files=landed))
+    assert_rows(rankings.select("name", "count"), [("Ann", 2002)])
+
+
+def test_a_huge_count_has_its_peak(spark, odd_dir):
+    counts = [("Mason", 1, 2000, 10**15), ("Mason", 1, 9999, 10**15 - 1), ("Weaver", 1, 1, 2**63 - 1)]
+    facts, dimensions = spark.createDataFrame(counts, SURNAMES.facts.schema), reading(spark, odd_dir).dimensions
+    peaks = trends.trend_summary(facts, SURNAMES, dimensions).select("name", "peak_year", "peak_count")
+    assert_rows(peaks, [("Mason", 2000, 10**15), ("Weaver", 1, 2**63 - 1)])

@@ -1,12 +1,15 @@
 """Lookups, bulk requests, chart requests and user entries."""
 
 import json
+from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from onomast.jobs.dashboards import DATASETS
-from onomast.jobs.service import INVALID_CHANGES
+from onomast.jobs.entries import INVALID_CHANGES
+from onomast.jobs.service import COMPARISON_DOCUMENTS
 from onomast.operators import series
 from onomast.plans import charts, service, streams
 from onomast.plans.context import reading
@@ -32,8 +35,8 @@ def make_births(make_data):
 
 
 def documents(folder, table):
-    lines = [line for file in folder.glob(f"{table}/*/*.json") for line in file.read_text().splitlines()]
-    return sorted(map(json.loads, lines), key=lambda document: (document["request_id"], document["part"]))
+    lines = [line for file in folder.glob(f"{table}/*/part-*") for line in file.read_text().splitlines()]
+    return sorted(map(json.loads, lines), key=lambda document: document["request_id"])
 
 
 def test_pages_are_disjoint_and_complete(spark, make_births):
@@ -75,8 +78,8 @@ def test_each_request_gets_a_document(spark, make_births, tmp_path):
     service.compare_names(spark, folder, out=str(tmp_path))
     alex = {"year": 2020, "gender_code": "M", "name": "Alex"}
     assert documents(tmp_path, "forename_documents") == [
-        {"request_id": 1, "part": 1, "series": {"Brenmark": [alex | {"count": 3}], "Vastoria": [alex | {"count": 10}]}},
-        {"request_id": 2, "part": 1, "series": {}},
+        {"request_id": 1, "series": {"Brenmark": [alex | {"count": 3}], "Vastoria": [alex | {"count": 10}]}},
+        {"request_id": 2, "series": {}},
     ]
     (comparison,) = documents(tmp_path, "comparison_documents")
     emma = [{"year": 2020, "count": 9}]
@@ -84,11 +87,32 @@ def test_each_request_gets_a_document(spark, make_births, tmp_path):
     assert items == [("emma", emma), ("", []), ("Emma", emma)]
 
 
-def test_a_huge_answer_continues_in_further_documents(spark, make_births, tmp_path, monkeypatch):
-    monkeypatch.setattr(series, "POINTS_PER_DOCUMENT", 3)
-    service.forename_series(spark, make_births(name_requests=[(1, "forename", "%")]), out=str(tmp_path))
-    parts = documents(tmp_path, "forename_documents")
-    assert [(part["part"], sum(map(len, part["series"].values()))) for part in parts] == [(1, 3), (2, 3), (3, 1)]
+def test_a_huge_answer_is_one_document(spark, make_data, tmp_path, like_a_cluster):
+    names = ["A" + "".join(letters) for letters in product("abcdefg", repeat=4)]
+    births = [("main", name, "F", "1", None, str(year)) for name in names for year in range(1975, 2020)]
+    folder = make_data(raw_forenames=births, name_requests=[(1, "forename", "%"), (2, "compare", '%,"\n,Aaaaa')])
+    service.forename_series(spark, folder, out=str(tmp_path))
+    service.compare_names(spark, folder, out=str(tmp_path))
+    (document,) = documents(tmp_path, "forename_documents")
+    points = [(point["year"], point["name"]) for point in document["series"]["Vastoria"]]
+    assert len(points) > 100_000 and points == list(product(range(1975, 2020), names))
+    (comparison,) = Warehouse(spark, str(tmp_path)).read(COMPARISON_DOCUMENTS).collect()
+    assert [(item.item, len(item.points)) for item in comparison.items] == [("%", len(births)), ('"', 0), ("Aaaaa", 45)]
+
+
+def test_patterns_with_hardly_any_text_are_shared_among_tasks(spark, nothing_is_small):
+    patterns = ["".join(signs) for signs in product("%_", repeat=10)] + [f"%{a}_{b}%" for a, b in product("abc", "abc")]
+    patterns += ["".join(signs) for signs in product("_ab", repeat=7)]
+    names = ["".join(letters) for length in (7, 10) for letters in product("ab", repeat=length)]
+    sides = (
+        spark.createDataFrame([(text,) for text in patterns], "pattern string"),
+        spark.createDataFrame([(text,) for text in names], "name string"),
+    )
+    found = series.match_names(*sides).groupBy("pattern").count()
+    assert_rows(found, Counter(pair[0] for pair in product(patterns, names) if brute_force.like(*pair)).items())
+    tasks = series.candidate_names(*sides).groupBy(F.spark_partition_id())
+    _, sizes, sevens = zip(*tasks.agg(F.count("*"), F.count_if(F.col("pattern") == "_______")).collect())
+    assert max(sizes) < sum(sizes) / 3 and sum(sevens) == 2**7
 
 
 def test_chart_requests_filter_group_and_limit(spark, make_births):

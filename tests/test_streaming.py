@@ -8,12 +8,14 @@ from shutil import copyfile
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from onomast.jobs.entries import CHANGE_HISTORY, merge_entries
+from onomast.jobs.load import load_landing_files
 from onomast.jobs.marts import refresh_marts
 from onomast.streaming import arrivals, entries, monitors, rankings
 from onomast.streaming.feeds import drain, read_feed
 from onomast.tables import ENTRY_CHANGES, FILE_LOG, FORENAMES, RELEASE_FILES, SURNAMES, USER_ENTRIES
 from onomast.warehouse import Warehouse
-from tests.builders import NOW, assert_rows, source
+from tests.builders import FEMALE, NOW, assert_rows, source
 
 
 class Feed:
@@ -116,3 +118,77 @@ def test_late_changes_take_effect_in_their_own_order(make_feed):
     assert deliver((4, "update", 1, "Updated")) == []
     assert deliver((1, "insert", 1, "First"), (6, "insert", 1, "Second")) == ["Updated"]
     assert deliver((3, "delete", 1), (4, "update", 1, "Updated")) == ["Second"]
+
+
+def test_a_file_whose_batch_load_died_is_loaded_by_the_stream_once(make_feed):
+    file = ("main/a.csv", b"Surname,Count\nMason,5", NOW)
+    feed = make_feed(RELEASE_FILES, source_manifest=[source("main", "snapshot_csv", "summed")], release_files=[file])
+    with pytest.raises(ZeroDivisionError):
+        load_landing_files(feed.warehouse, NOW, before_log=lambda _: 1 / 0)
+    for _ in range(2):
+        drain(arrivals.load_arrivals(feed.deliver(file), feed.warehouse, lambda: NOW))
+        assert_rows(feed.warehouse.read(SURNAMES.facts), [("Mason", 1, 2014, 5)])
+        assert_rows(feed.warehouse.read(FILE_LOG).select("filename", "status"), [("a.csv", "success")])
+    assert load_landing_files(feed.warehouse, NOW) == {"main": "skipped"}
+
+
+def test_a_stream_and_a_batch_merge_take_turns_on_the_entries(spark, make_feed):
+    feed = make_feed(ENTRY_CHANGES, entry_changes=[(2, "insert", 2, "Merged")], user_entries=[(3, "Old", "surname")])
+    drain(entries.track_entries(feed.deliver((1, "insert", 1, "Streamed")), feed.warehouse))
+    merge_entries(feed.warehouse, feed.warehouse.read(ENTRY_CHANGES))
+    drain(entries.track_entries(feed.deliver((3, "update", 2, "Updated")), feed.warehouse))
+    assert_rows(feed.warehouse.read(USER_ENTRIES).select("id", "name"), [(1, "Streamed"), (2, "Updated"), (3, "Old")])
+
+
+def test_a_batch_of_entry_changes_opens_only_its_own_blocks(make_feed, tmp_path):
+    far = 5 * 65536
+    feed = make_feed(ENTRY_CHANGES, user_entries=[(1, "Near", "surname"), (far, "Far", "surname")])
+    drain(entries.track_entries(feed.deliver((5, "delete", 1), (6, "update", far, "Farther")), feed.warehouse))
+    # The files of the other block are spoilt on purpose, so that reading one would fail.
+    spoilt = {file: file.read_bytes() for file in tmp_path.glob("warehouse/*/*/block=5/*.parquet")}
+    assert {USER_ENTRIES.name, CHANGE_HISTORY.name} <= {file.parts[-4] for file in spoilt}
+    for file in spoilt:
+        file.write_bytes(b"spoilt")
+    drain(entries.track_entries(feed.deliver((7, "insert", 1, "Back"), (4, "update", 1, "Late")), feed.warehouse))
+    for file, content in spoilt.items():
+        file.write_bytes(content)
+    assert_rows(feed.warehouse.read(USER_ENTRIES).select("id", "name"), [(1, "Back"), (far, "Farther")])
+
+
+def test_a_batch_rewrites_only_its_groups_and_leaves_no_scratch(make_feed, configure, tmp_path):
+    configure({"spark.checkpoint.dir": str(tmp_path / "scratch")})
+    feed = make_feed(FORENAMES.raw, source_manifest=[source("main"), source("other", place="XB-BRE")])
+
+    def deliver(*rows):
+        drain(rankings.track_rankings(feed.deliver(*rows), feed.warehouse, FORENAMES, NOW))
+        return [feed.warehouse.folders(table) for table in (FORENAMES.streamed, FORENAMES.facts, FORENAMES.rankings)]
+
+    deliver(*((name, "Alex", sex, "1", None, "2020") for name in ("main", "other") for sex in "FM"))
+    folders = deliver(("main", "Bea", "F", "2", None, "2020"))
+    for *_, newest in folders:
+        assert_rows(feed.spark.read.parquet(newest).select(*FORENAMES.group), [(FEMALE, 1, 2020)] * 2)
+    assert deliver(("main", "B4d", "F", "2", None, "2020")) == folders
+    assert feed.warehouse.read(FORENAMES.rankings).count() == 5 and not any((tmp_path / "scratch").iterdir())
+
+
+def test_rankings_survive_a_crash(make_feed, crashing):
+    feed = make_feed(FORENAMES.raw)
+    ann, bad, bea = (("main", name, "F", births, None, "2020") for name, births in zip(["Ann", "B4d", "Bea"], "193"))
+    crashing(rankings.track_rankings(feed.deliver(ann, bad), feed.warehouse, FORENAMES, NOW))
+    drain(rankings.track_rankings(feed.deliver(bea), feed.warehouse, FORENAMES, NOW))
+    assert_rows(feed.warehouse.read(FORENAMES.rankings).select("name", "rank"), [("Bea", 1), ("Ann", 2)])
+    assert_rows(feed.warehouse.read(FORENAMES.quarantine).select("name"), [("B4d",)])
+
+
+def test_reject_rates_survive_a_crash(make_feed, crashing):
+    feed, good, bad = make_feed(FORENAMES.raw), ("main", "Ann", "F", "1", None, "2020", 7), ("main", *[None] * 5, 7)
+    crashing(monitors.track_reject_rates({FORENAMES: feed.deliver(good, bad)}, feed.warehouse, NOW))
+    drain(monitors.track_reject_rates({FORENAMES: feed.deliver(*[good] * 18)}, feed.warehouse, NOW))
+    assert_rows(feed.warehouse.read(monitors.REJECT_RATES), [("main", 7, 20, 1, 5.0, False)])
+
+
+def test_entries_survive_a_crash(make_feed, crashing):
+    feed = make_feed(ENTRY_CHANGES)
+    crashing(entries.track_entries(feed.deliver((1, "update", 1, "Early"), (2, "insert", 1, "First")), feed.warehouse))
+    drain(entries.track_entries(feed.deliver((3, "insert", 1, "Second"), (4, "insert", 2, "New")), feed.warehouse))
+    assert_rows(feed.warehouse.read(USER_ENTRIES).select("id", "name"), [(1, "First"), (2, "New")])
