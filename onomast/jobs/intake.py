@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onomast.manifest import Manifest
-from onomast.operators.frames import union_all
+from onomast.operators.frames import is_small, union_all
 from onomast.session import in_parallel, materialize, scratch_scope
 from onomast.sources import archives, landing, pages, workbooks
 from onomast.sources.releases import read_releases
@@ -50,7 +50,10 @@ UNREADABLE_WORKBOOKS = Table("unreadable_workbooks", "path string, error string"
 
 def archive_files(warehouse: Warehouse, landing_files: DataFrame, sources: Manifest) -> DataFrame:
     """Copy each source's landing files, byte for byte, with their size, hash and the time of the copy."""
-    files = landing.describe_files(landing.match_files(landing_files, sources))
+    return _archive(warehouse, landing.describe_files(landing.match_files(landing_files, sources)), sources)
+
+
+def _archive(warehouse: Warehouse, files: DataFrame, sources: Manifest) -> DataFrame:
     with warehouse.transaction() as draft:
         return draft.replace(ARCHIVED_FILES, files.withColumn("retrieved_at", F.current_timestamp()), sources.scope)
 
@@ -63,7 +66,7 @@ def update_archive(warehouse: Warehouse, landing_files: DataFrame, verdicts: Dat
         one_sided = both.groupBy("source_id", "filename", "sha256").count().where("count = 1")
         outdated = sources.only(Scope.of(one_sided, "source_id").values)
     if outdated:
-        archive_files(warehouse, landing_files, outdated)
+        _archive(warehouse, with_verdicts(landing.match_files(landing_files, outdated), verdicts, outdated), outdated)
     return warehouse.read(ARCHIVED_FILES).where(sources.selected)
 
 
@@ -82,6 +85,18 @@ def file_verdicts(files: DataFrame, sources: Manifest, now: datetime) -> DataFra
     return judged.select(*VALIDATED_FILES.fields.names)
 
 
+def with_verdicts(files: DataFrame, verdicts: DataFrame, sources: Manifest) -> DataFrame:
+    """Give matched `files` their `size_bytes`, `sha256` and `verdict` from their stored `verdicts`.
+
+    If those are too many to broadcast, working them out again costs less than shuffling the files to meet them.
+    """
+    key = ["source_id", "filename"]
+    files = files.select(*key, "path", "content")
+    if is_small(verdicts):
+        return files.join(F.broadcast(verdicts.select(*key, "size_bytes", "sha256", "verdict")), key)
+    return landing.validate_files(landing.describe_files(files), sources)
+
+
 def convert_files(warehouse: Warehouse, files: DataFrame, sources: Manifest) -> DataFrame:
     """Write the rows of matched `files` as CSV, one folder per source, and list the unreadable files."""
     releases = read_releases(files, sources)

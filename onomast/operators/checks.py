@@ -45,6 +45,9 @@ STAGED_CHECKS = {
 
 EARLIEST_PLAUSIBLE_YEAR = 1800
 
+# Some rows, and for each rule about them the SQL condition that breaks it.
+RuleSet = tuple[DataFrame, dict[str, str]]
+
 
 def column_checks(raw_rows: DataFrame, stagings: Sequence[Staging], manifest: Manifest) -> DataFrame:
     """The number of `failures` per source and applicable `check_name`, with its `severity`."""
@@ -96,7 +99,7 @@ def repeated_keys(staging: Staging) -> DataFrame:
 
 def business_rules(
     forename_facts: DataFrame, staged_forenames: DataFrame, staged_surnames: DataFrame, current_year: int
-) -> list[tuple[DataFrame, dict[str, str]]]:
+) -> list[RuleSet]:
     """The rows that business rules speak about, each with its rules and the condition that breaks them."""
     forename_rules = {
         "no_future_years": f"year > {current_year}",
@@ -111,7 +114,7 @@ def business_rules(
     ]
 
 
-def count_violations(rule_sets: list[tuple[DataFrame, dict[str, str]]]) -> DataFrame:
+def count_violations(rule_sets: list[RuleSet]) -> DataFrame:
     """One row per `rule` with its `failures` and whether it `passed`."""
     tallies = union_all(
         _offending(rows, rules)
@@ -122,7 +125,7 @@ def count_violations(rule_sets: list[tuple[DataFrame, dict[str, str]]]) -> DataF
     return tallies.withColumn("passed", F.col("failures") == 0)
 
 
-def list_violations(rule_sets: list[tuple[DataFrame, dict[str, str]]]) -> DataFrame:
+def list_violations(rule_sets: list[RuleSet]) -> DataFrame:
     """The offending rows themselves, once for each `rule` they break."""
 
     def broken_rules(rules: dict[str, str]) -> Column:

@@ -26,14 +26,15 @@ def file_quality_gate(
     """Judge each file of each source's latest batch by its share of rejected rows, and update the log."""
     views = writing(spark, data_dir, out)
     chosen = views.manifest.only(sources)
-    return audit.gate_files(views.warehouse, views.rejected_rows(chosen), chosen)
+    return audit.gate_files(views.warehouse, views.rejected_lately(chosen), chosen)
 
 
 def source_gate_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each source may publish, by how the files of its latest batch fare at the gate."""
     views = reading(spark, data_dir)
     batches = gate.latest_batches(views.file_log(), views.manifest)
-    return gate.source_verdicts(gate.judge_files(batches, views.rejected_rows(), views.manifest), views.manifest)
+    judged = gate.judge_files(batches, views.rejected_lately(views.manifest), views.manifest)
+    return gate.source_verdicts(judged, views.manifest)
 
 
 def column_checks(

@@ -89,7 +89,8 @@ def validate_files(files: DataFrame, manifest: Manifest) -> DataFrame:
     A rejected file also gets the header it has, as `found_columns`.
     """
     has_header = (F.size("expected_columns") > 0) & F.col("filename").rlike(r"\.(csv|txt)\z")
-    first_line = F.when(has_header, strip(F.substring_index(decode_utf8(F.col("content")), "\n", 1)))
+    first_bytes = F.substring_index(F.col("content").cast("string"), "\n", 1).cast("binary")
+    first_line = F.when(has_header, strip(decode_utf8(first_bytes)))
     found = F.transform(F.split("first_line", ","), lambda piece: F.btrim(strip(piece), F.lit('"')))
     wrong_header = (F.col("first_line") != "") & (found != F.col("expected_columns"))
     verdict = (

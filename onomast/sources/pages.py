@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from onomast.functions.text import fold_case, null_if_empty, strip
 from onomast.manifest import Manifest
 from onomast.operators.chains import walk
-from onomast.operators.frames import evaluate_once, union_all
+from onomast.operators.frames import broadcast_if_small, evaluate_once, union_all
 from onomast.session import materialize
 
 # Paged category listings whose names are tagged by origin, and single listings beside ranked lists.
@@ -74,7 +74,8 @@ def listed_names(pages: DataFrame, targets: DataFrame, manifest: Manifest, site:
         chains = page_chains(pages, categories.where(paged), site).drop("next_url")
         visits = visits.unionByName(chains.join(categories.drop("url"), "target_id"))
 
-    entries = evaluate_once(category_links(pages), decoded=strip(_decode_entities(F.col("raw_name"))))
+    visits = materialize(visits)
+    entries = evaluate_once(_with_entities_decoded(category_links(_only(pages, visits))), decoded=strip(F.col("text")))
     text = F.col("decoded")
     name = F.when(text.endswith(")"), strip(F.substring_index(text, "(", 1))).otherwise(text)
     names = entries.select("url", "position", name.alias("name")).join(visits, "url")
@@ -101,7 +102,8 @@ def ranked_surnames(pages: DataFrame, targets: DataFrame, manifest: Manifest, si
     lists = targets.where(sources.selected & (F.col("page_type") == "ranking"))
     sighting = ["target_id", "position", "name", "origin_tag"]
     listed = listed_names(pages, targets, sources, site).withColumn("listed", F.struct(*sighting))
-    ranked = ranked_entries(pages).join(lists, "url").withColumn("ranked", F.struct(*sighting, "rank", "count"))
+    entries = ranked_entries(_only(pages, lists)).join(lists, "url")
+    ranked = entries.withColumn("ranked", F.struct(*sighting, "rank", "count"))
     firsts = (
         union_all([listed, ranked])
         .groupBy("source_id", F.upper("name"))
@@ -120,11 +122,17 @@ def _numbered(pages: DataFrame, matches: Column, name: str) -> DataFrame:
     return pages.select("url", F.posexplode(matches)).selectExpr("url", "pos + 1 AS position", f"col AS {name}")
 
 
-def _decode_entities(text: Column) -> Column:
-    """Decode HTML entities. Only the few texts with an ampersand are sent to Python."""
+def _only(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    return pages.join(broadcast_if_small(wanted.select("url")), "url", "left_semi")
+
+
+def _with_entities_decoded(entries: DataFrame) -> DataFrame:
+    """Add the `text` of each `raw_name`. Only the few rows with an ampersand pass through Python."""
 
     @F.pandas_udf("string")
     def unescape(texts: pd.Series) -> pd.Series:
-        return texts.map(html.unescape, na_action="ignore")
+        return texts.map(html.unescape)
 
-    return F.coalesce(unescape(F.when(text.contains("&"), text)), text)
+    entries, raw = materialize(entries), F.col("raw_name")
+    plain = entries.where(~raw.contains("&")).withColumn("text", raw)
+    return plain.unionByName(entries.where(raw.contains("&")).withColumn("text", unescape(raw)))

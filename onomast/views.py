@@ -13,7 +13,8 @@ from onomast import tables
 from onomast.manifest import Manifest
 from onomast.operators.dimensions import Dimensions
 from onomast.operators.facts import build_facts, build_latest_facts, conform, source_countries
-from onomast.operators.frames import union_all
+from onomast.operators.frames import is_small, union_all
+from onomast.operators.gate import latest_batches
 from onomast.operators.rankings import find_latest_years, rank_facts
 from onomast.operators.staging import Staging
 from onomast.session import materialize
@@ -61,9 +62,24 @@ class Views:
         staging = Staging(self.warehouse.read(kind.raw), kind, self.manifest, self.now.year)
         return staging if sources is None else staging.restricted_to(sources)
 
-    def rejected_rows(self, sources: Manifest | None = None) -> DataFrame:
+    def rejected_rows(self) -> DataFrame:
         """The rows of both raw tables that break a staging rule."""
-        return union_all(self.staging(kind, sources).rejected for kind in KINDS)
+        return union_all(self.staging(kind).rejected for kind in KINDS)
+
+    def rejected_lately(self, sources: Manifest) -> DataFrame:
+        """At least those `rejected_rows` that came with the latest batch of one of `sources`.
+
+        If those batches' files are few enough to broadcast, other rows are dropped before they are judged.
+        """
+        files = materialize(latest_batches(self.file_log(), sources).selectExpr("id AS file_log_id"))
+
+        def rejected(kind: Kind) -> DataFrame:
+            raw = self.warehouse.read(kind.raw)
+            if is_small(files):
+                raw = raw.join(F.broadcast(files), "file_log_id", "left_semi")
+            return Staging(raw, kind, self.manifest, self.now.year).restricted_to(sources).rejected
+
+        return union_all(map(rejected, KINDS))
 
     def sources_of(self, countries: DataFrame) -> Manifest:
         """The sources that feed the given rows of the country dimension."""
