@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from onomast.jobs.configure import load_configuration
 from onomast.jobs.dashboards import refresh_dashboards
-from onomast.jobs.run import run_sources
+from onomast.jobs.run import STOPPED, run_sources
 from onomast.plans.catalog import PLANS
 from onomast.plans.context import NOW_SETTING, WIKI_SITE, current_time
 from onomast.session import build_session
@@ -23,7 +23,7 @@ from onomast.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Carry out one command and return its exit code: 1 if a source of a run failed a step."""
+    """Carry out one command and return its exit code: 1 if a source failed its load, its checks or the gate."""
     options = _parser().parse_args(arguments)
     return options.command(options) or 0
 
@@ -58,7 +58,7 @@ def _run(options: argparse.Namespace) -> int:
     if options.dashboards:
         refresh_dashboards(warehouse, now)
     report.orderBy("source_id").show(report.count(), truncate=False)
-    return 0 if report.where("failed_step IS NOT NULL").isEmpty() else 1
+    return 0 if report.where(STOPPED).isEmpty() else 1
 
 
 def _watch(options: argparse.Namespace) -> None:

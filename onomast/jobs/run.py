@@ -16,20 +16,25 @@ from onomast.jobs.marts import refresh_marts
 from onomast.manifest import Manifest
 from onomast.operators import checks, gate
 from onomast.operators.frames import union_all
-from onomast.session import in_parallel
+from onomast.operators.monitoring import raw_row_counts
+from onomast.session import in_parallel, scratch_scope
 from onomast.sources.landing import match_files
 from onomast.sources.pages import PAGE_READERS
 from onomast.tables import KINDS, RELEASE_FILES, SCRAPE_TARGETS, WIKI_PAGES, Table
 from onomast.views import Views
-from onomast.warehouse import Warehouse
+from onomast.warehouse import Scope, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
 RUN_LOG = Table(
     "run_log",
-    "source_id string, started_at timestamp, load string, checks_passed boolean, gate_code int,"
-    " freshness string, failed_step string",
+    "source_id string, started_at timestamp, load_outcome string, row_count bigint, check_errors bigint,"
+    " gate_code int, freshness string, failed_step string",
 )
+# The sources whose current raw rows a strict run refused to publish.
+WITHHELD_SOURCES = Table("withheld_sources", "source_id string")
+# Stale rows are reported as a failed step too, but stop nothing.
+STOPPED = "failed_step IN ('load', 'checks', 'gate')"
 
 
 def run_sources(
@@ -44,28 +49,43 @@ def run_sources(
 ) -> DataFrame:
     """Run the named sources, or all, and return one row of `RUN_LOG` for each.
 
-    Its `failed_step` is the first of load, checks and gate that a source failed. Normally that is only
-    recorded, and every valid row is published. In a `strict` run it stops the source: marts are rebuilt
-    only for sources that got through.
+    Its `failed_step` is the first of load, checks, gate and freshness that a source failed. Normally that is
+    only recorded, and every valid row is published. A `strict` run publishes nothing for a source that fails
+    one of the first three. If its rows failed the checks or the gate, this and later strict runs also hold
+    back the other sources of its country and kind, whose ranks depend on those rows, until it gets through.
 
     `force` reloads unchanged sources too. `site` completes relative links in stored pages.
     `landing_files` stands in for the table of release files.
     """
     sources = Views(warehouse, now).manifest.only(source_ids)
-    outcomes = load(warehouse, _take_in(warehouse, sources, now, site, landing_files), now, force)
-    with warehouse.transaction() as draft:
-        steps = [partial(_audit, draft, sources, outcomes, now)]
-        if not strict:
-            steps.append(partial(refresh_marts, draft, now, None if source_ids is None else sources))
-        report, *_ = in_parallel(warehouse.spark, *steps)
-    failed_steps = dict(report.where("failed_step IS NOT NULL").select("source_id", "failed_step").collect())
-    for source_id, step in sorted(failed_steps.items()):
+    with scratch_scope(warehouse.spark):
+        outcomes = load(warehouse, _take_in(warehouse, sources, now, site, landing_files), now, force)
+        with warehouse.transaction() as draft:
+            if strict:
+                report = _audit(draft, sources, outcomes, now, until=now)
+                _publish_what_passed(draft, sources, report, now)
+            else:
+                report, _ = in_parallel(
+                    warehouse.spark,
+                    partial(_audit, draft, sources, outcomes, now),
+                    partial(refresh_marts, draft, now, None if source_ids is None else sources),
+                )
+                if draft.has_written(WITHHELD_SOURCES):
+                    draft.replace(WITHHELD_SOURCES, report.limit(0), sources.scope)
+    for source_id, step in sorted(report.where(STOPPED).select("source_id", "failed_step").collect()):
         logger.warning("Source %s %s the step %s", source_id, "was stopped by" if strict else "failed", step)
-    if strict and (through := sources.where(lambda source: source.source_id not in failed_steps)):
-        refresh_marts(warehouse, now, through)
     return report
 
 
+def _publish_what_passed(draft: Transaction, sources: Manifest, report: DataFrame, now: datetime) -> None:
+    judged = report.where(F.col("load_outcome") != FAILED)
+    draft.replace(WITHHELD_SOURCES, judged.where(STOPPED), Scope.of(judged, "source_id"))
+    stopped = Scope.of(report.where(STOPPED), "source_id").values
+    held = Scope.of(draft.read(WITHHELD_SOURCES), "source_id").values
+    withheld = Views(draft, now).manifest.where(lambda source: source.source_id in held)
+    refresh_marts(draft, now, sources.where(lambda source: source.source_id not in stopped), withheld)
+
+
 def _take_in(
     warehouse: Warehouse, sources: Manifest, now: datetime, site: str, landing_files: DataFrame | None
 ) -> Delivery:
@@ -91,34 +111,42 @@ def _take_in(
         return from_files + from_pages
 
 
-def _audit(warehouse: Warehouse, sources: Manifest, outcomes: dict[str, str], now: datetime) -> DataFrame:
-    """Quarantine, check and gate `sources`, and log how each fared. A failed load has no batch to gate."""
-    loaded = sources.where(lambda source: outcomes.get(source.source_id) == LOADED)
-    failed = sources.where(lambda source: outcomes.get(source.source_id) == FAILED)
-    gated = sources.where(lambda source: source not in failed)
-    with warehouse.transaction() as draft:
+def _audit(
+    draft: Transaction, sources: Manifest, outcomes: dict[str, str], now: datetime, until: datetime | None = None
+) -> DataFrame:
+    """Quarantine, check and gate `sources`, and log how each fared.
 
-        def quarantine_and_gate() -> DataFrame:
-            jobs = (partial(audit.quarantine_rows, draft, kind, sources, now) for kind in KINDS)
-            return audit.gate_files(draft, union_all(in_parallel(warehouse.spark, *jobs)), gated, until=now)
-
-        judged, results, ages = in_parallel(
-            warehouse.spark,
-            quarantine_and_gate,
-            partial(audit.check_columns, draft, sources, now),
-            partial(audit.check_freshness, draft, sources, now),
-        )
-        findings = (
-            ages.selectExpr("source_id", "status AS freshness")
-            .join(checks.failed_sources(results).withColumn("checks_passed", F.lit(False)), "source_id", "left")
-            .join(gate.source_verdicts(judged, gated).withColumnRenamed("code", "gate_code"), "source_id", "left")
-            .fillna(True, "checks_passed")
-        )
-        verdict = {
-            "started_at": F.lit(now),
-            "load": F.when(loaded.selected, LOADED).when(failed.selected, FAILED).otherwise(SKIPPED),
-            "failed_step": F.when(failed.selected, "load")
-            .when(~F.col("checks_passed"), "checks")
-            .when(~F.col("may_publish"), "gate"),
-        }
-        return draft.append(RUN_LOG, findings.withColumns(verdict))
+    The batch of a failed load gets a verdict too, but its log rows keep their status.
+    """
+    views = Views(draft, now)
+    loaded = sources.where(lambda source: outcomes.get(source.source_id) == LOADED)
+    skipped = sources.where(lambda source: outcomes.get(source.source_id) == SKIPPED)
+    failed = sources.where(lambda source: outcomes.get(source.source_id, FAILED) == FAILED)
+
+    def quarantine_and_gate() -> DataFrame:
+        jobs = (partial(audit.quarantine_rows, draft, kind, sources, now) for kind in KINDS)
+        rejected = union_all(in_parallel(draft.spark, *jobs))
+        unrecorded = gate.judge_files(gate.latest_batches(views.file_log(), failed), rejected, failed)
+        return audit.gate_files(draft, rejected, loaded + skipped, until).unionByName(unrecorded)
+
+    judged, results, ages = in_parallel(
+        draft.spark,
+        quarantine_and_gate,
+        partial(audit.check_columns, draft, sources, now),
+        partial(audit.check_freshness, draft, sources, now),
+    )
+    findings = (
+        ages.selectExpr("source_id", "status AS freshness")
+        .join(raw_row_counts(views.raw_rows().where(sources.selected), sources), "source_id")
+        .join(checks.error_counts(results), "source_id")
+        .join(gate.source_verdicts(judged, sources).withColumnRenamed("code", "gate_code"), "source_id")
+    )
+    verdict = {
+        "started_at": F.lit(now),
+        "load_outcome": F.when(loaded.selected, LOADED).when(skipped.selected, SKIPPED).otherwise(FAILED),
+        "failed_step": F.when(failed.selected, "load")
+        .when(F.col("check_errors") > 0, "checks")
+        .when(~F.col("may_publish"), "gate")
+        .when(F.col("freshness") == "error", "freshness"),
+    }
+    return draft.append(RUN_LOG, findings.withColumns(verdict))

@@ -73,6 +73,11 @@ def failed_sources(check_results: DataFrame) -> DataFrame:
     return check_results.where("severity = 'error' AND failures > 0").select("source_id").distinct()
 
 
+def error_counts(check_results: DataFrame) -> DataFrame:
+    """Each source's `check_errors`: its failures of any check that is more than a warning."""
+    return check_results.groupBy("source_id").agg(F.expr("sum(if(severity = 'error', failures, 0)) AS check_errors"))
+
+
 def repeated_keys(staging: Staging) -> DataFrame:
     """Natural keys with more than one row: within a source's raw rows, and among a country's staged sources."""
     kind, no_gender = staging.kind, "string(NULL)"

@@ -31,6 +31,20 @@ def run_all_sources(
     return by_kind(views.rankings)
 
 
+def source_run_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sources: list[str] | None = None,
+    force: bool = False,
+    site: str = WIKI_SITE,
+    out: str | None = None,
+) -> DataFrame:
+    """Run all sources, and report each one's load, size, check errors, gate code, freshness and first failed step."""
+    views = writing(spark, data_dir, out)
+    return run_sources(views.warehouse, views.now, sources, force=force, site=site).drop("started_at")
+
+
 def run_one_source(
     spark: SparkSession,
     data_dir: str,
