@@ -1,0 +1,102 @@
+"""Loading the CSV members of ZIP releases. Each member counts as a file named `<archive path>/<member>`."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from onomast.jobs.intake import UNREADABLE_ARCHIVES
+from onomast.jobs.load import INVENTORY_COLUMNS, Delivery, load
+from onomast.manifest import Manifest, Source
+from onomast.operators.joins import lookup
+from onomast.session import in_parallel, materialize, scratch_scope
+from onomast.sources.archives import open_archives
+from onomast.sources.delimited import missing_headers, read_declared_columns
+from onomast.sources.landing import matches_glob
+from onomast.sources.rows import ROW_FIELDS
+from onomast.views import Views
+from onomast.warehouse import Transaction, Warehouse
+
+logger = logging.getLogger(__name__)
+
+MISSING_COLUMNS = Table(
+    "missing_columns", "source_id string, filename string, file_hash string, missing_columns string"
+)
+_VERSION_OF_FILE = ["source_id", "filename", "file_hash"]
+
+
+@dataclass(frozen=True)
+class ZipSource:
+    """A source of forenames or surnames whose members fit a glob. `headers` gives the title of each raw column."""
+
+    source_id: str
+    kind: str
+    member_pattern: str
+    headers: Mapping[str, str]
+
+
+def load_zip_releases(
+    warehouse: Warehouse, landing_files: DataFrame, sources: Sequence[ZipSource], now: datetime, force: bool = False
+) -> dict[str, str]:
+    """`load` each source from its members in all archives, as unchanged text. Returns the outcome of each.
+
+    Empty members are skipped and damaged archives listed. A member that lacks a declared header is loaded with
+    nulls there, and gets a warning in `MISSING_COLUMNS`.
+    """
+    with scratch_scope(warehouse.spark):
+        opened = materialize(open_archives(landing_files, as_csv=True))
+        members = opened.select("*", F.inline(F.array_compact(F.array(*map(_if_matching, sources)))))
+        members = members.withColumn("filename", F.concat_ws("/", "path", "member"))
+        inventory = members.where("size_bytes > 0").select(*INVENTORY_COLUMNS)
+        chunks = members.where("chunk_no IS NOT NULL")
+        with warehouse.transaction() as draft:
+            in_parallel(
+                warehouse.spark,
+                lambda: draft.replace(UNREADABLE_ARCHIVES, opened.where("error IS NOT NULL")),
+                lambda: _warn(draft, chunks.where("chunk_no = 0"), inventory),
+            )
+
+        def read(_: Transaction, wanted: Manifest) -> DataFrame:
+            return read_declared_columns(chunks.where(wanted.selected))
+
+        return load(warehouse, Delivery(_manifest(warehouse.spark, sources), inventory, read), now, force)
+
+
+def loaded_members(views: Views, sources: Sequence[ZipSource]) -> DataFrame:
+    """The raw rows of `sources`, each with the `path` and `member` that it came from and their `missing_columns`."""
+    own = _manifest(views.warehouse.spark, sources).selected
+    files = views.file_log().where(own).join(views.warehouse.read(MISSING_COLUMNS), _VERSION_OF_FILE, "left")
+    origins = files.select(
+        F.col("id").alias("file_log_id"),
+        F.regexp_replace("filename", r"/[^/]*+\z", "").alias("path"),
+        F.substring_index("filename", "/", -1).alias("member"),
+        "missing_columns",
+    )
+    traced = lookup(views.raw_rows().where(own), materialize(origins), "file_log_id", spread_by="name")
+    return traced.select("source_id", "path", "member", *ROW_FIELDS, "missing_columns")
+
+
+def _if_matching(source: ZipSource) -> Column:
+    headers = F.map_from_arrays(F.lit(list(source.headers)), F.lit(list(source.headers.values())))
+    own = F.struct(F.lit(source.source_id).alias("source_id"), headers.alias("headers"))
+    return F.when(matches_glob(F.col("member"), source.member_pattern), own)
+
+
+def _warn(draft: Transaction, first_chunks: DataFrame, inventory: DataFrame) -> None:
+    hashes = inventory.withColumnRenamed("sha256", "file_hash")
+    lacking = missing_headers(first_chunks).join(hashes, ["source_id", "filename"])
+    new = draft.append(MISSING_COLUMNS, lacking.join(draft.read(MISSING_COLUMNS), _VERSION_OF_FILE, "left_anti"))
+    if members := new.count():
+        logger.warning("%d archive members lack a declared header; see the table %s", members, MISSING_COLUMNS.name)
+
+
+def _manifest(spark: SparkSession, sources: Sequence[ZipSource]) -> Manifest:
+    listed = sorted(sources, key=lambda source: source.source_id)
+    table = spark.createDataFrame(pa.table({"source_id": [source.source_id for source in listed]}))
+    return Manifest(tuple(Source(source.source_id, source.kind) for source in listed), table)

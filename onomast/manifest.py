@@ -20,11 +20,11 @@ class Source:
 
     source_id: str
     kind: str
-    iso_alpha2: str
-    subdivision_code: str | None
-    reader: str
-    staging: str
-    file_pattern: str | None
+    iso_alpha2: str | None = None
+    subdivision_code: str | None = None
+    reader: str | None = None
+    staging: str | None = None
+    file_pattern: str | None = None
 
     @property
     def place(self) -> str:

@@ -2,19 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onomast.jobs import dashboards, marts
+from onomast.jobs import dashboards, marts, zip_releases
 from onomast.jobs.drill import stop_and_resume
-from onomast.jobs.load import LOADED, load_landing_files
+from onomast.jobs.load import LOADED, load_landing_files, start_raw_tables_empty
 from onomast.jobs.run import run_sources
 from onomast.operators.frames import union_all
+from onomast.operators.joins import lookup
 from onomast.plans.context import MAIN_SOURCE, WIKI_SITE, writing
-from onomast.tables import FORENAMES
+from onomast.tables import FORENAMES, RELEASE_FILES
 from onomast.views import by_kind
 from onomast.warehouse import Warehouse
 
+ZIP_SOURCES = (
+    {
+        "source_id": "zip_forenames",
+        "kind": "forename",
+        "member_pattern": "*forenames*.csv",
+        "headers": {"name": "Name", "sex": "Sex", "count": "Number", "rank": "Rank", "year": "Year"},
+    },
+    {
+        "source_id": "zip_surnames",
+        "kind": "surname",
+        "member_pattern": "*surnames*.csv",
+        "headers": {"name": "Surname", "count": "Count", "year": "Year"},
+    },
+)
+
 
 def run_all_sources(
     spark: SparkSession,
@@ -73,10 +91,25 @@ def load_raw_tables(
     views = writing(spark, data_dir, out)
     load_landing_files(views.warehouse, views.now, sources, force)
     files = views.file_log().selectExpr("id AS file_log_id", "filename")
-    traced = views.raw_rows().join(files, "file_log_id", "left")
+    traced = lookup(views.raw_rows(), files, "file_log_id", spread_by="name")
     return traced.select("source_id", "filename", "name", "sex", "count", "rank", "year", "origin")
 
 
+def load_zip_releases(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sources: Sequence[Mapping[str, object]] = ZIP_SOURCES,
+    force: bool = False,
+    out: str | None = None,
+) -> DataFrame:
+    """Load the CSV members of ZIP releases into new raw tables, and return the rows with their archive and member."""
+    views, declared = writing(spark, data_dir, out), [zip_releases.ZipSource(**source) for source in sources]
+    start_raw_tables_empty(views.warehouse)
+    zip_releases.load_zip_releases(views.warehouse, views.read(RELEASE_FILES), declared, views.now, force)
+    return zip_releases.loaded_members(views, declared)
+
+
 def load_audit_log(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Force a reload of every file source, and return the rows that it adds to the load log."""
     views = writing(spark, data_dir, out)

@@ -29,9 +29,9 @@ PLAIN_RECORD = r"[^\n]*+"
 SMALL_FILE_BYTES = 64 * 1024
 BLOCK_RECORDS = 2000
 
-# The years that the undated surname formats stand for.
-CENSUS_YEAR = "2010"
-SNAPSHOT_YEAR = "2014"
+# The years that the undated surname formats stand for, unless a layout version gives a `year`.
+CENSUS_YEAR = 2010
+SNAPSHOT_YEAR = 2014
 
 FIELDS = (*ROW_FIELDS, "label")
 FROM_LAYOUT = None
@@ -43,8 +43,9 @@ T = TypeVar("T")
 class TextFormat:
     """One publisher's text layout.
 
-    `columns` gives the header of each field, FROM_LAYOUT for the layout version's `name_column`. In a
-    format without a header they are taken in order, unstripped, and quotes mean nothing.
+    `columns` gives the header of each field, FROM_LAYOUT for the layout version's `name_column`; a
+    version's `headers` go before both. In a format without a header the fields are taken in order,
+    unstripped, and quotes mean nothing.
     """
 
     columns: dict[str, str | None]
@@ -63,11 +64,11 @@ def _yearly_row() -> RowRule:
 
 def _census_row() -> RowRule:
     name = capitalize_words(F.col("name"))
-    return row_if(_has_name_and_count(), name=name, count=F.col("count"), year=F.lit(CENSUS_YEAR))
+    return row_if(_has_name_and_count(), name=name, count=F.col("count"), year=_implied_year(CENSUS_YEAR))
 
 
 def _snapshot_row() -> RowRule:
-    return row_if(_has_name_and_count(), name=F.col("name"), count=F.col("count"), year=F.lit(SNAPSHOT_YEAR))
+    return row_if(_has_name_and_count(), name=F.col("name"), count=F.col("count"), year=_implied_year(SNAPSHOT_YEAR))
 
 
 def _recoded_row() -> RowRule:
@@ -92,6 +93,10 @@ def _statbank_surname_row() -> RowRule:
     )
 
 
+def _implied_year(default: int) -> Column:
+    return F.coalesce("layout.year", F.lit(default)).cast("string")
+
+
 def _has_name_and_count() -> Column:
     return F.expr("name <> '' AND count <> ''")
 
@@ -133,13 +138,39 @@ def read_text_files(files: DataFrame, manifest: Manifest) -> DataFrame:
         }
     )
     bodies = _split_header(texts).withColumn("positions", _by_reader(formats, _positions))
-    records = _records(bodies, ["source_id", "filename", "reader", "layout", "is_csv", "positions"])
+    records = _records(bodies, ["source_id", "filename"], ["reader", "layout", "positions"])
 
     rules = {reader: spec.row() for reader, spec in formats.items()}
     values = {field: _by_reader(rules, lambda rule, field=field: rule.values[field]) for field in ROW_FIELDS}
     return RowRule(_by_reader(rules, lambda rule: rule.keep), values).apply(_with_values(records))
 
 
+def read_declared_columns(chunks: DataFrame) -> DataFrame:
+    """One row of unchanged text per record of CSV files, in the shape of `read_text_files`.
+
+    A file comes in one or more rows of `chunk_no` and `content`, each with the header. The map `headers` gives the
+    title of each field; of equal titles the last counts.
+    """
+    positions = F.struct(*(_position_of(F.col("headers")[field]).alias(field) for field in ROW_FIELDS))
+    bodies = _csv_bodies(chunks).withColumn("positions", positions)
+    records = _records(bodies, ["source_id", "filename", "chunk_no"], ["positions"])
+    split = records.withColumn("fields", _csv_fields(F.regexp_replace("record", r"\r\z", "")))
+    values = {field: _unquote(F.try_element_at("fields", f"positions.{field}")) for field in ROW_FIELDS}
+    return row_if(F.lit(True), **values).apply(split)
+
+
+def missing_headers(files: DataFrame) -> DataFrame:
+    """The CSV files that lack some of their declared `headers`, with those `missing_columns` joined by commas."""
+    missing = F.array_except(F.map_values("headers"), "header")
+    lacking = _csv_bodies(files).where(F.size(missing) > 0)
+    return lacking.select("source_id", "filename", F.array_join(missing, ",").alias("missing_columns"))
+
+
+def _csv_bodies(files: DataFrame) -> DataFrame:
+    as_given = {"text": decode_utf8(F.col("content")), "is_csv": F.lit(True), "strips_header": F.lit(False)}
+    return _split_header(files.withColumns(as_given))
+
+
 def _by_reader(choices: dict[str, T], pick: Callable[[T], Column | bool]) -> Column:
     """For each row, what `pick` gives for the choice of the row's `reader`."""
     return F.coalesce(*(F.when(F.col("reader") == reader, pick(choice)) for reader, choice in choices.items()))
@@ -168,16 +199,20 @@ def _positions(spec: TextFormat) -> Column:
             return F.lit(None)
         if not spec.has_header:
             return F.lit(list(spec.columns).index(field) + 1)
-        title = F.col("layout.name_column") if spec.columns[field] is FROM_LAYOUT else spec.columns[field]
-        first = F.array_position("header", title)
-        last = F.size("header") + 1 - F.array_position(F.reverse("header"), title)
-        return F.when(first > 0, first if spec.first_title_counts else last)
+        usual = F.col("layout.name_column") if spec.columns[field] is FROM_LAYOUT else F.lit(spec.columns[field])
+        return _position_of(F.coalesce(f"layout.headers.{field}", usual), spec.first_title_counts)
 
     return F.struct(*(position(field).cast("int").alias(field) for field in FIELDS))
 
 
-def _records(bodies: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per non-empty record of each body, with the columns `keep` and its still quoted `fields`."""
+def _position_of(title: Column, first_counts: bool = False) -> Column:
+    first = F.array_position("header", title)
+    last = F.size("header") + 1 - F.array_position(F.reverse("header"), title)
+    return F.when(first > 0, first if first_counts else last).cast("int")
+
+
+def _records(bodies: DataFrame, key: list[str], keep: list[str]) -> DataFrame:
+    """Each non-empty `record` of the bodies that `key` tells apart, with those columns and the ones to `keep`."""
     is_csv, body, block, record = F.col("is_csv"), F.col("body"), F.col("block"), F.col("record")
 
     def runs_of(pattern: str) -> Column:
@@ -190,14 +225,9 @@ def _records(bodies: DataFrame, keep: list[str]) -> DataFrame:
     )
     quoted_records = F.regexp_extract_all(block, F.lit(rf"({CSV_RECORD})(?:\n|\z)"))
     records = F.when(is_csv & block.contains('"'), quoted_records).otherwise(F.split(block, "\n"))
-    fields = F.when(is_csv, _csv_fields(record)).otherwise(F.split(strip(record), ","))
-    cut = bodies.select(*keep, F.posexplode(blocks).alias("block_no", "block"))
-    return (
-        spread(cut, "source_id", "filename", "block_no")
-        .select(*keep, F.explode(records).alias("record"))
-        .where(~record.isin("", "\r"))
-        .select(*keep, fields.alias("fields"))
-    )
+    cut = bodies.select(*key, *keep, "is_csv", F.posexplode(blocks).alias("block_no", "block"))
+    spread_out = spread(cut, *key, "block_no").select(*key, *keep, "is_csv", F.explode(records).alias("record"))
+    return spread_out.where(~record.isin("", "\r"))
 
 
 def _csv_fields(record: Column) -> Column:
@@ -215,5 +245,8 @@ def _with_values(records: DataFrame) -> DataFrame:
     def clean(text: Column) -> Column:
         return F.when(F.col("is_csv"), strip(_unquote(text))).otherwise(text)
 
-    picked = records.withColumns({field: F.try_element_at("fields", f"positions.{field}") for field in FIELDS})
+    record = F.col("record")
+    fields = F.when(F.col("is_csv"), _csv_fields(record)).otherwise(F.split(strip(record), ","))
+    split = records.withColumn("fields", fields).drop("record")
+    picked = split.withColumns({field: F.try_element_at("fields", f"positions.{field}") for field in FIELDS})
     return evaluate_once(picked, **{field: clean(F.col(field)) for field in FIELDS})

@@ -51,7 +51,8 @@ SOURCE_MANIFEST = Table(
     " staging string, file_pattern string, filename_date_re string, max_rejected_pct int,"
     " expected_columns array<string>, versions array<struct<version: string, first_year: int,"
     " last_year: int, sheets: array<string>, skip_rows: int, notes_before_header: boolean,"
-    " name_column: string, sex: string, value_meaning: string>>",
+    " name_column: string, sex: string, value_meaning: string, year: int,"
+    " headers: struct<name: string, sex: string, count: string, rank: string, year: string, label: string>>>",
 )
 RELEASE_FILES = Table("release_files", "path string, content binary, modified_at timestamp")
 SCRAPE_TARGETS = Table(
