@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame
 
 from onomast.jobs.marts import ensure_marts
 from onomast.operators import coverage, monitoring, popularity, trends
+from onomast.operators.chart_requests import Chartable, answer_chart_requests
 from onomast.operators.metrics import Metrics
-from onomast.session import in_parallel
+from onomast.session import in_parallel, scratch_scope
 from onomast.tables import FORENAMES, KINDS, SURNAMES, Table
 from onomast.views import Views, by_kind
 from onomast.warehouse import Warehouse
 
+CHART_ANSWERS = Table("chart_answers")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -183,3 +186,12 @@ def refresh_dashboards(warehouse: Warehouse, now: datetime) -> dict[str, DataFra
             return draft.replace(dataset.table, dataset.derive(views))
 
         return dict(zip(DATASETS, in_parallel(warehouse.spark, *(partial(store, dataset) for dataset in _DATASETS))))
+
+
+def answer_charts(warehouse: Warehouse, requests: DataFrame, now: datetime) -> DataFrame:
+    """Store the answers to all chart `requests` from the stored datasets, refreshed first if there are none."""
+    if not all(warehouse.has_written(dataset.table) for dataset in _DATASETS):
+        refresh_dashboards(warehouse, now)
+    datasets = {each.name: Chartable(warehouse.read(each.table), each.metrics.dimensions) for each in _DATASETS}
+    with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
+        return draft.replace(CHART_ANSWERS, answer_chart_requests(requests, datasets))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+COMPARISONS = {"==": operator.eq, "<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
+
 
 @dataclass(frozen=True)
 class Metrics:
@@ -26,18 +29,24 @@ class Metrics:
     ) -> DataFrame:
         """The named `measures`, or all, per combination of the dimensions `by`.
 
-        `where` gives the wanted value of a dimension, or a list of them. With a `limit`, only the groups
-        with the highest first measure are returned.
+        `where` gives a column its wanted value, a list of them, or comparisons such as `{"<=": 10}`. With a
+        `limit`, only the groups with the highest first measure are returned.
         """
         measures, where = list(measures or self.measures), where or {}
         _require_known("measure", measures, self.measures)
-        _require_known("dimension", [*by, *where], self.dimensions)
-        for dimension, wanted in where.items():
-            rows = rows.where(F.col(dimension).isin(wanted))
+        _require_known("dimension", by, self.dimensions)
+        _require_known("column", where, rows.columns)
+        for column, wanted in where.items():
+            if isinstance(wanted, Mapping):
+                _require_known("comparison", wanted, COMPARISONS)
+                for op, operand in wanted.items():
+                    rows = rows.where(COMPARISONS[op](F.col(column), operand))
+            else:
+                rows = rows.where(F.col(column).isin(wanted))
         groups = rows.groupBy(*by).agg(*(F.expr(self.measures[name]).alias(name) for name in measures))
         return groups if limit is None else groups.orderBy(F.desc(measures[0]), *by).limit(limit)
 
 
-def _require_known(what: str, asked: Sequence[str], declared: Collection[str]) -> None:
+def _require_known(what: str, asked: Collection[str], declared: Collection[str]) -> None:
     if unknown := [name for name in asked if name not in declared]:
         raise ValueError(f"Unknown {what} {', '.join(unknown)}; choose from {', '.join(declared)}")

@@ -48,9 +48,9 @@ def candidate_names(patterns: DataFrame, names: DataFrame) -> DataFrame:
         keys(like.fragments(text, F.lit(shape.size)), length if shape.fixed else F.lit(None))
         for shape in sorted(options.select("size", "fixed").dropna().distinct().collect())
     ]
-    index = names.withColumns(
-        {"text": like.with_edges(F.col("name")), "folded": fold_case(F.col("name")), "length": F.length("name")}
-    ).select("name", "folded", F.explode(F.array_distinct(F.concat(keys(F.array(text), length), *offered))).alias("key"))
+    forms = {"text": like.with_edges(F.col("name")), "folded": fold_case(F.col("name")), "length": F.length("name")}
+    name_keys = F.array_distinct(F.concat(keys(F.array(text), length), *offered))
+    index = names.withColumns(forms).select("name", "folded", F.explode(name_keys).alias("key"))
     wanted = options.select("key", F.lit(True).alias("wanted")).distinct()
     index = materialize(lookup(index, wanted, "key", spread_by="name").where("wanted").drop("wanted"))
 

@@ -7,31 +7,43 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onomast.jobs.dashboards import DATASETS
+from onomast.jobs.dashboards import DATASETS, answer_charts
 from onomast.operators.frames import union_all
-from onomast.plans.context import reading
+from onomast.plans.context import reading, writing
+from onomast.tables import CHART_REQUESTS
 
+# What a chart is grouped by unless told otherwise, as far as its dataset has them.
+USUAL_DIMENSIONS = ("country", "gender", "year")
 
-def dataset_metrics(
+
+def dataset_metrics(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Answer all chart requests: sums, means, maxima and distinct counts of any dataset, filtered and grouped."""
+    views = writing(spark, data_dir, out)
+    return answer_charts(views.warehouse, views.read(CHART_REQUESTS), views.now)
+
+
+def single_chart(
     spark: SparkSession,
     data_dir: str,
     *,
     dataset: str = "forenames_per_capita",
     measures: Sequence[str] | None = None,
-    by: Sequence[str] = ("country", "gender", "year"),
+    by: Sequence[str] | None = None,
     where: Mapping[str, object] | None = None,
     limit: int | None = None,
 ) -> DataFrame:
-    """Named measures of a dashboard dataset, filtered and grouped by its dimensions."""
+    """The declared measures of one dashboard dataset, filtered and grouped by its dimensions."""
     if dataset not in DATASETS:
         raise ValueError(f"Unknown dataset {dataset}; choose from {', '.join(DATASETS)}")
     chosen = DATASETS[dataset]
+    if by is None:
+        by = [name for name in USUAL_DIMENSIONS if name in chosen.metrics.dimensions]
     return chosen.metrics.answer(chosen.rows(reading(spark, data_dir)), measures, by, where, limit)
 
 
 def volume_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two bar charts of the validation dashboard: raw rows by source, and facts by country and gender."""
-    ask = partial(dataset_metrics, spark, data_dir)
+    ask = partial(single_chart, spark, data_dir)
     sources = ask(dataset="table_row_counts", by=["source"], where={"layer": "raw"})
     countries = ask(dataset="forenames_by_country", measures=["rows"], by=["country", "gender"])
     return union_all(

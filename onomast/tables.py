@@ -93,6 +93,12 @@ NAME_REQUESTS = Table(
     "name_requests",
     "request_id bigint, endpoint string, search_text string, country_code string, gender_code string",
 )
+CHART_REQUESTS = Table(
+    "chart_requests",
+    "request_id bigint, dataset string, measures array<struct<label: string, aggregate: string, column_name: string>>,"
+    " dimensions array<string>, filters array<struct<column_name: string, op: string, operands: array<string>>>,"
+    " descending boolean, row_limit int",
+)
 NAME_SKETCHES = Table("name_sketches", "kind string, country_id bigint, year int, sketch binary")
 
 

@@ -31,6 +31,7 @@ INPUTS = (
     tables.USER_ENTRIES,
     tables.ENTRY_CHANGES,
     tables.NAME_REQUESTS,
+    tables.CHART_REQUESTS,
 )
 MALE, FEMALE = 7, 9
 

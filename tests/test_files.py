@@ -106,7 +106,8 @@ def test_damage_to_any_sheet_makes_a_workbook_unreadable_for_all(spark, make_dat
         # The sheet of notes is cut short, for the test.
         damaged = zipped((name, book.read(name)[: -9 if "sheet1" in name else None]) for name in book.namelist())
     manifest = [source(name, name, file_pattern="*.xlsx", versions=[{"sheets": ["Data"]}]) for name in SHEET_FORMATS]
-    folder = make_data(source_manifest=manifest, release_files=[("boys.xlsx", sound, NOW), ("girls.xlsx", damaged, NOW)])
+    landed = [("boys.xlsx", sound, NOW), ("girls.xlsx", damaged, NOW)]
+    folder = make_data(source_manifest=manifest, release_files=landed)
     assert_rows(files.read_workbook_cells(spark, folder).select("path").distinct(), [("boys.xlsx",)])
     for reader in SHEET_FORMATS:
         assert_rows(getattr(files, f"read_{reader}")(spark, folder).select("filename"), [("boys.xlsx",)])

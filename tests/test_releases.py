@@ -39,7 +39,7 @@ def test_sample_archives_load_like_python(spark, sample_dir):
 
 
 def test_members_load_unchanged_once_with_warnings(spark, make_data, tmp_path):
-    forenames = '﻿Name,Year,Name,Sex\r\nfirst,2020," A, ""B""\n",girl \r\n\r\nshort\r\n'
+    forenames = '\ufeffName,Year,Name,Sex\r\nfirst,2020," A, ""B""\n",girl \r\n\r\nshort\r\n'
     first = zipped([("in/forenames.csv", forenames), ("surnames.csv", ""), ("Surnames.csv", "Surname\nNo")])
     second = zipped([("forenames.csv", "Name,Sex,Number,Rank,Year\nAnn,F,,1,2021"), ("surnames.csv", "Surname\n")])
     folder = make_data(
@@ -61,7 +61,8 @@ def test_members_load_unchanged_once_with_warnings(spark, make_data, tmp_path):
 
 def test_a_large_member_is_cut_between_records(spark, make_data, monkeypatch):
     monkeypatch.setattr(unpack, "CHUNK_BYTES", 7)
-    text = '﻿"A\nnote",Surname,Count\r\n' + "".join(f'a"b,"Ö\n""{number}"",\n",{number}\r\n' for number in range(200))
+    text = '\ufeff"A\nnote",Surname,Count\r\n'
+    text += "".join(f'a"b,"Ö\n""{number}"",\n",{number}\r\n' for number in range(200))
     folder = make_data(release_files=[("a.zip", zipped([("surnames.csv", text)]), NOW)])
     assert len(rows_by_python(folder)) == 200
     assert_rows(runs.load_zip_releases(spark, folder), rows_by_python(folder))
@@ -70,7 +71,8 @@ def test_a_large_member_is_cut_between_records(spark, make_data, monkeypatch):
 def test_two_censuses_with_different_headers_stay_two_years(spark, make_data):
     texts = {"2011.csv": "name,count\nMASON,5", "2022.csv": "Family,count\nMASON,7", "2023.csv": "name,count\nWEAVER,1"}
     landed = [(f"main/{filename}", text.encode(), NOW) for filename, text in texts.items()]
-    views = writing(spark, make_data(source_manifest=[source("main", "census_csv", "census")], release_files=landed), None)
+    folder = make_data(source_manifest=[source("main", "census_csv", "census")], release_files=landed)
+    views = writing(spark, folder, None)
     versions = [{"version": "old", "last_year": 2019}, {"version": "new", "year": 2020, "headers": {"name": "Family"}}]
     rows = load_with_layouts(views, views.read(RELEASE_FILES), {"main": versions})
     assert_rows(rows.select("filename", "version", "year"), [("2011.csv", "old", "2010"), ("2022.csv", "new", "2020")])

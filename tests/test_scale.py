@@ -116,10 +116,11 @@ def test_latest_rankings_judge_and_shuffle_only_the_latest_years(spark, make_dat
     narrowed, in_years = [], Staging.in_years
     monkeypatch.setattr(Staging, "in_years", lambda staging, years: narrowed.append(years) or in_years(staging, years))
     births = [("main", "Ann", sex, "1", None, str(year)) for year in range(2000, 2021) for sex in "FM"]
-    best = PLANS["top_ten_forenames"](spark, make_data(raw_forenames=[*births, ("main", "B4d", "M", "1", None, "2030")]))
+    folder = make_data(raw_forenames=[*births, ("main", "B4d", "M", "1", None, "2030")])
+    best = PLANS["top_ten_forenames"](spark, folder)
     assert_rows(best.select("gender", "year"), [("Female", 2020), ("Male", 2020)])
     assert narrowed == [{2020, 2030}, {2017, 2018, 2019, 2020}] and "sex#" not in executed_plan(best)
-    claims = reading(spark, make_data(raw_forenames=births)).staging(FORENAMES).claims
+    claims = reading(spark, folder).staging(FORENAMES).claims
     assert re.search(r"FileScan parquet \[source_id#\d+,sex#\d+,year#\d+\]", executed_plan(claims))
 
 

@@ -1,4 +1,4 @@
-"""Lookups, bulk requests, chart requests and user entries."""
+"""Lookups, bulk requests and user entries."""
 
 import json
 from collections import Counter
@@ -7,12 +7,10 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from onomast.jobs.dashboards import DATASETS
 from onomast.jobs.entries import INVALID_CHANGES
 from onomast.jobs.service import COMPARISON_DOCUMENTS
 from onomast.operators import series
-from onomast.plans import charts, service, streams
-from onomast.plans.context import reading
+from onomast.plans import service, streams
 from onomast.warehouse import Warehouse
 from tests import brute_force
 from tests.builders import assert_records, assert_rows, read_tables, run_sql, source
@@ -115,22 +113,6 @@ def test_patterns_with_hardly_any_text_are_shared_among_tasks(spark, nothing_is_
     assert max(sizes) < sum(sizes) / 3 and sum(sevens) == 2**7
 
 
-def test_chart_requests_filter_group_and_limit(spark, make_births):
-    folder, where = make_births(), {"country": "Vastoria", "year": [2020, 2021]}
-    answer = charts.dataset_metrics(spark, folder, by=["name"], where=where, limit=1)
-    assert_rows(answer, [("Alex", 27, 1)])
-    for bad in ({"dataset": "nothing"}, {"measures": ["nothing"]}, {"by": ["count"]}, {"where": {"count": 1}}):
-        with pytest.raises(ValueError, match="Unknown"):
-            charts.dataset_metrics(spark, folder, **bad)
-
-
-def test_every_declared_dimension_and_measure_exists(spark, odd_dir):
-    views = reading(spark, odd_dir)
-    for dataset in DATASETS.values():
-        answer = dataset.metrics.answer(dataset.rows(views), by=dataset.metrics.dimensions)
-        assert answer.columns == [*dataset.metrics.dimensions, *dataset.metrics.measures]
-
-
 @pytest.fixture(scope="module")
 def verdicts(data_dir):
     return run_sql("validate_entries", data_dir).to_pylist()
