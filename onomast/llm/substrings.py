@@ -73,8 +73,9 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 def chunk_bounds(text: bytes, reach: int) -> list[int]:
     """The offsets at which `text` is cut, from 0 to its length.
 
-    A cut follows each byte whose score beats those `reach` bytes before it and is not beaten within `reach`
-    bytes after it. That makes chunks more even than a test of the hash against a mask. No character is split.
+    A cut follows each byte whose score is not beaten within `reach` bytes, which makes chunks more even than a
+    test of the hash against a mask. Where scores tie, as in one word said over and over, cuts keep that distance.
+    No character is split.
     """
     data = np.frombuffer(text, dtype=np.uint8)
     scores = (gear_hashes(data) >> 1) | _SPACE_BONUS.take(data)
@@ -86,9 +87,11 @@ def chunk_bounds(text: bytes, reach: int) -> list[int]:
         step = min(covered, reach - covered)
         highest = np.maximum(highest[:-step], highest[step:])
         covered += step
-    peaks = (scores > highest[: len(data)]) & (scores >= highest[reach + 1 :])
-    peaks[-1:] = True
-    return [0, *(np.flatnonzero(peaks) + 1).tolist()]
+    bounds = [0]
+    for peak in np.flatnonzero((scores >= highest[: len(data)]) & (scores >= highest[reach + 1 :])).tolist():
+        if peak - bounds[-1] >= reach:
+            bounds.append(peak + 1)
+    return bounds if bounds[-1] == len(data) else [*bounds, len(data)]
 
 
 def _chunk_batches(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
