@@ -1,4 +1,4 @@
-"""Column expressions and skew-proof joins that the corpus operators share."""
+"""Column expressions, keys and running sums that the corpus operators share."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from onomast.operators.frames import broadcast_if_small, is_small
+from onomast.operators.frames import broadcast_if_small
 from onomast.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,19 +50,6 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(keys, identity(docs) == keys["identity"], "left_anti")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join `rows`, most of which may share one `key`, to a `table` that holds each key once.
-
-    A small table is broadcast. Otherwise the rows of a key are dealt into lanes by `spread_by`, and a row
-    of the table is copied only to the lanes that ask for it.
-    """
-    if is_small(table):
-        return rows.join(F.broadcast(table), key, "left")
-    dealt = rows.withColumn("lane", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))
-    answers = dealt.select(key, "lane").distinct().join(table, key)
-    return dealt.join(answers, [key, "lane"], "left").drop("lane")
-
-
 def sum_before(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], value: str) -> DataFrame:
     """Add `before`, the sum of `value` over the group's earlier rows, without any task holding a whole group.
 
@@ -80,8 +67,3 @@ def earlier_sum(value: str, group: Sequence[str], order: Sequence[str | Column])
     """The sum of `value` over the earlier rows of a group that one task can take."""
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(value).over(so_far) - F.col(value)
-
-
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of tasks among which the session shares a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

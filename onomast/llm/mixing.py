@@ -22,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onomast.llm.frames import WORD, earlier_sum, identity, lookup, or_empty, shuffle_width
+from onomast.llm.frames import WORD, earlier_sum, identity, or_empty
 from onomast.llm.tasks import map_batches, offsets_of
+from onomast.operators.frames import shuffle_width
+from onomast.operators.joins import lookup
 from onomast.session import materialize
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]

@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onomast.llm.components import connected_components
-from onomast.llm.frames import identity, lookup, shuffle_width, without
+from onomast.llm.frames import identity, without
 from onomast.llm.tasks import map_batches, map_columns, utf8_values
+from onomast.operators.frames import shuffle_width
+from onomast.operators.joins import lookup
 from onomast.session import materialize
 
 HASH_SEED = 42

@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onomast.folders import Folder
-from onomast.llm.frames import earlier_sum, or_empty, shuffle_width
+from onomast.llm.frames import earlier_sum, or_empty
 from onomast.llm.tasks import map_batches, offsets_of, open_location, text_pieces
 from onomast.llm.tokenizing import load_tokenizer, text_encoder
+from onomast.operators.frames import shuffle_width
 
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "n_tokens": pa.int64()})
 _INDEX = pa.schema({"part": pa.int32(), "file": pa.string(), "n_sequences": pa.int64(), "n_tokens": pa.int64()})
