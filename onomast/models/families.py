@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from onomast.operators.chains import find_roots
 from onomast.operators.frames import spread
+from onomast.operators.joins import lookup
 from onomast.session import materialize
 
 SHA256_HEX_LENGTH = 64
@@ -33,11 +34,10 @@ def spelling_families(facts: DataFrame) -> DataFrame:
 
     sizes = members.groupBy("root").agg(F.sum("births").alias("family_births"))
     families = sizes.join(names.selectExpr("node AS root", "name AS family"), "root")
-    return (
-        members.join(forest, "node")
-        .join(names.selectExpr("node AS parent", "name AS parent_name"), "parent")
-        .join(materialize(families), "root")
-        .selectExpr("gender_id", "name", "births", "parent_name AS parent", "family", "depth", "family_births")
+    parents = names.selectExpr("node AS parent", "name AS parent_name")
+    with_parent = lookup(members.join(forest, "node"), parents, "parent", spread_by="node")
+    return lookup(with_parent, materialize(families), "root", spread_by="node").selectExpr(
+        "gender_id", "name", "births", "parent_name AS parent", "family", "depth", "family_births"
     )
 
 

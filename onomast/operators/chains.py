@@ -1,6 +1,7 @@
 """Following links of any length where each node has at most one successor.
 
 Every pass doubles the length of the links, so a chain of n steps takes about log2(n) joins, not n.
+Any number of links may lead to one node.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onomast.operators.frames import union_all
+from onomast.operators.joins import lookup
 from onomast.session import in_parallel, materialize
 
 
@@ -22,13 +24,13 @@ def walk(starts: DataFrame, links: DataFrame) -> DataFrame:
     """
     nodes = links.select("node")
     visits = starts.distinct().selectExpr("start", "start AS node", "0 AS steps").join(nodes, "node", "left_semi")
-    jumps = links.join(nodes.selectExpr("node AS successor"), "successor", "left_semi")
+    jumps = _onward(links, nodes.selectExpr("node", "node AS successor"))
     stride, finished = 1, []
     while True:
-        further = visits.join(jumps, "node").selectExpr("start", "successor AS node", f"steps + {stride} AS steps")
+        leaving = lookup(visits, jumps, "node", spread_by="start").where("successor IS NOT NULL")
+        further = leaving.selectExpr("start", "successor AS node", f"steps + {stride} AS steps")
         reached = visits.unionByName(further).groupBy("start", "node").agg(F.min("steps").alias("steps"))
-        onward = jumps.selectExpr("node AS successor", "successor AS beyond")
-        doubled = jumps.join(onward, "successor").selectExpr("node", "beyond AS successor")
+        doubled = _onward(jumps, jumps)
         reached, jumps = in_parallel(links.sparkSession, partial(materialize, reached), partial(materialize, doubled))
         stride *= 2
         # A walk can go on only if its very last step still found a new node. The others leave the loop.
@@ -39,12 +41,19 @@ def walk(starts: DataFrame, links: DataFrame) -> DataFrame:
         visits = reached.join(going_on, "start", "left_semi")
 
 
+def _onward(links: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Each of the `links` that ends where one of the `jumps` starts, extended by that jump."""
+    beyond = jumps.selectExpr("node AS successor", "successor AS beyond")
+    extended = lookup(links.where("successor IS NOT NULL"), beyond, "successor", spread_by="node")
+    return extended.where("beyond IS NOT NULL").selectExpr("node", "beyond AS successor")
+
+
 def find_roots(forest: DataFrame) -> DataFrame:
     """The `root` and `depth` of each `node`, given its `parent`. A root is its own parent."""
     paths = forest.selectExpr("node", "parent AS root", "int(node <> parent) AS depth", "node = parent AS done")
     while True:
         above = paths.selectExpr("node AS root", "root AS higher", "depth AS rest", "done AS arrived")
-        extended = paths.where("NOT done").join(above, "root")
+        extended = lookup(paths.where("NOT done"), above, "root", spread_by="node")
         longer = extended.selectExpr("node", "higher AS root", "depth + rest AS depth", "arrived AS done")
         paths = materialize(paths.where("done").unionByName(longer))
         if paths.where("NOT done").isEmpty():

@@ -12,6 +12,7 @@ from onomast.functions.text import fold_case, null_if_empty, strip
 from onomast.manifest import Manifest
 from onomast.operators.chains import walk
 from onomast.operators.frames import broadcast_if_small, evaluate_once, union_all
+from onomast.operators.joins import lookup
 from onomast.session import materialize
 
 # Paged category listings whose names are tagged by origin, and single listings beside ranked lists.
@@ -57,7 +58,7 @@ def page_chains(pages: DataFrame, targets: DataFrame, site: str) -> DataFrame:
     found = pages.select("url", href.alias("href"))
     links = materialize(found.select(F.col("url").alias("node"), F.concat(host, "href").alias("successor")))
     starts = targets.where("page_type = 'category'").selectExpr("target_id", "url AS start")
-    visits = walk(starts.select("start"), links).join(links, "node").join(starts, "start")
+    visits = lookup(walk(starts.select("start"), links), links, "node", spread_by="start").join(starts, "start")
     return visits.selectExpr("target_id", "steps + 1 AS page_no", "node AS url", "successor AS next_url")
 
 

@@ -282,8 +282,8 @@ EXAMPLES = {
             ("male_name", 100.0),
             *(("female_name", share) for share in (75.0, 33.3333, 37.5)),
             *(("top_name", share) for share in (75.0, 66.6667, 37.5)),
-            *(("diversity", rate) for rate in (0.67, 0.67, 1.0)),
-            *[("top10_concentration", 100.0)] * 3,
+            *(("diversity", rate) for rate in (0.67, 0.67, 1.0, None)),
+            *[("top10_concentration", 100.0)] * 4,
         ],
     ),
     "letter_distribution": (GAP, "letter_count letter_pct", [(6, 37.5), (6, 37.5), (1, 100.0), *[(0, 0.0)] * 49]),
