@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -13,17 +15,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from onomast.llm.tasks import offsets_of, text_pieces
+from onomast.llm.tasks import offsets_of, text_pieces, utf8_values
 
 _CACHED_WORDS = 800_000
 _CACHED_WORD_CHARS = 32
-_WORDS_PER_CALL = 4096
+_TEXTS_PER_CALL = 256
 _TEXT_BYTES_PER_CALL = 256 * 1024
 
-# Tokenizer steps that never look across ASCII white space, and those among them that also discard it.
+# A full stop or comma that follows a letter. It is parted from its word, so that both are met more often.
+_MARK_AFTER_WORD = [(re.compile(rb"\%b(?<=[a-z].)" % mark), b" " + mark) for mark in (b".", b",")]
+
+# Pre-tokenizers that discard white space and part letters from punctuation, and normalizers that look across neither.
 _DROPS_SPACE = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "BertPreTokenizer"},
     {
         "type": "Split",
@@ -55,7 +59,7 @@ def load_tokenizer(definition: str, special_tokens: tuple[str, ...] = ()) -> Tok
 
 
 def encodes_words_alone(definition: str) -> bool:
-    """Whether the ids of any text are sure to be those of its words, one after the other."""
+    """Whether a text's ids are sure to be those of its words and marks, and a to z reach the model unchanged."""
     settings = json.loads(definition)
 
     def steps(part: str, plural: str) -> list[dict]:
@@ -65,8 +69,8 @@ def encodes_words_alone(definition: str) -> bool:
     return (
         all(step in _KEEPS_WORDS_APART for step in steps("normalizer", "normalizers"))
         and first in _DROPS_SPACE
-        and all(step["type"] in ("ByteLevel", "Digits", "Punctuation") for step in later)
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        and all(step["type"] in ("ByteLevel", "Digits") and not step.get("add_prefix_space") for step in later)
+        and all(re.fullmatch(r"[<\[][^\s.,]*", token["content"]) for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )
 
@@ -76,43 +80,54 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
+        self._model_only = Tokenizer(self._tokenizer.model)
         self._by_word = encodes_words_alone(definition)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, none of them null, in one array, and how many belong to each."""
         if self._by_word:
-            split = pc.ascii_split_whitespace(texts)
+            split = pc.ascii_split_whitespace(pa.array(map(_part_marks, utf8_values(texts)), pa.large_string()))
             words = split.flatten().dictionary_encode()
-            packed = pa.array(self._recall(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+            packed = pa.array(self._recall(words.dictionary), pa.large_binary()).take(words.indices)
             bounds = offsets_of(split.value_lengths().to_numpy())
         else:
-            calls = (self._pack(texts[piece].to_pylist()) for piece in text_pieces(texts, _TEXT_BYTES_PER_CALL))
-            packed = pa.array([ids for call in calls for ids in call], pa.large_binary())
+            groups = (texts[piece].to_pylist() for piece in text_pieces(texts, _TEXT_BYTES_PER_CALL))
+            packed = pa.array([ids for group in groups for ids in _pack(self._tokenizer, group)], pa.large_binary())
             bounds = np.arange(len(texts) + 1)
         before = offsets_of(pc.binary_length(packed).to_numpy()) // 4
         return np.frombuffer(packed.buffers()[2], dtype=np.uint32, count=before[-1]), np.diff(before[bounds])
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        """The packed ids of distinct words. A full cache keeps its older half, where the common words are."""
+    def _recall(self, distinct: pa.Array) -> list[bytes]:
+        """The packed ids of each word. A full cache keeps its older half, where the common words are."""
         if len(self._known) > _CACHED_WORDS:
             self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            for at, ids in zip(places, self._pack([words[at] for at in places])):
+        words = distinct.to_numpy(zero_copy_only=False)
+        found = list(map(self._known.get, words.tolist()))
+        missing = np.array([at for at, ids in enumerate(found) if ids is None], dtype=np.int64)
+        plain = pc.match_substring_regex(distinct.take(missing), "^[a-z]+$").to_numpy(zero_copy_only=False)
+        for tokenizer, places in ((self._model_only, missing[plain]), (self._tokenizer, missing[~plain])):
+            new = words[places].tolist()
+            for at, word, ids in zip(places.tolist(), new, _pack(tokenizer, new)):
                 found[at] = ids
-                if len(words[at]) <= _CACHED_WORD_CHARS:
-                    self._known[words[at]] = ids
+                if len(word) <= _CACHED_WORD_CHARS:
+                    self._known[word] = ids
         return found
 
-    def _pack(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
 
 @lru_cache(maxsize=1)
 def text_encoder(definition: str) -> TextEncoder:
     """The worker's encoder, whose words stay known from one task to the next."""
     return TextEncoder(definition)
+
+
+def _part_marks(text: bytes) -> bytes:
+    for mark, spaced in _MARK_AFTER_WORD:
+        text = mark.sub(spaced, text)
+    return text
+
+
+def _pack(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
+    for first in range(0, len(texts), _TEXTS_PER_CALL):
+        for encoding in tokenizer.encode_batch_fast(texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False):
+            yield array("I", encoding.ids).tobytes()
