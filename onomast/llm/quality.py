@@ -141,10 +141,10 @@ def measure(text: Column) -> Column:
     """
     text = or_empty(text)
 
-    def characters(kind: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"{kind}+", ""))
+    def counts(found: Column, lines: Column, length: Column) -> Column:
+        def characters(kind: str) -> Column:
+            return length - F.length(F.regexp_replace(text, f"{kind}+", ""))
 
-    def counts(found: Column, lines: Column) -> Column:
         def matching(shape: str) -> Column:
             return F.size(F.filter(found, lambda word: word.rlike(f"^{shape}$")))
 
@@ -153,7 +153,7 @@ def measure(text: Column) -> Column:
             "word_chars": F.length(F.array_join(found, "")),
             "n_symbols": characters("[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(_windows(found), _words_in_repeated),
+            "n_repeat_words": _words_in_repeats(found),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(found)),
             "n_plain_words": matching(r"""["(\p{Pi}¿¡]?\p{L}[\p{L}\p{M}'’-]*+[")\p{Pf}]?[.,;:!?]?["\p{Pf}]?"""),
@@ -164,27 +164,46 @@ def measure(text: Column) -> Column:
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words(text), lambda found: let(worded_lines, lambda lines: counts(found, lines)))
+    parts = F.struct(words(text).alias("found"), worded_lines.alias("lines"), F.length(text).alias("length"))
+    return let(parts, lambda part: counts(part.found, part.lines, part.length))
 
 
-def _windows(found: Column) -> Column:
-    firsts = F.slice(found, 1, F.greatest(F.size(found) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, start: F.array_join(F.slice(found, start + 1, REPEAT_WINDOW), " "))
+def _words_in_repeats(found: Column) -> Column:
+    """How many words lie in windows that occur twice or more. Only windows with a repeated hash are spelled out."""
 
-
-def _words_in_repeated(windows: Column) -> Column:
-    """How many words lie in windows that occur twice or more. Sorting brings equal windows side by side."""
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(start: Column) -> Column:
+        return _entry(F.array_join(F.slice(found, start + 1, REPEAT_WINDOW), " "), start)
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
+    def count(hashes: Column) -> Column:
+        starts = _starts_of_twins(F.transform(_starts_of_twins(F.transform(hashes, _entry)), spelled))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(starts, covered))
+
+    return let(_window_hashes(found, REPEAT_WINDOW), count)
+
+
+def _window_hashes(found: Column, width: int) -> Column:
+    """A hash of every run of `width` words, a power of two, made from the hashes of its halves."""
+
+    def combined(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - width // 2, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, width // 2 + 1, count)
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return found if width == 1 else let(_window_hashes(found, width // 2), combined)
+
+
+def _entry(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
+
+
+def _starts_of_twins(entries: Column) -> Column:
+    """The sorted starts of the entries whose key is not unique."""
+
+    def with_twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: own.key.isin(F.get(ordered, at - 1).key, F.get(ordered, at + 1).key))
+
+    return F.sort_array(let(F.sort_array(entries), with_twins)["start"])
