@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +26,13 @@ class Folder:
         """The sorted base names of everything that fits a relative glob `pattern`."""
         return [found.getPath().getName() for found in self._system.globStatus(self._child(pattern)) or ()]
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The relative path, size and millisecond of last change of every file at any depth."""
+        listing = self._system.listFiles(self._hadoop_path(self.uri), True)
+        while listing.hasNext():
+            found = listing.next()
+            yield found.getPath().toString()[len(self.uri) + 1 :], found.getLen(), found.getModificationTime()
+
     def read_last(self, pattern: str) -> bytes | None:
         """The content of the small file that fits `pattern` and sorts last, if there is any."""
         found = self._system.globStatus(self._child(pattern))
@@ -52,3 +60,10 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")
+
+
+def open_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path by which a Python task reaches a full URI. Mounted files are memory-mapped."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(use_mmap=True), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

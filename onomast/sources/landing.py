@@ -7,26 +7,49 @@ Landing files are rows of `path` and `content`. Once matched to a source they al
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onomast.folders import Folder
+from onomast.folders import Folder, open_location
 from onomast.functions.text import decode_utf8, strip
 from onomast.manifest import Manifest
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+UNDERSCORED = "(?:^|/)_"
 
 
 def scan_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
     """The files below a real folder as landing rows with relative paths, now or `as_stream` as they arrive.
 
-    Spark's file listing leaves out empty files and names that start with a dot or an underscore.
+    Spark's file listing leaves out empty files and names that start with a dot or an underscore. Except in a
+    stream, the empty and the underscored ones are added.
     """
     reader = (spark.readStream if as_stream else spark.read).format("binaryFile").schema(BINARY_FILE)
     files = reader.option("recursiveFileLookup", "true").load(folder)
-    relative = F.substr("path", F.lit(len(Folder(spark, folder).uri) + 2))
-    return files.select(relative.alias("path"), "content", F.col("modificationTime").alias("modified_at"))
+    root = Folder(spark, folder)
+    relative = F.substr("path", F.lit(len(root.uri) + 2))
+    listed = files.select(relative.alias("path"), "content", F.col("modificationTime").alias("modified_at"))
+    return listed if as_stream else listed.where(~F.col("path").rlike(UNDERSCORED)).union(_overlooked(spark, root))
+
+
+def _overlooked(spark: SparkSession, root: Folder) -> DataFrame:
+    missed = [file for file in root.files() if file[1] == 0 or re.search(UNDERSCORED, file[0])]
+    system, base = open_location(root.uri) if any(size for _, size, _ in missed) else (None, None)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, size, changed in (file.values() for batch in batches for file in batch.to_pylist()):
+            content = b""
+            if size:
+                with system.open_input_file(f"{base}/{path}") as file:
+                    content = file.read()
+            yield pa.record_batch([[path], [content], [changed]], names=["path", "content", "changed"])
+
+    names = spark.createDataFrame(missed, "path string, size bigint, changed bigint")
+    files = names.mapInArrow(read, "path string, content binary, changed bigint")
+    return files.select("path", "content", F.timestamp_millis("changed"))
 
 
 def match_files(landing: DataFrame, manifest: Manifest) -> DataFrame:

@@ -187,5 +187,7 @@ def test_a_large_file_is_parsed_by_several_tasks(spark, make_data):
 def test_a_real_folder_can_be_the_landing_folder(spark, tmp_path):
     landing = Path(tmp_path, "landing zone")
     (landing / "a b").mkdir(parents=True)
-    (landing / "a b" / "é%20.csv").write_bytes(b"x")
-    assert_rows(scan_folder(spark, str(landing)).drop("modified_at"), [("a b/é%20.csv", b"x")])
+    landed = {"a b/é%20.csv": b"x", "a b/_draft.csv": b"y", "_a=b.csv": b"z", "empty.csv": b""}
+    for path, content in landed.items():
+        (landing / path).write_bytes(content)
+    assert_rows(scan_folder(spark, str(landing)).drop("modified_at"), landed.items())

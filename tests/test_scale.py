@@ -156,9 +156,10 @@ def test_a_hot_key_is_looked_up_by_many_tasks(spark, nothing_is_small):
 
 def test_over_a_thousand_sources(spark, make_data):
     manifest = [source(f"s{number}") for number in range(1001)]
-    landed = [(f"s{number}/yob2020.txt", b"Ann,F,2", NOW) for number in range(1001)]
-    rankings = runs.run_all_sources(spark, make_data(source_manifest=manifest, release_files=landed))
-    assert_rows(rankings.select("name", "count"), [("Ann", 2002)])
+    births = [(f"s{number}", "Ann", "F", "2", None, "2020") for number in range(1001)]
+    folder = make_data(source_manifest=manifest, raw_forenames=births, release_files=[("s1000/a.txt", b"", NOW)])
+    assert_rows(PLANS["forename_facts"](spark, folder).select("name", "count"), [("Ann", 2002)])
+    assert_rows(PLANS["archive_source_files"](spark, folder).select("source_id"), [("s1000",)])
 
 
 def test_a_huge_count_has_its_peak(spark, odd_dir):
