@@ -22,9 +22,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from onomast.folders import open_location
 from onomast.llm.frames import or_empty
 from onomast.llm.suffix_array import SuffixArray
-from onomast.llm.tasks import PIECE_BYTES, map_batches, map_columns, offsets_of, open_location, text_pieces, utf8_values
+from onomast.llm.tasks import PIECE_BYTES, map_batches, map_columns, offsets_of, text_pieces, utf8_values
 from onomast.session import materialize
 
 # Lower-cases ASCII letters and turns every byte that cannot be part of a word into a space.

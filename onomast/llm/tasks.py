@@ -1,8 +1,9 @@
-"""What Python code needs inside a task: this package, input in bounded pieces, and the shared folder."""
+"""What Python code needs inside a task: this package, and its input in bounded pieces."""
 
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -11,7 +12,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -21,6 +21,7 @@ from onomast.session import scratch_path
 
 PIECE_BYTES = 4 * 1024 * 1024
 _ARCHIVE = "onomast-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 def map_columns(function: Callable[..., pa.Array], result: pa.DataType, *columns: Column | str) -> Column:
@@ -63,22 +64,16 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def open_location(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a full Hadoop URI. Files on a mounted disk are memory-mapped."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package without having it installed. One that came as an archive is there already."""
     package = Path(__file__).parents[1]
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, scratch_path(spark, "code"))
-    folder.write_new(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, scratch_path(spark, "code"))
+        folder.write_new(_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE}")

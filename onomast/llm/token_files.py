@@ -27,9 +27,9 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onomast.folders import Folder
+from onomast.folders import Folder, open_location
 from onomast.llm.frames import earlier_sum, or_empty
-from onomast.llm.tasks import map_batches, offsets_of, open_location, text_pieces
+from onomast.llm.tasks import map_batches, offsets_of, text_pieces
 from onomast.llm.tokenizing import load_tokenizer, text_encoder
 from onomast.operators.frames import shuffle_width
 
