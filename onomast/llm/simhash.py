@@ -58,15 +58,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     bits = map_columns(partial(_fingerprints, shingle_words=similarity.shingle_words), pa.int64(), docs["text"])
     prints = materialize(docs.select("doc_id", identity(docs).alias("identity"), bits.alias("fingerprint")))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct("identity", "doc_id")).alias("first")))
+    own = F.struct("identity", "doc_id")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(own).alias("first"), F.count("*").alias("rows")))
     roots = connected_components(spanning_links(distinct, similarity)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    leaders = materialize(lookup(rooted.drop("first"), firsts, "root", spread_by="fingerprint").drop("root"))
-    return lookup(prints, leaders, "fingerprint", spread_by="identity").select(
-        *prints.columns,
-        F.col("first.doc_id").alias("component_id"),
-        (F.col("first.identity") == F.col("identity")).alias("is_first"),
+
+    def with_root(rows: DataFrame, spread_by: str) -> DataFrame:
+        return lookup(rows, roots, "fingerprint", spread_by).withColumn("root", F.coalesce("root", "fingerprint"))
+
+    groups = with_root(distinct, "first").groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("n"))
+    firsts = materialize(groups.where(F.col("n") > 1).drop("n"))
+    first = F.coalesce("first", own)
+    return lookup(with_root(prints, "identity"), firsts, "root", spread_by="identity").select(
+        *prints.columns, first.doc_id.alias("component_id"), (first.identity == F.col("identity")).alias("is_first")
     )
 
 
