@@ -27,6 +27,9 @@ TOO_SHORT_OR_REPETITIVE = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 # What is believed before any vote is seen, and for how many documents that belief counts.
 PRIOR_GOOD_SHARE, PRIOR_ON_GOOD, PRIOR_ON_BAD, PRIOR_DOCUMENTS = 0.8, 0.99, 0.4, 4
 
+# How many documents there are with each pattern of votes.
+Tally = Mapping[tuple[int, ...], float]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -66,9 +69,9 @@ class VoteModel:
         return math.log(self.good_share / (1 - self.good_share))
 
     def evidence(self) -> list[dict[int, float]]:
-        """For each rule, what its votes add to the log odds. A rule that is worse than chance is ignored."""
+        """For each rule, what its votes add to the log odds of being good."""
         return [
-            {GOOD: max(0.0, math.log(good / (1 - bad))), ABSTAIN: 0.0, BAD: min(0.0, math.log((1 - good) / bad))}
+            {GOOD: math.log(good / (1 - bad)), ABSTAIN: 0.0, BAD: math.log((1 - good) / bad)}
             for good, bad in zip(self.on_good, self.on_bad)
         ]
 
@@ -101,8 +104,8 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold:
     return without(docs, score_quality(docs, rules, threshold).where(~F.col("kept")))
 
 
-def fit_votes(patterns: Mapping[tuple[int, ...], int], n_rules: int, tolerance: float = 1e-7) -> VoteModel:
-    """Run expectation-maximisation on counts of vote patterns until no estimate moves by more than `tolerance`."""
+def fit_votes(patterns: Tally, n_rules: int, tolerance: float = 1e-6) -> VoteModel:
+    """Run expectation-maximisation on counts of vote patterns until the estimates move by `tolerance` at most."""
     counted = sorted(patterns.items())
     model = VoteModel(PRIOR_GOOD_SHARE, (PRIOR_ON_GOOD,) * n_rules, (PRIOR_ON_BAD,) * n_rules)
     while True:
@@ -113,23 +116,27 @@ def fit_votes(patterns: Mapping[tuple[int, ...], int], n_rules: int, tolerance:
             good[votes] = count * (1 + math.tanh(log_odds / 2)) / 2
             bad[votes] = count - good[votes]
         earlier = (model.good_share, *model.on_good, *model.on_bad)
-        model = VoteModel(
-            _share(sum(good.values()), sum(bad.values()), PRIOR_GOOD_SHARE),
-            tuple(_accuracy(good, rule, GOOD, PRIOR_ON_GOOD) for rule in range(n_rules)),
-            tuple(_accuracy(bad, rule, BAD, PRIOR_ON_BAD) for rule in range(n_rules)),
-        )
+        accuracies = (_accuracies(good, bad, rule) for rule in range(n_rules))
+        share = (sum(good.values()) + PRIOR_GOOD_SHARE * PRIOR_DOCUMENTS) / (sum(patterns.values()) + PRIOR_DOCUMENTS)
+        model = VoteModel(share, *zip(*accuracies))
         if math.dist(earlier, (model.good_share, *model.on_good, *model.on_bad)) <= tolerance:
             return model
 
 
-def _accuracy(documents: Mapping[tuple[int, ...], float], rule: int, truth: int, prior: float) -> float:
-    right = sum(count for votes, count in documents.items() if votes[rule] == truth)
-    wrong = sum(count for votes, count in documents.items() if votes[rule] == -truth)
-    return _share(right, wrong, prior)
+def _accuracies(good: Tally, bad: Tally, rule: int) -> tuple[float, float]:
+    """The likeliest accuracies of a rule that is no worse than chance, so that its votes keep their meaning."""
 
+    def right_and_cast(documents: Tally, truth: int, prior: float) -> tuple[float, float]:
+        right = sum(count for votes, count in documents.items() if votes[rule] == truth)
+        cast = sum(count for votes, count in documents.items() if votes[rule] != ABSTAIN)
+        return right + prior * PRIOR_DOCUMENTS, cast + PRIOR_DOCUMENTS
 
-def _share(part: float, rest: float, prior: float) -> float:
-    return (part + prior * PRIOR_DOCUMENTS) / (part + rest + PRIOR_DOCUMENTS)
+    good_right, good_cast = right_and_cast(good, GOOD, PRIOR_ON_GOOD)
+    bad_right, bad_cast = right_and_cast(bad, BAD, PRIOR_ON_BAD)
+    if good_right / good_cast + bad_right / bad_cast >= 1:
+        return good_right / good_cast, bad_right / bad_cast
+    in_favour = (good_right + bad_cast - bad_right) / (good_cast + bad_cast)
+    return in_favour, 1 - in_favour
 
 
 def measure(text: Column) -> Column:
