@@ -18,7 +18,7 @@ from pyspark.sql.types import NumericType
 
 from onomast.llm.frames import earlier_sum, or_empty
 from onomast.operators.frames import number_rows
-from onomast.session import materialize
+from onomast.session import materialize, materialize_result, scratch_scope
 
 TARGET_BYTES = 1024**3
 DIMENSIONS = ("source", "lang", "size")
@@ -60,11 +60,14 @@ def assign_shards(
     a shard and get a slot each. Null ids take the last slots, and an empty table gives an empty result.
     """
     points = _points(docs, dimensions, F.struct("doc_id", *carry))
-    _, placed = _grow_tree(points, len(dimensions), target_bytes, shards)
     order = [F.asc_nulls_last("row.doc_id"), "text_hash", "place"]
-    return number_rows(placed, ["shard"], order, "slot").select(
-        "row.*", "size", "shard", (F.col("slot") - 1).alias("slot")
-    )
+
+    def assign() -> DataFrame:
+        _, placed = _grow_tree(points, len(dimensions), target_bytes, shards)
+        numbered = number_rows(placed, ["shard"], order, "slot")
+        return numbered.select("row.*", "size", "shard", (F.col("slot") - 1).alias("slot"))
+
+    return materialize_result(docs.sparkSession, assign)
 
 
 def write_shards(
@@ -79,7 +82,8 @@ def write_shards(
     Rows find their way down the tree without a join and are shuffled once. A column `shard` is replaced.
     """
     points = _points(docs, dimensions, F.struct(*(docs[f"`{name}`"] for name in docs.drop("shard").columns)))
-    levels, _ = _grow_tree(points.drop("row"), len(dimensions), target_bytes, shards)
+    with scratch_scope(docs.sparkSession):
+        levels, _ = _grow_tree(points.drop("row"), len(dimensions), target_bytes, shards)
     for depth, splits in enumerate(levels):
         points = _descend(points, splits, depth)
     ordered = points.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_last("row.doc_id"), "text_hash")

@@ -27,7 +27,7 @@ from onomast.llm.frames import identity, without
 from onomast.llm.tasks import map_batches, map_columns, utf8_values
 from onomast.operators.frames import shuffle_width
 from onomast.operators.joins import lookup
-from onomast.session import materialize
+from onomast.session import materialize, materialize_result
 
 HASH_SEED = 42
 # Few enough pairs for their differences to stay in the processor's cache.
@@ -60,7 +60,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     prints = materialize(docs.select("doc_id", identity(docs).alias("identity"), bits.alias("fingerprint")))
     own = F.struct("identity", "doc_id")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(own).alias("first"), F.count("*").alias("rows")))
-    roots = connected_components(spanning_links(distinct, similarity)).withColumnRenamed("node", "fingerprint")
+    linked = materialize_result(docs.sparkSession, lambda: connected_components(spanning_links(distinct, similarity)))
+    roots = linked.withColumnRenamed("node", "fingerprint")
 
     def with_root(rows: DataFrame, spread_by: str) -> DataFrame:
         return lookup(rows, roots, "fingerprint", spread_by).withColumn("root", F.coalesce("root", "fingerprint"))
