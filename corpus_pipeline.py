@@ -6,10 +6,12 @@ All but the last return the columns that they were given; the mix repeats a row
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from onomast.llm import decontamination, mixing, quality, queries, simhash
-from onomast.session import materialize
+from onomast.session import materialize_result
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +49,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet. The token files go to `out`."""
-    *earlier, (_, last) = STAGES
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return materialize(last(spark, docs, sf_dir, out))
+    """Apply all stages to the folder's documents. The token files go to `out`, or else to shared scratch space.
+
+    Each stage's result is stored as Parquet for the next, and released when the run is over.
+    """
+
+    def through_the_stages() -> DataFrame:
+        docs = queries.read_table(spark, sf_dir, "documents")
+        for _, stage in STAGES[:-1]:
+            docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
+        return write_tokens(spark, docs, sf_dir, out)
+
+    return materialize_result(spark, through_the_stages)
