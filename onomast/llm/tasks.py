@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from onomast.folders import Folder
 from onomast.session import scratch_path
 
-PIECE_BYTES = 4 * 1024 * 1024
+PIECE_BYTES = 2 * 1024 * 1024
 _ARCHIVE = "onomast-tasks.zip"
 _SHIPPING = threading.Lock()
 
@@ -29,7 +30,8 @@ def map_columns(function: Callable[..., pa.Array], result: pa.DataType, *columns
     _ship_package(SparkSession.active())
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        with _borrowed_memory():
+            return function(*arrays)
 
     return F.arrow_udf(apply, from_arrow_type(result))(*columns)
 
@@ -39,7 +41,12 @@ def map_batches(
 ) -> DataFrame:
     """The rows that `function` makes of each task's Arrow batches."""
     _ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches), from_arrow_schema(result))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _borrowed_memory():
+            yield from function(batches)
+
+    return rows.mapInArrow(apply, from_arrow_schema(result))
 
 
 def pieces(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -64,6 +71,18 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+@contextmanager
+def _borrowed_memory() -> Iterator[None]:
+    """Let Arrow and numpy share one allocator, and hand back what they have freed, since workers outlive tasks."""
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        shared.release_unused()
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package without having it installed. One that came as an archive is there already."""
     package = Path(__file__).parents[1]

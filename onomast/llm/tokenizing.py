@@ -8,7 +8,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,8 @@ from tokenizers import Tokenizer
 
 from onomast.llm.tasks import offsets_of, text_pieces, utf8_values
 
-_CACHED_WORDS = 800_000
-_CACHED_WORD_CHARS = 32
+# Room for about half a million words and their ids.
+_CACHE_BYTES = 24 * 1024 * 1024
 _TEXTS_PER_CALL = 256
 _TEXT_BYTES_PER_CALL = 256 * 1024
 
@@ -82,15 +81,13 @@ class TextEncoder:
         self._tokenizer = load_tokenizer(definition)
         self._model_only = Tokenizer(self._tokenizer.model)
         self._by_word = encodes_words_alone(definition)
-        self._known: dict[str, bytes] = {}
+        self._known = pa.record_batch({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, none of them null, in one array, and how many belong to each."""
         if self._by_word:
             split = pc.ascii_split_whitespace(pa.array(map(_part_marks, utf8_values(texts)), pa.large_string()))
-            words = split.flatten().dictionary_encode()
-            packed = pa.array(self._recall(words.dictionary), pa.large_binary()).take(words.indices)
-            bounds = offsets_of(split.value_lengths().to_numpy())
+            packed, bounds = self._recall(split.flatten()), offsets_of(split.value_lengths().to_numpy())
         else:
             groups = (texts[piece].to_pylist() for piece in text_pieces(texts, _TEXT_BYTES_PER_CALL))
             packed = pa.array([ids for group in groups for ids in _pack(self._tokenizer, group)], pa.large_binary())
@@ -98,21 +95,24 @@ class TextEncoder:
         before = offsets_of(pc.binary_length(packed).to_numpy()) // 4
         return np.frombuffer(packed.buffers()[2], dtype=np.uint32, count=before[-1]), np.diff(before[bounds])
 
-    def _recall(self, distinct: pa.Array) -> list[bytes]:
-        """The packed ids of each word. A full cache keeps its older half, where the common words are."""
-        if len(self._known) > _CACHED_WORDS:
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        words = distinct.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, words.tolist()))
-        missing = np.array([at for at, ids in enumerate(found) if ids is None], dtype=np.int64)
-        plain = pc.match_substring_regex(distinct.take(missing), "^[a-z]+$").to_numpy(zero_copy_only=False)
-        for tokenizer, places in ((self._model_only, missing[plain]), (self._tokenizer, missing[~plain])):
-            new = words[places].tolist()
-            for at, word, ids in zip(places.tolist(), new, _pack(tokenizer, new)):
-                found[at] = ids
-                if len(word) <= _CACHED_WORD_CHARS:
-                    self._known[word] = ids
-        return found
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. A full cache gives up its newest quarter, where the rare words are."""
+        encoded, known = words.dictionary_encode(), self._known
+        if known.nbytes > _CACHE_BYTES:
+            known = known[: len(known) * 3 // 4]
+        met = pc.index_in(known["word"], encoded.dictionary)
+        rows = np.full(len(encoded.dictionary), -1)
+        rows[met.drop_null()] = pc.indices_nonzero(met.is_valid())
+        new = encoded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(known) + np.arange(len(new))
+        self._known = pa.concat_batches([known, pa.record_batch({"word": new, "ids": self._encode_words(new)})])
+        return self._known["ids"].take(rows).take(encoded.indices)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        of_others = _pack(self._tokenizer, words.filter(~plain).to_numpy(zero_copy_only=False).tolist())
+        of_plain = _pack(self._model_only, words.filter(plain).to_numpy(zero_copy_only=False).tolist())
+        return pa.array([next(of_plain if is_plain else of_others) for is_plain in plain.tolist()], pa.large_binary())
 
 
 @lru_cache(maxsize=1)

@@ -33,7 +33,7 @@ def test_only_a_tokenizer_that_drops_spaces_is_fed_words():
 
 
 def test_a_full_word_cache_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 10)
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 100)
     for text in map(prose, range(5)):
         assert ENCODERS[BY_WORDS].encode(pa.array([text]))[0].tolist() == TOKENIZERS[BY_WORDS].encode(text).ids
 
