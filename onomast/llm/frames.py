@@ -41,7 +41,8 @@ def identity(docs: DataFrame, content: Sequence[Column] = ()) -> Column:
     It tells apart documents whose ids are null or repeated, and sorts by id with nulls last.
     """
     number = F.coalesce(docs["doc_id"].cast("long"), F.lit(_LAST_ID))
-    return F.struct(number.alias("id"), F.xxhash64(*(content or [docs["text"]])).alias("hash"))
+    # The type that it has once stored. Otherwise a join with a stored key would cast it, and shuffle again.
+    return F.struct(number, F.xxhash64(*(content or [docs["text"]]))).cast("struct<id: bigint, hash: bigint>")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
