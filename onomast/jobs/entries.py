@@ -8,10 +8,9 @@ tables are stored in blocks of ids, and a merge opens only the blocks of its own
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from onomast.operators.entries import apply_changes, validate_changes
-from onomast.session import in_parallel, materialize, scratch_scope
+from onomast.operators.entries import apply_changes, invalid_changes, validate_changes
+from onomast.session import in_parallel, scratch_scope
 from onomast.tables import BLOCK, ENTRY_CHANGES, USER_ENTRIES, Table, entry_block
 from onomast.warehouse import Scope, Transaction, Warehouse
 
@@ -26,43 +25,39 @@ def merge_entries(warehouse: Warehouse, changes: DataFrame) -> None:
     They take effect in `change_id` order among all changes so far, and one that was seen before has no effect.
     """
     with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
-        judged = materialize(validate_changes(changes).withColumn(BLOCK, F.expr(CHANGE_HISTORY.block)).distinct())
         in_parallel(
             warehouse.spark,
-            lambda: _update_entries(draft, judged.where("valid")),
-            lambda: _set_aside(draft, judged.where("NOT valid")),
+            lambda: _update_entries(draft, validate_changes(changes).where("valid").select(ENTRY_CHANGES.fields.names)),
+            lambda: _set_aside(draft, invalid_changes(changes)),
         )
 
 
 def _set_aside(draft: Transaction, invalid: DataFrame) -> None:
-    blocks = Scope.of(invalid, BLOCK)
+    blocks = _blocks(invalid.select("entry_id"))
     if blocks.values:
         known = draft.read(INVALID_CHANGES, blocks)
         draft.append(INVALID_CHANGES, invalid.join(known, "change_id", "left_anti"), blocks)
 
 
 def _update_entries(draft: Transaction, valid: DataFrame) -> None:
-    blocks = Scope.of(valid, BLOCK)
+    touched = valid.selectExpr("entry_id AS id")
+    # Entries that were given are not stored in blocks yet, so all of them are written this once.
+    to_write = touched if draft.has_written(USER_ENTRIES) else touched.union(draft.read(USER_ENTRIES).select("id"))
+    blocks = _blocks(to_write)
     if not blocks.values:
         return
-    touched = valid.selectExpr("entry_id AS id").distinct()
-    earlier = draft.read(CHANGE_HISTORY, blocks).join(touched.toDF("entry_id"), "entry_id", "left_semi")
-    new = valid.select(*earlier.columns).join(earlier, "change_id", "left_anti")
-    first_touched = touched.join(earlier.selectExpr("entry_id AS id").distinct(), "id", "left_anti")
-    unchanged_so_far = draft.read(USER_ENTRIES, blocks).join(first_touched, "id", "left_semi")
-    originals = draft.read(ORIGINAL_ENTRIES, blocks).join(touched, "id", "left_semi").unionByName(unchanged_so_far)
-
-    def write_entries() -> None:
-        scope = blocks
-        if not draft.has_written(USER_ENTRIES):
-            # Entries that were given have no blocks yet, so all of them are written this once.
-            given = Scope.of(draft.read(USER_ENTRIES), USER_ENTRIES.block)
-            scope = Scope(BLOCK, sorted({*blocks.values, *given.values}))
-        draft.upsert(USER_ENTRIES, apply_changes(originals, earlier.unionByName(new)), touched, ["id"], scope)
-
+    earlier = draft.read(CHANGE_HISTORY, blocks).join(valid.select("entry_id").distinct(), "entry_id", "left_semi")
+    new = valid.join(earlier, "change_id", "left_anti")
+    replayed = earlier.selectExpr("entry_id AS id").distinct()
+    as_stored = draft.read(USER_ENTRIES, blocks).join(replayed, "id", "left_anti")
+    rewound = as_stored.unionByName(draft.read(ORIGINAL_ENTRIES, blocks).join(replayed, "id", "left_semi"))
     in_parallel(
         draft.spark,
-        write_entries,
-        lambda: draft.append(CHANGE_HISTORY, new, blocks),
-        lambda: draft.append(ORIGINAL_ENTRIES, unchanged_so_far, blocks),
+        lambda: draft.replace(USER_ENTRIES, apply_changes(rewound, earlier.unionByName(new)), blocks),
+        lambda: draft.append(CHANGE_HISTORY, new.distinct(), blocks),
+        lambda: draft.append(ORIGINAL_ENTRIES, as_stored.join(touched.distinct(), "id", "left_semi"), blocks),
     )
+
+
+def _blocks(ids: DataFrame) -> Scope:
+    return Scope.of(ids.toDF("id").selectExpr(f"{USER_ENTRIES.block} AS {BLOCK}"), BLOCK)

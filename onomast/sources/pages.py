@@ -32,8 +32,7 @@ NOT_NAMES = ("list of ", "clan ", "category:")
 
 def category_links(pages: DataFrame) -> DataFrame:
     """The `raw_name` and `position` of each entry in a page's category listing."""
-    entries = F.regexp_extract_all(F.regexp_extract("html", LISTING, 0), F.lit(LISTED_ENTRY))
-    return _numbered(pages, entries, "raw_name")
+    return _numbered(pages, _listed_entries(), "raw_name")
 
 
 def ranked_entries(pages: DataFrame) -> DataFrame:
@@ -76,7 +75,7 @@ def listed_names(pages: DataFrame, targets: DataFrame, manifest: Manifest, site:
         visits = visits.unionByName(chains.join(categories.drop("url"), "target_id"))
 
     visits = materialize(visits)
-    entries = evaluate_once(_with_entities_decoded(category_links(_only(pages, visits))), decoded=strip(F.col("text")))
+    entries = evaluate_once(_decoded_links(_only(pages, visits)), decoded=strip(F.col("text")))
     text = F.col("decoded")
     name = F.when(text.endswith(")"), strip(F.substring_index(text, "(", 1))).otherwise(text)
     names = entries.select("url", "position", name.alias("name")).join(visits, "url")
@@ -127,13 +126,21 @@ def _only(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     return pages.join(broadcast_if_small(wanted.select("url")), "url", "left_semi")
 
 
-def _with_entities_decoded(entries: DataFrame) -> DataFrame:
-    """Add the `text` of each `raw_name`. Only the few rows with an ampersand pass through Python."""
+def _listed_entries() -> Column:
+    return F.regexp_extract_all(F.regexp_extract("html", LISTING, 0), F.lit(LISTED_ENTRY))
 
-    @F.pandas_udf("string")
-    def unescape(texts: pd.Series) -> pd.Series:
-        return texts.map(html.unescape)
 
-    entries, raw = materialize(entries), F.col("raw_name")
-    plain = entries.where(~raw.contains("&")).withColumn("text", raw)
-    return plain.unionByName(entries.where(raw.contains("&")).withColumn("text", unescape(raw)))
+def _decoded_links(pages: DataFrame) -> DataFrame:
+    """`category_links` as `text` without HTML entities. Python sees one row per page: its entries with an ampersand."""
+
+    @F.pandas_udf("array<string>")
+    def unescape(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda texts: [html.unescape(text) for text in texts], na_action="ignore")
+
+    entries = (
+        pages.select("url", _listed_entries().alias("entries"))
+        .withColumn("encoded", F.array_distinct(F.filter("entries", lambda entry: entry.contains("&"))))
+        .withColumn("decoded", F.map_from_arrays("encoded", unescape("encoded")))
+        .select("url", "decoded", F.posexplode("entries"))
+    )
+    return entries.selectExpr("url", "pos + 1 AS position", "coalesce(decoded[col], col) AS text")
