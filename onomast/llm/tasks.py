@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
@@ -74,13 +76,14 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 @contextmanager
 def _borrowed_memory() -> Iterator[None]:
     """Let Arrow and numpy share one allocator, and hand back what they have freed, since workers outlive tasks."""
-    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
-    pa.set_memory_pool(shared)
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
     try:
         yield
     finally:
         pa.set_memory_pool(usual)
-        shared.release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
 
 
 def _ship_package(spark: SparkSession) -> None:
