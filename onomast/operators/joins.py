@@ -51,7 +51,7 @@ def join_in_cells(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def hand_out(asked: DataFrame, answers: DataFrame, key: str) -> DataFrame:
-    """Give each row of `asked` all `answers` of its `key`, or nulls if there are none.
+    """Give each row of `asked`, which has a `request_id`, all `answers` of its `key`, or nulls if there are none.
 
     Neither a question that is asked very often nor one with very many answers is left to one task.
     """

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from onomast.operators.staging import Staging
 from onomast.plans import runs
 from onomast.plans.catalog import PLANS
 from onomast.plans.context import reading
+from onomast.sources import landing
 from onomast.tables import FORENAMES, SURNAMES
 from tests import brute_force
 from tests.builders import NOW, assert_rows, run_sql, source
@@ -167,3 +169,23 @@ def test_a_huge_count_has_its_peak(spark, odd_dir):
     facts, dimensions = spark.createDataFrame(counts, SURNAMES.facts.schema), reading(spark, odd_dir).dimensions
     peaks = trends.trend_summary(facts, SURNAMES, dimensions).select("name", "peak_year", "peak_count")
     assert_rows(peaks, [("Mason", 2000, 10**15), ("Weaver", 1, 2**63 - 1)])
+
+
+def test_only_visited_pages_are_parsed_and_entries_do_not_pass_through_python(spark, odd_dir):
+    plan = executed_plan(PLANS["clean_listing_names"](spark, odd_dir))
+    assert re.search("Generate posexplode.*ArrowEvalPython.*regexp_extract_all.*LeftSemi.*html#", plan, re.DOTALL)
+
+
+def test_a_run_hashes_and_validates_its_files_once(spark, make_data, monkeypatch):
+    steps = {name: Mock(wraps=getattr(landing, name)) for name in ("describe_files", "validate_files")}
+    for name, step in steps.items():
+        monkeypatch.setattr(landing, name, step)
+    assert runs.run_all_sources(spark, make_data(release_files=[("main/yob2020.txt", b"Ann,F,1", NOW)])).count() == 1
+    assert [step.call_count for step in steps.values()] == [1, 1]
+
+
+def test_plans_leave_the_session_as_it_is(spark, odd_dir):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    PLANS["source_scorecard"](session, odd_dir).collect()
+    assert session.conf.getAll == settings
