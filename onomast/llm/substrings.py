@@ -39,12 +39,12 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _CLEANED = pa.struct({"removed_bytes": pa.int64(), "removed_spans": _SPANS, "text": pa.string()})
 
 
-def remove_repeated_passages(docs: DataFrame, reach: int = 16, min_bytes: int = 160) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, reach: int = 16, min_bytes: int = 160, min_words: int = 20) -> DataFrame:
     """Per row: `doc_id`, `has_repeats`, `removed_bytes`, `removed_spans` and the `text` that is left.
 
-    A run of repeated chunks is cut out if it has `min_bytes` or more, so common phrases stay. Spans are offsets
-    into the UTF-8 bytes of the original. Chunks average twice `reach` bytes, and one or two of them survive at
-    either end of a passage; with the defaults, passages of about 45 words or more are found.
+    A run of repeated chunks is cut out if it reaches `min_bytes` or `min_words`, so common phrases stay. Spans are
+    offsets into the UTF-8 bytes of the original. Chunks average twice `reach` bytes, and one or two of them survive
+    at either end of a passage; with the defaults, passages of about 45 words or more are found.
 
     The first occurrence stays: that of the lowest id (null last), and the earliest within a text. Rows with the
     same id and text are one document and get the same result. Null and empty texts come back as they are, long
@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, reach: int = 16, min_bytes: int =
     later = F.rank().over(same_chunk.orderBy("identity", "start")) > 1
     repeats = chunks.withColumn("later", later).where(F.col("seen") | F.col("later"))
     spans = repeats.groupBy("identity").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    cleaned = map_columns(partial(_cut_out, min_bytes=min_bytes), _CLEANED, "text", "spans")
+    cleaned = map_columns(partial(_cut_out, min_bytes=min_bytes, min_words=min_words), _CLEANED, "text", "spans")
     result = texts.join(spans, "identity", "left").select("doc_id", cleaned.alias("cleaned"))
     return result.select("doc_id", (F.col("cleaned.removed_bytes") > 0).alias("has_repeats"), "cleaned.*")
 
@@ -114,19 +114,22 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa
             yield pa.record_batch([owners, starts, ends, high, low, seen], schema=_CHUNKS)
 
 
-def _cut_out(texts: pa.Array, repeats: pa.Array, min_bytes: int) -> pa.Array:
+def _cut_out(texts: pa.Array, repeats: pa.Array, min_bytes: int, min_words: int) -> pa.Array:
     results = []
     for text, is_there, chunks in zip(utf8_values(texts), texts.is_valid().to_pylist(), repeats):
-        runs = _long_runs(chunks.values, min_bytes) if chunks.is_valid else []
+        runs = [
+            (start, end)
+            for start, end in (_runs(chunks.values) if chunks.is_valid else ())
+            if end - start >= min_bytes or len(text[start:end].split()) >= min_words
+        ]
         bounds = [0, *(bound for run in runs for bound in run), len(text)]
         rest = b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
         results.append((len(text) - len(rest), runs, rest if is_there else None))
     return pa.array(results, _CLEANED)
 
 
-def _long_runs(chunks: pa.StructArray, min_bytes: int) -> list[tuple[int, int]]:
-    """Join sorted chunks that touch, and keep the runs that are long enough."""
+def _runs(chunks: pa.StructArray) -> Iterator[tuple[int, int]]:
+    """Join sorted chunks that touch."""
     starts, ends = (field.to_numpy() for field in chunks.flatten())
     gaps = starts[1:] != ends[:-1]
-    runs = zip(starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist())
-    return [(start, end) for start, end in runs if end - start >= min_bytes]
+    return zip(starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist())
