@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onomast.llm.frames import or_empty, sum_before
+from onomast.llm.offsets import offset_tokenizer
 from onomast.llm.tasks import map_batches, map_columns
-from onomast.llm.tokenizing import load_tokenizer
 from onomast.operators.frames import broadcast_if_small
 from onomast.session import materialize
 
@@ -73,8 +73,8 @@ class ChatCodec:
     """
 
     def __init__(self, template: Template, definition: str):
-        self.template, self.tokenizer = template, load_tokenizer(definition, template.markers)
-        controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
+        self.template, self.tokenizer = template, offset_tokenizer(definition, template.markers)
+        controls = self.tokenizer.controls
         self._unsafe = re.compile("|".join([r"\\", *(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in controls)]))
         self._turn = re.compile("(.*?)".join(map(re.escape, template.markers[1:])), re.DOTALL)
 
@@ -98,11 +98,11 @@ class ChatCodec:
             if role == template.loss_role:
                 spans.append((start, length if template.loss_on_turn_end else start + len(body)))
         whole = "".join(rendered)
-        encoding = self.tokenizer.encode(whole, add_special_tokens=False)
-        return whole, np.array(encoding.ids, dtype=np.int32), overlap_mask(encoding.offsets, spans)
+        ids, offsets = self.tokenizer.encode_with_offsets(whole)
+        return whole, ids, overlap_mask(offsets, spans)
 
     def decode(self, ids: np.ndarray) -> str:
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return self.tokenizer.decode(ids)
 
     def turns(self, rendered: str) -> list[tuple[str, str]]:
         return [(self.unescape(role), self.unescape(text)) for role, text in self._turn.findall(rendered)]
@@ -128,6 +128,8 @@ def format_conversations(
 
     A conversation of over `part_chars` characters is not `whole`: it is divided between turns, so that no task has
     to hold it. Its rows, joined in the order of `part`, give exactly the undivided text, ids and mask.
+
+    `tokenizer_path` names a JSON file of the tokenizers library, or a tiktoken file of ranks.
     """
     encode = partial(_encode_parts, template=template, definition=_share_tokenizer(turns, tokenizer_path))
     spoken = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")

@@ -13,7 +13,7 @@ from onomast.llm.tokenizing import tokenizer_file
 from onomast.operators.frames import input_bytes
 from onomast.session import scratch_path
 
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 CORPUS_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LAYOUT = Layout(end_id=1)
 SHARDS = 24

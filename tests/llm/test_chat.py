@@ -12,6 +12,7 @@ from tests.llm.made_up import prose
 TURNS = "conv_id long, turn long, role string, text string"
 TOKENIZER = tokenizer_file(queries.CHAT_TOKENIZER)
 CODEC = chat.ChatCodec(chat.Template(), Path(TOKENIZER).read_text())
+JSON_CODEC = chat.ChatCodec(chat.Template(), Path(TOKENIZER).with_suffix(".json").read_text())
 
 # These turns are made up for the test.
 ODD_TURNS = [
@@ -40,7 +41,29 @@ def test_ids_give_back_the_turns_and_the_mask_the_answers(turns):
     text, ids, mask = CODEC.encode(turns)
     assert CODEC.decode(ids) == text and CODEC.turns(text) == turns
     assert CODEC.unescape(CODEC.decode(ids[mask])) == "".join(said for role, said in turns if role == "assistant")
-    assert sum(ids >= CODEC.tokenizer.token_to_id("<|endoftext|>")) == 1 + 3 * len(turns)
+    assert sum(ids >= CODEC.tokenizer.controls["<|endoftext|>"]) == 1 + 3 * len(turns)
+
+
+@given(st.lists(st.tuples(st.sampled_from(["user", "assistant"]), AWKWARD | st.text("a's 1\n\t\u00a0é漢😀,"))))
+@settings(max_examples=200)
+def test_both_kinds_of_vocabulary_file_give_the_same_ids_offsets_and_mask(turns):
+    text, _, mask = CODEC.encode(turns)
+    assert mask.tolist() == JSON_CODEC.encode(turns)[2].tolist()
+    for own, other in zip(*(codec.tokenizer.encode_with_offsets(text) for codec in (CODEC, JSON_CODEC))):
+        assert own.tolist() == other.tolist()
+
+
+@pytest.mark.parametrize("length", [511, 512, 513, 514, 515, 1025, 1026])
+def test_white_space_is_not_split_where_its_blocks_end(length):
+    turns = [("assistant", "\n" * length + ending) for ending in ("", "a", " a")]
+    assert CODEC.encode(turns)[1].tolist() == JSON_CODEC.encode(turns)[1].tolist()
+
+
+@pytest.mark.parametrize("character", "\n a7!")
+def test_a_run_of_over_a_million_characters_reads_back(character):
+    said = character * 1_200_000 + "x"
+    _, ids, mask = CODEC.encode([("assistant", said)])
+    assert CODEC.decode(ids[mask]) == said
 
 
 def test_tokens_that_straddle_a_span_are_masked():
