@@ -61,10 +61,13 @@ def page_chains(pages: DataFrame, targets: DataFrame, site: str) -> DataFrame:
     return visits.selectExpr("target_id", "steps + 1 AS page_no", "node AS url", "successor AS next_url")
 
 
-def listed_names(pages: DataFrame, targets: DataFrame, manifest: Manifest, site: str) -> DataFrame:
+def listed_names(
+    pages: DataFrame, targets: DataFrame, manifest: Manifest, site: str, revisits: bool = True
+) -> DataFrame:
     """The surnames in the listings of all category targets, with where and under which tag they stand.
 
-    Origin sources read each category to its last page. Ranked sources read its first page only.
+    Origin sources read each category to its last page. Ranked sources read its first page only. Without
+    `revisits`, a page that a source reaches several times under one tag and stop name counts the first time only.
     """
     sources = manifest.read_by(*PAGE_READERS)
     paged = F.col("reader") == ORIGIN_PAGES
@@ -74,7 +77,7 @@ def listed_names(pages: DataFrame, targets: DataFrame, manifest: Manifest, site:
         chains = page_chains(pages, categories.where(paged), site).drop("next_url")
         visits = visits.unionByName(chains.join(categories.drop("url"), "target_id"))
 
-    visits = materialize(visits)
+    visits = materialize(visits if revisits else _first_visits(visits, "target_id", "page_no"))
     entries = evaluate_once(_decoded_links(_only(pages, visits)), decoded=strip(F.col("text")))
     text = F.col("decoded")
     name = F.when(text.endswith(")"), strip(F.substring_index(text, "(", 1))).otherwise(text)
@@ -89,7 +92,7 @@ def listed_names(pages: DataFrame, targets: DataFrame, manifest: Manifest, site:
 
 def origin_surnames(pages: DataFrame, targets: DataFrame, manifest: Manifest, site: str) -> DataFrame:
     """One row per origin source and name in any case: its first spelling, and its tags in the order met."""
-    names = listed_names(pages, targets, manifest.read_by(ORIGIN_PAGES), site)
+    names = listed_names(pages, targets, manifest.read_by(ORIGIN_PAGES), site, revisits=False)
     sighting = F.struct("target_id", "page_no", "position", "name", "origin_tag")
     firsts = names.groupBy("source_id", F.upper("name").alias("key"), "origin_tag").agg(F.min(sighting).alias("first"))
     merged = firsts.groupBy("source_id", "key").agg(F.sort_array(F.collect_list("first")).alias("firsts"))
@@ -101,8 +104,8 @@ def ranked_surnames(pages: DataFrame, targets: DataFrame, manifest: Manifest, si
     sources = manifest.read_by(RANKED_PAGES)
     lists = targets.where(sources.selected & (F.col("page_type") == "ranking"))
     sighting = ["target_id", "position", "name", "origin_tag"]
-    listed = listed_names(pages, targets, sources, site).withColumn("listed", F.struct(*sighting))
-    entries = ranked_entries(_only(pages, lists)).join(lists, "url")
+    listed = listed_names(pages, targets, sources, site, revisits=False).withColumn("listed", F.struct(*sighting))
+    entries = ranked_entries(_only(pages, lists)).join(_first_visits(lists, "target_id"), "url")
     ranked = entries.withColumn("ranked", F.struct(*sighting, "rank", "count"))
     firsts = (
         union_all([listed, ranked])
@@ -118,6 +121,12 @@ def ranked_surnames(pages: DataFrame, targets: DataFrame, manifest: Manifest, si
     )
 
 
+def _first_visits(visits: DataFrame, *order: str) -> DataFrame:
+    """The first in `order` of visits that are otherwise equal, so a popular page's entries are not copied for each."""
+    alike = visits.drop(*order).columns
+    return visits.groupBy(*alike).agg(F.min(F.struct(*order)).alias("first")).select(*alike, "first.*")
+
+
 def _numbered(pages: DataFrame, matches: Column, name: str) -> DataFrame:
     return pages.select("url", F.posexplode(matches)).selectExpr("url", "pos + 1 AS position", f"col AS {name}")
 

@@ -3,6 +3,9 @@
 import pytest
 
 from onomast.plans import scraping
+from onomast.plans.context import reading
+from onomast.sources import pages
+from onomast.tables import SCRAPE_TARGETS, WIKI_PAGES
 from tests import brute_force
 from tests.builders import assert_records, assert_rows, category_page, read_tables, source
 
@@ -49,3 +52,19 @@ def test_first_spelling_wins_and_tags_keep_their_order(spark, make_data):
     )
     merged = scraping.scrape_origin_surnames(spark, folder, site="site")
     assert_rows(merged, [("wiki", "O'BARRY", "native,adapted"), ("wiki", "Doyle", "adapted")])
+
+
+def test_a_page_that_most_targets_reach_is_merged_once_for_each_tag(spark, make_data):
+    starts = {number: f"site/{number % 50}" for number in range(1, 601)}
+    folder = make_data(
+        source_manifest=[source("wiki", "origin_pages", "presence")],
+        wiki_pages=[
+            *((url, category_page([], "/popular")) for url in set(starts.values())),
+            ("site/popular", category_page(["Doyle", "Mason"])),
+        ],
+        scrape_targets=[(number, "wiki", "category", url, "ab"[number % 2]) for number, url in starts.items()],
+    )
+    views = reading(spark, folder)
+    inputs = (views.read(WIKI_PAGES), views.read(SCRAPE_TARGETS), views.manifest, "site")
+    assert_rows(pages.listed_names(*inputs, revisits=False).select("target_id", "page_no"), [(1, 2), (2, 2)] * 2)
+    assert_rows(pages.origin_surnames(*inputs), [("wiki", "Doyle", "b,a"), ("wiki", "Mason", "b,a")])
