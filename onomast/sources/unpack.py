@@ -47,10 +47,11 @@ DAMAGE = (
 # About how much unpacked data a task holds at a time.
 BATCH_BYTES = 32 * 1024 * 1024
 CHUNK_BYTES = 8 * 1024 * 1024
-# The most that Spark's int type holds.
-MAX_ROWS = 2**31 - 1
-# Limits of the XLSX format.
-MAX_COLUMNS = 16_384
+# The largest row or column number that Spark's int type holds.
+MAX_PLACE = 2**31 - 1
+# The width of a sheet in the XLSX format. Cells further right are listed one by one, without the blanks between.
+SHEET_COLUMNS = 16_384
+# Cells hold doubles, so nothing with a larger exponent is a number.
 MAX_EXPONENT = 308
 
 _HEADER = re.compile(rb"(?:%b)?+%b\n" % (UTF8_BOM, CSV_RECORD.encode()))
@@ -98,7 +99,7 @@ def _if_sound(read: Callable[[], Iterable[tuple]]) -> Iterable[tuple[tuple, int]
 
 
 def _size(values: Iterable) -> int:
-    return sum(_size(value) if isinstance(value, list) else value.__sizeof__() + 8 for value in values)
+    return sum(_size(value) if isinstance(value, list | tuple) else value.__sizeof__() + 8 for value in values)
 
 
 def zip_members(content: bytes, pattern: str, as_csv: bool = False) -> Iterator[tuple]:
@@ -139,9 +140,10 @@ def _between_records(chunks: Iterator[bytes]) -> Iterator[bytes]:
         yield text
 
 
-def workbook_rows(content: bytes, sheets: list[str] | None = None) -> Iterator[tuple[str, int, list]]:
+def workbook_rows(content: bytes, sheets: list[str] | None = None) -> Iterator[tuple[str, int, list, list]]:
     """The sheet name, row number and cell texts of each non-empty row of the given or all sheets.
 
+    Texts come by position, with None for blanks; those beyond `SHEET_COLUMNS` follow with their column numbers.
     The other sheets are read too, so that damage anywhere makes a workbook unreadable for every reader alike.
     """
     with ZipFile(io.BytesIO(content)) as book:
@@ -156,10 +158,10 @@ def workbook_rows(content: bytes, sheets: list[str] | None = None) -> Iterator[t
             row_no = 0
             for row in _elements(book, parts[attributes["id"]], "row"):
                 row_no = int(row.get("r", row_no + 1))
-                if not 1 <= row_no <= MAX_ROWS:
+                if not 1 <= row_no <= MAX_PLACE:
                     raise ValueError(f"row {row_no} lies outside the sheet")
                 if (cells := _cells(row, strings)) and (sheets is None or attributes["name"] in sheets):
-                    yield attributes["name"], row_no, cells
+                    yield attributes["name"], row_no, *_by_position(cells)
 
 
 def _local(tag: str) -> str:
@@ -183,12 +185,14 @@ def _string(item: ElementTree.Element) -> str:
     return "".join(run.findtext(namespace + "t", "") for run in runs)
 
 
-def _cells(row: ElementTree.Element, strings: list[str]) -> list[str | None]:
-    """A row's texts by position, with None for the blank cells before the last filled one."""
+def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, str]:
+    """The texts of a row's filled cells by column number."""
     namespace = row.tag.removesuffix("row")
     values, column = {}, 0
     for cell in row.findall(namespace + "c"):
         column = _column_number(cell.get("r", "")) or column + 1
+        if column > MAX_PLACE:
+            raise ValueError(f"cell {cell.get('r')} lies outside the sheet")
         kind, value = cell.get("t", "n"), cell.findtext(namespace + "v")
         if kind == "inlineStr":
             value = "".join(map(_string, cell.findall(namespace + "is")))
@@ -198,15 +202,19 @@ def _cells(row: ElementTree.Element, strings: list[str]) -> list[str | None]:
             value = _number(value)
         if value:
             values[column] = value
-    return [values.get(column) for column in range(1, max(values, default=0) + 1)]
+    return values
+
+
+def _by_position(cells: dict[int, str]) -> tuple[list[str | None], list[tuple[int, str]]]:
+    width = max((column for column in cells if column <= SHEET_COLUMNS), default=0)
+    far = [(column, text) for column, text in cells.items() if column > SHEET_COLUMNS]
+    return [cells.get(column) for column in range(1, width + 1)], far
 
 
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
         number = 26 * number + int(letter, 36) - 9
-    if number > MAX_COLUMNS:
-        raise ValueError(f"cell {address} lies outside the sheet")
     return number
 
 

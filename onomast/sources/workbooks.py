@@ -15,7 +15,7 @@ from onomast.sources.landing import resolve_layouts
 from onomast.sources.rows import row_if
 from onomast.sources.unpack import unpack_files, workbook_rows
 
-SHEET_ROW = "sheet string, row_no int, cells array<string>"
+SHEET_ROW = "sheet string, row_no int, cells array<string>, far_cells map<int, string>"
 FILE = ["source_id", "filename"]
 
 # The year of a ranked workbook whose filename has none.
@@ -33,8 +33,8 @@ def open_landing_workbooks(landing: DataFrame) -> DataFrame:
 
 def cells_of(sheet_rows: DataFrame) -> DataFrame:
     """One row per filled cell, with its `col_no` from 1 and its `value`."""
-    cells = sheet_rows.select("*", F.posexplode("cells").alias("col_no", "value")).drop("cells", "error")
-    return cells.where(F.col("value").isNotNull()).withColumn("col_no", F.col("col_no") + 1)
+    cells = sheet_rows.select("*", F.inline(_numbered_cells())).drop("cells", "far_cells", "error")
+    return cells.where(F.col("value").isNotNull())
 
 
 def open_source_workbooks(files: DataFrame, manifest: Manifest) -> DataFrame:
@@ -56,6 +56,7 @@ def _table_rows(sheet_rows: DataFrame, sources: Manifest) -> DataFrame:
         *FILE,
         "row_no",
         "cells",
+        "far_cells",
         F.array_position("layout.sheets", F.col("sheet")).alias("choice"),
         (F.coalesce("layout.skip_rows", F.lit(0)) + 1).alias("first_row"),
         "layout.notes_before_header",
@@ -63,6 +64,18 @@ def _table_rows(sheet_rows: DataFrame, sources: Manifest) -> DataFrame:
     return rows.where("choice > 0 AND row_no >= first_row")
 
 
+def _numbered_cells() -> Column:
+    """All of a row's cells as `col_no` and `value`."""
+    numbers = F.concat(F.transform("cells", lambda _, index: index + 1), F.map_keys("far_cells"))
+    pairs = F.arrays_zip(numbers, F.concat("cells", F.map_values("far_cells")))
+    return pairs.cast("array<struct<col_no: int, value: string>>")
+
+
+def _cell_at(index: Column) -> Column:
+    """The text in the column of this `index`, from 0."""
+    return F.coalesce(F.get("cells", index), F.try_element_at("far_cells", F.try_add(index, F.lit(1))))
+
+
 def _cell(column: str) -> Column:
     return F.get("cells", ord(column) - ord("A"))
 
@@ -95,15 +108,17 @@ def _timeseries_sheet(rows: DataFrame) -> DataFrame:
 def _year_blocks(rows: DataFrame) -> DataFrame:
     """A sheet of boys and one of girls, with the columns name, count and rank repeated for each year."""
 
-    def block(title: Column, start: Column) -> Column:
+    def block(cell: Column) -> Column:
+        title, start = cell["value"], cell["col_no"] - 1
         year = F.when(start % BLOCK_WIDTH == 0, F.regexp_extract(strip(title), r"\A[0-9]{4}", 0))
         return F.when(year != "", F.struct(start.alias("start"), year.alias("year")))
 
-    header_blocks = F.when(F.col("row_no") == F.col("first_row"), F.array_compact(F.transform("cells", block)))
+    in_header = F.col("row_no") == F.col("first_row")
+    header_blocks = F.when(in_header, F.array_compact(F.transform(_numbered_cells(), block)))
     blocks = F.first(header_blocks, ignorenulls=True).over(Window.partitionBy(*FILE, "choice"))
     long = rows.where("choice <= 2").withColumn("blocks", blocks).where("row_no > first_row")
 
-    name, count, rank = (strip(F.get("cells", F.col("start") + offset)) for offset in range(BLOCK_WIDTH))
+    name, count, rank = (strip(_cell_at(F.try_add("start", F.lit(offset)))) for offset in range(BLOCK_WIDTH))
     withheld = F.coalesce(rank, F.lit("")).isin(*WITHHELD)
     usable = name.isNotNull() & _is_integer(count) & (withheld | _is_integer(rank))
     rule = row_if(

@@ -114,6 +114,20 @@ def test_damage_to_any_sheet_makes_a_workbook_unreadable_for_all(spark, make_dat
     assert_rows(files.unreadable_files(spark, folder).drop("error"), [(name, "girls.xlsx") for name in SHEET_FORMATS])
 
 
+def test_cells_beyond_the_last_column_of_the_format_are_read(spark, make_data):
+    def cell(address, text):
+        return f'<c r="{address}" t="str"><v>{text}</v></c>'.encode()
+
+    header = ["2020", cell("XFG1", "2021")]
+    book = workbook({"Data": [header, ["Ann", 5, cell("XFG2", "Bea"), cell("XFH2", 7), cell("ZZZZZZ2", "stray")]]})
+    manifest = [source("main", "year_blocks", file_pattern="*.xlsx", versions=[{"sheets": ["Data"]}])]
+    folder = make_data(source_manifest=manifest, release_files=[("wide.xlsx", book, NOW)])
+    cells = files.read_workbook_cells(spark, folder).where("row_no = 2").select("col_no", "value")
+    assert_rows(cells, [(1, "Ann"), (2, "5"), (16_387, "Bea"), (16_388, "7"), (321_272_406, "stray")])
+    rows = files.read_year_blocks(spark, folder).select("name", "count", "year")
+    assert_rows(rows, [("Ann", "5", "2020"), ("Bea", "7", "2021")])
+
+
 def test_damaged_files_are_reported(spark, odd_dir, tmp_path):
     for plan in (files.convert_source_files, files.read_workbook_cells, files.read_archive_members):
         plan(spark, odd_dir, out=str(tmp_path))
