@@ -7,7 +7,7 @@ it. Chunks are compared by a 128-bit digest, and all but the first occurrence of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -24,6 +24,13 @@ GEAR = np.array([xxhash.xxh32_intdigest(bytes([value])) >> 16 for value in range
 # Raises a cut after white space above all others, so that chunks hold whole words wherever there are words.
 _SPACE_BONUS = np.array([0x8000 * bytes([value]).isspace() for value in range(256)], dtype=np.uint16)
 
+# A chunk is common if a few megabytes of text have it this often. A task holds back so many of them at a time.
+_COMMON_COPIES = 4
+_MOST_HELD = 50_000
+
+# A document's identity, and where a chunk starts and ends in its text.
+Place = tuple[tuple[int, int], int, int]
+
 _IDENTITY = pa.struct({"id": pa.int64(), "hash": pa.int64()})
 _CHUNKS = pa.schema(
     {
@@ -95,23 +102,55 @@ def chunk_bounds(text: bytes, reach: int) -> list[int]:
 
 
 def _chunk_batches(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """The chunks of all texts. `seen` marks those with an earlier occurrence in the same few megabytes."""
-    for batch in batches:
-        for piece in text_pieces(batch["text"]):
-            keys = (tuple(key.values()) for key in batch["identity"][piece].to_pylist())
-            documents = sorted(dict(zip(keys, utf8_values(batch["text"][piece]))).items())
-            starts, ends, digests, counts = [], [], [], []
-            for _, text in documents:
-                bounds = chunk_bounds(text, reach)
-                starts += bounds[:-1]
-                ends += bounds[1:]
-                digests += [xxhash.xxh3_128_digest(text[start:end]) for start, end in pairwise(bounds)]
-                counts.append(len(bounds) - 1)
-            first = {}
-            seen = [first.setdefault(digest, at) != at for at, digest in enumerate(digests)]
-            owners = pa.array([key for key, _ in documents], _IDENTITY).take(np.arange(len(counts)).repeat(counts))
-            high, low = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2).T
-            yield pa.record_batch([owners, starts, ends, high, low, seen], schema=_CHUNKS)
+    """The chunks of all texts. `seen` marks those for which this task knows an earlier occurrence.
+
+    Chunks are compared within a few megabytes of text. The earliest place of a common one is held back until
+    another beats it or the task ends, so the task leaves only one unmarked, in whatever order its rows come.
+    """
+    held: dict[bytes, Place] = {}
+    for texts in (batch[piece] for batch in batches for piece in text_pieces(batch["text"])):
+        chunks, common = _chunk_piece(texts, reach)
+        beaten = []
+        for digest, place in common.items():
+            held[digest], *later = sorted({place, held.get(digest, place)})
+            beaten += [(digest, loser) for loser in later]
+        yield pa.concat_batches([chunks, _placed_chunks(beaten, seen=True)])
+        if len(held) > _MOST_HELD:
+            yield _placed_chunks(held.items(), seen=False)
+            held = {}
+    yield _placed_chunks(held.items(), seen=False)
+
+
+def _chunk_piece(texts: pa.RecordBatch, reach: int) -> tuple[pa.RecordBatch, dict[bytes, Place]]:
+    """The chunks of `texts`, and apart from them the first occurrence of each common one."""
+    keys = (tuple(key.values()) for key in texts["identity"].to_pylist())
+    documents = sorted(dict(zip(keys, utf8_values(texts["text"]))).items())
+    starts, ends, digests, counts = [], [], [], []
+    for _, text in documents:
+        bounds = chunk_bounds(text, reach)
+        starts += bounds[:-1]
+        ends += bounds[1:]
+        digests += [xxhash.xxh3_128_digest(text[start:end]) for start, end in pairwise(bounds)]
+        counts.append(len(bounds) - 1)
+    first = np.fromiter(map({}.setdefault, digests, range(len(digests))), dtype=np.int64)
+    owner = np.arange(len(counts)).repeat(counts)
+    owners = pa.array([key for key, _ in documents], _IDENTITY).take(owner)
+    chunks = _chunk_batch(owners, starts, ends, digests, first != np.arange(len(first)))
+    leads = np.bincount(first, minlength=len(first)) >= _COMMON_COPIES
+    common = {digests[at]: (documents[owner[at]][0], starts[at], ends[at]) for at in np.flatnonzero(leads)}
+    return chunks.filter(~leads), common
+
+
+def _placed_chunks(chunks: Collection[tuple[bytes, Place]], seen: bool) -> pa.RecordBatch:
+    owners, starts, ends = ([place[field] for _, place in chunks] for field in range(3))
+    return _chunk_batch(owners, starts, ends, [digest for digest, _ in chunks], np.full(len(chunks), seen))
+
+
+def _chunk_batch(
+    owners: Sequence, starts: list[int], ends: list[int], digests: list[bytes], seen: np.ndarray
+) -> pa.RecordBatch:
+    high, low = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2).T
+    return pa.record_batch([owners, starts, ends, high, low, seen], schema=_CHUNKS)
 
 
 def _cut_out(texts: pa.Array, repeats: pa.Array, min_bytes: int, min_words: int) -> pa.Array:
