@@ -3,16 +3,16 @@
 Every task builds suffix arrays over the words of its training documents, a shard of a few megabytes at a time,
 and binary-searches each of them for every suffix of every benchmark item. That gives the longest verbatim
 matches and where they lie. The corpus is never shuffled, and the benchmark is neither collected nor broadcast:
-tasks stream it in blocks from the shared folder.
+tasks stream it in blocks from the shared folder, and keep a small one from shard to shard.
 
 Words are runs of digits, letters A to Z in either case, and characters beyond ASCII.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 import numpy as np
@@ -31,6 +31,8 @@ from onomast.session import materialize
 # Lower-cases ASCII letters and turns every byte that cannot be part of a word into a space.
 _FOLD = bytes(value if value > 127 or chr(value).isalnum() else 32 for value in range(256)).lower()
 _ITEMS_PER_READ = 1024
+# A task keeps a benchmark of up to this many bytes in memory, where it takes about five times as many.
+_KEPT_BYTES = 16 * 1024 * 1024
 
 _MATCH = pa.struct({"start": pa.int64(), "words": pa.int64(), "item_id": pa.string()})
 _FINDINGS = pa.struct({"n_words": pa.int64(), "n_hit": pa.int64(), "matches": pa.list_(_MATCH)})
@@ -78,19 +80,15 @@ def longest_matches(
 
     That is its number of `words`, if `min_words` or more, and one place where it occurs: `doc_id` and `start`.
     """
-    search = partial(_longest_batches, files=_store(benchmark), min_words=max(min_words, 1), shard_bytes=shard_bytes)
+    search = partial(_longest_batches, items=_Items(benchmark, shard_bytes), min_words=max(min_words, 1))
     by_shard = map_batches(docs.select(F.col("doc_id").cast("long"), "text"), search, _LONGEST)
     best = by_shard.groupBy("item_id", "item_start").agg(F.max(F.struct("words", "doc_id", "start")).alias("best"))
     return best.select("item_id", "item_start", "best.*")
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Column:
-    return map_columns(partial(_search_texts, files=_store(benchmark), overlap=overlap), _FINDINGS, docs["text"])
-
-
-def _store(benchmark: DataFrame) -> list[str]:
-    items = benchmark.select(or_empty(F.col("item_id").cast("string")).alias("item_id"), "text")
-    return sorted(map(unquote, materialize(items.where(F.col("text").isNotNull()).distinct()).inputFiles()))
+    search = partial(_search_texts, items=_Items(benchmark, overlap.shard_bytes), overlap=overlap)
+    return map_columns(search, _FINDINGS, docs["text"])
 
 
 class _Words:
@@ -130,8 +128,8 @@ class _Shard:
 class _Search:
     """Every suffix of a block of items, with the length and place of its longest match in a shard."""
 
-    def __init__(self, shard: _Shard, block: pa.RecordBatch):
-        self.index, self.item_ids, self.items = shard.index, block["item_id"], _Words(block["text"])
+    def __init__(self, shard: _Shard, item_ids: pa.Array, items: _Words):
+        self.index, self.item_ids, self.items = shard.index, item_ids, items
         known = pc.index_in(self.items.vocabulary, shard.words.vocabulary).fill_null(-1).to_numpy()
         self.query = self.items.symbols(known[self.items.codes], -1)
         to_end = self.items.starts[self.items.text_of_word + 1] - 1 - self.items.places
@@ -151,22 +149,39 @@ class _Search:
             yield self.item_ids[item].as_py(), places[np.append(True, gaps)], ends
 
 
-def _searches(shard: _Shard, files: Sequence[str], block_bytes: int) -> Iterator[_Search]:
-    for uri in files:
-        system, path = open_location(uri)
-        with pq.ParquetFile(path, filesystem=system) as file:
-            for items in file.iter_batches(_ITEMS_PER_READ, use_threads=False):
-                for block in text_pieces(items["text"], block_bytes):
-                    yield _Search(shard, items[block])
+class _Items:
+    """A benchmark in the shared folder, read in blocks as large as a shard. Only its paths are sent to tasks."""
+
+    def __init__(self, benchmark: DataFrame, block_bytes: int):
+        items = benchmark.select(or_empty(F.col("item_id").cast("string")).alias("item_id"), "text")
+        stored = materialize(items.where(F.col("text").isNotNull()).distinct())
+        size = stored.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()[0] or 0
+        self.files, self.block_bytes = sorted(map(unquote, stored.inputFiles())), block_bytes
+        self.small = size <= _KEPT_BYTES
+
+    def search(self, shard: _Shard) -> Iterator[_Search]:
+        return (_Search(shard, *block) for block in (self._kept if self.small else self._read()))
+
+    @cached_property
+    def _kept(self) -> Iterable[tuple[pa.Array, _Words]]:
+        return list(self._read())
+
+    def _read(self) -> Iterator[tuple[pa.Array, _Words]]:
+        for uri in self.files:
+            system, path = open_location(uri)
+            with pq.ParquetFile(path, filesystem=system) as file:
+                for items in file.iter_batches(_ITEMS_PER_READ, use_threads=False):
+                    for block in text_pieces(items["text"], self.block_bytes):
+                        yield items["item_id"][block], _Words(items["text"][block])
 
 
-def _search_texts(texts: pa.Array, files: Sequence[str], overlap: Overlap) -> pa.Array:
+def _search_texts(texts: pa.Array, items: _Items, overlap: Overlap) -> pa.Array:
     results = [pa.array([], _FINDINGS)]
     for piece in text_pieces(texts, overlap.shard_bytes):
         shard = _Shard(texts[piece])
         hit = np.zeros(shard.words.starts[-1], dtype=bool)
         matches = [set() for _ in shard.words.counts]
-        for search in _searches(shard, files, overlap.shard_bytes):
+        for search in items.search(shard):
             for item_id, begins, ends in search.runs(overlap.window):
                 for begin, end, text, start in zip(begins, ends, *shard.words.locate(begins)):
                     hit[begin:end] = True
@@ -176,13 +191,11 @@ def _search_texts(texts: pa.Array, files: Sequence[str], overlap: Overlap) -> pa
     return pa.concat_arrays(results)
 
 
-def _longest_batches(
-    batches: Iterator[pa.RecordBatch], files: Sequence[str], min_words: int, shard_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def _longest_batches(batches: Iterator[pa.RecordBatch], items: _Items, min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in text_pieces(batch["text"], shard_bytes):
+        for piece in text_pieces(batch["text"], items.block_bytes):
             shard = _Shard(batch["text"][piece])
-            for search in _searches(shard, files, shard_bytes):
+            for search in items.search(shard):
                 found = search.longest >= min_words
                 item, item_start = search.items.locate(search.items.places[found])
                 text, start = shard.words.locate(search.found_at[found])

@@ -1,6 +1,9 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -87,3 +90,15 @@ def test_no_rows(spark, odd_docs, no_docs):
     assert decontamination.drop_contaminated(odd_docs, spark.createDataFrame([], ITEMS)).count() == odd_docs.count()
     assert not findings(no_docs, spark.createDataFrame([(1, "a")], ITEMS))
     assert findings(documents(spark, [None]), spark.createDataFrame([(1, "a")], ITEMS)) == bag([(0, 0, 0, (), False)])
+
+
+@pytest.mark.parametrize(("kept_bytes", "reads"), [(10**6, 1), (0, 3)])
+def test_a_small_benchmark_is_read_once_and_a_large_one_for_each_shard(spark, monkeypatch, kept_bytes, reads):
+    opening = Mock(wraps=decontamination.open_location)
+    monkeypatch.setattr(decontamination, "open_location", opening)
+    monkeypatch.setattr(decontamination, "_KEPT_BYTES", kept_bytes)
+    items = decontamination._Items(spark.createDataFrame([(1, prose(1))], "item_id long, text string"), 100)
+    texts = pa.array([prose(1), prose(2), prose(1)])
+    found = decontamination._search_texts(texts, items, decontamination.Overlap(shard_bytes=100))
+    assert found.field("n_hit").to_pylist() == [120, 0, 120]
+    assert opening.call_count == reads * len(items.files)
