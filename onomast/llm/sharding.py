@@ -79,14 +79,17 @@ def write_shards(
 ) -> None:
     """Write the rows of `docs` by id to one Parquet folder `shard=N` for each shard of `assign_shards`.
 
-    Rows find their way down the tree without a join and are shuffled once. A column `shard` is replaced.
+    Rows find their way down the tree without a join and are shuffled once, to one task for each shard. A column
+    `shard` is replaced.
     """
     points = _points(docs, dimensions, F.struct(*(docs[f"`{name}`"] for name in docs.drop("shard").columns)))
     with scratch_scope(docs.sparkSession):
         levels, _ = _grow_tree(points.drop("row"), len(dimensions), target_bytes, shards)
     for depth, splits in enumerate(levels):
         points = _descend(points, splits, depth)
-    ordered = points.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_last("row.doc_id"), "text_hash")
+    last = max((node + split.lower_shards for splits in levels for node, split in splits.items()), default=0)
+    dealt = points.repartitionById(last + 1, "shard")
+    ordered = dealt.sortWithinPartitions("shard", F.asc_nulls_last("row.doc_id"), "text_hash")
     ordered.select("row.*", "shard").write.partitionBy("shard").parquet(path)
 
 
