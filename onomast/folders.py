@@ -26,6 +26,10 @@ class Folder:
         """The sorted base names of everything that fits a relative glob `pattern`."""
         return [found.getPath().getName() for found in self._system.globStatus(self._child(pattern)) or ()]
 
+    def size(self) -> int:
+        """The bytes of all files at any depth."""
+        return self._system.getContentSummary(self._hadoop_path(self.uri)).getLength()
+
     def files(self) -> Iterator[tuple[str, int, int]]:
         """The relative path, size and millisecond of last change of every file at any depth."""
         listing = self._system.listFiles(self._hadoop_path(self.uri), True)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from onomast.session import scratch_scope
+from onomast.streaming.upkeep import merge_small_folders
 from onomast.tables import Table
 from onomast.warehouse import Transaction, Warehouse
 
@@ -43,7 +44,7 @@ def into_warehouse(
 
     The batch id is published together with those writes. If Spark repeats the batch after a crash, it is
     recognized and skipped. The checkpoint lives in the warehouse, so that the two cannot drift apart.
-    Scratch space is released after each batch.
+    Scratch space is released after each batch, and small folders are merged as they pile up.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -53,6 +54,7 @@ def into_warehouse(
             return
         with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
             apply(draft, batch)
+            merge_small_folders(draft)
             draft.mark_batch(name, batch_id)
 
     checkpoint = f"{warehouse.root}/_streams/{name}"

@@ -14,7 +14,7 @@ import json
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
@@ -156,13 +156,8 @@ class Warehouse:
 
     def read(self, table: Table, scope: Scope | None = None) -> DataFrame:
         """The current rows of `table`; none if it does not exist yet. With a `scope`, other folders are not opened."""
-        alike = defaultdict(list)
-        for part in self._parts(table):
-            if scope is None or part.may_hold(scope):
-                alike[part.base, json.dumps(part.replaced, sort_keys=True)].append(part)
-        if not alike:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        return reduce(DataFrame.unionByName, (self._scan(table, parts, scope) for parts in alike.values()))
+        parts = [part for part in self._parts(table) if scope is None or part.may_hold(scope)]
+        return self._scan_all(table, parts, scope)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -184,6 +179,14 @@ class Warehouse:
         inputs, name = Folder(self.spark, self._listing.inputs), f"{table.name}.{table.format}"
         return [Part(f"{inputs.uri}/{name}")] if inputs.has(name) else []
 
+    def _scan_all(self, table: Table, parts: list[Part], scope: Scope | None = None) -> DataFrame:
+        alike = defaultdict(list)
+        for part in parts:
+            alike[part.base, json.dumps(part.replaced, sort_keys=True)].append(part)
+        if not alike:
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        return reduce(DataFrame.unionByName, (self._scan(table, group, scope) for group in alike.values()))
+
     def _scan(self, table: Table, parts: list[Part], scope: Scope | None = None) -> DataFrame:
         """One scan of `parts` that differ in their path and what they hold only."""
         reader = self.spark.read.format(table.format).options(**FORMAT_OPTIONS[table.format])
@@ -206,6 +209,7 @@ class Transaction(Warehouse):
 
     def __init__(self, spark: SparkSession, folder: Folder, listing: Listing):
         self.spark, self._folder, self._listing = spark, folder, listing
+        self.written: dict[str, Table] = {}
         self._lock = threading.Lock()
 
     @contextmanager
@@ -243,6 +247,17 @@ class Transaction(Warehouse):
             untouched = stored.join(keys, [stored[column].eqNullSafe(keys[column]) for column in key], "left_anti")
             self.replace(table, untouched.unionByName(rows), scope)
 
+    def merge_folders(self, table: Table, folders: Collection[str]) -> None:
+        """Rewrite some of the `folders` of a table with a schema as one, without their replaced rows."""
+        merged = [part for part in self._parts(table) if part.path in folders]
+        part = self._write(table, self._scan_all(table, merged).hint("rebalance", *table.partition_by))
+        stored = self._scan(table, [part])
+        scoped = {column for old in merged for column in old.holds | old.replaced}
+        holds = {column: Scope.of(stored, table.block if column == BLOCK else column).values for column in scoped}
+        with self._lock:
+            others = [old for old in self._parts(table) if old not in merged]
+            self._listing.tables[table.name] = [*others, dataclasses.replace(part, holds=holds)]
+
     def clear(self, table: Table) -> None:
         """Leave `table` without rows."""
         self._listing.tables[table.name] = []
@@ -282,3 +297,4 @@ class Transaction(Warehouse):
             if replacing:
                 kept = filter(None, (old.without(scope) for old in kept)) if scope else ()
             self._listing.tables[table.name] = [*kept, part]
+            self.written[table.name] = table
