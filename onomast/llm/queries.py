@@ -7,7 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onomast.llm import chat, decontamination, language, mixing, quality, sharding, simhash, substrings, urls
+from onomast.llm import (
+    alignment,
+    chat,
+    decontamination,
+    jaccard,
+    language,
+    merkle,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    urls,
+)
+from onomast.llm.prefixes import Resemblance
 from onomast.llm.token_files import Layout, read_token_documents, write_token_files
 from onomast.llm.tokenizing import tokenizer_file
 from onomast.operators.frames import input_bytes
@@ -15,7 +29,9 @@ from onomast.session import scratch_path
 
 CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 CORPUS_TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 TOKEN_LAYOUT = Layout(end_id=1)
+RESEMBLANCE = Resemblance(shingle_words=4, percent=85)
 SHARDS = 24
 # Host, path and verdict of the standing allow and block entries.
 URL_RULES = (
@@ -132,3 +148,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words a mix of the corpus's own size takes, and its source's target."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), MIX).drop("shards")
+
+
+def manifest_digests(docs: DataFrame, received: DataFrame, out: str | None = None) -> DataFrame:
+    """Write the manifest of `docs`, by default to shared scratch space, and check each `received` row against it."""
+    manifest = merkle.write_manifest(docs, out or scratch_path(docs.sparkSession, "manifest"))
+    digest = F.sha2(F.array_join(F.flatten("proof.siblings"), ""), 256).alias("proof_sha256")
+    checked = merkle.verify_documents(manifest, received)
+    return checked.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are in the corpus."""
+    paths = (tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    aligned = alignment.align_tokens(read_table(spark, data_dir, "documents"), *paths)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id that a chain of similar documents reaches."""
+    joined = jaccard.jaccard_join(read_table(spark, data_dir, "documents"), RESEMBLANCE)
+    return joined.documents.select("doc_id", "n_shingles", "component_id")

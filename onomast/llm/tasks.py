@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -51,6 +51,30 @@ def map_batches(
     return rows.mapInArrow(apply, from_arrow_schema(result))
 
 
+def map_groups(groups: GroupedData, function: Callable[[pa.Table], pa.Table], result: pa.Schema) -> DataFrame:
+    """The rows that `function` makes of each group, which the caller must have bounded in size."""
+    _ship_package(groups.session)
+
+    def apply(rows: pa.Table) -> pa.Table:
+        with _borrowed_memory():
+            return function(rows)
+
+    return groups.applyInArrow(apply, from_arrow_schema(result))
+
+
+def map_cogroups(
+    left: GroupedData, right: GroupedData, function: Callable[[pa.Table, pa.Table], pa.Table], result: pa.Schema
+) -> DataFrame:
+    """Like `map_groups`, for the two groups that share each key."""
+    _ship_package(left.session)
+
+    def apply(these: pa.Table, those: pa.Table) -> pa.Table:
+        with _borrowed_memory():
+            return function(these, those)
+
+    return left.cogroup(right).applyInArrow(apply, from_arrow_schema(result))
+
+
 def pieces(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows of the given sizes into runs of about `limit`. A run exceeds it by its last row at most."""
     piece = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit

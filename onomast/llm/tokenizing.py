@@ -46,8 +46,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(definition: str, special_tokens: tuple[str, ...] = ()) -> Tokenizer:
+def new_tokenizer(definition: str, special_tokens: tuple[str, ...] = ()) -> Tokenizer:
     """The tokenizer of a JSON `definition`, never truncating or padding, on one thread as befits one task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -57,6 +56,10 @@ def load_tokenizer(definition: str, special_tokens: tuple[str, ...] = ()) -> Tok
     return tokenizer
 
 
+# The same, shared by all callers in a worker, who must not change it.
+load_tokenizer = lru_cache(maxsize=2)(new_tokenizer)
+
+
 def encodes_words_alone(definition: str) -> bool:
     """Whether a text's ids are sure to be those of its words and marks, and a to z reach the model unchanged."""
     settings = json.loads(definition)

@@ -134,3 +134,53 @@ def mix_targets(sizes):
         for source in over:
             full[source] = 3 * sizes[source]
             del weights[source]
+
+
+def merkle_leaf(doc):
+    values = (doc[name] for name in ("doc_id", "source", "lang", "n_chars", "text"))
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(digests):
+    """The top of a tree, and for each leaf its steps from below: the siblings before it and after it."""
+    proofs, width = [[] for _ in digests], 1
+    while len(digests) > 1:
+        runs = [digests[start : start + 8] for start in range(0, len(digests), 8)]
+        for leaf, proof in enumerate(proofs):
+            run, own = divmod(leaf // width, 8)
+            proof.append(("".join(runs[run][:own]), "".join(runs[run][own + 1 :])))
+        digests, width = [sha256("".join(run)) for run in runs], width * 8
+    return digests[0], proofs
+
+
+def merkle_checks(docs, received):
+    """What checking each of the `received` rows against the manifest's row in the same place gives."""
+    languages = defaultdict(list)
+    for doc, copy in zip(docs, received):
+        languages[doc["lang"]].append((nulls_last(doc["doc_id"]), merkle_leaf(doc), merkle_leaf(copy)))
+    members = [sorted(languages[lang]) for lang in sorted(languages, key=lambda lang: (lang is not None, lang))]
+    trees = [merkle_tree([leaf for _, leaf, _ in leaves]) for leaves in members]
+    root, upper = merkle_tree([subroot for subroot, _ in trees])
+    for leaves, (subroot, lower), above in zip(members, trees, upper):
+        first = {}
+        for ((_, doc_id), leaf, folded), below in zip(leaves, lower):
+            steps = first.setdefault(leaf, below) + above
+            for before, after in steps:
+                folded = sha256(before + folded + after)
+            yield doc_id, leaf, subroot, root, sha256("".join(map("".join, steps))), folded, folded == root
+
+
+def shingles(text, length):
+    found = words((text or "").translate(LOWER))
+    return {tuple(found[start : start + length]) for start in range(max(len(found) - length + 1, bool(found)))}
+
+
+def jaccard_groups(docs, length, percent):
+    """Each document's id, number of shingles and smallest linked id, from comparing all pairs."""
+    sets = [shingles(text, length) for _, text in docs]
+    close = ((a, b) for b, other in enumerate(sets) for a, own in enumerate(sets[:b]) if not own.isdisjoint(other))
+    links = [(a, b) for a, b in close if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    roots, ids = components(range(len(docs)), links), defaultdict(list)
+    for at, (doc_id, _) in enumerate(docs):
+        ids[roots[at]].append(doc_id)
+    return [(doc[0], len(sets[at]), min(ids[roots[at]], key=nulls_last)) for at, doc in enumerate(docs)]

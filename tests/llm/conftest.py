@@ -9,6 +9,7 @@ from tests.llm.made_up import DOCUMENTS, odd_documents
 CLASHING = (
     "identity row size shard slot slice lane before kept quality votes n_words fingerprint component_id first found"
     " contaminated matches start end spans target taken block part score means host path rule verdict match count key"
+    " tree rank digest leaf root proof id claimed links groups a b node set_key shared signatures n_shingles origin"
 ).split()
 
 
