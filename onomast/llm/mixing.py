@@ -32,8 +32,8 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 
 SHARD_WORDS = 16_000_000
 MIN_SHARDS = 16
-# Hypergeometric draws need fewer than a billion blocks, so a larger mix gets larger blocks.
-_MOST_BLOCKS = 500_000_000
+# What numpy's hypergeometric draws can take.
+MOST_BLOCKS = 999_999_999
 _BLOCKS = pa.schema({"source_number": pa.int64(), "block": pa.int64(), "shard": pa.int32()})
 _SOURCES = pa.schema(
     {
@@ -52,6 +52,9 @@ class Recipe:
 
     The sources share `scale` times the words of the corpus. None is repeated more than `max_epochs` times; what it
     cannot supply is shared among the others by weight. `shards` defaults to one per 16 million words, at least 16.
+
+    `block_words` of a source go to a shard together, so they decide where a document goes, though not how often it
+    is taken. A mix of over `MOST_BLOCKS` blocks, by default two trillion words, is refused: it needs larger ones.
     """
 
     weights: Weights
@@ -150,9 +153,11 @@ def _place_copies(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     )
     sources = _source_targets(sized, recipe)
     targets = sources["target"].to_numpy()
-    block_words = max(recipe.block_words, math.ceil(targets.sum() / _MOST_BLOCKS))
     shards = recipe.shards or max(MIN_SHARDS, math.ceil(targets.sum() / SHARD_WORDS))
-    quotas = np.ceil(targets / block_words).astype(np.int64)
+    quotas = np.ceil(targets / recipe.block_words).astype(np.int64)
+    if quotas.sum() > MOST_BLOCKS:
+        enough = math.ceil(targets.sum() / (MOST_BLOCKS - len(quotas)))
+        raise ValueError(f"This mix has too many blocks; set block_words to {enough} or more")
     deal = partial(_deal_blocks, quotas=quotas, shards=shards, seed=recipe.seed)
     blocks = map_batches(spark.range(shards, numPartitions=min(shards, shuffle_width(docs))), deal, _BLOCKS)
 
@@ -162,7 +167,7 @@ def _place_copies(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     copies = lined_up.withColumn("epoch", F.explode(F.sequence(F.lit(0), passes - 1))).withColumn("middle", middle)
     # A copy lies in the block of its middle word. The others get numbers that no shard has, but not all the same.
     in_quota = (F.col("size") > 0) & (F.col("middle") < F.col("target"))
-    block = F.when(in_quota, F.floor(F.col("middle") / block_words)).otherwise(-1 - F.col("slice"))
+    block = F.when(in_quota, F.floor(F.col("middle") / recipe.block_words)).otherwise(-1 - F.col("slice"))
     return copies.withColumn("block", block).join(blocks.hint("merge"), ["source_number", "block"], "left"), shards
 
 

@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -62,6 +63,42 @@ def test_shards_hold_the_planned_copies_well_shuffled(spark, nothing_is_small):
     assert sum(row.source != after.source for row, after in zip(mixed, mixed[1:])) > 550
 
 
+def test_copies_and_shards_equal_a_walk_along_each_source(spark):
+    rows = [(at, "word " * (at * 7 % 23), None, "abc"[at**2 % 7 % 3]) for at in range(300)]
+    docs, recipe = spark.createDataFrame(rows, DOCUMENTS), mixing.Recipe(queries.cycling_weights, block_words=40, shards=5)
+    # Only the random order is taken from Spark.
+    draws = dict(docs.select("doc_id", F.xxhash64(mixing._row_identity(docs), F.lit(recipe.seed))).collect())
+    sizes = {source: {at: len(text.split()) for at, text, _, own in rows if own == source} for source in "abc"}
+    targets = brute_force.mix_targets({source: sum(own.values()) for source, own in sizes.items()})
+    quotas = [math.ceil(targets[source] / 40) for source in sizes]
+
+    def deal(blocks, low, high):
+        if high - low == 1:
+            return {(source, block): low for source, own in zip(sizes, blocks) for block in own}
+        middle, random = (low + high) // 2, np.random.default_rng([recipe.seed, low, high])
+        cuts = random.multivariate_hypergeometric([*map(len, blocks)], sum(quotas) * middle // 5 - sum(quotas) * low // 5)
+        lower, upper = zip(*((own[:cut], own[cut:]) for own, cut in zip(blocks, cuts)))
+        return deal(lower, low, middle) | deal(upper, middle, high)
+
+    permuted = [mixing.permute(np.arange(n), np.full(n, n), np.full(n, key)).tolist() for key, n in enumerate(quotas)]
+    shard_of, expected = deal(permuted, 0, 5), {at: (0, []) for at in draws}
+    for source, own in sizes.items():
+        passed = 0
+        for at in sorted(own, key=lambda at: (draws[at] % math.isqrt(len(own)), draws[at])) * 3:
+            if own[at] and (middle := passed + own[at] // 2) < targets[source]:
+                expected[at] = expected[at][0] + own[at], sorted([*expected[at][1], shard_of[source, middle // 40]])
+            passed += own[at]
+    assert {row.doc_id: (row.taken, row.shards) for row in mixing.plan_mix(docs, recipe).collect()} == expected
+
+
+def test_blocks_are_never_enlarged_unasked(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 11)
+    docs = spark.createDataFrame([(at, "word " * 10, None, "a") for at in range(30)], DOCUMENTS)
+    with pytest.raises(ValueError, match="block_words to 30 or more"):
+        mixing.plan_mix(docs, mixing.Recipe({"a": 1}, block_words=20))
+    assert mixing.mix_documents(docs, mixing.Recipe({"a": 1}, block_words=30)).count() == 30
+
+
 def test_odd_rows(odd_docs):
     sizes = Counter()
     for _, text, _, source in odd_documents():
