@@ -7,7 +7,7 @@ it. Chunks are compared by a 128-bit digest, and all but the first occurrence of
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -24,14 +24,11 @@ GEAR = np.array([xxhash.xxh32_intdigest(bytes([value])) >> 16 for value in range
 # Raises a cut after white space above all others, so that chunks hold whole words wherever there are words.
 _SPACE_BONUS = np.array([0x8000 * bytes([value]).isspace() for value in range(256)], dtype=np.uint16)
 
-# A chunk is common if a few megabytes of text have it this often. A task holds back so many of them at a time.
-_COMMON_COPIES = 4
-_MOST_HELD = 50_000
-
-# A document's identity, and where a chunk starts and ends in its text.
-Place = tuple[tuple[int, int], int, int]
+# A task compares this many chunks, those of about 64 MB of text, with each other before they are shuffled.
+_MOST_HELD = 2_000_000
 
 _IDENTITY = pa.struct({"id": pa.int64(), "hash": pa.int64()})
+_CHUNK = np.dtype([("high", "i8"), ("low", "i8"), ("id", "i8"), ("hash", "i8"), ("start", "i4"), ("end", "i4")])
 _CHUNKS = pa.schema(
     {
         "identity": _IDENTITY,
@@ -42,6 +39,7 @@ _CHUNKS = pa.schema(
         "seen": pa.bool_(),
     }
 )
+_CHUNKS_PER_BATCH = 65_536
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _CLEANED = pa.struct({"removed_bytes": pa.int64(), "removed_spans": _SPANS, "text": pa.string()})
 
@@ -60,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, reach: int = 16, min_bytes: int =
     texts = docs.select("doc_id", identity(docs).alias("identity"), "text")
     chunks = map_batches(texts.drop("doc_id"), partial(_chunk_batches, reach=reach), _CHUNKS)
     # Repeats that a task has recognised need not meet the others, so a common chunk is no hot key.
-    same_chunk = Window.partitionBy("digest_high", "digest_low", F.when(F.col("seen"), F.col("identity.id")))
+    same_chunk = Window.partitionBy("digest_high", "digest_low", F.when(F.col("seen"), F.xxhash64("identity")))
     later = F.rank().over(same_chunk.orderBy("identity", "start")) > 1
     repeats = chunks.withColumn("later", later).where(F.col("seen") | F.col("later"))
     spans = repeats.groupBy("identity").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
@@ -104,53 +102,47 @@ def chunk_bounds(text: bytes, reach: int) -> list[int]:
 def _chunk_batches(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
     """The chunks of all texts. `seen` marks those for which this task knows an earlier occurrence.
 
-    Chunks are compared within a few megabytes of text. The earliest place of a common one is held back until
-    another beats it or the task ends, so the task leaves only one unmarked, in whatever order its rows come.
+    Of every `_MOST_HELD` chunks, only the earliest of each digest stays unmarked, in whatever order the rows come and
+    however thinly a chunk is spread over them. That is what a partial aggregation would leave of it.
     """
-    held: dict[bytes, Place] = {}
+    held = []
     for texts in (batch[piece] for batch in batches for piece in text_pieces(batch["text"])):
-        chunks, common = _chunk_piece(texts, reach)
-        beaten = []
-        for digest, place in common.items():
-            held[digest], *later = sorted({place, held.get(digest, place)})
-            beaten += [(digest, loser) for loser in later]
-        yield pa.concat_batches([chunks, _placed_chunks(beaten, seen=True)])
-        if len(held) > _MOST_HELD:
-            yield _placed_chunks(held.items(), seen=False)
-            held = {}
-    yield _placed_chunks(held.items(), seen=False)
-
-
-def _chunk_piece(texts: pa.RecordBatch, reach: int) -> tuple[pa.RecordBatch, dict[bytes, Place]]:
-    """The chunks of `texts`, and apart from them the first occurrence of each common one."""
-    keys = (tuple(key.values()) for key in texts["identity"].to_pylist())
-    documents = sorted(dict(zip(keys, utf8_values(texts["text"]))).items())
+        held.append(_chunk_piece(texts, reach))
+        if sum(map(len, held)) > _MOST_HELD:
+            chunks, held = np.concatenate(held), []
+            yield from _marked(chunks)
+    yield from _marked(np.concatenate(held)) if held else ()
+
+
+def _chunk_piece(texts: pa.RecordBatch, reach: int) -> np.ndarray:
     starts, ends, digests, counts = [], [], [], []
-    for _, text in documents:
+    for text in utf8_values(texts["text"]):
         bounds = chunk_bounds(text, reach)
         starts += bounds[:-1]
         ends += bounds[1:]
         digests += [xxhash.xxh3_128_digest(text[start:end]) for start, end in pairwise(bounds)]
         counts.append(len(bounds) - 1)
-    first = np.fromiter(map({}.setdefault, digests, range(len(digests))), dtype=np.int64)
-    owner = np.arange(len(counts)).repeat(counts)
-    owners = pa.array([key for key, _ in documents], _IDENTITY).take(owner)
-    chunks = _chunk_batch(owners, starts, ends, digests, first != np.arange(len(first)))
-    leads = np.bincount(first, minlength=len(first)) >= _COMMON_COPIES
-    common = {digests[at]: (documents[owner[at]][0], starts[at], ends[at]) for at in np.flatnonzero(leads)}
-    return chunks.filter(~leads), common
-
-
-def _placed_chunks(chunks: Collection[tuple[bytes, Place]], seen: bool) -> pa.RecordBatch:
-    owners, starts, ends = ([place[field] for _, place in chunks] for field in range(3))
-    return _chunk_batch(owners, starts, ends, [digest for digest, _ in chunks], np.full(len(chunks), seen))
-
-
-def _chunk_batch(
-    owners: Sequence, starts: list[int], ends: list[int], digests: list[bytes], seen: np.ndarray
-) -> pa.RecordBatch:
-    high, low = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2).T
-    return pa.record_batch([owners, starts, ends, high, low, seen], schema=_CHUNKS)
+    owners = (field.to_numpy().repeat(counts) for field in texts["identity"].flatten())
+    halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2).T
+    return np.rec.fromarrays([*halves, *owners, starts, ends], dtype=_CHUNK)
+
+
+def _marked(chunks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The distinct `chunks` as rows. One that was `seen` needs no digest any more, and is shuffled without it."""
+    by_digest = np.argsort(chunks["high"])
+    tied = np.diff(chunks["high"][by_digest]) == 0
+    suspects = np.union1d(by_digest[:-1][tied], by_digest[1:][tied])
+    suspects = suspects[np.lexsort([chunks[name][suspects] for name in reversed(_CHUNK.names)])]
+    earlier, later = chunks[suspects[:-1]], chunks[suspects[1:]]
+    seen, of_repeated_row = np.zeros((2, len(chunks)), dtype=bool)
+    seen[suspects[1:]] = (earlier["high"] == later["high"]) & (earlier["low"] == later["low"])
+    of_repeated_row[suspects[1:]] = earlier == later
+    for first in range(0, len(chunks), _CHUNKS_PER_BATCH):
+        some = slice(first, first + _CHUNKS_PER_BATCH)
+        high, low, *owner, start, end = (chunks[name][some] for name in _CHUNK.names)
+        digest = (half * ~seen[some] for half in (high, low))
+        columns = [pa.StructArray.from_arrays(owner, fields=list(_IDENTITY)), start, end, *digest, seen[some]]
+        yield pa.record_batch(columns, schema=_CHUNKS).filter(~of_repeated_row[some])
 
 
 def _cut_out(texts: pa.Array, repeats: pa.Array, min_bytes: int, min_words: int) -> pa.Array:
