@@ -80,7 +80,8 @@ def write_shards(
     """Write the rows of `docs` by id to one Parquet folder `shard=N` for each shard of `assign_shards`.
 
     Rows find their way down the tree without a join and are shuffled once, to one task for each shard. A column
-    `shard` is replaced.
+    `shard` is replaced. Every row is written whole, with its nulls and as often as it is given. Null ids come last,
+    equal ids go by their text's hash, and an empty table leaves a folder without shards.
     """
     points = _points(docs, dimensions, F.struct(*(docs[f"`{name}`"] for name in docs.drop("shard").columns)))
     with scratch_scope(docs.sparkSession):

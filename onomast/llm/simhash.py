@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from onomast.llm.components import connected_components
 from onomast.llm.frames import identity, without
 from onomast.llm.tasks import map_batches, map_columns, utf8_values
-from onomast.operators.frames import shuffle_width
+from onomast.operators.frames import broadcast_if_small, shuffle_width
 from onomast.operators.joins import lookup
 from onomast.session import materialize, materialize_result
 
@@ -78,11 +78,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of `docs` for each group of `near_duplicate_groups`: its first, once."""
     groups = near_duplicate_groups(docs, similarity)
     counted = materialize(groups.groupBy("identity", "is_first").count().where("NOT is_first OR count > 1"))
-    kept = without(docs, counted.where(~F.col("is_first")))
-    if counted.where("is_first").isEmpty():
-        return kept
-    rows = kept.select(identity(kept).alias("identity"), F.struct("*").alias("row"))
-    return rows.groupBy("identity").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*")
+    alone, repeated = without(docs, counted), broadcast_if_small(counted.where("is_first"))
+    if repeated.isEmpty():
+        return alone
+    rows = docs.select(identity(docs).alias("identity"), F.struct("*").alias("row")).join(repeated, "identity", "semi")
+    once = rows.groupBy("identity").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return alone.union(once.select("row.*"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -56,7 +56,7 @@ def test_accuracies_are_recovered_without_labels():
     assert model.on_bad == pytest.approx(on_bad, abs=0.02)
 
 
-def test_an_unreliable_rule_rejects_nothing(spark):
+def test_an_unreliable_rule_rejects_nothing_and_quality_follows_bayes_rule(spark):
     clean = [prose(seed) for seed in range(80)]
     junk = ["### ".join(prose(seed).upper().split()) for seed in range(100, 120)]
     coin = quality.Rule("coin", "n_distinct_words % 2 = 0", "n_distinct_words % 2 = 1")
@@ -64,6 +64,14 @@ def test_an_unreliable_rule_rejects_nothing(spark):
     assert any(row.votes[-1] == quality.BAD for row in rows[:80])
     assert [row.kept for row in rows] == [True] * 80 + [False] * 20
 
+    model = quality.fit_votes(Counter(tuple(row.votes) for row in rows), len(quality.RULES) + 1)
+    for row in rows:
+        if_good, if_bad = model.good_share, 1 - model.good_share
+        for vote, on_good, on_bad in zip(row.votes, model.on_good, model.on_bad):
+            if_good *= {quality.GOOD: on_good, quality.ABSTAIN: 1, quality.BAD: 1 - on_good}[vote]
+            if_bad *= {quality.GOOD: 1 - on_bad, quality.ABSTAIN: 1, quality.BAD: on_bad}[vote]
+        assert row.quality == pytest.approx(if_good / (if_good + if_bad))
+
 
 def test_a_clean_corpus_is_kept_whole(spark):
     texts = [prose(seed, 20 + 7 * seed, language) for seed in range(40) for language in ("aa", "bb", "cc")]

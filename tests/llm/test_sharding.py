@@ -1,5 +1,7 @@
+import random
 import zlib
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
@@ -30,6 +32,27 @@ def test_a_grid_is_cut_along_the_wider_side_until_the_target_is_reached(spark):
     assert {row.doc_id: row.shard for row in rows} == {at: 2 * (at % 8 >= 4) + (at >= 32) for at in range(64)}
 
 
+def test_shards_are_the_leaves_of_a_plain_tree(spark):
+    draw = random.Random(8)
+    rows = [(at, "x" * draw.randrange(300), draw.gauss(0, 1), draw.expovariate(0.01)) for at in range(400)]
+
+    def width(points, axis):
+        return max(point[axis] for point in points) - min(point[axis] for point in points)
+
+    def leaves(points, first, count):
+        if count == 1:
+            return {point[0]: first for point in points}
+        axis = max((2, 3), key=lambda axis: width(points, axis) / width(rows, axis))
+        points, lower = sorted(points, key=lambda point: point[axis]), count // 2
+        sums = [0, *accumulate(len(point[1]) + 8 for point in points)]
+        cut = min(range(len(sums)), key=lambda at: (abs(sums[at] - sums[-1] * lower // count), -at))
+        return leaves(points[:cut], first, lower) | leaves(points[cut:], first + lower, count - lower)
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string, x double, y double")
+    found = sharding.assign_shards(docs, ("x", "y"), shards=7).select("doc_id", "shard")
+    assert dict(found.collect()) == leaves(rows, 0, 7)
+
+
 def test_the_median_is_by_bytes(spark):
     rows = sharding.assign_shards(documents(spark, ["xx"] * 4 + ["x" * 32]), ["doc_id"], shards=2).collect()
     assert [row.shard for row in sorted(rows)] == [0, 0, 0, 0, 1]
@@ -55,5 +78,13 @@ def test_odd_rows(odd_docs):
     assert set(by_shard(rows)) <= set(range(7))
 
 
-def test_no_rows(no_docs):
+def test_odd_rows_are_written_whole(spark, odd_docs, tmp_path):
+    sharding.write_shards(odd_docs, str(tmp_path / "shards"), shards=2)
+    written = spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text", "lang", "source", "size")
+    assert bag(written.collect()) == bag((*doc, "given") for doc in odd_documents())
+
+
+def test_no_rows(no_docs, tmp_path):
     assert sharding.assign_shards(no_docs).collect() == []
+    sharding.write_shards(no_docs, str(tmp_path / "shards"))
+    assert not list(tmp_path.glob("shards/shard=*"))
