@@ -3,16 +3,19 @@
 Every task builds suffix arrays over the words of its training documents, a shard of a few megabytes at a time,
 and binary-searches each of them for every suffix of every benchmark item. That gives the longest verbatim
 matches and where they lie. The corpus is never shuffled, and the benchmark is neither collected nor broadcast:
-tasks stream it in blocks from the shared folder, and keep a small one from shard to shard.
+tasks stream it in blocks from the shared folder, and keep a small one from shard to shard. Shards grow with the
+benchmark, up to 16 MB, so that searching one costs about as much as building it.
 
 Words are runs of digits, letters A to Z in either case, and characters beyond ASCII.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import chain
 from urllib.parse import unquote
 
 import numpy as np
@@ -33,9 +36,19 @@ _FOLD = bytes(value if value > 127 or chr(value).isalnum() else 32 for value in
 _ITEMS_PER_READ = 1024
 # A task keeps a benchmark of up to this many bytes in memory, where it takes about five times as many.
 _KEPT_BYTES = 16 * 1024 * 1024
-
-_MATCH = pa.struct({"start": pa.int64(), "words": pa.int64(), "item_id": pa.string()})
-_FINDINGS = pa.struct({"n_words": pa.int64(), "n_hit": pa.int64(), "matches": pa.list_(_MATCH)})
+_LARGEST_SHARD_BYTES = 16 * 1024 * 1024
+
+_SPAN = pa.struct({"start": pa.int64(), "words": pa.int64()})
+_COUNTS = pa.struct({"n_words": pa.int64(), "n_hit": pa.int64()})
+_FINDINGS = pa.struct(
+    [
+        *_COUNTS,
+        ("spans", pa.list_(_SPAN)),
+        ("item_ids", pa.list_(pa.string())),
+        ("longest_match", pa.int64()),
+        ("longest_start", pa.int64()),
+    ]
+)
 _LONGEST = pa.schema(
     {"item_id": pa.string(), "item_start": pa.int64(), "words": pa.int64(), "doc_id": pa.int64(), "start": pa.int64()}
 )
@@ -45,40 +58,48 @@ _LONGEST = pa.schema(
 class Overlap:
     """When a document is contaminated: `percent` of its words or more lie in windows of a benchmark item.
 
-    A window is `window` consecutive words; an item of fewer, but not none, is one window.
+    A window is `window` consecutive words; an item of fewer, but not none, is one window. `shard_bytes` follows the
+    benchmark's size unless it is given, and has no effect on the result.
     """
 
     window: int = 13
     percent: int = 5
-    shard_bytes: int = PIECE_BYTES
+    shard_bytes: int | None = None
 
     def exceeded(self, findings: Column) -> Column:
         return (findings["n_hit"] > 0) & (100 * findings["n_hit"] >= self.percent * findings["n_words"])
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Per row: `doc_id`, `n_words`, `n_hit` (words inside a window), `matches` and `contaminated`.
+    """Per row: `doc_id`, `n_words`, `n_hit` (words inside a window), what was found, and `contaminated`.
+
+    `spans` are the runs of hit words, each with its `start` from 0 and its `words`, and `item_ids` the sorted ids,
+    as strings, of the items whose windows occur. `longest_match` counts the most consecutive words that the text
+    shares with any item, be they fewer than a window, and `longest_start` is where the first such run begins, if any.
 
-    A match is a run of consecutive windows of one item: the `start` word from 0, its `words` and the `item_id`
-    as a string. `benchmark` has `item_id` and `text`; a null id is the empty string, and rows with one id are one
-    item. Null and empty texts have no words and long ones are read whole. Each row is judged by itself, also where
-    rows repeat or ids are null. With an empty benchmark nothing is contaminated; no documents give no rows.
+    `benchmark` has `item_id` and `text`; a null id is the empty string, and rows with one id are one item. Null and
+    empty texts have no words and long ones are read whole. Each row is judged by itself, also where rows repeat or
+    ids are null. With an empty benchmark nothing is contaminated; no documents give no rows.
     """
-    found = docs.select("doc_id", _findings(docs, benchmark, overlap).alias("found"))
+    search = partial(_search_texts, items=_Items(benchmark, overlap.shard_bytes), window=overlap.window)
+    found = docs.select("doc_id", map_columns(search, _FINDINGS, docs["text"]).alias("found"))
     return found.select("doc_id", "found.*", overlap.exceeded(F.col("found")).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The rows of `docs` that `find_contamination` does not call contaminated."""
-    return docs.where(~overlap.exceeded(_findings(docs, benchmark, overlap)))
+    """The rows of `docs` that `find_contamination` does not call contaminated. Only hit words are counted for that."""
+    count = partial(_count_hits, items=_Items(benchmark, overlap.shard_bytes), window=overlap.window)
+    return docs.where(~overlap.exceeded(map_columns(count, _COUNTS, docs["text"])))
 
 
 def longest_matches(
-    docs: DataFrame, benchmark: DataFrame, min_words: int = 1, shard_bytes: int = PIECE_BYTES
+    docs: DataFrame, benchmark: DataFrame, min_words: int = 1, shard_bytes: int | None = None
 ) -> DataFrame:
     """For each suffix of an item (`item_id`, `item_start`), its longest verbatim match in the whole corpus.
 
-    That is its number of `words`, if `min_words` or more, and one place where it occurs: `doc_id` and `start`.
+    That is its number of `words`, if `min_words` or more, and one place where it occurs: `doc_id`, which may be null,
+    and `start`. Of equally long matches any one is given, and rows that share an item id compete with each other.
+    Null and empty texts match nothing, repeated rows change nothing, and an empty table gives an empty result.
     """
     search = partial(_longest_batches, items=_Items(benchmark, shard_bytes), min_words=max(min_words, 1))
     by_shard = map_batches(docs.select(F.col("doc_id").cast("long"), "text"), search, _LONGEST)
@@ -86,11 +107,6 @@ def longest_matches(
     return best.select("item_id", "item_start", "best.*")
 
 
-def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Column:
-    search = partial(_search_texts, items=_Items(benchmark, overlap.shard_bytes), overlap=overlap)
-    return map_columns(search, _FINDINGS, docs["text"])
-
-
 class _Words:
     """The words of some texts in one row. Each text has one more place after its last word, for a terminator."""
 
@@ -126,38 +142,61 @@ class _Shard:
 
 
 class _Search:
-    """Every suffix of a block of items, with the length and place of its longest match in a shard."""
+    """Every suffix of a block of items whose first word a shard has, `inserted` among the shard's suffixes."""
 
     def __init__(self, shard: _Shard, item_ids: pa.Array, items: _Words):
-        self.index, self.item_ids, self.items = shard.index, item_ids, items
-        known = pc.index_in(self.items.vocabulary, shard.words.vocabulary).fill_null(-1).to_numpy()
-        self.query = self.items.symbols(known[self.items.codes], -1)
-        to_end = self.items.starts[self.items.text_of_word + 1] - 1 - self.items.places
-        self.longest, self.found_at = self.index.longest(self.query, self.items.places, to_end)
-
-    def runs(self, window: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-        """For each item of which a window occurs: its id, and where each run of its windows begins and ends."""
-        widths = np.minimum(self.items.counts, window)
-        long_enough = self.longest >= widths[self.items.text_of_word]
-        owners = self.items.text_of_word[long_enough]
-        lows, highs = self.index.ranges(self.query, self.items.places[long_enough], widths[owners])
-        items, firsts = np.unique(owners, return_index=True)
-        for item, low, high in zip(items, np.split(lows, firsts[1:]), np.split(highs, firsts[1:])):
-            places = np.sort(np.concatenate([self.index.order[first:end] for first, end in set(zip(low, high))]))
-            gaps = np.diff(places) > 1
-            ends = places[np.append(gaps, True)] + widths[item]
-            yield self.item_ids[item].as_py(), places[np.append(True, gaps)], ends
+        self.shard, self.item_ids, self.items = shard, item_ids, items
+        known = pc.index_in(items.vocabulary, shard.words.vocabulary).fill_null(-1).to_numpy()[items.codes]
+        self.owners, self.starts = items.text_of_word[known >= 0], items.places[known >= 0]
+        self.query, self.lengths = items.symbols(known, -1), items.starts[self.owners + 1] - 1 - self.starts
+        self.inserted = shard.index.insert(self.query, self.starts, self.lengths)
+
+    def agreement(self) -> np.ndarray:
+        """For each place in the shard, how many words from there on stand in some item."""
+        return self.shard.index.agreement(self.query, self.starts, self.lengths, self.inserted)
+
+
+class _Windows:
+    """The windows of a search that occur, each as a range of the suffix array. Equal windows have equal ranges."""
+
+    def __init__(self, search: _Search, window: int):
+        widths = np.minimum(search.items.counts, window)[search.owners]
+        occurs = search.inserted.longest >= widths
+        self.search, self.owners, self.widths = search, search.owners[occurs], widths[occurs]
+        self.lows, self.highs = search.shard.index.ranges(search.query, search.starts[occurs], self.widths)
+
+    def hit(self) -> np.ndarray:
+        """Marks the places of the shard that lie in a window. The cost does not grow with how often each occurs."""
+        order = self.search.shard.index.order
+        places, ends = np.arange(len(order)), np.zeros(len(order), dtype=np.int64)
+        for width in np.unique(self.widths):
+            highs = np.zeros(len(order), dtype=np.int64)
+            highs[self.lows[self.widths == width]] = self.highs[self.widths == width]
+            begun = order[np.maximum.accumulate(highs) > places]
+            ends[begun] = begun + width
+        return np.maximum.accumulate(ends) > places
+
+    def quoted(self) -> Iterable[tuple[tuple[int, ...], set[str]]]:
+        """Texts of the shard, and the ids of the items that have a window which just those texts have."""
+        shard, by_range, by_texts = self.search.shard, defaultdict(set), defaultdict(set)
+        item_ids = self.search.item_ids.take(self.owners).to_pylist()
+        for low, high, item_id in zip(self.lows.tolist(), self.highs.tolist(), item_ids):
+            by_range[low, high].add(item_id)
+        for (low, high), owners in by_range.items():
+            texts, _ = shard.words.locate(shard.index.order[low:high])
+            by_texts[tuple(np.unique(texts).tolist())] |= owners
+        return by_texts.items()
 
 
 class _Items:
     """A benchmark in the shared folder, read in blocks as large as a shard. Only its paths are sent to tasks."""
 
-    def __init__(self, benchmark: DataFrame, block_bytes: int):
+    def __init__(self, benchmark: DataFrame, shard_bytes: int | None):
         items = benchmark.select(or_empty(F.col("item_id").cast("string")).alias("item_id"), "text")
         stored = materialize(items.where(F.col("text").isNotNull()).distinct())
         size = stored.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()[0] or 0
-        self.files, self.block_bytes = sorted(map(unquote, stored.inputFiles())), block_bytes
-        self.small = size <= _KEPT_BYTES
+        self.files, self.small = sorted(map(unquote, stored.inputFiles())), size <= _KEPT_BYTES
+        self.shard_bytes = shard_bytes or min(max(size, PIECE_BYTES), _LARGEST_SHARD_BYTES)
 
     def search(self, shard: _Shard) -> Iterator[_Search]:
         return (_Search(shard, *block) for block in (self._kept if self.small else self._read()))
@@ -167,38 +206,74 @@ class _Items:
         return list(self._read())
 
     def _read(self) -> Iterator[tuple[pa.Array, _Words]]:
+        held, size = [], 0
+        for items in chain(self._stored_pieces(), [None]):
+            if held and (items is None or size + items.nbytes > self.shard_bytes):
+                block, held, size = pa.concat_batches(held), [], 0
+                yield block["item_id"], _Words(block["text"])
+            if items is not None:
+                held, size = [*held, items], size + items.nbytes
+
+    def _stored_pieces(self) -> Iterator[pa.RecordBatch]:
         for uri in self.files:
             system, path = open_location(uri)
             with pq.ParquetFile(path, filesystem=system) as file:
                 for items in file.iter_batches(_ITEMS_PER_READ, use_threads=False):
-                    for block in text_pieces(items["text"], self.block_bytes):
-                        yield items["item_id"][block], _Words(items["text"][block])
+                    yield from (items[piece] for piece in text_pieces(items["text"], self.shard_bytes))
 
 
-def _search_texts(texts: pa.Array, items: _Items, overlap: Overlap) -> pa.Array:
-    results = [pa.array([], _FINDINGS)]
-    for piece in text_pieces(texts, overlap.shard_bytes):
-        shard = _Shard(texts[piece])
+def _count_hits(texts: pa.Array, items: _Items, window: int) -> pa.Array:
+    results = [pa.array([], _COUNTS)]
+    for shard in (_Shard(texts[piece]) for piece in text_pieces(texts, items.shard_bytes)):
         hit = np.zeros(shard.words.starts[-1], dtype=bool)
-        matches = [set() for _ in shard.words.counts]
         for search in items.search(shard):
-            for item_id, begins, ends in search.runs(overlap.window):
-                for begin, end, text, start in zip(begins, ends, *shard.words.locate(begins)):
-                    hit[begin:end] = True
-                    matches[text].add((start, end - begin, item_id))
-        hits = np.add.reduceat(hit, shard.words.starts[:-1], dtype=np.int64)
-        results.append(pa.array(list(zip(shard.words.counts, hits, map(sorted, matches))), _FINDINGS))
+            hit |= _Windows(search, window).hit()
+        results.append(pa.StructArray.from_arrays(_counts(shard.words, hit), fields=list(_COUNTS)))
     return pa.concat_arrays(results)
 
 
+def _search_texts(texts: pa.Array, items: _Items, window: int) -> pa.Array:
+    results = [pa.array([], _FINDINGS)]
+    for shard in (_Shard(texts[piece]) for piece in text_pieces(texts, items.shard_bytes)):
+        words, named = shard.words, [set() for _ in shard.words.counts]
+        hit, agreement = np.zeros(words.starts[-1], dtype=bool), np.zeros(words.starts[-1], dtype=np.int64)
+        for search in items.search(shard):
+            windows = _Windows(search, window)
+            hit, agreement = hit | windows.hit(), np.maximum(agreement, search.agreement())
+            for quoting, item_ids in windows.quoted():
+                for text in quoting:
+                    named[text] |= item_ids
+        item_ids = pa.array(map(sorted, named), _FINDINGS.field("item_ids").type)
+        columns = [*_counts(words, hit), _spans(words, hit), item_ids, *_longest(words, agreement)]
+        results.append(pa.StructArray.from_arrays(columns, fields=list(_FINDINGS)))
+    return pa.concat_arrays(results)
+
+
+def _counts(words: _Words, hit: np.ndarray) -> list[np.ndarray]:
+    return [words.counts, np.add.reduceat(hit, words.starts[:-1], dtype=np.int64)]
+
+
+def _spans(words: _Words, hit: np.ndarray) -> pa.ListArray:
+    begins, ends = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).T
+    spans = pa.StructArray.from_arrays([words.locate(begins)[1], ends - begins], fields=list(_SPAN))
+    return pa.ListArray.from_arrays(np.searchsorted(begins, words.starts).astype(np.int32), spans)
+
+
+def _longest(words: _Words, agreement: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    firsts = words.starts[:-1]
+    longest = np.maximum.reduceat(agreement, firsts)
+    reached = np.flatnonzero(agreement == longest.repeat(words.counts + 1))
+    return longest, pa.array(reached[np.searchsorted(reached, firsts)] - firsts, mask=longest == 0)
+
+
 def _longest_batches(batches: Iterator[pa.RecordBatch], items: _Items, min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in text_pieces(batch["text"], items.block_bytes):
+        for piece in text_pieces(batch["text"], items.shard_bytes):
             shard = _Shard(batch["text"][piece])
             for search in items.search(shard):
-                found = search.longest >= min_words
-                item, item_start = search.items.locate(search.items.places[found])
-                text, start = shard.words.locate(search.found_at[found])
+                found = search.inserted.longest >= min_words
+                item, item_start = search.items.locate(search.starts[found])
+                text, start = shard.words.locate(shard.index.found_at(search.inserted)[found])
                 doc_ids = batch["doc_id"][piece].take(text)
-                columns = [search.item_ids.take(item), item_start, search.longest[found], doc_ids, start]
+                columns = [search.item_ids.take(item), item_start, search.inserted.longest[found], doc_ids, start]
                 yield pa.record_batch(columns, schema=_LONGEST)

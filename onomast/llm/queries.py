@@ -77,24 +77,26 @@ def conversation_digests(turns: DataFrame, tokenizer_dir: str | None = None) ->
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is benchmark text, from which items, and whether that is too much."""
+    """How much of each document is benchmark text, from which items, whether that is too much, and its longest match."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
-    items = F.sort_array(F.array_distinct("matches.item_id"))
     return decontamination.find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
-        F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        F.coalesce(F.array_max("matches.words"), F.lit(0)).alias("longest_match"),
+        "longest_match",
+        "longest_start",
     )
 
 
-def token_digests(docs: DataFrame, out: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    docs: DataFrame, out: str | None = None, tokenizer_dir: str | None = None, keep_order: bool = False
+) -> DataFrame:
     """Write `docs` as token files, by default to shared scratch space, and digest each document as it is read back."""
     folder = out or scratch_path(docs.sparkSession, "tokens")
-    write_token_files(docs, folder, tokenizer_file(CORPUS_TOKENIZER, tokenizer_dir), TOKEN_LAYOUT)
+    write_token_files(docs, folder, tokenizer_file(CORPUS_TOKENIZER, tokenizer_dir), TOKEN_LAYOUT, keep_order)
     stored = read_token_documents(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

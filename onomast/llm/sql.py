@@ -6,7 +6,7 @@ WITH texts AS (
     UNION ALL
     SELECT true, item_id, text FROM benchmark
 ), worded AS (
-    SELECT is_item, id, regexp_extract_all(
+    SELECT is_item, id, row_number() OVER () AS row_no, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
@@ -25,16 +25,23 @@ WITH texts AS (
     SELECT id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
     FROM (SELECT id, item_id, unnest(range(start, start + width)) AS word FROM hits)
     GROUP BY id
-), matches AS (
-    SELECT id, count(*) + width - 1 AS words
-    FROM (SELECT *, start - row_number() OVER (PARTITION BY id, item_id, width ORDER BY start) AS island FROM hits)
-    GROUP BY id, item_id, width, island
+), placed AS (
+    SELECT is_item, id, row_no, unnest(range(len(words))) AS place, unnest(words) AS word FROM worded
+), diagonals AS (
+    SELECT doc.id, doc.place, item.row_no, doc.place - item.place AS shift,
+        doc.place - row_number() OVER (PARTITION BY doc.id, item.row_no, shift ORDER BY doc.place) AS island
+    FROM placed doc JOIN placed item ON doc.word = item.word AND item.is_item AND NOT doc.is_item
+), longest AS (
+    SELECT DISTINCT ON (id) id, count(*) AS longest_match, min(place) AS longest_start
+    FROM diagonals
+    GROUP BY id, row_no, shift, island
+    ORDER BY longest_match DESC, longest_start
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
     sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
     coalesce(20 * n_hit >= len(words), false) AS contaminated,
-    (SELECT coalesce(max(matches.words), 0) FROM matches WHERE matches.id = worded.id) AS longest_match
-FROM worded LEFT JOIN covered USING (id)
+    coalesce(longest_match, 0) AS longest_match, longest_start
+FROM worded LEFT JOIN covered USING (id) LEFT JOIN longest USING (id)
 WHERE NOT is_item
 """
 

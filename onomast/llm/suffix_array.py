@@ -2,36 +2,81 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 _SYMBOLS_PER_STEP = 1 << 20
 
 
+class Insertions(NamedTuple):
+    """For each pattern, the `place` in `order` where it belongs, and its agreement with the suffixes around that."""
+
+    place: np.ndarray
+    below: np.ndarray
+    above: np.ndarray
+
+    @property
+    def longest(self) -> np.ndarray:
+        """The length of each pattern's longest beginning that occurs."""
+        return np.maximum(self.below, self.above)
+
+
 class SuffixArray:
     """`order` holds the positions of `symbols` sorted by the suffixes that start there.
 
-    Symbols are whole numbers from 0, and the last one must occur only once. Patterns are given as `lengths`
-    symbols of one array `query` from each of `starts`; they may hold any number but that last symbol.
+    Symbols are whole numbers from 0, and the last one must be the largest and occur only once. Patterns are given
+    as `lengths` symbols of one array `query` from each of `starts`; they may hold -1 and all smaller symbols.
     """
 
     def __init__(self, symbols: np.ndarray):
         self.symbols = symbols
         self.order = _sort_suffixes(symbols)
+        self._openings = self._opening(symbols[self.order], symbols.take(self.order + 1, mode="clip"))
 
-    def longest(self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each pattern, the length of its longest beginning that occurs, and one position where it does."""
+    def insert(self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Insertions:
+        """Search for all patterns."""
         place = self._bisect(query, starts, lengths, past_equal=False)
-        neighbours = [self.order.take(place + side, mode="clip") for side in (-1, 0)]
-        below, above = (self._shared(query, starts, lengths, positions) for positions in neighbours)
-        return np.maximum(below, above), np.where(below > above, *neighbours)
+        around = (self._shared(query, starts, lengths, self.order.take(place + side, mode="clip")) for side in (-1, 0))
+        return Insertions(place, *around)
+
+    def found_at(self, inserted: Insertions) -> np.ndarray:
+        """For each pattern, one position where its longest beginning occurs."""
+        return self.order.take(inserted.place - (inserted.below > inserted.above), mode="clip")
+
+    def agreement(self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray, inserted: Insertions) -> np.ndarray:
+        """For each position, how far its suffix agrees with any pattern: with the nearest one before or after it."""
+        size, longest = len(self.order), np.zeros(len(self.order), dtype=np.int64)
+        sides = (self.order, inserted.place, inserted.above), (self.order[::-1], size - inserted.place, inserted.below)
+        for order, place, agreed in sides:
+            # Of the patterns at one place, that which agrees most with the next suffix does so with all later ones.
+            best = np.zeros(size + 1, dtype=np.int64)
+            np.maximum.at(best, place, agreed)
+            leading = np.flatnonzero((agreed == best[place]) & (agreed > 0))
+            pattern = np.full(size + 1, -1)
+            pattern[place[leading]] = leading
+            nearest = pattern[np.maximum.accumulate(np.where(pattern >= 0, np.arange(size + 1), 0))[:size]]
+            positions, nearest = order[nearest >= 0], nearest[nearest >= 0]
+            shared = self._shared(query, starts[nearest], lengths[nearest], positions)
+            longest[positions] = np.maximum(longest[positions], shared)
+        return longest
 
     def ranges(self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each pattern, the beginning and end of the part of `order` that lists its occurrences."""
         first = self._bisect(query, starts, lengths, past_equal=False)
         return first, self._bisect(query, starts, lengths, past_equal=True)
 
+    def _opening(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Two symbols as one number that sorts as they do."""
+        return first.astype(np.int64) * (int(self.symbols[-1]) + 2) + second
+
     def _bisect(self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray, past_equal: bool) -> np.ndarray:
-        low, high = np.zeros(len(starts), dtype=np.int64), np.full(len(starts), len(self.order))
+        """Most patterns open with two symbols that never follow each other here, and are settled by those alone."""
+        first, second = query[starts], query.take(starts + 1, mode="clip")
+        least, most = (self._opening(first, np.where(lengths > 1, second, end)) for end in (-1, self.symbols[-1]))
+        low = self._openings.searchsorted(least)
+        high, occurs = low.copy(), self._openings[low] <= most
+        high[occurs] = self._openings.searchsorted(most[occurs], side="right")
         while (active := np.flatnonzero(low < high)).size:
             middle = (low[active] + high[active]) // 2
             start, length, position = starts[active], lengths[active], self.order[middle]

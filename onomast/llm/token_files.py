@@ -1,6 +1,6 @@
 """Token ids as Arrow stream files of equal-length sequences, ready for a training loop.
 
-Documents follow each other in the order of their ids, each closed by an end id, and are cut into sequences
+Documents follow each other, by id or as they are stored, each closed by an end id, and are cut into sequences
 without gaps. A file has these columns:
 
     input_ids        fixed-size list of uint16, or of uint32 for a larger vocabulary
@@ -15,16 +15,19 @@ So a lost executor can leave a stray file, but no sequence is missing or doubled
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onomast.folders import Folder, open_location
@@ -34,55 +37,95 @@ from onomast.llm.tokenizing import load_tokenizer, text_encoder
 from onomast.operators.frames import shuffle_width
 
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "n_tokens": pa.int64()})
-_INDEX = pa.schema({"part": pa.int32(), "file": pa.string(), "n_sequences": pa.int64(), "n_tokens": pa.int64()})
+_INDEX = pa.schema(
+    {
+        "place": pa.struct({"origin": pa.string(), "task": pa.int32(), "number": pa.int32()}),
+        "file": pa.string(),
+        "n_sequences": pa.int64(),
+        "n_tokens": pa.int64(),
+        "batch_offsets": pa.list_(pa.int64()),
+    }
+)
 _READ_BACK = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The id that closes a document and pads a last sequence, and the sizes of sequences and batches."""
+    """The id that closes a document and pads a last sequence, and the sizes of sequences, batches and files.
+
+    A file ends with the document that brings it to `file_tokens`, or with the rows of its task.
+    """
 
     end_id: int
     sequence_length: int = 2048
     batch_sequences: int = 512
+    file_tokens: int = 128 * 1024 * 1024
 
 
 class TokenFile:
-    """Random access to one file. On a mounted disk, only the pages that are asked for are read."""
+    """Random access to one file, a batch at a time. On a mounted disk, only the pages that are asked for are read.
+
+    `batch_offsets` are those of the index. Without them the file is walked through once to find them.
+    """
 
-    def __init__(self, uri: str):
-        self._batches = list(_read_batches(uri))
+    def __init__(self, uri: str, batch_offsets: Sequence[int] | None = None):
+        system, path = open_location(uri)
+        self._source = system.open_input_file(path)
+        stream = pa.ipc.open_stream(self._source)
+        self._schema = stream.schema
+        self._offsets = batch_offsets or [self._source.tell(), *(self._source.tell() for _ in stream)][:-1]
+        self._last: tuple[int, pa.RecordBatch | None] = (-1, None)
+        self._batch_sequences = len(self._batch(0))
 
     def __len__(self) -> int:
-        return sum(map(len, self._batches))
+        return self._batch_sequences * (len(self._offsets) - 1) + len(self._batch(len(self._offsets) - 1))
 
     def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """The ids and the mask of a sequence, counted from 0, as views of the file's bytes."""
         if number < 0:
             raise IndexError(number)
-        batch, row = divmod(number, len(self._batches[0]))
-        sequences = self._batches[batch]
+        batch, row = divmod(number, self._batch_sequences)
+        sequences = self._batch(batch)
         return sequences["input_ids"][row].values.to_numpy(), sequences["attention_mask"][row].values
 
+    def _batch(self, number: int) -> pa.RecordBatch:
+        if self._last[0] != number:
+            self._source.seek(self._offsets[number])
+            self._last = number, pa.ipc.read_record_batch(pa.ipc.read_message(self._source), self._schema)
+        return self._last[1]
+
+
+class _Encoded(NamedTuple):
+    """The ids of some consecutive documents, and the origin and number of the file that they go to."""
+
+    file: tuple[str, int]
+    ids: np.ndarray
+    documents: pa.StructArray
+
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, layout: Layout) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str, layout: Layout, keep_order: bool = False
+) -> DataFrame:
     """Encode every text into a new `folder`, and return its index: one row per file, in the order of `part`.
 
-    The index has the `file`'s name, its `n_sequences` and `n_tokens`, and `start`, the ids in the files before it.
-    Padding is not counted. A null or empty text is the end id alone, and a long one spans as many sequences as it
-    needs. Every row is written, repeated ones too; null ids come last, and equal ids go by their text's hash.
-    An empty table gives an empty index. Executors get the tokenizer from the file at `tokenizer_path` here.
+    The index has the `file`'s name, its `n_sequences`, `n_tokens` and `batch_offsets`, and `start`, the ids in the
+    files before it. Padding is not counted. A null or empty text is the end id alone, and a long one spans as many
+    sequences as it needs. Every row is written, repeated ones too, and an empty table gives an empty index.
+
+    Rows go by id, with null last and equal ids by their text's hash. With `keep_order` nothing is shuffled: the
+    rows of each file or partition that `docs` come from stay as they are, in token files of their own.
+    Executors get the tokenizer from the file at `tokenizer_path` here.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
     if target.has("index"):
         raise FileExistsError(f"{target.uri} already holds token files")
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"), F.lit("").alias("origin"))
     write = partial(_write_part, folder=target.uri, definition=definition, layout=layout)
-    files = map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), write, _INDEX)
-    files.withColumn("start", earlier_sum("n_tokens", [], ["part"])).write.parquet(f"{target.uri}/index")
+    files = map_batches(_with_origin(texts) if keep_order else _by_id(texts), write, _INDEX)
+    part, start = F.row_number().over(Window.orderBy("place")) - 1, earlier_sum("n_tokens", [], ["place"])
+    files.select(part.alias("part"), *_INDEX.names[1:], start.alias("start")).write.parquet(f"{target.uri}/index")
     return spark.read.parquet(f"{target.uri}/index")
 
 
@@ -94,43 +137,66 @@ def read_token_documents(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(files, partial(_read_parts, folder=uri), _READ_BACK)
 
 
+def _by_id(texts: DataFrame) -> DataFrame:
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    return texts.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _with_origin(texts: DataFrame) -> DataFrame:
+    """Name the split of a file that each row is read from. Spark cannot tell for joined rows, which need none."""
+    try:
+        return texts.withColumn("origin", F.format_string("%s %020d", F.input_file_name(), F.input_file_block_start()))
+    except AnalysisException:
+        return texts
+
+
 def _write_part(
     batches: Iterator[pa.RecordBatch], folder: str, definition: Broadcast, layout: Layout
 ) -> Iterator[pa.RecordBatch]:
-    packed = _pack(_encode(batches, definition, layout.end_id), layout)
-    if (first := next(packed, None)) is None:
-        return
-    part = TaskContext.get().partitionId()
-    name = f"tokens-{part:06d}-{uuid.uuid4().hex}.arrows"
-    system, path = open_location(folder)
-    system.create_dir(path)
-    n_sequences = n_tokens = 0
-    with system.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_stream(sink, first.schema) as writer:
-        for batch in chain([first], packed):
-            writer.write_batch(batch)
-            n_sequences += len(batch)
-            n_tokens += batch["attention_mask"].values.true_count
-    yield pa.record_batch([[part], [name], [n_sequences], [n_tokens]], schema=_INDEX)
-
-
-def _encode(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int
-) -> Iterator[tuple[np.ndarray, pa.StructArray]]:
-    """The ids of a few megabytes of documents at a time, with those documents."""
+    task, (system, path) = TaskContext.get().partitionId(), open_location(folder)
+    for (origin, number), encoded in groupby(_encode(batches, definition, layout), key=lambda some: some.file):
+        packed = _pack(encoded, layout)
+        first, name = next(packed), f"tokens-{task:06d}-{uuid.uuid4().hex}.arrows"
+        n_sequences, n_tokens, offsets = 0, 0, [first.schema.serialize().size]
+        system.create_dir(path)
+        with system.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_stream(sink, first.schema) as writer:
+            for batch in chain([first], packed):
+                writer.write_batch(batch)
+                n_sequences += len(batch)
+                n_tokens += batch["attention_mask"].values.true_count
+                offsets.append(sink.tell())
+        listed = ((origin, task, number), name, n_sequences, n_tokens, offsets[:-1])
+        yield pa.record_batch([[value] for value in listed], schema=_INDEX)
+
+
+def _encode(batches: Iterator[pa.RecordBatch], definition: Broadcast, layout: Layout) -> Iterator[_Encoded]:
+    """A few megabytes of documents at a time, cut where the origin changes or a file is full."""
+    origin, number, room = None, 0, 0
+    for texts in _pieces_by_origin(batches):
+        n_ids = max(load_tokenizer(definition.value).get_vocab_size(), layout.end_id + 1)
+        ids, counts = text_encoder(definition.value).encode(texts["text"])
+        ids = np.insert(ids.astype(np.uint16 if n_ids <= 1 << 16 else np.uint32), np.cumsum(counts), layout.end_id)
+        documents = pa.StructArray.from_arrays([texts["doc_id"], counts + 1], fields=list(_DOCUMENT))
+        bounds, first = offsets_of(counts + 1), 0
+        while first < len(texts):
+            if room <= 0 or origin != texts["origin"][0].as_py():
+                origin, number, room = texts["origin"][0].as_py(), number + 1, layout.file_tokens
+            end = min(np.searchsorted(bounds, bounds[first] + room), len(texts))
+            yield _Encoded((origin, number), ids[bounds[first] : bounds[end]], documents[first:end])
+            room, first = room - (bounds[end] - bounds[first]), end
+
+
+def _pieces_by_origin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        n_ids = max(load_tokenizer(definition.value).get_vocab_size(), end_id + 1)
-        id_type = np.uint16 if n_ids <= 1 << 16 else np.uint32
-        for piece in text_pieces(batch["text"]):
-            ids, counts = text_encoder(definition.value).encode(batch["text"][piece])
-            documents = pa.StructArray.from_arrays([batch["doc_id"][piece], counts + 1], fields=list(_DOCUMENT))
-            yield np.insert(ids.astype(id_type), np.cumsum(counts), end_id), documents
+        for start, end in pairwise([0, *pc.run_end_encode(batch["origin"]).run_ends.to_pylist()]):
+            yield from (batch[start:end][piece] for piece in text_pieces(batch["text"][start:end]))
 
 
-def _pack(encoded: Iterable[tuple[np.ndarray, pa.StructArray]], layout: Layout) -> Iterator[pa.RecordBatch]:
+def _pack(encoded: Iterable[_Encoded], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Full batches of sequences, and then the rest. `ends` are the places after each waiting document's last id."""
     size = layout.sequence_length * layout.batch_sequences
     ids, documents, ends = np.empty(0, np.uint16), pa.array([], _DOCUMENT), np.empty(0, np.int64)
-    for more_ids, more_documents in encoded:
+    for _, more_ids, more_documents in encoded:
         ends = np.append(ends, len(ids) + np.cumsum(more_documents.field("n_tokens").to_numpy()))
         ids, documents = np.append(ids, more_ids), pa.concat_arrays([documents, more_documents])
         while len(ids) >= size:

@@ -77,9 +77,24 @@ def contamination(docs, items, window=13):
     return results
 
 
+def longest_matches(docs, items):
+    """Each document's id, the most consecutive words that it shares with an item, and where they first begin."""
+    worded, runs = [plain_words(text) for _, text in items], {}
+    for doc_id, text in docs:
+        found, longest, start = plain_words(text), 0, None
+        for at in range(len(found)):
+            while at + (length := longest + 1) <= len(found):
+                if length not in runs:
+                    runs[length] = {tuple(item[i : i + length]) for item in worded for i in range(len(item))}
+                if tuple(found[at : at + length]) not in runs[length]:
+                    break
+                longest, start = length, at
+        yield doc_id, longest, start
+
+
 def token_digests(docs, tokenizer):
     start, results = 0, []
-    for doc_id, text in sorted(docs, key=lambda doc: nulls_last(doc[0])):
+    for doc_id, text in docs:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         results.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)

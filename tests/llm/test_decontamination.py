@@ -17,7 +17,7 @@ ITEMS = "item_id long, text string"
 
 def findings(docs, benchmark, *overlap):
     rows = decontamination.find_contamination(docs, benchmark, *overlap).collect()
-    return bag((*row[:3], sorted({match.item_id for match in row.matches}), row.contaminated) for row in rows)
+    return bag((*row[:3], row.item_ids, row.contaminated) for row in rows)
 
 
 def shared(a, b):
@@ -31,7 +31,11 @@ def test_suffix_array_equals_sorting_and_scanning(symbols, pattern):
     index, starts = SuffixArray(np.array(symbols)), np.arange(len(pattern))
     assert index.order.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
     search = np.array(pattern), starts, len(pattern) - starts
-    for start, longest, place, low, high in zip(starts, *index.longest(*search), *index.ranges(*search)):
+    inserted = index.insert(*search)
+    agreements = [max(shared(pattern[start:], symbols[at:]) for start in starts) for at in range(len(symbols))]
+    assert index.agreement(*search, inserted).tolist() == agreements
+    found = zip(starts, inserted.longest, index.found_at(inserted), *index.ranges(*search))
+    for start, longest, place, low, high in found:
         lengths = [shared(pattern[start:], symbols[at:]) for at in range(len(symbols))]
         assert longest == max(lengths) == lengths[place]
         assert sorted(index.order[low:high]) == [at for at, n in enumerate(lengths) if n == len(pattern) - start]
@@ -45,7 +49,9 @@ def test_sample_equals_brute_force(spark, sample_dir, sample_docs):
         for doc_id, n_words, n_hit, named, contaminated in searched
     ]
     assert any(row[-1] for row in expected)
-    assert bag(queries.benchmark_contamination(spark, sample_dir).drop("longest_match").collect()) == bag(expected)
+    longest = brute_force.longest_matches([doc[:2] for doc in sample_docs], items)
+    whole = [(*row, *match[1:]) for row, match in zip(expected, longest)]
+    assert bag(queries.benchmark_contamination(spark, sample_dir).collect()) == bag(whole)
 
 
 def test_tiny_shards_of_repetitive_text_equal_brute_force(spark):
@@ -56,8 +62,25 @@ def test_tiny_shards_of_repetitive_text_equal_brute_force(spark):
 
     texts, items = [text(60) for _ in range(60)], [(number % 17, text(12)) for number in range(20)]
     overlap = decontamination.Overlap(window=5, shard_bytes=200)
-    found = findings(documents(spark, texts), spark.createDataFrame(items, ITEMS), overlap)
-    assert found == bag(brute_force.contamination(enumerate(texts), items, window=5))
+    given = documents(spark, texts), spark.createDataFrame(items, ITEMS), overlap
+    assert findings(*given) == bag(brute_force.contamination(enumerate(texts), items, window=5))
+    longest = decontamination.find_contamination(*given).select("doc_id", "longest_match", "longest_start")
+    assert bag(longest.collect()) == bag(brute_force.longest_matches(enumerate(texts), items))
+
+
+def test_a_match_is_no_longer_than_its_item(spark):
+    docs, benchmark = documents(spark, ["no " + "yes " * 50, "no"]), spark.createDataFrame([(1, "Yes")], ITEMS)
+    rows = sorted(decontamination.find_contamination(docs, benchmark).collect())
+    assert [(row.n_hit, row.longest_match, row.longest_start) for row in rows] == [(50, 1, 1), (0, 0, None)]
+
+
+def test_a_prompt_that_many_items_share_is_counted_without_listing_them(spark, monkeypatch):
+    prompt = prose("prompt", 30)
+    items = decontamination._Items(spark.createDataFrame([(at, f"{prompt} q{at}") for at in range(2000)], ITEMS), None)
+    texts = pa.array([f"{prose(at, 20)} {prompt}" for at in range(500)])
+    assert len(decontamination._search_texts(texts, items, 13)[499]["item_ids"]) == 2000
+    monkeypatch.delattr(decontamination._Windows, "quoted")
+    assert decontamination._count_hits(texts, items, 13).to_pylist() == [{"n_words": 50, "n_hit": 30}] * 500
 
 
 def test_a_twentieth_is_the_limit_and_no_match_spans_two_documents(spark):
@@ -66,7 +89,9 @@ def test_a_twentieth_is_the_limit_and_no_match_spans_two_documents(spark):
     docs, benchmark = documents(spark, texts).coalesce(1), spark.createDataFrame([(7, " ".join(item))], ITEMS)
     rows = sorted(decontamination.find_contamination(docs, benchmark).collect())
     assert [row.contaminated for row in rows] == [True, False, False, False, True]
-    assert [row.matches for row in rows] == [[(247, 13, "7")], [(248, 13, "7")], [], [], [(0, 20, "7")]]
+    assert [row.spans for row in rows] == [[(247, 13)], [(248, 13)], [], [], [(0, 20)]]
+    assert [row.item_ids for row in rows] == [["7"], ["7"], [], [], ["7"]]
+    assert [row.longest_match for row in rows] == [13, 13, 12, 8, 20]
 
 
 def test_longest_matches_are_taken_across_shards(spark):
@@ -84,9 +109,12 @@ def test_odd_rows(spark, odd_docs, clashing):
     kept = decontamination.drop_contaminated(odd_docs, benchmark)
     assert kept.columns == odd_docs.columns
     assert bag(kept.select("doc_id", "contaminated").collect()) == bag((r[0], "given") for r in expected if not r[-1])
+    longest = decontamination.longest_matches(odd_docs, benchmark).where("item_start = 0").select("item_id", "words")
+    assert sorted(longest.collect()) == [("", 2), ("10", 13), ("4", 120), ("5", 3000)]
 
 
 def test_no_rows(spark, odd_docs, no_docs):
+    assert decontamination.longest_matches(no_docs, spark.createDataFrame([(1, "a")], ITEMS)).isEmpty()
     assert decontamination.drop_contaminated(odd_docs, spark.createDataFrame([], ITEMS)).count() == odd_docs.count()
     assert not findings(no_docs, spark.createDataFrame([(1, "a")], ITEMS))
     assert findings(documents(spark, [None]), spark.createDataFrame([(1, "a")], ITEMS)) == bag([(0, 0, 0, (), False)])
@@ -99,6 +127,6 @@ def test_a_small_benchmark_is_read_once_and_a_large_one_for_each_shard(spark, mo
     monkeypatch.setattr(decontamination, "_KEPT_BYTES", kept_bytes)
     items = decontamination._Items(spark.createDataFrame([(1, prose(1))], "item_id long, text string"), 100)
     texts = pa.array([prose(1), prose(2), prose(1)])
-    found = decontamination._search_texts(texts, items, decontamination.Overlap(shard_bytes=100))
+    found = decontamination._search_texts(texts, items, 13)
     assert found.field("n_hit").to_pylist() == [120, 0, 120]
     assert opening.call_count == reads * len(items.files)

@@ -1,3 +1,8 @@
+from collections import Counter
+from itertools import pairwise
+
+import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -5,7 +10,7 @@ from onomast.llm import mixing, queries
 from onomast.llm.tokenizing import tokenizer_file
 from onomast.session import materialize
 from tests.llm import brute_force
-from tests.llm.made_up import bag
+from tests.llm.made_up import DOCUMENTS, bag, prose
 
 
 def through_the_stages(spark, docs, data_dir):
@@ -31,8 +36,24 @@ def test_every_decision_takes_effect(spark, sample_dir):
     planned = mixing.plan_mix(stages[2], queries.MIX).collect()
     assert bag(mixed) == bag((row.doc_id, dict(clean)[row.doc_id]) for row in planned for _ in row.shards)
 
-    expected = brute_force.token_digests(mixed, Tokenizer.from_file(tokenizer_file(queries.CORPUS_TOKENIZER)))
-    assert sorted(stages[-1].collect()) == sorted(corpus_pipeline.run(spark, sample_dir).collect()) == expected
+    shards = (pq.read_table(file).to_pylist() for file in sorted(stages[3].inputFiles()))
+    in_order = [(row["doc_id"], row["text"]) for shard in shards for row in shard]
+    expected = brute_force.token_digests(in_order, Tokenizer.from_file(tokenizer_file(queries.CORPUS_TOKENIZER)))
+    assert sorted(stages[-1].collect()) == sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(expected)
+
+
+def test_every_token_file_is_a_shuffled_shard_of_the_mix(spark, sample_dir, tmp_path):
+    rows = [(at, prose(at, 500), "aa", "abc"[at // 1200]) for at in range(3600)]
+    mixed = materialize(corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCUMENTS), sample_dir))
+    written = corpus_pipeline.write_tokens(spark, mixed, sample_dir, str(tmp_path)).orderBy("start").collect()
+    index = spark.read.parquet(str(tmp_path / "index")).collect()
+    assert len(index) == mixing.MIN_SHARDS
+    for file in index:
+        sources = Counter(row.doc_id // 1200 for row in written if 0 <= row.start - file.start < file.n_tokens)
+        assert [sources[at] / sources.total() for at in range(3)] == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.16)
+    ids = [row.doc_id for row in written]
+    assert len(ids) - len(set(ids)) == 600 and sum(one == other for one, other in pairwise(ids)) < 6
+    assert sum(one // 1200 != other // 1200 for one, other in pairwise(ids)) > len(ids) / 2
 
 
 def test_odd_rows(spark, odd_docs, sample_dir):

@@ -10,46 +10,65 @@ from tokenizers import Tokenizer
 
 from onomast.llm import queries, tokenizing
 from onomast.llm.token_files import Layout, TokenFile, read_token_documents, write_token_files
+from onomast.llm.tokenizing import tokenizer_file
 from tests.llm import brute_force
 from tests.llm.made_up import bag, documents, odd_documents, prose
 
-BY_WORDS, BY_BYTES = map(tokenizing.tokenizer_file, (queries.CORPUS_TOKENIZER, queries.CHAT_TOKENIZER))
-TOKENIZERS = {path: Tokenizer.from_file(path) for path in (BY_WORDS, BY_BYTES)}
-ENCODERS = {path: tokenizing.TextEncoder(Path(path).read_text()) for path in TOKENIZERS}
+BY_WORDS, BY_BYTES = queries.CORPUS_TOKENIZER, "byte_bpe_50k.json"
 AWKWARD = st.lists(st.sampled_from(["<|endoftext|>", "'s", *" \t\n\x0b\x1c\x85\u00a0\u0301\u2000aΣİ1.😀"])).map("".join)
 
 
-@pytest.mark.parametrize("path", TOKENIZERS)
+def by_id(docs):
+    return sorted((doc[:2] for doc in docs), key=lambda doc: brute_force.nulls_last(doc[0]))
+
+
+@pytest.fixture(scope="module")
+def tokenizers():
+    return {name: Tokenizer.from_file(tokenizer_file(name)) for name in (BY_WORDS, BY_BYTES)}
+
+
+@pytest.fixture(scope="module")
+def definitions():
+    return {name: Path(tokenizer_file(name)).read_text() for name in (BY_WORDS, BY_BYTES)}
+
+
+@pytest.fixture(scope="module")
+def encoders(definitions):
+    return {name: tokenizing.TextEncoder(definition) for name, definition in definitions.items()}
+
+
+@pytest.mark.parametrize("name", [BY_WORDS, BY_BYTES])
 @given(texts=st.lists(AWKWARD | st.text(), min_size=1, max_size=5))
 @settings(max_examples=200)
-def test_the_encoder_gives_the_ids_of_the_tokenizer(path, texts):
-    expected = [TOKENIZERS[path].encode(text, add_special_tokens=False).ids for text in texts]
-    ids, counts = ENCODERS[path].encode(pa.array(texts))
+def test_the_encoder_gives_the_ids_of_the_tokenizer(tokenizers, encoders, name, texts):
+    expected = [tokenizers[name].encode(text, add_special_tokens=False).ids for text in texts]
+    ids, counts = encoders[name].encode(pa.array(texts))
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
-def test_only_a_tokenizer_that_drops_spaces_is_fed_words():
-    assert [tokenizing.encodes_words_alone(Path(path).read_text()) for path in (BY_WORDS, BY_BYTES)] == [True, False]
+def test_only_a_tokenizer_that_drops_spaces_is_fed_words(definitions):
+    assert [tokenizing.encodes_words_alone(definitions[name]) for name in (BY_WORDS, BY_BYTES)] == [True, False]
 
 
-def test_a_full_word_cache_changes_no_id(monkeypatch):
+def test_a_full_word_cache_changes_no_id(tokenizers, encoders, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 100)
     for text in map(prose, range(5)):
-        assert ENCODERS[BY_WORDS].encode(pa.array([text]))[0].tolist() == TOKENIZERS[BY_WORDS].encode(text).ids
+        assert encoders[BY_WORDS].encode(pa.array([text]))[0].tolist() == tokenizers[BY_WORDS].encode(text).ids
 
 
-def test_sample_reads_back_from_many_files(spark, sample_dir, sample_docs, tmp_path, like_a_cluster):
+def test_sample_reads_back_from_many_files(spark, sample_dir, sample_docs, tokenizers, tmp_path, like_a_cluster):
     result = queries.tokenized_documents(spark, sample_dir, out=str(tmp_path / "with space")).collect()
     assert len(list(tmp_path.glob("*/*.arrows"))) > 1
-    assert sorted(result) == brute_force.token_digests([doc[:2] for doc in sample_docs], TOKENIZERS[BY_WORDS])
+    assert sorted(result) == brute_force.token_digests(by_id(sample_docs), tokenizers[BY_WORDS])
 
 
-def test_sequences_are_equally_long_views_of_the_file(spark, tmp_path):
-    texts = [prose(seed, seed) for seed in range(30)]
-    (listed,) = write_token_files(documents(spark, texts), str(tmp_path), BY_BYTES, Layout(50256, 16, 3)).collect()
-    expected = [token for text in texts for token in (*TOKENIZERS[BY_BYTES].encode(text).ids, 50256)]
+@pytest.mark.parametrize("with_offsets", [True, False])
+def test_sequences_are_equally_long_views_of_the_file(spark, tokenizers, tmp_path, with_offsets):
+    texts, layout = [prose(seed, seed) for seed in range(30)], Layout(50256, 16, 3)
+    (listed,) = write_token_files(documents(spark, texts), str(tmp_path), tokenizer_file(BY_BYTES), layout).collect()
+    expected = [token for text in texts for token in (*tokenizers[BY_BYTES].encode(text).ids, 50256)]
     allocated = pa.total_allocated_bytes()
-    file = TokenFile(f"file:{tmp_path}/{listed.file}")
+    file = TokenFile(f"file:{tmp_path}/{listed.file}", listed.batch_offsets if with_offsets else None)
     assert (len(file), listed.n_tokens) == (listed.n_sequences, len(expected))
     for number in reversed(range(len(file))):
         ids, mask = file[number]
@@ -60,19 +79,29 @@ def test_sequences_are_equally_long_views_of_the_file(spark, tmp_path):
     assert np.frombuffer(b"".join(row.ids for row in stored), "<u4").tolist() == expected
 
 
+def test_a_file_ends_with_the_document_that_fills_it_and_joined_rows_keep_their_order(spark, tmp_path):
+    documents(spark, ["a b c"] * 10).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    joined = docs.join(docs.select("doc_id"), "doc_id").coalesce(1).sortWithinPartitions("doc_id", ascending=False)
+    index = write_token_files(joined, str(tmp_path), tokenizer_file(BY_WORDS), Layout(1, file_tokens=10), keep_order=True)
+    assert [row.n_tokens for row in sorted(index.collect())] == [12, 12, 12, 4]
+    stored = read_token_documents(spark, str(tmp_path)).select("start", "doc_id")
+    assert sorted(stored.collect()) == [(4 * place, 9 - place) for place in range(10)]
+
+
 def test_the_file_of_a_lost_attempt_is_ignored_and_nothing_is_overwritten(spark, tmp_path):
-    docs = documents(spark, ["one", "two"])
-    (listed,) = write_token_files(docs, str(tmp_path), BY_WORDS, Layout(end_id=70_000)).collect()
+    docs, tokenizer = documents(spark, ["one", "two"]), tokenizer_file(BY_WORDS)
+    (listed,) = write_token_files(docs, str(tmp_path), tokenizer, Layout(end_id=70_000)).collect()
     shutil.copy(tmp_path / listed.file, tmp_path / "tokens-000000-lost.arrows")
     with pytest.raises(FileExistsError):
-        write_token_files(docs, str(tmp_path), BY_WORDS, Layout(end_id=1))
+        write_token_files(docs, str(tmp_path), tokenizer, Layout(end_id=1))
     stored = sorted(read_token_documents(spark, str(tmp_path)).collect())
     assert [(row.start, np.frombuffer(row.ids, "<u4")[-1]) for row in stored] == [(0, 70_000), (2, 70_000)]
 
 
-def test_odd_rows(odd_docs, like_a_cluster):
+def test_odd_rows(odd_docs, tokenizers, like_a_cluster):
     rows = queries.token_digests(odd_docs).orderBy("start").collect()
-    expected = brute_force.token_digests([doc[:2] for doc in odd_documents()], TOKENIZERS[BY_WORDS])
+    expected = brute_force.token_digests(by_id(odd_documents()), tokenizers[BY_WORDS])
     assert [row.doc_id for row in rows] == [row[0] for row in expected]
     assert bag((row[0], *row[2:]) for row in rows) == bag((row[0], *row[2:]) for row in expected)
     assert [row.start for row in rows] == np.cumsum([0, *(row.n_tokens for row in rows[:-1])]).tolist()
