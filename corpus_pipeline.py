@@ -2,6 +2,7 @@
 
 Every stage is a function of a session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given; the mix repeats a row for each copy that it takes.
+In all stages long texts are read whole, further columns may have any name, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -15,28 +16,46 @@ from onomast.session import materialize_result
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null, empty and very short texts."""
+    """Drop what the quality rules reject, which includes null, empty and very short texts.
+
+    Each row is judged by itself, so repeated rows stay or go together, and nulls in other columns do not matter.
+    """
     return quality.drop_low_quality(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the lowest id, of each group of copies and near copies."""
+    """Keep one row, that with the lowest id, of each group of copies and near copies.
+
+    A null id comes last, and among equal ids a hash of the row decides. Null, empty and blank texts are copies of
+    each other, and a repeated row stays once.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is text of the folder's benchmark."""
+    """Drop documents of which a twentieth or more is text of the folder's benchmark.
+
+    Only the text counts, so repeated rows stay or go together. Null and empty texts stay.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until every source has its share of the words."""
+    """Leave out or repeat whole documents until every source has its share of the words, in shuffled shards.
+
+    Each partition, and so each file that is written, is one shard. Null is a source like any other, null and empty
+    texts are never taken, and every repeated row counts as a document, whatever its id.
+    """
     return mixing.mix_documents(docs, queries.MIX)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Write every row's token ids, and return its place, length and checksum as read back from the files."""
-    return queries.token_digests(docs, out)
+    """Write each shard of the mix as a token file, in its shuffled order.
+
+    Returns every row's place, length and checksum as read back from the files, repeated rows and null ids included.
+    A null or empty text is the end id alone.
+    """
+    return queries.token_digests(docs, out, keep_order=True)
 
 
 STAGES = [
