@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from onomast.jobs.marts import ensure_marts
 from onomast.operators import coverage, monitoring, popularity, trends
-from onomast.operators.chart_requests import Chartable, answer_chart_requests
+from onomast.operators.chart_cells import Chartable
+from onomast.operators.chart_requests import answer_chart_requests
 from onomast.operators.metrics import Metrics
 from onomast.session import in_parallel, scratch_scope
 from onomast.tables import FORENAMES, KINDS, SURNAMES, Table

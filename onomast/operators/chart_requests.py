@@ -1,28 +1,27 @@
 """Answering a whole table of chart requests at once.
 
 Requests are data, never code: names are looked up in a catalogue, and the rows of all datasets take one shape,
-an array of texts and one of numbers. Requests that differ only in labels are one question. A question meets the
-rows that its first equality filter selects, or its whole dataset if it has none, so the plan has the same few
+an array of texts and one of numbers. Requests that differ only in labels are one question. A question meets
+no rows, only the cells that it shares with all others that need the same columns, so the plan has the same few
 joins however many requests there are.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from onomast.operators.frames import number_rows, union_all
-from onomast.operators.joins import hand_out, join_in_cells, lookup
+from onomast.operators.chart_cells import Chartable, comparable, shared_cells, with_cuts
+from onomast.operators.frames import number_rows
+from onomast.operators.joins import hand_out, join_in_cells
 from onomast.operators.metrics import COMPARISONS
 from onomast.session import materialize
 
-# Holds every count and share exactly, so that sums do not depend on the order of their rows.
-NUMBER = "decimal(24, 4)"
+# Up to this limit, Spark lets every task keep only its best groups of a question before they are shuffled.
+MAX_TOP_GROUPS = 1000
 
 # When a request is refused, once its columns have been looked up. The first match is its status.
 REFUSALS = {
@@ -39,6 +38,7 @@ REFUSALS = {
     ),
     "negative_limit": "row_limit < 0",
 }
+_GROUP = ("question", "descending", "row_limit", "group")
 ASKED = ("dataset", "measures", "dimensions", "filters", "descending", "row_limit")
 VALUE = """
     CASE aggregate
@@ -50,22 +50,6 @@ VALUE = """
 """
 
 
-class Chartable(NamedTuple):
-    """The `rows` of a dataset, and the `dimensions` that it may be grouped by, the most selective first."""
-
-    rows: DataFrame
-    dimensions: Sequence[str]
-
-    @property
-    def columns(self) -> list[str]:
-        """All columns, the dimensions first."""
-        return list(dict.fromkeys([*self.dimensions, *self.rows.columns]))
-
-    def is_number(self, column: str) -> bool:
-        """Whether `column` can be summed, and is compared as a number."""
-        return isinstance(self.rows.schema[column].dataType, NumericType)
-
-
 def answer_chart_requests(requests: DataFrame, datasets: Mapping[str, Chartable]) -> DataFrame:
     """Per request and group: `request_id`, `status`, `position`, the `group`'s texts, `labels` and `values`.
 
@@ -75,23 +59,30 @@ def answer_chart_requests(requests: DataFrame, datasets: Mapping[str, Chartable]
     """
     checked = materialize(_check(requests, datasets))
     distinct = checked.where("status = 'ok'").select("question", *ASKED).dropDuplicates(["question"])
-    questions = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
-    probes = questions.select("id", "measures", "dimensions", "filters", _probe().alias("key"))
-    in_use = {*probes.select("key.dataset", "key.at").distinct().collect()}
-    rows = union_all(_in_common_shape(name, dataset, in_use) for name, dataset in datasets.items())
-    pairs = join_in_cells(probes, rows, "key")
-
-    groups = _aggregate(pairs.where(F.forall("filters", _passes)))
-    groups = lookup(groups, questions.select("id", "question", "descending", "row_limit"), "id", spread_by="group")
+    questions = materialize(with_cuts(distinct))
+    groups = _aggregate(join_in_cells(questions, shared_cells(questions, datasets), "cut"))
     first = F.col("values")[0]
     order = [F.when(F.col("descending"), -first).otherwise(first).asc_nulls_last(), "group"]
-    answers = number_rows(groups, ["id"], order, "position").where("row_limit IS NULL OR position <= row_limit")
+    ranked = number_rows(contenders(groups, questions, order), ["question"], order, "position")
+    answers = ranked.where("row_limit IS NULL OR position <= row_limit")
     asked = checked.select("request_id", "status", "labels", "question")
     return hand_out(asked, answers.select("question", "position", "group", "values"), "question").select(
         "request_id", "status", F.coalesce("position", F.lit(0)).alias("position"), "group", "labels", "values"
     )
 
 
+def contenders(groups: DataFrame, questions: DataFrame, order: list[Column | str]) -> DataFrame:
+    """Leave out the `groups` beyond a short `row_limit`, most of them in the task that computed them.
+
+    Each group of a question without such a limit is a window of its own, so no task gets all of those.
+    """
+    is_short = F.coalesce(F.col("row_limit") <= MAX_TOP_GROUPS, F.lit(False))
+    longest = questions.where(is_short).agg(F.max("row_limit")).first()[0] or 1
+    place = F.row_number().over(Window.partitionBy("question", F.when(~is_short, F.col("group"))).orderBy(*order))
+    placed = groups.withColumn("place", place).where(F.col("place") <= longest)
+    return placed.where("row_limit IS NULL OR place <= row_limit").drop("place")
+
+
 def _check(requests: DataFrame, datasets: Mapping[str, Chartable]) -> DataFrame:
     """Put the catalogue's entry in place of each column name, and add `labels`, `status` and the `question`."""
     catalogue = {
@@ -115,56 +106,31 @@ def _check(requests: DataFrame, datasets: Mapping[str, Chartable]) -> DataFrame:
     return resolved.withColumns({"status": status, "question": question}).drop("columns")
 
 
-def _probe() -> Column:
-    """One key for each wanted text of the first column that a question fixes; without one, its dataset's key."""
-    fixed = F.get(F.sort_array(F.filter("filters", lambda each: (each.op == "==") & ~each.column.is_number)), 0)
-    texts = F.coalesce(F.array_distinct(fixed.operands), F.array(F.lit("")))
-    return F.explode(F.transform(texts, lambda text: _key(F.col("dataset"), fixed.column.at, text)))
-
-
-def _key(dataset: Column, at: Column, text: Column) -> Column:
-    return F.struct(dataset.alias("dataset"), at.cast("int").alias("at"), text.alias("text"))
-
-
-def _in_common_shape(name: str, dataset: Chartable, in_use: set[tuple[str, int | None]]) -> DataFrame:
-    """Each row's `texts` and `numbers`, once under each kind of `key` that some question uses."""
-    texts = [F.col(column).cast("string") for column in dataset.columns]
-    numbers = [(F.col(column) if dataset.is_number(column) else F.lit(None)).cast(NUMBER) for column in dataset.columns]
-    offered = [(None, F.lit("")), *enumerate(texts)]
-    keys = [_key(F.lit(name), F.lit(at), text) for at, text in offered if (name, at) in in_use]
-    return dataset.rows.select(
-        F.explode(F.array(*keys).cast("array<struct<dataset: string, at: int, text: string>>")).alias("key"),
-        F.array(*texts).alias("texts"),
-        F.array(*numbers).alias("numbers"),
-    )
-
-
 def _passes(condition: Column) -> Column:
-    text, number = (F.get(values, condition.column.at) for values in ("texts", "numbers"))
-
-    def compares(value: Column, operand: Column) -> Column:
-        return F.coalesce(*(F.when(condition.op == op, compare(value, operand)) for op, compare in COMPARISONS.items()))
+    text, is_number = F.get("texts", condition.column.at), condition.column.is_number
 
     def fits(operand: Column) -> Column:
-        as_numbers = compares(number.cast("double"), operand.try_cast("double"))
-        return F.when(condition.column.is_number, as_numbers).otherwise(compares(text, operand))
+        sides = comparable(text, is_number), comparable(operand, is_number)
+        return F.coalesce(*(F.when(condition.op == op, compare(*sides)) for op, compare in COMPARISONS.items()))
 
-    return F.exists(condition.operands, fits)
+    return text.isNotNull() & F.exists(condition.operands, fits)
 
 
 def _aggregate(pairs: DataFrame) -> DataFrame:
-    """The `values` of each question's `id` and `group`. Distinct members are groups of their own first."""
-    group = F.transform("dimensions", lambda column: F.get("texts", column.at)).alias("group")
-    measured = pairs.select("id", group, "texts", "numbers", "measures").select(
-        "id", "group", "texts", "numbers", F.posexplode("measures").alias("measure_no", "measure")
-    )
-    text, number = (F.get(values, F.col("measure.column.at")) for values in ("texts", "numbers"))
+    """The `values` of each `question` and `group`, from the cells that pass its filters.
+
+    Distinct members are groups of their own first.
+    """
+    group = F.transform("dimensions", lambda column: F.get("texts", column.at))
+    passing = pairs.where(F.forall("filters", _passes)).withColumn("group", group)
+    measured = passing.select(*_GROUP, "texts", "totals", F.posexplode("measures").alias("measure_no", "measure"))
+    text, part = (F.get(values, F.col("measure.column.at")) for values in ("texts", "totals"))
     member = F.when(F.col("measure.aggregate") == "count_distinct", text).alias("member")
     return (
-        measured.groupBy("id", "group", "measure_no", "measure.aggregate", member)
-        .agg(F.sum(number).alias("total"), F.count(number).alias("counted"), F.max(number).alias("highest"))
-        .groupBy("id", "group", "measure_no", "aggregate")
+        measured.groupBy(*_GROUP, "measure_no", "measure.aggregate", member)
+        .agg(F.sum(part.total).alias("total"), F.sum(part.counted).alias("counted"), F.max(part.highest).alias("highest"))
+        .groupBy(*_GROUP, "measure_no", "aggregate")
         .agg(F.expr(VALUE).alias("value"))
-        .groupBy("id", "group")
+        .groupBy(*_GROUP)
         .agg(F.sort_array(F.collect_list(F.struct("measure_no", "value"))).value.alias("values"))
     )

@@ -1,12 +1,15 @@
 """Chart requests, one at a time and in bulk."""
 
+import random
 from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 
 from onomast.jobs.dashboards import DATASETS
-from onomast.operators.chart_requests import Chartable, answer_chart_requests
+from onomast.operators import chart_requests
+from onomast.operators.chart_cells import Chartable
+from onomast.operators.chart_requests import answer_chart_requests
 from onomast.operators.metrics import COMPARISONS
 from onomast.plans import charts
 from onomast.tables import CHART_REQUESTS
@@ -42,15 +45,16 @@ def answer_by_python(request, rows):
     return {group: [measured(rows, **measure) for measure in request["measures"]] for group, rows in groups.items()}
 
 
-def test_sample_requests_are_answered_like_one_by_one(spark, sample_dir, answered):
-    warehouse, answers, worked_out = Warehouse(spark, answered[1]), defaultdict(list), {}
-    datasets = {name: warehouse.read(dataset.table).toArrow().to_pylist() for name, dataset in DATASETS.items()}
-    for row in answered[0]:
+def by_request(rows):
+    answers = defaultdict(list)
+    for row in rows:
         answers[row.request_id].append(row)
-    requests = read_tables(sample_dir)["chart_requests"]
-    granted = [request for request in requests if answers[request["request_id"]][0].status == "ok"]
-    assert len(granted) > 0.8 * len(requests) and {request["dataset"] for request in granted} == DATASETS.keys()
-    for request in granted:
+    return answers
+
+
+def assert_answered_like_one_by_one(requests, answers, datasets):
+    worked_out = {}
+    for request in requests:
         if (question := repr(request | {"request_id": None})) not in worked_out:
             worked_out[question] = answer_by_python(request, datasets[request["dataset"]])
         expected, rows = worked_out[question], [row for row in answers[request["request_id"]] if row.position]
@@ -60,6 +64,57 @@ def test_sample_requests_are_answered_like_one_by_one(spark, sample_dir, answere
         assert all(row.values == pytest.approx(expected[tuple(row.group)]) for row in rows)
 
 
+def test_sample_requests_are_answered_like_one_by_one(spark, sample_dir, answered):
+    warehouse, answers = Warehouse(spark, answered[1]), by_request(answered[0])
+    datasets = {name: warehouse.read(dataset.table).toArrow().to_pylist() for name, dataset in DATASETS.items()}
+    requests = read_tables(sample_dir)["chart_requests"]
+    granted = [request for request in requests if answers[request["request_id"]][0].status == "ok"]
+    assert len(granted) > 0.8 * len(requests) and {request["dataset"] for request in granted} == DATASETS.keys()
+    assert_answered_like_one_by_one(granted, answers, datasets)
+
+
+def test_a_thousand_range_questions_share_a_few_passes_over_their_dataset(spark, nothing_is_small, monkeypatch):
+    draw, joined, join = random.Random(1), [], chart_requests.join_in_cells
+    monkeypatch.setattr(chart_requests, "join_in_cells", lambda *sides: joined.extend(sides) or join(*sides))
+    rows = [
+        {"name": f"n{at * 7 % 997}", "place": "ab"[at % 2], "year": 2000 + at % 3, "n": at if at % 50 else None}
+        for at in range(1500)
+    ]
+
+    def request(number):
+        sums = [{"label": None, "aggregate": name, "column_name": "n"} for name in draw.sample(list(AGGREGATES), 2)]
+        places = {"label": None, "aggregate": "count_distinct", "column_name": "place"}
+        filters = [
+            [("n", draw.choice([">", ">="]), [str(number % 40 * 40)]), ("n", "<=", [str(number // 40 * 80), "-0"])],
+            [("name", draw.choice(["<", ">="]), [f"n{number % 37}"]), ("year", "==", [f"{2000 + number % 3}.0"])],
+            [("year", ">", [str(1999 + number % 3)]), ("n", "<", [f"{number % 17}e2"]), ("n", ">", [str(number % 13)])],
+        ][number // 400]
+        return {
+            "request_id": number,
+            "dataset": "d",
+            "measures": [*sums, places],
+            "dimensions": ["place"] * (number % 2),
+            "filters": [dict(zip(("column_name", "op", "operands"), each)) for each in filters],
+            "descending": number % 5 > 1,
+            "row_limit": draw.choice([None, 1, 5000 + number]),
+        }
+
+    requests, table = list(map(request, range(1100))), spark.createDataFrame(rows)
+    asked = spark.createDataFrame(requests, CHART_REQUESTS.schema)
+    answers = answer_chart_requests(asked, {"d": Chartable(table, ["name", "place", "year"])}).orderBy("position")
+    assert_answered_like_one_by_one(requests, by_request(answers.collect()), {"d": rows})
+    questions, cells, _ = joined
+    assert questions.select("question").distinct().count() >= 1000
+    assert questions.select("cut.key.at", "cut.grain").distinct().count() == 3 and cells.count() < len(rows) / 2
+
+
+def test_tasks_keep_only_their_best_groups_before_the_shuffle(spark):
+    groups = spark.range(9000).selectExpr("id % 3 AS question", "array(2, 5, NULL)[id % 3] AS row_limit", "id AS group")
+    kept = chart_requests.contenders(groups, groups, ["group"])
+    assert_rows(kept.groupBy("question").count(), [(0, 2), (1, 5), (2, 3000)])
+    assert "row_number(), 5, Partial" in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_each_kind_of_bad_request_is_refused_and_stops_no_other(spark):
     rows = spark.createDataFrame([("a", 1, 9), ("b", 2, 10), ("b", 3, 10), ("c", None, 11)], ["name", "n", "at"])
     good = {"dataset": "d", "measures": [(None, "sum", "n")], "dimensions": [], "filters": [], "descending": True}
