@@ -89,14 +89,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy outlives any executor, ends the lineage, and tells the planner the true size of the rows.
     """
-    return _store(rows, _rows_path(rows.sparkSession))
+    return _store(rows.sparkSession, rows, _rows_path(rows.sparkSession))
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """`materialize` what `build` returns, and release whatever it stored on the way there."""
+    """`materialize` what `build` returns for the session `spark`, and release whatever it stored on the way there."""
     path = _rows_path(spark)
     with scratch_scope(spark):
-        return _store(build(), path)
+        return _store(spark, build(), path)
 
 
 def _rows_path(spark: SparkSession) -> str:
@@ -104,9 +104,9 @@ def _rows_path(spark: SparkSession) -> str:
     return f"{scope}/rows-{uuid.uuid4().hex}" if scope else scratch_path(spark, "rows")
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

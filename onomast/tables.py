@@ -23,6 +23,8 @@ class Table:
     in_pieces: bool = False
     # An SQL expression with few values. Rows are stored in a folder for each, as if they had a column `block`.
     block: str | None = None
+    # Further options of Spark's writer.
+    options: tuple[tuple[str, object], ...] = ()
 
     @cached_property
     def fields(self) -> StructType:
@@ -33,6 +35,15 @@ class Table:
 BY_SOURCE = ("source_id",)
 BLOCK = "block"
 
+# A mart's files are in spans of five years, and by name within those. So a filter on either skips most row groups by
+# their statistics, and of the rest, a Bloom filter rules out those that lack a name.
+MART_ORDER = ("year DIV 5", "name")
+MART_OPTIONS = (
+    ("parquet.block.size", 16 * 1024 * 1024),
+    ("parquet.bloom.filter.enabled#name", True),
+    ("parquet.bloom.filter.adaptive.enabled", True),
+)
+
 
 def entry_block(id_column: str) -> str:
     """Neighbouring ids share a block, since most changes go to recent entries."""
@@ -51,7 +62,7 @@ SOURCE_MANIFEST = Table(
     " staging string, file_pattern string, filename_date_re string, max_rejected_pct int,"
     " expected_columns array<string>, versions array<struct<version: string, first_year: int,"
     " last_year: int, sheets: array<string>, skip_rows: int, notes_before_header: boolean,"
-    " name_column: string, sex: string, value_meaning: string, year: int,"
+    " name_column: string, sex: string, value_meaning: string, year: int, members: string,"
     " headers: struct<name: string, sex: string, count: string, rank: string, year: string, label: string>>>",
 )
 RELEASE_FILES = Table("release_files", "path string, content binary, modified_at timestamp")
@@ -154,7 +165,8 @@ class Kind:
 
     def _mart(self, name: str, measures: str) -> Table:
         ids = ", ".join(f"{column} bigint" for column in self.series)
-        return Table(name, f"name string, {ids}, year int, {measures}", ("country_id",), ("year",))
+        schema = f"name string, {ids}, year int, {measures}"
+        return Table(name, schema, ("country_id",), MART_ORDER, options=MART_OPTIONS)
 
 
 FORENAMES = Kind("forename", gendered=True, raw=RAW_FORENAMES)

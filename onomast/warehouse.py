@@ -129,6 +129,11 @@ class Warehouse:
         """The full name of the warehouse's folder."""
         return self._folder.uri
 
+    @property
+    def version(self) -> int:
+        """The number of publications so far."""
+        return self._listing.version
+
     def has_written(self, table: Table) -> bool:
         """Whether any job has published `table`."""
         return table.name in self._listing.tables
@@ -282,8 +287,8 @@ class Transaction(Warehouse):
         if table.block:
             rows, folders = rows.withColumn(BLOCK, F.expr(table.block)).hint("rebalance", BLOCK), (*folders, BLOCK)
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *table.sort_by)
-        writer = rows.write.format(table.format).options(**FORMAT_OPTIONS[table.format])
+            rows = rows.sortWithinPartitions(*folders, *map(F.expr, table.sort_by))
+        writer = rows.write.format(table.format).options(**FORMAT_OPTIONS[table.format], **dict(table.options))
         if table.rows_per_file:
             writer = writer.option("maxRecordsPerFile", table.rows_per_file)
         writer.partitionBy(*folders).save(part.path)

@@ -1,6 +1,7 @@
 """One Spark session and the data folders that tests share."""
 
 import os
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -92,3 +93,23 @@ def like_a_cluster(configure):
 def nothing_is_small(like_a_cluster, monkeypatch):
     """Takes the way of large tables wherever a small one would be broadcast."""
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+
+
+@pytest.fixture
+def rows_read(spark):
+    """Runs an action, and returns how many rows its Spark jobs have read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while listed.hasNext():
+            yield listed.next()
+
+    def measure(action):
+        last = next(stages()).stageId()
+        action()
+        return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > last, stages()))
+
+    return measure

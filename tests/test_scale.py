@@ -3,8 +3,10 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from onomast.plans.catalog import PLANS
 from onomast.plans.context import reading
 from onomast.sources import landing
 from onomast.tables import FORENAMES, SURNAMES
+from onomast.warehouse import Warehouse
 from tests import brute_force
 from tests.builders import NOW, assert_rows, run_sql, source
 
@@ -140,6 +143,21 @@ def test_lookups_prune_the_published_marts(spark, odd_dir, tmp_path, configure):
     assert "raw_forenames" not in plan
 
 
+def test_a_name_and_a_year_are_each_found_in_few_row_groups(spark, tmp_path, rows_read):
+    table = replace(SURNAMES.facts, options=(*SURNAMES.facts.options, ("parquet.block.size", 16 * 1024)))
+    # Every name lives for two years, so the statistics of other spans of years cannot rule it out.
+    facts = spark.range(0, 100_000, 1, 1).selectExpr(
+        "md5(string(id DIV 2)) AS name", "1 AS country_id", "1975 + id % 50 AS year", "id AS count"
+    )
+    with Warehouse(spark, str(tmp_path)).transaction() as draft:
+        stored = draft.replace(table, facts)
+    layout = pq.read_metadata(*tmp_path.glob("**/*.parquet"))
+    history, group_rows = stored.where("name = md5('7')"), layout.num_rows / layout.num_row_groups
+    assert layout.num_row_groups > 50 and history.count() == 2
+    assert rows_read(history.collect) < 3 * group_rows
+    assert rows_read(stored.where("year = 2001").collect) < 10_000 + 3 * group_rows
+
+
 def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark, nothing_is_small):
     left = spark.range(1200).selectExpr("greatest(id - 999, 0) AS key", "id AS asked")
     right = spark.range(5100).selectExpr("greatest(id - 4999, 0) AS key", "id AS answer")
