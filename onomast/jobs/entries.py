@@ -1,28 +1,36 @@
-"""Merging changes into the user entries. Batch jobs and the stream share this code and one history.
+"""Merging changes into the user entries. Batch jobs and the stream share these tables, and can take turns.
 
-A late change can alter the effect of any later one, so every valid change is kept, and so is each entry as it
-was before its first change. The entries that a merge touches are worked out again from those. All of these
-tables are stored in blocks of ids, and a merge opens only the blocks of its own changes.
+A late change can alter the effect of any later one, so the entries are kept as they were given, and so is every
+valid change that may still matter. A merge writes only a revision of each entry that it touches. Revisions are
+folded into the table of entries once they amount to an eighth of it, so a scattered batch does not rewrite a large
+table. Until then, `current_entries` lays them over it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from onomast.operators.entries import apply_changes, invalid_changes, validate_changes
+from onomast.operators.frames import broadcast_if_small, input_bytes, is_small
 from onomast.session import in_parallel, scratch_scope
 from onomast.tables import BLOCK, ENTRY_CHANGES, USER_ENTRIES, Table, entry_block
 from onomast.warehouse import Scope, Transaction, Warehouse
 
-ORIGINAL_ENTRIES = Table("original_entries", USER_ENTRIES.schema, block=entry_block("id"))
+GIVEN_ENTRIES = Table("given_entries", USER_ENTRIES.schema, block=entry_block("id"))
+ENTRY_REVISIONS = Table("entry_revisions", f"{USER_ENTRIES.schema}, present boolean, version bigint")
 CHANGE_HISTORY = Table("entry_history", ENTRY_CHANGES.schema, block=entry_block("entry_id"))
 INVALID_CHANGES = Table("invalid_entry_changes", f"{ENTRY_CHANGES.schema}, reason string", block=CHANGE_HISTORY.block)
+# The mark that a batch merge leaves, by which the stream knows that its state is out of date.
+BATCH_MERGES = "entry_merges"
+FOLDED_AT_SHARE = 1 / 8
 
 
 def merge_entries(warehouse: Warehouse, changes: DataFrame) -> None:
     """Apply `changes` to the stored user entries, all or none, and set the invalid ones aside.
 
     They take effect in `change_id` order among all changes so far, and one that was seen before has no effect.
+    Only the blocks of ids that they fall in are opened.
     """
     with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
         in_parallel(
@@ -30,6 +38,36 @@ def merge_entries(warehouse: Warehouse, changes: DataFrame) -> None:
             lambda: _update_entries(draft, validate_changes(changes).where("valid").select(ENTRY_CHANGES.fields.names)),
             lambda: _set_aside(draft, invalid_changes(changes)),
         )
+        draft.mark_batch(BATCH_MERGES, draft.version)
+
+
+def current_entries(warehouse: Warehouse, blocks: Scope | None = None) -> DataFrame:
+    """The user entries after all changes so far. `blocks` leaves out stored ones that are not needed."""
+    stored, revisions = warehouse.read(USER_ENTRIES, blocks), warehouse.read(ENTRY_REVISIONS)
+    if not warehouse.folders(ENTRY_REVISIONS):
+        return stored
+    latest = revisions.groupBy("id").agg(F.max_by(F.struct("*"), "version").alias("latest")).select("latest.*")
+    unrevised = stored.join(broadcast_if_small(revisions.select("id")), "id", "left_anti")
+    return unrevised.unionByName(latest.where("present").select(*stored.columns))
+
+
+def keep_given_entries(draft: Transaction) -> None:
+    """Store the entries as they are before their first change, unless that was done."""
+    if not draft.has_written(GIVEN_ENTRIES):
+        draft.replace(GIVEN_ENTRIES, draft.read(USER_ENTRIES))
+
+
+def revise_entries(draft: Transaction, revised: DataFrame) -> None:
+    """Record the new form of some entries, each once, or that they are no longer `present`."""
+    draft.append(ENTRY_REVISIONS, revised.withColumn("version", F.lit(draft.version)))
+    stored, revisions = draft.read(USER_ENTRIES), draft.read(ENTRY_REVISIONS)
+    if is_small(stored) or input_bytes(revisions) >= FOLDED_AT_SHARE * input_bytes(stored):
+        # Entries that were given are not stored in blocks yet, so all of them are written this once.
+        ids = revisions.select("id")
+        blocks = _blocks(ids if draft.has_written(USER_ENTRIES) else ids.union(stored.select("id")))
+        if blocks.values:
+            draft.replace(USER_ENTRIES, current_entries(draft, blocks), blocks)
+        draft.clear(ENTRY_REVISIONS)
 
 
 def _set_aside(draft: Transaction, invalid: DataFrame) -> None:
@@ -41,22 +79,18 @@ def _set_aside(draft: Transaction, invalid: DataFrame) -> None:
 
 def _update_entries(draft: Transaction, valid: DataFrame) -> None:
     touched = valid.selectExpr("entry_id AS id")
-    # Entries that were given are not stored in blocks yet, so all of them are written this once.
-    to_write = touched if draft.has_written(USER_ENTRIES) else touched.union(draft.read(USER_ENTRIES).select("id"))
-    blocks = _blocks(to_write)
+    blocks, _ = in_parallel(draft.spark, lambda: _blocks(touched), lambda: keep_given_entries(draft))
     if not blocks.values:
         return
     earlier = draft.read(CHANGE_HISTORY, blocks).join(valid.select("entry_id").distinct(), "entry_id", "left_semi")
     new = valid.join(earlier, "change_id", "left_anti")
-    replayed = earlier.selectExpr("entry_id AS id").distinct()
-    as_stored = draft.read(USER_ENTRIES, blocks).join(replayed, "id", "left_anti")
-    rewound = as_stored.unionByName(draft.read(ORIGINAL_ENTRIES, blocks).join(replayed, "id", "left_semi"))
-    in_parallel(
-        draft.spark,
-        lambda: draft.replace(USER_ENTRIES, apply_changes(rewound, earlier.unionByName(new)), blocks),
-        lambda: draft.append(CHANGE_HISTORY, new.distinct(), blocks),
-        lambda: draft.append(ORIGINAL_ENTRIES, as_stored.join(touched.distinct(), "id", "left_semi"), blocks),
-    )
+
+    def revise() -> None:
+        given = draft.read(GIVEN_ENTRIES, blocks).join(touched.distinct(), "id", "left_semi")
+        replayed = apply_changes(given, earlier.unionByName(new)).withColumn("present", F.lit(True))
+        revise_entries(draft, touched.distinct().join(replayed, "id", "left").fillna(False, "present"))
+
+    in_parallel(draft.spark, revise, lambda: draft.append(CHANGE_HISTORY, new.distinct(), blocks))
 
 
 def _blocks(ids: DataFrame) -> Scope:

@@ -20,6 +20,16 @@ BODY_RULES = {
     "year_out_of_range": "year < 1800 OR year > 2100",
     "count_negative": "count < 0",
 }
+# The fields that an entry gets from the body of a change.
+ENTRY_FIELDS = (
+    "name",
+    "coalesce(name_type, 'forename') AS name_type",
+    "country_code",
+    "gender_code",
+    "make_date(year, 1, 1) AS year",
+    "count",
+    "notes",
+)
 OUTCOME = """
     CASE
         WHEN NOT valid THEN 'invalid'
@@ -60,14 +70,5 @@ def apply_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
     effective = change_outcomes(entries, changes).where("outcome IN ('created', 'updated', 'deleted')")
     deciding = materialize(effective.groupBy("entry_id").agg(F.max("change_id").alias("change_id")))
     written = changes.where("op <> 'delete'").distinct().join(deciding, "change_id", "left_semi")
-    rows = written.selectExpr(
-        "entry_id AS id",
-        "name",
-        "coalesce(name_type, 'forename') AS name_type",
-        "country_code",
-        "gender_code",
-        "make_date(year, 1, 1) AS year",
-        "count",
-        "notes",
-    )
+    rows = written.selectExpr("entry_id AS id", *ENTRY_FIELDS)
     return entries.join(deciding.selectExpr("entry_id AS id"), "id", "left_anti").unionByName(rows)

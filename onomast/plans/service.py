@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from onomast.jobs import service
-from onomast.jobs.entries import merge_entries
+from onomast.jobs.entries import current_entries, merge_entries
 from onomast.operators import entries, lookups
 from onomast.operators.lookups import Filters, Page
 from onomast.plans.context import HOME_COUNTRY, reading, writing
@@ -144,4 +144,4 @@ def merge_entry_changes(spark: SparkSession, data_dir: str, *, out: str | None =
     """Merge the log of changes into the user entries, and return them as stored."""
     views = writing(spark, data_dir, out)
     merge_entries(views.warehouse, views.read(ENTRY_CHANGES))
-    return views.warehouse.read(USER_ENTRIES)
+    return current_entries(views.warehouse)

@@ -1,15 +1,77 @@
-"""Keeping the user entries current from a feed that delivers changes late, out of order and twice."""
+"""Keeping the user entries current from a feed that delivers changes late, out of order and twice.
+
+Spark's keyed state holds the few changes that decide each entry. So a batch reads no table: it looks up its own
+entries there, and appends what is new about them.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from onomast.jobs.entries import merge_entries
-from onomast.streaming.feeds import into_warehouse
-from onomast.warehouse import Warehouse
+from onomast.jobs.entries import (
+    BATCH_MERGES,
+    CHANGE_HISTORY,
+    GIVEN_ENTRIES,
+    INVALID_CHANGES,
+    keep_given_entries,
+    revise_entries,
+)
+from onomast.operators.entries import ENTRY_FIELDS, validate_changes
+from onomast.operators.frames import union_all
+from onomast.session import in_parallel, materialize_result
+from onomast.streaming.feeds import into_warehouse, take_turn
+from onomast.streaming.state import INVALID, KEPT, REVISED, EntryTracker, thin_out_changes
+from onomast.warehouse import Transaction, Warehouse
+
+# A change is carried through the state as JSON, with its time in microseconds.
+_CARRIED = INVALID_CHANGES.schema.replace("timestamp", "bigint")
+_BEFORE_ALL_CHANGES = -(2**63)
 
 
 def track_entries(change_stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Maintain the user entries so that they always reflect all changes so far, in `change_id` order."""
-    return into_warehouse(change_stream, warehouse, "entry_changes", merge_entries)
+    """Maintain the `current_entries` so that they always reflect all changes so far, in `change_id` order."""
+    name, known = take_turn(warehouse, "entry_changes", BATCH_MERGES, _known_changes)
+    changes = _as_tracked(change_stream, known=False).unionByName(known)
+    keyed = changes.mapInArrow(thin_out_changes, known.schema).groupBy("entry_id", "invalid_id")
+    events = keyed.transformWithState(EntryTracker(), EntryTracker.OUTPUT, outputMode="Append", timeMode="None")
+    return into_warehouse(events, warehouse, name, _store_events)
+
+
+def _as_tracked(changes: DataFrame, known: bool) -> DataFrame:
+    carried = F.struct(*INVALID_CHANGES.fields.names).withField("requested_at", F.unix_micros("requested_at"))
+    return validate_changes(changes).select(
+        "entry_id",
+        F.when(~F.col("valid"), F.col("change_id")).alias("invalid_id"),
+        "change_id",
+        "op",
+        F.to_json(carried).alias("change"),
+        F.lit(known).alias("known"),
+    )
+
+
+def _known_changes(draft: Transaction) -> DataFrame:
+    """All changes so far. A given entry acts as an insert that comes before them."""
+    keep_given_entries(draft)
+    given = draft.read(GIVEN_ENTRIES).selectExpr(
+        "id AS entry_id", f"{_BEFORE_ALL_CHANGES}L AS change_id", "'insert' AS op", "true AS known"
+    )
+    changes = union_all(draft.read(table) for table in (CHANGE_HISTORY, INVALID_CHANGES))
+    return union_all([_as_tracked(changes, known=True), given])
+
+
+def _store_events(draft: Transaction, batch: DataFrame) -> None:
+    events = materialize_result(draft.spark, lambda: batch.withColumn("change", F.from_json("change", _CARRIED)))
+    occurring = {event for (event,) in events.select("event").distinct().collect()}
+
+    def changes(event: str) -> DataFrame:
+        rows = events.where(F.col("event") == event).select(F.col("entry_id").alias("id"), "change.*")
+        return rows.withColumn("requested_at", F.timestamp_micros("requested_at"))
+
+    writes = {
+        INVALID: lambda: draft.append(INVALID_CHANGES, changes(INVALID)),
+        KEPT: lambda: draft.append(CHANGE_HISTORY, changes(KEPT)),
+        REVISED: lambda: revise_entries(draft, changes(REVISED).selectExpr("id", *ENTRY_FIELDS, "op IS NOT NULL present")),
+    }
+    in_parallel(draft.spark, *(write for event, write in writes.items() if event in occurring))

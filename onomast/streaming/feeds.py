@@ -4,16 +4,26 @@ from __future__ import annotations
 
 import dataclasses
 import math
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from onomast.session import scratch_scope
 from onomast.streaming.upkeep import merge_small_folders
 from onomast.tables import Table
 from onomast.warehouse import Transaction, Warehouse
 
+# Keyed state lies on the executors' disks, and a batch checkpoints only what it has changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_LAUNCHING = threading.Lock()
+
 
 def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in `folder`, as a stream with the declared schema of `table`."""
@@ -37,6 +47,23 @@ def replay(warehouse: Warehouse, table: Table, batches: int) -> DataFrame:
     return read_feed(spark, warehouse.folders(feed)[0], table, math.ceil(files / batches))
 
 
+def take_turn(
+    warehouse: Warehouse, stream: str, batch_jobs: str, find_known: Callable[[Transaction], DataFrame]
+) -> tuple[str, DataFrame]:
+    """The name under which a stateful `stream` runs now, and a stream of the rows that its state starts from.
+
+    Once `batch_jobs` have left their mark on its tables, its state is out of date. It then begins anew under another
+    name, from what `find_known` finds in the warehouse, and is given its whole feed again, to ignore what it knows.
+    """
+    turn, known = warehouse.last_batch(batch_jobs) + 1, Table(f"feeds/known_{stream}")
+    if warehouse.last_batch(stream) != turn:
+        with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
+            draft.replace(known, find_known(draft))
+            draft.mark_batch(stream, turn)
+    reader = warehouse.spark.readStream.schema(warehouse.read(known).schema)
+    return f"{stream}-{turn}", reader.parquet(*warehouse.folders(known))
+
+
 def into_warehouse(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Transaction, DataFrame], None]
 ) -> DataStreamWriter:
@@ -61,6 +88,20 @@ def into_warehouse(
     return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
 
 
+def launch(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with those `STATE_SETTINGS` that its session has no value for. The session stays as it is."""
+    settings = writer._spark.conf
+    with _LAUNCHING:
+        unset = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
+        try:
+            for key in unset:
+                settings.set(key, STATE_SETTINGS[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                settings.unset(key)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process all input that has arrived so far, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    launch(writer.trigger(availableNow=True)).awaitTermination()
