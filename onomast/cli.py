@@ -5,9 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import time
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pandas import Timedelta
 from pyspark.sql import SparkSession
 
 from onomast.jobs.configure import load_configuration
@@ -16,9 +18,9 @@ from onomast.jobs.run import STOPPED, run_sources
 from onomast.plans.catalog import PLANS
 from onomast.plans.context import NOW_SETTING, WIKI_SITE, current_time
 from onomast.session import build_session
-from onomast.sources.landing import scan_folder
+from onomast.sources.disk import LandingFolder
 from onomast.streaming import arrivals
-from onomast.streaming.feeds import drain
+from onomast.views import Views
 from onomast.warehouse import Warehouse
 
 
@@ -46,6 +48,7 @@ def _plan(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> int:
     warehouse = _warehouse(options)
     now = current_time(warehouse.spark)
+    sources = Views(warehouse, now).manifest.only(options.source)
     report = run_sources(
         warehouse,
         now,
@@ -53,7 +56,7 @@ def _run(options: argparse.Namespace) -> int:
         force=options.force,
         strict=options.strict,
         site=options.site,
-        landing_files=scan_folder(warehouse.spark, options.landing) if options.landing else None,
+        landing_files=LandingFolder(warehouse.spark, options.landing, sources).scan() if options.landing else None,
     )
     if options.dashboards:
         refresh_dashboards(warehouse, now)
@@ -67,11 +70,10 @@ def _watch(options: argparse.Namespace) -> None:
     def clock() -> datetime:
         return current_time(warehouse.spark) if options.now else datetime.now(UTC)
 
-    writer = arrivals.load_arrivals(scan_folder(warehouse.spark, options.landing, as_stream=True), warehouse, clock)
-    if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
-    else:
-        drain(writer)
+    arrivals.load_folder(warehouse, options.landing, clock)
+    while options.every:
+        time.sleep(options.every.total_seconds())
+        arrivals.load_folder(warehouse, options.landing, clock)
 
 
 def _retired(options: argparse.Namespace) -> None:
@@ -122,9 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--dashboards", action="store_true", help="refresh the dashboard datasets afterwards")
     run.set_defaults(command=_run)
 
-    watch = commands.add_parser("watch", parents=[inputs], help="add newly arrived files to the marts")
+    watch = commands.add_parser("watch", parents=[inputs], help="bring new and rewritten files into the marts")
     watch.add_argument("--landing", required=True, help="the folder in which release files arrive")
-    watch.add_argument("--every", help="keep looking at this interval, such as '5 minutes', instead of once")
+    watch.add_argument("--every", type=Timedelta, help="look again after this time, such as '5 minutes', for ever")
     watch.set_defaults(command=_watch)
 
     plan = commands.add_parser("plan", parents=[session], help="run one plan and show or save its result")

@@ -30,13 +30,6 @@ class Folder:
         """The bytes of all files at any depth."""
         return self._system.getContentSummary(self._hadoop_path(self.uri)).getLength()
 
-    def files(self) -> Iterator[tuple[str, int, int]]:
-        """The relative path, size and millisecond of last change of every file at any depth."""
-        listing = self._system.listFiles(self._hadoop_path(self.uri), True)
-        while listing.hasNext():
-            found = listing.next()
-            yield found.getPath().toString()[len(self.uri) + 1 :], found.getLen(), found.getModificationTime()
-
     def read_last(self, pattern: str) -> bytes | None:
         """The content of the small file that fits `pattern` and sorts last, if there is any."""
         found = self._system.globStatus(self._child(pattern))

@@ -10,9 +10,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from onomast.manifest import Manifest
 from onomast.operators.staging import PROFILES
-from onomast.sources.delimited import TEXT_FORMATS
 from onomast.sources.pages import PAGE_READERS
-from onomast.sources.workbooks import SHEET_FORMATS
+from onomast.sources.releases import FILE_READERS
 from onomast.tables import COUNTRIES, FORENAMES, GENDERS, SCRAPE_TARGETS, SOURCE_MANIFEST, SURNAMES
 from onomast.warehouse import Warehouse
 
@@ -40,7 +39,7 @@ def manifest_problems(manifest: Manifest) -> Iterator[str]:
         profile = PROFILES.get(source.staging)
         if profile is None or source.kind != (FORENAMES if profile.gendered else SURNAMES).name:
             yield f"{source.source_id} has no {source.kind} staging called {source.staging}"
-        if source.reader not in (*TEXT_FORMATS, *SHEET_FORMATS, *PAGE_READERS):
+        if source.reader not in (*FILE_READERS, *PAGE_READERS):
             yield f"{source.source_id} has the unknown reader {source.reader}"
         elif (source.file_pattern is None) != (source.reader in PAGE_READERS):
             yield f"{source.source_id} must have a file pattern if and only if it reads files"

@@ -5,23 +5,26 @@ Each job replaces what an earlier run stored for the same sources, and returns i
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onomast.manifest import Manifest
 from onomast.operators.frames import is_small, union_all
-from onomast.session import in_parallel, materialize, scratch_scope
+from onomast.session import in_parallel, scratch_scope
 from onomast.sources import archives, landing, pages, workbooks
-from onomast.sources.releases import read_releases
+from onomast.sources.releases import INVENTORY_COLUMNS, Releases, list_parts
 from onomast.tables import BY_SOURCE, Table
-from onomast.warehouse import Scope, Warehouse
+from onomast.warehouse import Scope, Transaction, Warehouse
+
+logger = logging.getLogger(__name__)
 
 ARCHIVED_FILES = Table(
     "archived_files",
     "source_id string, filename string, path string, size_bytes bigint, sha256 string,"
-    " retrieved_at timestamp, content binary",
+    f" retrieved_at timestamp, content binary, piece {landing.PIECE}",
     BY_SOURCE,
 )
 VALIDATED_FILES = Table(
@@ -36,6 +39,11 @@ CONVERTED_ROWS = Table(
     format="csv",
 )
 UNREADABLE_FILES = Table("unreadable_files", "source_id string, filename string, error string")
+# Archives and workbooks whose members or sheets could not be found, also where their source was not loaded anew.
+UNLISTED_FILES = Table("unlisted_files", UNREADABLE_FILES.schema)
+MISSING_COLUMNS = Table(
+    "missing_columns", "file_log_id bigint, source_id string, filename string, missing_columns string"
+)
 SCRAPED_SURNAMES = Table(
     "scraped_surnames",
     "source_id string, name string, rank bigint, count bigint, origin string",
@@ -62,7 +70,8 @@ def update_archive(warehouse: Warehouse, landing_files: DataFrame, verdicts: Dat
     """Archive those `sources` whose files, as listed in `verdicts`, differ from their archived ones."""
     outdated = sources
     if warehouse.has_written(ARCHIVED_FILES):
-        both = union_all([verdicts, warehouse.read(ARCHIVED_FILES)]).where(sources.selected)
+        archived = warehouse.read(ARCHIVED_FILES).where(landing.piece_start() == 0)
+        both = union_all([verdicts, archived]).where(sources.selected)
         one_sided = both.groupBy("source_id", "filename", "sha256").count().where("count = 1")
         outdated = sources.only(Scope.of(one_sided, "source_id").values)
     if outdated:
@@ -78,7 +87,7 @@ def validate_files(warehouse: Warehouse, files: DataFrame, sources: Manifest, no
 
 def file_verdicts(files: DataFrame, sources: Manifest, now: datetime) -> DataFrame:
     """The rows of `VALIDATED_FILES` for matched `files`."""
-    described = landing.describe_files(files)
+    described = landing.describe_files(files.where(landing.piece_start() == 0))
     wrong_header = F.concat(F.lit("Unexpected columns: "), "found_columns")
     reason = F.when(F.col("verdict") == "skipped", "The file is empty").otherwise(wrong_header)
     judged = landing.validate_files(described, sources).withColumns({"reason": reason, "validated_at": F.lit(now)})
@@ -91,15 +100,32 @@ def with_verdicts(files: DataFrame, verdicts: DataFrame, sources: Manifest) -> D
     If those are too many to broadcast, working them out again costs less than shuffling the files to meet them.
     """
     key = ["source_id", "filename"]
-    files = files.select(*key, "path", "content")
+    files = files.select(*key, "path", "content", "piece")
     if is_small(verdicts):
         return files.join(F.broadcast(verdicts.select(*key, "size_bytes", "sha256", "verdict")), key)
     return landing.validate_files(landing.describe_files(files), sources)
 
 
-def convert_files(warehouse: Warehouse, files: DataFrame, sources: Manifest) -> DataFrame:
-    """Write the rows of matched `files` as CSV, one folder per source, and list the unreadable files."""
-    releases = read_releases(files, sources)
+def take_inventory(warehouse: Warehouse, files: DataFrame, verdicts: DataFrame, sources: Manifest) -> DataFrame:
+    """The valid `files`, or their members and sheets, as they are logged. Those that do not open are listed apart."""
+    valid, containers = verdicts.where("verdict = 'valid'"), sources.read_by(landing.ZIP_CSV, landing.PLAIN_SHEET)
+    if not containers:
+        return valid.select(*INVENTORY_COLUMNS)
+    parts = list_parts(with_verdicts(files, verdicts, containers).where("verdict = 'valid'"), valid, containers)
+    with warehouse.transaction() as draft:
+        draft.replace(UNLISTED_FILES, parts.where("error IS NOT NULL"), containers.scope)
+    return parts.where("error IS NULL").select(*INVENTORY_COLUMNS)
+
+
+def warn_of_missing_columns(draft: Transaction, releases: Releases, file_id: Column) -> None:
+    """Record which files lack some of their declared headers. They are loaded all the same, with nulls there."""
+    if releases.lacking is not None:
+        if files := draft.append(MISSING_COLUMNS, releases.lacking.withColumn("file_log_id", file_id)).count():
+            logger.warning("%d files lack a declared header; see the table %s", files, MISSING_COLUMNS.name)
+
+
+def convert_files(warehouse: Warehouse, releases: Releases, sources: Manifest) -> DataFrame:
+    """Write the rows of `releases` as CSV, one folder per source, and list the unreadable files."""
     with warehouse.transaction() as draft:
         converted, _ = in_parallel(
             warehouse.spark,
@@ -125,7 +151,7 @@ def scrape_pages(
 def unpack_archives(warehouse: Warehouse, landing_files: DataFrame, pattern: str = "*.csv") -> DataFrame:
     """Store the members of all ZIP releases that fit `pattern`, in chunks, and list them and the damaged archives."""
     with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
-        opened = materialize(archives.open_archives(landing_files, pattern))
+        opened = archives.open_archives(landing_files, pattern)
         members, *_ = in_parallel(
             warehouse.spark,
             lambda: draft.replace(ARCHIVE_MEMBERS, opened.where("sha256 IS NOT NULL")),
@@ -137,7 +163,7 @@ def unpack_archives(warehouse: Warehouse, landing_files: DataFrame, pattern: str
 
 def extract_cells(warehouse: Warehouse, landing_files: DataFrame) -> DataFrame:
     """The filled cells of all workbooks. The unreadable ones are listed in the warehouse."""
-    opened = materialize(workbooks.open_landing_workbooks(landing_files))
+    opened = workbooks.open_landing_workbooks(landing_files)
     with warehouse.transaction() as draft:
         draft.replace(UNREADABLE_WORKBOOKS, opened.where("error IS NOT NULL"))
     return workbooks.cells_of(opened)

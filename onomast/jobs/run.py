@@ -99,7 +99,7 @@ def _take_in(
             landing = views.read(RELEASE_FILES) if landing_files is None else landing_files
             verdicts = intake.validate_files(draft, match_files(landing, filing), filing, now)
             archived = intake.update_archive(draft, landing, verdicts, filing)
-            return deliver_files(archived, verdicts, filing, keep_csv=True)
+            return deliver_files(draft, archived, verdicts, filing, keep_csv=True)
 
         def pages() -> Delivery:
             scraped = intake.scrape_pages(draft, draft.read(WIKI_PAGES), draft.read(SCRAPE_TARGETS), scraping, site)

@@ -128,6 +128,11 @@ class Staging:
         profiles = (PROFILES[source.staging] for source in self.manifest)
         return not any(profile.sums_repeats or profile.defaults_per == "name" for profile in profiles)
 
+    @property
+    def undated_sources(self) -> Manifest:
+        """The sources whose rows all stand for one year, whichever they state."""
+        return self.manifest.where(lambda source: not PROFILES[source.staging].dated)
+
     @cached_property
     def checked(self) -> DataFrame:
         """Every raw row with its parsed values and `rejection_reason`, null if it breaks no rule."""

@@ -11,6 +11,7 @@ from onomast.plans.context import reading, writing
 from onomast.session import materialize
 from onomast.sources import landing
 from onomast.sources.delimited import read_text_files
+from onomast.sources.releases import list_parts, read_releases
 from onomast.sources.workbooks import open_source_workbooks, read_sheets
 from onomast.tables import RELEASE_FILES
 from onomast.views import Views
@@ -19,7 +20,7 @@ from onomast.views import Views
 def archive_source_files(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Copy each source's landing files to its archive, with size, hash and time."""
     views = writing(spark, data_dir, out)
-    return intake.archive_files(views.warehouse, views.read(RELEASE_FILES), views.manifest).drop("content")
+    return intake.archive_files(views.warehouse, views.read(RELEASE_FILES), views.manifest).drop("content", "piece")
 
 
 def resolve_schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,22 +40,23 @@ def validate_source_files(spark: SparkSession, data_dir: str, *, out: str | None
 def convert_source_files(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Convert all text files and workbooks to one CSV layout, and return the rows read back from it."""
     views = writing(spark, data_dir, out)
-    return intake.convert_files(views.warehouse, _files(views, views.manifest), views.manifest)
+    releases = read_releases(_files(views, views.manifest), views.manifest)
+    return intake.convert_files(views.warehouse, releases, views.manifest)
 
 
 def detect_changed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file source must be reloaded, by the fingerprints of its files and of its last load."""
     views = reading(spark, data_dir)
     sources = views.manifest.with_files()
-    valid = landing.describe_files(landing.valid_files(_files(views, sources), sources))
-    return compare_with_log(materialize(valid.select("source_id", "filename", "sha256")), views.file_log(), sources)
+    valid = landing.valid_files(_files(views, sources), sources)
+    parts = list_parts(valid, landing.describe_files(valid), sources).where("error IS NULL")
+    return compare_with_log(materialize(parts), views.file_log(), sources)
 
 
 def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of each source that cannot be opened, with the error, to take up with their publishers."""
     views = reading(spark, data_dir)
-    opened = open_source_workbooks(_files(views, views.manifest), views.manifest)
-    return opened.where("error IS NOT NULL").select("source_id", "filename", "error")
+    return read_releases(_files(views, views.manifest), views.manifest).unreadable
 
 
 def read_yearly_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onomast.jobs import dashboards, marts, zip_releases
+from onomast.jobs import dashboards, marts
+from onomast.jobs.declared import DeclaredSource, declare_sources, load_declared
 from onomast.jobs.drill import stop_and_resume
-from onomast.jobs.load import LOADED, load_landing_files, start_raw_tables_empty
+from onomast.jobs.load import LOADED, load_landing_files
 from onomast.jobs.run import run_sources
 from onomast.operators.frames import union_all
 from onomast.operators.joins import lookup
 from onomast.plans.context import MAIN_SOURCE, WIKI_SITE, writing
-from onomast.tables import FORENAMES, RELEASE_FILES
+from onomast.tables import FORENAMES
 from onomast.views import by_kind
 from onomast.warehouse import Warehouse
 
@@ -24,12 +25,49 @@ ZIP_SOURCES = (
         "kind": "forename",
         "member_pattern": "*forenames*.csv",
         "headers": {"name": "Name", "sex": "Sex", "count": "Number", "rank": "Rank", "year": "Year"},
+        "staging": "counted",
+        "iso_alpha2": "XB",
+        "subdivision_code": "XB-DRU",
     },
     {
         "source_id": "zip_surnames",
         "kind": "surname",
         "member_pattern": "*surnames*.csv",
         "headers": {"name": "Surname", "count": "Count", "year": "Year"},
+        "staging": "wiki",
+        "iso_alpha2": "XB",
+        "subdivision_code": "XB-BRE",
+    },
+)
+PLAIN_SURNAME_SOURCES = (
+    {
+        "source_id": "csv_surnames",
+        "kind": "surname",
+        "file_pattern": "vastoria/*surnames*.csv",
+        "headers": {"name": "name", "count": "count", "rank": "rank"},
+        "staging": "wiki",
+        "iso_alpha2": "XA",
+    },
+    {
+        "source_id": "sheet_surnames",
+        "kind": "surname",
+        "file_pattern": "drumvale/*_surnames*.xlsx",
+        "header_row": 4,
+        "headers": {"name": "Surname", "count": "Number", "rank": "Rank", "year": "Year"},
+        "staging": "summed",
+        "iso_alpha2": "XB",
+        "subdivision_code": "XB-DRU",
+    },
+)
+PLAIN_SOURCES = (
+    *PLAIN_SURNAME_SOURCES,
+    {
+        "source_id": "sheet_forenames",
+        "kind": "forename",
+        "file_pattern": "brenmark_cwyllen/*names*.xlsx",
+        "sheet": "Table_6",
+        "header_row": 5,
+        "headers": {"name": "Name", "count": "Count", "rank": "Rank", "year": "Year"},
     },
 )
 
@@ -49,6 +87,21 @@ def run_all_sources(
     return by_kind(views.rankings)
 
 
+def run_declared_sources(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sources: Sequence[Mapping[str, object]] = (*ZIP_SOURCES, *PLAIN_SURNAME_SOURCES),
+    force: bool = False,
+    site: str = WIKI_SITE,
+    out: str | None = None,
+) -> DataFrame:
+    """Add ZIP, plain CSV and plain workbook sources to the manifest, run all sources, and return the rankings."""
+    warehouse = writing(spark, data_dir, out).warehouse
+    declare_sources(warehouse, [DeclaredSource(**source) for source in sources])
+    return run_all_sources(spark, data_dir, force=force, site=site, out=warehouse.root)
+
+
 def source_run_report(
     spark: SparkSession,
     data_dir: str,
@@ -104,10 +157,21 @@ def load_zip_releases(
     out: str | None = None,
 ) -> DataFrame:
     """Load the CSV members of ZIP releases into new raw tables, and return the rows with their archive and member."""
-    views, declared = writing(spark, data_dir, out), [zip_releases.ZipSource(**source) for source in sources]
-    start_raw_tables_empty(views.warehouse)
-    zip_releases.load_zip_releases(views.warehouse, views.read(RELEASE_FILES), declared, views.now, force)
-    return zip_releases.loaded_members(views, declared)
+    rows = load_declared(writing(spark, data_dir, out), [DeclaredSource(**source) for source in sources], force)
+    return rows.withColumnsRenamed({"release": "path", "part": "member"})
+
+
+def load_plain_releases(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sources: Sequence[Mapping[str, object]] = PLAIN_SOURCES,
+    force: bool = False,
+    out: str | None = None,
+) -> DataFrame:
+    """Load CSV files and sheets into new raw tables by declared headers, and return the rows with file and sheet."""
+    rows = load_declared(writing(spark, data_dir, out), [DeclaredSource(**source) for source in sources], force)
+    return rows.withColumnsRenamed({"release": "filename", "part": "sheet"}).drop("sex")
 
 
 def load_audit_log(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:

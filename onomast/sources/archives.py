@@ -1,4 +1,4 @@
-"""ZIP releases."""
+"""ZIP releases. One task reads an archive's central directory, and any task can then unpack a member's byte range."""
 
 from __future__ import annotations
 
@@ -7,18 +7,36 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onomast.manifest import Manifest
 from onomast.operators.frames import spread
-from onomast.sources.unpack import unpack_files, zip_members
+from onomast.session import materialize
+from onomast.sources.landing import ZIP_CSV, resolve_layouts
+from onomast.sources.unpack import PACKED, member_chunks, packed_members, unpack_files, without_damaged
 
-MEMBER_ROW = "member string, chunk_no int, content binary, size_bytes bigint, sha256 string"
+MEMBER_ROW = "chunk_no int, content binary, size_bytes bigint, sha256 string"
+ANY_CSV = "*.csv"
 
 
-def open_archives(landing: DataFrame, pattern: str = "*.csv", as_csv: bool = False) -> DataFrame:
+def open_archives(landing: DataFrame, pattern: str = ANY_CSV) -> DataFrame:
     """The members that fit `pattern`, by archive `path` and `member`. Folders inside an archive are flattened.
 
-    A member of any size gives rows of `chunk_no` and `content`, and one with its `size_bytes` and `sha256`. With
-    `as_csv`, each chunk can be parsed by itself. A damaged archive gives one row with its `error`.
+    A member of any size gives rows of `chunk_no` and `content`, and one with its `size_bytes` and `sha256`. An archive
+    with damage to its directory or to any of these members gives one row with its `error`.
     """
-    archives = landing.where(F.col("path").endswith(".zip")).select("path", "content")
-    unpack = partial(zip_members, pattern=pattern, as_csv=as_csv)
-    return unpack_files(spread(archives, "path"), ["path"], unpack, MEMBER_ROW)
+    archives = landing.where(F.col("path").endswith(".zip")).select("path", "content", F.lit(pattern).alias("pattern"))
+    return without_damaged(materialize(unpack_members(archives, ["path"])), ["path"])
+
+
+def open_source_archives(files: DataFrame, manifest: Manifest, with_chunks: bool = True) -> DataFrame:
+    """Like `open_archives` for matched files and the `members` of their layouts. Each chunk is a CSV file of its own."""
+    sources, key = manifest.read_by(ZIP_CSV), ["source_id", "filename"]
+    pattern = F.coalesce("layout.members", F.lit(ANY_CSV)).alias("pattern")
+    archives = resolve_layouts(files.where(sources.selected), sources).select(*key, "content", pattern)
+    return without_damaged(materialize(unpack_members(archives, key, as_csv=True, with_chunks=with_chunks)), key)
+
+
+def unpack_members(archives: DataFrame, key: list[str], as_csv: bool = False, with_chunks: bool = True) -> DataFrame:
+    """Deal out the members of each archive's `content` that fit its `pattern`, and unpack them."""
+    packed = unpack_files(archives, key, packed_members, f"member string, packed {PACKED}")
+    unpack = partial(member_chunks, as_csv=as_csv, with_chunks=with_chunks)
+    return unpack_files(spread(packed, *key, "member"), [*key, "member"], unpack, MEMBER_ROW, whole=False)

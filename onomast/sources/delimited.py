@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from onomast.functions.text import capitalize_words, decode_utf8, strip
 from onomast.manifest import Manifest
 from onomast.operators.frames import evaluate_once, spread
-from onomast.sources.landing import resolve_layouts
-from onomast.sources.rows import ROW_FIELDS, RowRule, row_if
+from onomast.sources.landing import piece_start, resolve_layouts, with_header
+from onomast.sources.records import CSV_FIELD, CSV_RECORD
+from onomast.sources.rows import ROW_FIELDS, RowRule, declared_positions, lacking_columns, row_if
 
-# RFC 4180: a field may open with a quoted part, in which a doubled quote is a quote.
-CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\n]*+'
-CSV_RECORD = rf"{CSV_FIELD}(?:,{CSV_FIELD})*+"
 PLAIN_RECORD = r"[^\n]*+"
 
 # A larger file is cut into blocks of whole records, which different tasks then parse.
@@ -130,15 +128,19 @@ def read_text_files(files: DataFrame, manifest: Manifest) -> DataFrame:
     """The rows of all `files` whose source has a text format: `source_id`, `filename` and `ROW_FIELDS`."""
     sources = manifest.read_by(*TEXT_FORMATS)
     formats = {source.reader: TEXT_FORMATS[source.reader] for source in sources} or TEXT_FORMATS
-    texts = resolve_layouts(files.where(sources.selected), sources).withColumns(
+    is_csv = _by_reader(formats, lambda spec: spec.has_header)
+    # An empty line keeps the start of a later piece from being taken for a byte order mark.
+    content = F.when(~is_csv & (piece_start() > 0), F.concat(F.lit(b"\n"), "content")).otherwise(with_header())
+    texts = resolve_layouts(files.where(sources.selected), sources).withColumn("content", content).withColumns(
         {
             "text": decode_utf8(F.col("content")),
-            "is_csv": _by_reader(formats, lambda spec: spec.has_header),
+            "chunk_no": piece_start(),
+            "is_csv": is_csv,
             "strips_header": _by_reader(formats, lambda spec: spec.strips_header),
         }
     )
     bodies = _split_header(texts).withColumn("positions", _by_reader(formats, _positions))
-    records = _records(bodies, ["source_id", "filename"], ["reader", "layout", "positions"])
+    records = _records(bodies, ["source_id", "filename", "chunk_no"], ["reader", "layout", "positions"])
 
     rules = {reader: spec.row() for reader, spec in formats.items()}
     values = {field: _by_reader(rules, lambda rule, field=field: rule.values[field]) for field in ROW_FIELDS}
@@ -148,11 +150,10 @@ def read_text_files(files: DataFrame, manifest: Manifest) -> DataFrame:
 def read_declared_columns(chunks: DataFrame) -> DataFrame:
     """One row of unchanged text per record of CSV files, in the shape of `read_text_files`.
 
-    A file comes in one or more rows of `chunk_no` and `content`, each with the header. The map `headers` gives the
-    title of each field; of equal titles the last counts.
+    A file comes in one or more rows of `chunk_no` and `content`, each with the header. The `headers` of its `layout`
+    give the title of each field; of equal titles the last counts.
     """
-    positions = F.struct(*(_position_of(F.col("headers")[field]).alias(field) for field in ROW_FIELDS))
-    bodies = _csv_bodies(chunks).withColumn("positions", positions)
+    bodies = _csv_bodies(chunks)
     records = _records(bodies, ["source_id", "filename", "chunk_no"], ["positions"])
     split = records.withColumn("fields", _csv_fields(F.regexp_replace("record", r"\r\z", "")))
     values = {field: _unquote(F.try_element_at("fields", f"positions.{field}")) for field in ROW_FIELDS}
@@ -160,15 +161,13 @@ def read_declared_columns(chunks: DataFrame) -> DataFrame:
 
 
 def missing_headers(files: DataFrame) -> DataFrame:
-    """The CSV files that lack some of their declared `headers`, with those `missing_columns` joined by commas."""
-    missing = F.array_except(F.map_values("headers"), "header")
-    lacking = _csv_bodies(files).where(F.size(missing) > 0)
-    return lacking.select("source_id", "filename", F.array_join(missing, ",").alias("missing_columns"))
+    """The CSV files that lack some of their declared headers, with those `missing_columns`."""
+    return lacking_columns(_csv_bodies(files))
 
 
 def _csv_bodies(files: DataFrame) -> DataFrame:
     as_given = {"text": decode_utf8(F.col("content")), "is_csv": F.lit(True), "strips_header": F.lit(False)}
-    return _split_header(files.withColumns(as_given))
+    return _split_header(files.withColumns(as_given)).withColumn("positions", declared_positions(_position_of))
 
 
 def _by_reader(choices: dict[str, T], pick: Callable[[T], Column | bool]) -> Column:

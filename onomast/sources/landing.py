@@ -1,71 +1,69 @@
 """The landing folder: which files belong to which source, in what layout, and whether they may load.
 
 Landing files are rows of `path` and `content`. Once matched to a source they also have `source_id` and
-`filename`.
+`filename`. A large text file may come as several rows of whole records. Each then has a `piece`: the byte at which it
+starts, the file's first record unless it is the first, and the size and hash of the whole file.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onomast.folders import Folder, open_location
 from onomast.functions.text import decode_utf8, strip
-from onomast.manifest import Manifest
+from onomast.manifest import Manifest, Source
 
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-UNDERSCORED = "(?:^|/)_"
+# The readers that take a source's columns by the headers that its layout declares.
+PLAIN_CSV, PLAIN_SHEET, ZIP_CSV = "plain_csv", "plain_sheet", "zip_csv"
+PIECE = "struct<start: bigint, header: binary, size_bytes: bigint, sha256: string>"
 
 
-def scan_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
-    """The files below a real folder as landing rows with relative paths, now or `as_stream` as they arrive.
+def match_files(landing: DataFrame, manifest: Manifest, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per source and file that fits its pattern, in one scan, with the further columns to `keep`.
 
-    Spark's file listing leaves out empty files and names that start with a dot or an underscore. Except in a
-    stream, the empty and the underscored ones are added.
+    Hidden files never match, except for a source of archives. Its pattern also reaches into folders at any depth,
+    so its files are named by their whole path.
     """
-    reader = (spark.readStream if as_stream else spark.read).format("binaryFile").schema(BINARY_FILE)
-    files = reader.option("recursiveFileLookup", "true").load(folder)
-    root = Folder(spark, folder)
-    relative = F.substr("path", F.lit(len(root.uri) + 2))
-    listed = files.select(relative.alias("path"), "content", F.col("modificationTime").alias("modified_at"))
-    return listed if as_stream else listed.where(~F.col("path").rlike(UNDERSCORED)).union(_overlooked(spark, root))
+    sources = manifest.with_files()
+    owners = [F.when(_belongs_to(source), source.source_id) for source in sources]
+    # Implied by the patterns, but simple enough to be pushed into the scan.
+    in_reach = _starts_with_any(sorted({source.file_pattern.partition("*")[0] for source in sources}))
+    owner = F.explode(F.array(*owners).cast("array<string>"))
+    files = with_pieces(landing).where(in_reach).withColumn("source_id", owner).where(F.col("source_id").isNotNull())
+    filename = F.when(sources.read_by(ZIP_CSV).selected, F.col("path")).otherwise(F.substring_index("path", "/", -1))
+    return files.select("source_id", filename.alias("filename"), "path", "content", "piece", *keep)
 
 
-def _overlooked(spark: SparkSession, root: Folder) -> DataFrame:
-    missed = [file for file in root.files() if file[1] == 0 or re.search(UNDERSCORED, file[0])]
-    system, base = open_location(root.uri) if any(size for _, size, _ in missed) else (None, None)
+def belongs_to_any(manifest: Manifest) -> Column:
+    """Whether `match_files` finds a source for a `path`."""
+    return F.array_contains(F.array(F.lit(False), *map(_belongs_to, manifest.with_files())), True)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, size, changed in (file.values() for batch in batches for file in batch.to_pylist()):
-            content = b""
-            if size:
-                with system.open_input_file(f"{base}/{path}") as file:
-                    content = file.read()
-            yield pa.record_batch([[path], [content], [changed]], names=["path", "content", "changed"])
 
-    names = spark.createDataFrame(missed, "path string, size bigint, changed bigint")
-    files = names.mapInArrow(read, "path string, content binary, changed bigint")
-    return files.select("path", "content", F.timestamp_millis("changed"))
+def with_pieces(files: DataFrame) -> DataFrame:
+    """Give `files` the column `piece`, null for whole files, unless they have it."""
+    return files if "piece" in files.columns else files.withColumn("piece", F.lit(None).cast(PIECE))
 
 
-def match_files(landing: DataFrame, manifest: Manifest) -> DataFrame:
-    """One row per source and file that fits its pattern, in one scan. Hidden files never match."""
-    sources = manifest.with_files()
-    owners = [F.when(matches_glob(F.col("path"), source.file_pattern), source.source_id) for source in sources]
-    # Implied by the patterns, but simple enough to be pushed into the scan.
-    in_reach = _starts_with_any(sorted({source.file_pattern.partition("*")[0] for source in sources}))
-    filename = F.substring_index("path", "/", -1)
-    files = landing.where(in_reach & ~filename.startswith(".")).select(
-        F.explode(F.array(*owners).cast("array<string>")).alias("source_id"),
-        filename.alias("filename"),
-        "path",
-        "content",
-    )
-    return files.where(F.col("source_id").isNotNull())
+def piece_start() -> Column:
+    """The byte of its file at which a row's content starts."""
+    return F.coalesce("piece.start", F.lit(0))
+
+
+def with_header() -> Column:
+    """A row's content as a file of its own."""
+    return F.when(piece_start() > 0, F.concat("piece.header", "content")).otherwise(F.col("content"))
+
+
+def _belongs_to(source: Source) -> Column:
+    """Whether the whole of a `path` fits the source's pattern, in which `*` is any text, usually without a slash."""
+    literals = map(re.escape, source.file_pattern.split("*"))
+    if source.reader == ZIP_CSV:
+        return F.col("path").rlike(rf"(?s)\A{'.*'.join(literals)}\z")
+    is_hidden = F.substring_index("path", "/", -1).startswith(".")
+    return F.col("path").rlike(rf"\A{'[^/]*'.join(literals)}\z") & ~is_hidden
 
 
 def _starts_with_any(prefixes: list[str]) -> Column:
@@ -75,15 +73,10 @@ def _starts_with_any(prefixes: list[str]) -> Column:
     return F.col("path").startswith(prefixes[0]) if prefixes else F.lit(False)
 
 
-def matches_glob(path: Column, pattern: str) -> Column:
-    """Whether the whole of `path` fits `pattern`, in which `*` is any text without a slash."""
-    regex = "[^/]*".join(map(re.escape, pattern.split("*")))
-    return path.rlike(rf"\A{regex}\z")
-
-
 def describe_files(files: DataFrame) -> DataFrame:
     """Add each file's `size_bytes` and `sha256`."""
-    return files.withColumns({"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)})
+    size, digest = F.coalesce("piece.size_bytes", F.length("content")), F.coalesce("piece.sha256", F.sha2("content", 256))
+    return files.withColumns({"size_bytes": size, "sha256": digest})
 
 
 def resolve_layouts(files: DataFrame, manifest: Manifest) -> DataFrame:
@@ -112,7 +105,7 @@ def validate_files(files: DataFrame, manifest: Manifest) -> DataFrame:
     A rejected file also gets the header it has, as `found_columns`.
     """
     has_header = (F.size("expected_columns") > 0) & F.col("filename").rlike(r"\.(csv|txt)\z")
-    first_bytes = F.substring_index(F.col("content").cast("string"), "\n", 1).cast("binary")
+    first_bytes = F.substring_index(with_header().cast("string"), "\n", 1).cast("binary")
     first_line = F.when(has_header, strip(decode_utf8(first_bytes)))
     found = F.transform(F.split("first_line", ","), lambda piece: F.btrim(strip(piece), F.lit('"')))
     wrong_header = (F.col("first_line") != "") & (found != F.col("expected_columns"))

@@ -1,33 +1,95 @@
-"""Reading the files of any mix of sources, each by its own format."""
+"""Reading the files of any mix of sources, each by its own format.
+
+Three readers need no code for a new source, only the `headers` in its layout: plain CSV files, plain sheets, and the
+CSV members of ZIP archives. A member or a plain sheet is a part: it is logged and gated like a file of its own,
+named `<file>/<member or sheet>`.
+"""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from onomast.manifest import Manifest
 from onomast.operators.frames import union_all
 from onomast.session import materialize
-from onomast.sources.delimited import TEXT_FORMATS, read_text_files
-from onomast.sources.workbooks import SHEET_FORMATS, open_source_workbooks, read_sheets
+from onomast.sources import workbooks
+from onomast.sources.archives import open_source_archives
+from onomast.sources.delimited import TEXT_FORMATS, missing_headers, read_declared_columns, read_text_files
+from onomast.sources.landing import PLAIN_CSV, PLAIN_SHEET, ZIP_CSV, piece_start, resolve_layouts, with_header
+
+FILE_READERS = (*TEXT_FORMATS, *workbooks.SHEET_FORMATS, PLAIN_CSV, PLAIN_SHEET, ZIP_CSV)
+INVENTORY_COLUMNS = ("source_id", "filename", "size_bytes", "sha256")
 
 
 class Releases(NamedTuple):
-    """The `rows` of a set of files, and the `unreadable` files among them with their error."""
+    """The `rows` of a set of files, and the `unreadable` files among them with their error.
+
+    If some have declared headers, `lacking` lists those files and parts that have `missing_columns`.
+    """
 
     rows: DataFrame
     unreadable: DataFrame
+    lacking: DataFrame | None
 
 
 def read_releases(files: DataFrame, manifest: Manifest) -> Releases:
-    """Read matched `files`. Any bytes can be read as text, so only workbooks can be unreadable."""
-    if not manifest.read_by(*SHEET_FORMATS):
-        no_files = files.selectExpr("source_id", "filename", "string(NULL) AS error").limit(0)
-        return Releases(read_text_files(files, manifest), no_files)
-    # Stored, so that each workbook is opened once for the error report and all sheet formats.
-    sheet_rows = materialize(open_source_workbooks(files, manifest))
-    rows = [read_sheets(sheet_rows, manifest)]
-    if manifest.read_by(*TEXT_FORMATS):
+    """Read matched `files`. Any bytes can be read as text, so only workbooks and archives can be unreadable."""
+    rows, lacking, chunks = [], [], []
+    errors = [files.selectExpr("source_id", "filename", "string(NULL) AS error").limit(0)]
+    if manifest.read_by(*workbooks.SHEET_FORMATS, PLAIN_SHEET):
+        errors.append(sheet_rows := workbooks.open_source_workbooks(files, manifest))
+        if manifest.read_by(*workbooks.SHEET_FORMATS):
+            rows.append(workbooks.read_sheets(sheet_rows, manifest))
+        if manifest.read_by(PLAIN_SHEET):
+            errors.append(sheets := workbooks.list_plain_sheets(sheet_rows, manifest))
+            found, missing = workbooks.read_plain_sheets(sheet_rows, sheets.where("error IS NULL"), manifest)
+            rows, lacking = [*rows, found], [missing]
+    if manifest.read_by(ZIP_CSV):
+        errors.append(members := open_source_archives(files, manifest))
+        chunks.append(_as_parts(resolve_layouts(members.where("chunk_no IS NOT NULL"), manifest), "member"))
+    if plain := manifest.read_by(PLAIN_CSV):
+        pieces = resolve_layouts(files.where(plain.selected), plain)
+        chunks.append(pieces.withColumns({"chunk_no": piece_start(), "content": with_header()}))
+    if chunks:
+        texts = union_all(chunk.select("source_id", "filename", "chunk_no", "content", "layout") for chunk in chunks)
+        rows.append(read_declared_columns(texts))
+        lacking.append(missing_headers(texts.where("chunk_no = 0")))
+    if manifest.read_by(*TEXT_FORMATS) or not rows:
         rows.append(read_text_files(files, manifest))
-    return Releases(union_all(rows), sheet_rows.where("error IS NOT NULL").select("source_id", "filename", "error"))
+    unreadable = union_all(found.select("source_id", "filename", "error") for found in errors).where("error IS NOT NULL")
+    return Releases(union_all(rows), unreadable, union_all(lacking) if lacking else None)
+
+
+def list_parts(files: DataFrame, described: DataFrame, manifest: Manifest) -> DataFrame:
+    """What there is to log of `files`, which are `described` by `INVENTORY_COLUMNS`: themselves or their parts.
+
+    A member has its own size and hash, and is left out if it is empty; a sheet has those of its workbook. A file
+    whose parts cannot be listed has an `error`.
+    """
+    zipped, sheeted = manifest.read_by(ZIP_CSV), manifest.read_by(PLAIN_SHEET)
+    listed = [described.where(~(zipped + sheeted).selected).withColumn("error", F.lit(None).cast("string"))]
+    if zipped:
+        members = open_source_archives(files, zipped, with_chunks=False)
+        listed.append(_as_parts(members.where("size_bytes > 0 OR error IS NOT NULL"), "member"))
+    if sheeted:
+        named = workbooks.name_sheets(files, sheeted)
+        sheets = workbooks.list_plain_sheets(named, sheeted).unionByName(named.where("error IS NOT NULL"))
+        listed.append(materialize(_as_parts(sheets.join(described, ["source_id", "filename"]), "sheet")))
+    return union_all(found.select(*INVENTORY_COLUMNS, "error") for found in listed)
+
+
+def release_name(manifest: Manifest) -> Column:
+    """For a logged `filename`, that of the delivered file: without the member or sheet, if it names a part."""
+    name = F.col("filename")
+    return (
+        F.when(manifest.read_by(ZIP_CSV).selected, F.regexp_replace(name, r"/[^/]*+\z", ""))
+        .when(manifest.read_by(PLAIN_SHEET).selected, F.substring_index(name, "/", 1))
+        .otherwise(name)
+    )
+
+
+def _as_parts(rows: DataFrame, part: str) -> DataFrame:
+    return rows.withColumn("filename", F.concat_ws("/", "filename", part))

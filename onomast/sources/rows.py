@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from onomast.operators.frames import evaluate_once
+
 ROW_FIELDS = ("name", "sex", "count", "rank", "year")
 
 
@@ -25,3 +28,15 @@ class RowRule(NamedTuple):
 def row_if(keep: Column, **values: Column) -> RowRule:
     """A rule under which the fields that are left out are null."""
     return RowRule(keep, dict.fromkeys(ROW_FIELDS, F.lit(None).cast("string")) | values)
+
+
+def declared_positions(position_of: Callable[[Column], Column]) -> Column:
+    """For each of the `ROW_FIELDS`, where the title stands that the row's `layout` declares for it, or null."""
+    return F.struct(*(position_of(F.col(f"layout.headers.{field}")).alias(field) for field in ROW_FIELDS))
+
+
+def lacking_columns(files: DataFrame) -> DataFrame:
+    """The `files` whose `positions` lack a declared title, with those `missing_columns` joined by commas."""
+    titles = (F.when(F.col(f"positions.{field}").isNull(), F.col(f"layout.headers.{field}")) for field in ROW_FIELDS)
+    named = files.select("source_id", "filename", F.concat_ws(",", *titles).alias("missing_columns"))
+    return evaluate_once(named, missing_columns=F.col("missing_columns")).where("missing_columns <> ''")

@@ -10,24 +10,27 @@ import hashlib
 import io
 import lzma
 import posixpath
-import re
+import struct
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from decimal import Decimal, InvalidOperation
 from fnmatch import fnmatchcase
 from functools import partial
+from typing import IO
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from zipfile import BadZipFile, ZipExtFile, ZipFile, ZipInfo
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from onomast.functions.text import UTF8_BOM
-from onomast.sources.delimited import CSV_RECORD
+from onomast.operators.frames import broadcast_if_small, union_all
+from onomast.session import materialize
+from onomast.sources.records import between_records
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -51,127 +54,199 @@ CHUNK_BYTES = 8 * 1024 * 1024
 MAX_PLACE = 2**31 - 1
 # The width of a sheet in the XLSX format. Cells further right are listed one by one, without the blanks between.
 SHEET_COLUMNS = 16_384
-# Cells hold doubles, so nothing with a larger exponent is a number.
+# Cells hold doubles, so nothing with a larger exponent is a number. Such a cell keeps its text as stored.
 MAX_EXPONENT = 308
+# A workbook that unpacks to more than this is read by one task per sheet, and its shared strings are joined.
+LARGE_WORKBOOK_BYTES = 32 * 1024 * 1024
 
-_HEADER = re.compile(rb"(?:%b)?+%b\n" % (UTF8_BOM, CSV_RECORD.encode()))
-_WHOLE_RECORDS = re.compile(rb"(?:%b\n)*+" % CSV_RECORD.encode())
+# A member's byte range in its archive, with what the central directory says about it.
+PACKED = "struct<content: binary, method: int, size: bigint, crc: bigint>"
+# A member's own header, which ends with the lengths of the name and the extra field that follow it.
+_LOCAL_HEADER = "<26xHH"
 
 
-def unpack_files(files: DataFrame, keys: list[str], unpack: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
+def unpack_files(
+    files: DataFrame, keys: list[str], unpack: Callable[..., Iterable[tuple]], ddl: str, whole: bool = True
+) -> DataFrame:
     """Call `unpack` on the columns of each file that are not `keys`; it yields rows of the schema `ddl`.
 
-    The result has `keys`, those columns and `error`. A damaged file gives one row, with only its error.
+    The result has `keys`, those columns and `error`. A damaged file, or one that comes with an `error`, gives a row
+    with only that. If files count only as a `whole`, it gives no others.
     """
     found = StructType.fromDDL(ddl)
     schema = StructType([*files.select(*keys).schema, *found]).add("error", "string")
     arrow_schema, nothing = to_arrow_schema(schema), (None,) * len(found)
 
-    def rows_of(file: dict) -> Iterator[tuple[tuple, int]]:
-        key = tuple(file.pop(name) for name in keys)
+    def rows_of(file: dict) -> Iterator[tuple]:
+        key, error = tuple(file.pop(name) for name in keys), file.pop("error", None)
         try:
-            return (((*key, *row, None), size) for row, size in _if_sound(partial(unpack, **file)))
-        except DAMAGE as error:
-            return iter([((*key, *nothing, f"{type(error).__name__}: {error}"), 0)])
+            rows = () if error else _if_sound(partial(unpack, **file)) if whole else unpack(**file)
+            yield from ((*key, *row, None) for row in rows)
+        except DAMAGE as damage:
+            error = f"{type(damage).__name__}: {damage}"
+        if error:
+            yield *key, *nothing, error
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
-        for row, size in (sized for batch in batches for file in batch.to_pylist() for sized in rows_of(file)):
-            rows.append(row)
-            held += size
-            if held >= BATCH_BYTES:
-                yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
-                rows, held = [], 0
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+        return in_batches((row for batch in batches for file in batch.to_pylist() for row in rows_of(file)), arrow_schema)
 
     return files.mapInArrow(run, schema)
 
 
-def _if_sound(read: Callable[[], Iterable[tuple]]) -> Iterable[tuple[tuple, int]]:
-    """A file's rows with their sizes, once it has been read to its end. One too large to hold is read again."""
+def without_damaged(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Leave each file that has an `error` among its stored `rows` with one row, which has only that."""
+    errors = materialize(rows.where("error IS NOT NULL").groupBy(*key).agg(F.min("error").alias("error")))
+    return union_all([rows.join(broadcast_if_small(errors.select(*key)), key, "left_anti"), errors])
+
+
+def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """`rows` as Arrow batches of about `BATCH_BYTES`."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += _size(row)
+        if size >= BATCH_BYTES:
+            yield pa.record_batch(list(zip(*held)), schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch(list(zip(*held)), schema=schema)
+
+
+def _if_sound(read: Callable[[], Iterable[tuple]]) -> Iterable[tuple]:
+    """A file's rows, once it has been read to its end. One too large to hold is read again."""
     rows, total = [], 0
     for row in read():
-        total += (size := _size(row))
+        total += _size(row)
         if total <= BATCH_BYTES:
-            rows.append((row, size))
-    return rows if total <= BATCH_BYTES else ((row, _size(row)) for row in read())
+            rows.append(row)
+    return rows if total <= BATCH_BYTES else read()
 
 
 def _size(values: Iterable) -> int:
-    return sum(_size(value) if isinstance(value, list | tuple) else value.__sizeof__() + 8 for value in values)
-
+    return sum(_size(value) if type(value) in (list, tuple) else value.__sizeof__() + 8 for value in values)
 
-def zip_members(content: bytes, pattern: str, as_csv: bool = False) -> Iterator[tuple]:
-    """Rows of base name, chunk number, bytes, size and SHA-256 for each member that fits `pattern`.
 
-    A member gives its chunks, and then one row with nothing but its size and hash. Of equal names, the last one
-    counts. With `as_csv`, every chunk is a CSV file of its own: the member's header and some whole records.
-    """
+def packed_members(content: bytes, pattern: str) -> Iterator[tuple[str, tuple]]:
+    """The base name and `PACKED` form of each member that fits `pattern`. Of equal names, the last one counts."""
     with ZipFile(io.BytesIO(content)) as archive:
         members = {posixpath.basename(entry.filename): entry for entry in archive.infolist()}
         for name, entry in members.items():
             if name and fnmatchcase(name, pattern):
-                with archive.open(entry) as member:
-                    digest, sizes = hashlib.sha256(), []
-                    chunks = _chunks(member, digest.update, sizes.append)
-                    for number, chunk in enumerate(_between_records(chunks) if as_csv else chunks):
-                        yield name, number, chunk, None, None
-                yield name, None, None, sum(sizes), digest.hexdigest()
+                yield name, _packed(archive, entry)
+
 
+def member_chunks(packed: dict, as_csv: bool, with_chunks: bool) -> Iterator[tuple]:
+    """Rows of chunk number, bytes, size and SHA-256: a member's chunks, and then nothing but its size and hash.
 
-def _chunks(stream: io.IOBase, hashed: Callable[[bytes], None], counted: Callable[[int], None]) -> Iterator[bytes]:
+    With `as_csv`, every chunk is a CSV file of its own: the member's header and some whole records.
+    """
+    with _opened(packed) as member:
+        digest, sizes = hashlib.sha256(), []
+        chunks = _chunks(member, digest.update, sizes.append)
+        for number, chunk in enumerate(between_records(chunks) if as_csv and with_chunks else chunks):
+            if with_chunks:
+                yield number, chunk, None, None
+    yield None, None, sum(sizes), digest.hexdigest()
+
+
+def _packed(archive: ZipFile, entry: ZipInfo) -> tuple[bytes, int, int, int]:
+    # Opening checks the member's own header, and that it is neither encrypted nor packed in an unknown way.
+    archive.open(entry).close()
+    archive.fp.seek(entry.header_offset)
+    archive.fp.seek(sum(struct.unpack(_LOCAL_HEADER, archive.fp.read(struct.calcsize(_LOCAL_HEADER)))), io.SEEK_CUR)
+    return archive.fp.read(entry.compress_size), entry.compress_type, min(entry.file_size, sys.maxsize), entry.CRC
+
+
+def _opened(packed: dict) -> IO[bytes]:
+    entry = ZipInfo("member")
+    entry.compress_size, entry.compress_type = len(packed["content"]), packed["method"]
+    entry.file_size, entry.CRC = packed["size"], packed["crc"]
+    return ZipExtFile(io.BytesIO(packed["content"]), "r", entry)
+
+
+def _chunks(stream: IO[bytes], hashed: Callable[[bytes], None], counted: Callable[[int], None]) -> Iterator[bytes]:
     while chunk := stream.read(CHUNK_BYTES):
         hashed(chunk)
         counted(len(chunk))
         yield chunk
 
 
-def _between_records(chunks: Iterator[bytes]) -> Iterator[bytes]:
-    """Cut a CSV text anew where its records end, and put its header before each piece."""
-    text = next(chunks, b"")
-    for chunk in chunks:
-        if header := _HEADER.match(text):
-            end = _WHOLE_RECORDS.match(text, header.end()).end()
-            yield text[:end]
-            text = header[0] + text[end:]
-        text += chunk
-    if text:
-        yield text
+def sheet_names(content: bytes) -> Iterator[tuple[str]]:
+    """The name of each sheet."""
+    with ZipFile(io.BytesIO(content)) as book:
+        yield from ((name,) for name, _ in _layout(book)[0])
 
 
-def workbook_rows(content: bytes, sheets: list[str] | None = None) -> Iterator[tuple[str, int, list, list]]:
-    """The sheet name, row number and cell texts of each non-empty row of the given or all sheets.
+def workbook_rows(content: bytes, sheets: list[str] | None = None) -> Iterator[tuple]:
+    """For every sheet a row with its name. For the given or all sheets, also each non-empty row's number and texts.
 
     Texts come by position, with None for blanks; those beyond `SHEET_COLUMNS` follow with their column numbers.
     The other sheets are read too, so that damage anywhere makes a workbook unreadable for every reader alike.
+
+    A large workbook gives no texts. Its sheets come with their place, whether they are wanted and their `PACKED`
+    part, for `sheet_cells`, and so do its shared strings, without a name, for `shared_strings`.
     """
     with ZipFile(io.BytesIO(content)) as book:
-        parts, strings = {}, []
-        for link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
-            part = posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/")
-            parts[link.attrib["Id"]] = part
-            if link.attrib["Type"].endswith("/sharedStrings") and part in book.namelist():
-                strings = [_string(item) for item in _elements(book, part, "si")]
-        for sheet in _elements(book, "xl/workbook.xml", "sheet"):
-            attributes = {_local(name): value for name, value in sheet.attrib.items()}
-            row_no = 0
-            for row in _elements(book, parts[attributes["id"]], "row"):
-                row_no = int(row.get("r", row_no + 1))
-                if not 1 <= row_no <= MAX_PLACE:
-                    raise ValueError(f"row {row_no} lies outside the sheet")
-                if (cells := _cells(row, strings)) and (sheets is None or attributes["name"] in sheets):
-                    yield attributes["name"], row_no, *_by_position(cells)
+        parts, strings_part = _layout(book)
+        if sum(entry.file_size for entry in book.infolist()) > LARGE_WORKBOOK_BYTES:
+            for place, (name, part) in enumerate([*parts, (None, strings_part)] if strings_part else parts):
+                yield name, None, None, None, (place, sheets is None or name in sheets, _packed(book, book.getinfo(part)))
+            return
+        strings = dict(enumerate(map(_string, _elements(book.open(strings_part), "si")))) if strings_part else {}
+        for name, part in parts:
+            yield name, None, None, None, None
+            for row_no, cells in _sheet_rows(book.open(part), strings.__getitem__):
+                if sheets is None or name in sheets:
+                    yield name, row_no, *_by_position(cells), None
+
+
+def shared_strings(packed: dict) -> Iterator[tuple[int, str]]:
+    """Each shared string with its number."""
+    return enumerate(map(_string, _elements(_opened(packed), "si")))
+
+
+def sheet_cells(packed: dict) -> Iterator[tuple[int, int, int, str | None, int | None]]:
+    """For each filled cell: its row's place and number, its column, and its text or the number of its shared string."""
+    for place, (row_no, cells) in enumerate(_sheet_rows(_opened(packed), lambda number: [number])):
+        for column, value in cells.items():
+            if isinstance(value, str):
+                yield place, row_no, column, value, None
+            else:
+                yield place, row_no, column, None, value[0] if 0 <= value[0] <= MAX_PLACE else -1
+
+
+def _layout(book: ZipFile) -> tuple[list[tuple[str, str]], str | None]:
+    """The name and part of each sheet, and the part that holds the shared strings."""
+    parts, strings_part, sheets = {}, None, []
+    for link in _elements(book.open("xl/_rels/workbook.xml.rels"), "Relationship"):
+        part = posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/")
+        parts[link.attrib["Id"]] = part
+        if link.attrib["Type"].endswith("/sharedStrings") and part in book.namelist():
+            strings_part = part
+    for sheet in _elements(book.open("xl/workbook.xml"), "sheet"):
+        attributes = {_local(name): value for name, value in sheet.attrib.items()}
+        sheets.append((attributes["name"], parts[attributes["id"]]))
+    return sheets, strings_part
+
+
+def _sheet_rows(xml: IO[bytes], shared: Callable[[int], object]) -> Iterator[tuple[int, dict]]:
+    row_no = 0
+    for row in _elements(xml, "row"):
+        row_no = int(row.get("r", row_no + 1))
+        if not 1 <= row_no <= MAX_PLACE:
+            raise ValueError(f"row {row_no} lies outside the sheet")
+        if cells := _cells(row, shared):
+            yield row_no, cells
 
 
 def _local(tag: str) -> str:
     return tag.rpartition("}")[2]
 
 
-def _elements(book: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _elements(xml: IO[bytes], tag: str) -> Iterator[ElementTree.Element]:
     """Stream the elements named `tag`, in any namespace, releasing each after use."""
     suffix = "}" + tag
-    with book.open(part) as xml:
+    with xml:
         for _, element in ElementTree.iterparse(xml):
             if element.tag.endswith(suffix) or element.tag == tag:
                 yield element
@@ -185,8 +260,8 @@ def _string(item: ElementTree.Element) -> str:
     return "".join(run.findtext(namespace + "t", "") for run in runs)
 
 
-def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, str]:
-    """The texts of a row's filled cells by column number."""
+def _cells(row: ElementTree.Element, shared: Callable[[int], object]) -> dict:
+    """The texts of a row's filled cells by column number, with what `shared` gives for the number of a string."""
     namespace = row.tag.removesuffix("row")
     values, column = {}, 0
     for cell in row.findall(namespace + "c"):
@@ -197,7 +272,7 @@ def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, str]:
         if kind == "inlineStr":
             value = "".join(map(_string, cell.findall(namespace + "is")))
         elif value and kind == "s":
-            value = strings[int(value)]
+            value = shared(int(value))
         elif value and kind == "n":
             value = _number(value)
         if value:

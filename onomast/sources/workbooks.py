@@ -5,16 +5,22 @@ The windows here span one workbook, whose sheets the XLSX format limits to about
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onomast.functions.text import null_if_empty, strip
 from onomast.manifest import Manifest
-from onomast.operators.frames import spread, union_all
-from onomast.sources.landing import resolve_layouts
-from onomast.sources.rows import row_if
-from onomast.sources.unpack import unpack_files, workbook_rows
-
+from onomast.operators.frames import broadcast_if_small, shuffle_width, spread, union_all
+from onomast.operators.joins import lookup
+from onomast.session import in_parallel, materialize
+from onomast.sources import unpack
+from onomast.sources.landing import PLAIN_SHEET, resolve_layouts
+from onomast.sources.rows import ROW_FIELDS, declared_positions, lacking_columns, row_if
+from onomast.sources.unpack import PACKED, unpack_files, without_damaged
+
+# A row's texts stand in `cells` by position, or in `far_cells` by column. Each sheet also has a row without a number.
 SHEET_ROW = "sheet string, row_no int, cells array<string>, far_cells map<int, string>"
 FILE = ["source_id", "filename"]
 
@@ -28,7 +34,7 @@ BLOCK_WIDTH = 3
 def open_landing_workbooks(landing: DataFrame) -> DataFrame:
     """The sheet rows of every workbook in the landing folder, and an `error` row for each damaged one."""
     books = landing.where(F.col("path").endswith(".xlsx")).select("path", "content")
-    return unpack_files(spread(books, "path"), ["path"], workbook_rows, SHEET_ROW)
+    return _open_workbooks(books, ["path"])
 
 
 def cells_of(sheet_rows: DataFrame) -> DataFrame:
@@ -39,9 +45,51 @@ def cells_of(sheet_rows: DataFrame) -> DataFrame:
 
 def open_source_workbooks(files: DataFrame, manifest: Manifest) -> DataFrame:
     """Like `open_landing_workbooks` for matched files, keeping only the sheets that their layouts name."""
-    sources = manifest.read_by(*SHEET_FORMATS)
+    sources = manifest.read_by(*SHEET_FORMATS, PLAIN_SHEET)
     books = resolve_layouts(files.where(sources.selected), sources).select(*FILE, "content", "layout.sheets")
-    return unpack_files(spread(books, *FILE), FILE, workbook_rows, SHEET_ROW)
+    return _open_workbooks(books, FILE)
+
+
+def name_sheets(files: DataFrame, sources: Manifest) -> DataFrame:
+    """Each `sheet` of the workbooks among matched `files`, or their `error`, without reading any cell."""
+    books = files.where(sources.selected).select(*FILE, "content")
+    return materialize(unpack_files(books, FILE, unpack.sheet_names, "sheet string"))
+
+
+def list_plain_sheets(sheet_rows: DataFrame, manifest: Manifest) -> DataFrame:
+    """Each `sheet` that the plain reader takes from opened workbooks, and an `error` for each that it misses.
+
+    A layout without `sheets` takes all.
+    """
+    sources = manifest.read_by(PLAIN_SHEET)
+    books = sheet_rows.where(sources.selected).groupBy(*FILE).agg(F.collect_set("sheet").alias("present"))
+    wanted = F.explode(F.array_distinct(F.coalesce("layout.sheets", "present")))
+    sheets = resolve_layouts(books.where("size(present) > 0"), sources).withColumn("sheet", wanted)
+    absent = F.when(~F.array_contains("present", F.col("sheet")), F.concat(F.lit("There is no sheet "), "sheet"))
+    return sheets.select(*FILE, F.when(absent.isNull(), F.col("sheet")).alias("sheet"), absent.alias("error"))
+
+
+def read_plain_sheets(sheet_rows: DataFrame, sheets: DataFrame, manifest: Manifest) -> tuple[DataFrame, DataFrame]:
+    """The unchanged texts below the header of the listed `sheets`, and those sheets that have `missing_columns`.
+
+    Both are named `<file>/<sheet>`. Of equal titles the last counts.
+    """
+    sources, header_row = manifest.read_by(PLAIN_SHEET), F.coalesce("layout.skip_rows", F.lit(0)) + 1
+
+    def position_of(title: Column) -> Column:
+        return F.array_max(F.filter("titles", lambda cell: cell.value == title).col_no)
+
+    def by_sheet(rows: DataFrame) -> DataFrame:
+        named = resolve_layouts(rows.where(sources.selected), sources)
+        return named.withColumn("filename", F.concat_ws("/", "filename", "sheet"))
+
+    rows = by_sheet(sheet_rows)
+    titles = rows.where(F.col("row_no") == header_row).groupBy(*FILE).agg(F.max(_numbered_cells()).alias("titles"))
+    titled = by_sheet(sheets).join(titles, FILE, "left")
+    headers = materialize(titled.select(*FILE, "layout", declared_positions(position_of).alias("positions")))
+    body = rows.where(F.col("row_no") > header_row).join(broadcast_if_small(headers.select(*FILE, "positions")), FILE)
+    values = {field: _cell_at(F.col(f"positions.{field}") - 1) for field in ROW_FIELDS}
+    return row_if(F.lit(True), **values).apply(body), lacking_columns(headers)
 
 
 def read_sheets(sheet_rows: DataFrame, manifest: Manifest) -> DataFrame:
@@ -50,6 +98,46 @@ def read_sheets(sheet_rows: DataFrame, manifest: Manifest) -> DataFrame:
     return union_all(SHEET_FORMATS[reader](_table_rows(sheet_rows, manifest.read_by(reader))) for reader in readers)
 
 
+def _open_workbooks(books: DataFrame, key: list[str]) -> DataFrame:
+    """Stored, so that each workbook is opened once for the error report and all sheet formats."""
+    ddl = f"{SHEET_ROW}, part struct<place: int, wanted: boolean, packed: {PACKED}>"
+    opened = materialize(unpack_files(spread(books, *key), key, unpack.workbook_rows, ddl))
+    parts = opened.where("part IS NOT NULL").select(*key, "sheet", "part.*")
+    if parts.isEmpty():
+        return opened.drop("part")
+    return union_all([opened.where("part IS NULL").drop("part"), _join_parts(parts, key)])
+
+
+def _join_parts(parts: DataFrame, key: list[str]) -> DataFrame:
+    """The sheet rows of large workbooks: a task streams each part, and cells look their shared strings up."""
+    dealt, sheet = parts.repartition(shuffle_width(parts), *key, "place"), [*key, "sheet", "place", "wanted"]
+    cell = "row_place int, row_no int, col_no int, value string, number int"
+
+    def stored(rows: DataFrame, keys: list[str], read: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
+        found = unpack_files(rows.select(*keys, "packed"), keys, read, ddl, whole=False)
+        return materialize(found).withColumn("string", F.struct(*key, "number"))
+
+    cells, strings = in_parallel(
+        parts.sparkSession,
+        lambda: stored(dealt.where("sheet IS NOT NULL"), sheet, unpack.sheet_cells, cell),
+        lambda: stored(dealt.where("sheet IS NULL"), key, unpack.shared_strings, "number int, shared string"),
+    )
+    joined = lookup(cells, strings.where("error IS NULL").select("string", "shared"), "string", spread_by="row_no")
+    text = F.when(F.col("wanted"), null_if_empty(F.coalesce("value", "shared")))
+    unknown = F.when(F.expr("number IS NOT NULL AND shared IS NULL"), F.lit("LookupError: no such shared string"))
+    rows = joined.groupBy(*sheet, "row_place", "row_no").agg(
+        F.map_from_entries(F.collect_list(F.when(text.isNotNull(), F.struct("col_no", text)))).alias("far_cells"),
+        F.min(F.coalesce("error", unknown)).alias("error"),
+    )
+    filled = rows.where("size(far_cells) > 0 OR error IS NOT NULL").withColumn("cells", F.array().cast("array<string>"))
+    found = [
+        filled.select(*key, "sheet", "row_no", "cells", "far_cells", "error"),
+        parts.where("sheet IS NOT NULL").select(*key, "sheet"),
+        strings.where("error IS NOT NULL").select(*key, "error"),
+    ]
+    return without_damaged(materialize(union_all(found)), key)
+
+
 def _table_rows(sheet_rows: DataFrame, sources: Manifest) -> DataFrame:
     """The rows below the skipped ones. `choice` is the sheet's place, from 1, in the layout's list."""
     rows = resolve_layouts(sheet_rows.where(sources.selected), sources).select(
@@ -77,7 +165,7 @@ def _cell_at(index: Column) -> Column:
 
 
 def _cell(column: str) -> Column:
-    return F.get("cells", ord(column) - ord("A"))
+    return _cell_at(F.lit(ord(column) - ord("A")))
 
 
 def _ranked_sheet(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import zipfile
 import zlib
 from contextlib import suppress
 from itertools import product
-from pathlib import Path
 
 import pytest
 from hypothesis import given
@@ -14,8 +13,7 @@ from hypothesis import strategies as st
 
 from onomast.jobs import intake
 from onomast.plans import files
-from onomast.sources import delimited, unpack
-from onomast.sources.landing import scan_folder
+from onomast.sources import archives, delimited, unpack
 from onomast.sources.workbooks import SHEET_FORMATS
 from onomast.warehouse import Warehouse
 from tests import brute_force
@@ -198,10 +196,31 @@ def test_a_large_file_is_parsed_by_several_tasks(spark, make_data):
     assert sum(sizes) == 40_000 and max(sizes) < 20_000
 
 
-def test_a_real_folder_can_be_the_landing_folder(spark, tmp_path):
-    landing = Path(tmp_path, "landing zone")
-    (landing / "a b").mkdir(parents=True)
-    landed = {"a b/é%20.csv": b"x", "a b/_draft.csv": b"y", "_a=b.csv": b"z", "empty.csv": b""}
-    for path, content in landed.items():
-        (landing / path).write_bytes(content)
-    assert_rows(scan_folder(spark, str(landing)).drop("modified_at"), landed.items())
+def test_the_members_of_one_archive_are_unpacked_by_several_tasks(spark):
+    buffer, methods = io.BytesIO(b"a stub before the archive"), (0, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    with zipfile.ZipFile(buffer, "a") as archive:
+        for number in range(40):
+            archive.writestr(f"{number}.csv", str(number) * 99, methods[number % 4])
+    given = spark.createDataFrame([("a.zip", buffer.getvalue(), "*")], ["path", "content", "pattern"]).coalesce(1)
+    rows = archives.unpack_members(given, ["path"]).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert {row.member: row.content for row in rows if row.content} == {f"{at}.csv": b"%d" % at * 99 for at in range(40)}
+    assert len({row.task for row in rows}) > 1
+
+
+def test_large_workbooks_give_the_same_rows_without_a_task_holding_their_strings(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(unpack, "LARGE_WORKBOOK_BYTES", 0)
+    rows = [row for file in brute_force.source_files(read_tables(odd_dir)) for row in file["rows"]]
+    assert_records(files.convert_source_files(spark, odd_dir), rows)
+
+
+def test_damage_to_any_part_makes_a_large_workbook_unreadable(spark, make_data, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(unpack, "LARGE_WORKBOOK_BYTES", 0)
+    sheets = {"Data": [["Ann", "", 5.0], [""], [None, "Ann"]], "Notes": [["A note"]]}
+    # One workbook points at a string that it lacks, and the others are cut short in one part, for the test.
+    landed = {"sound": workbook(sheets), "pointer": workbook(sheets | {"Notes": [[b'<c t="s"><v>99</v></c>']]})}
+    with zipfile.ZipFile(io.BytesIO(landed["sound"])) as book:
+        for part in ("sheet1", "sharedStrings"):
+            landed[part] = zipped((name, book.read(name)[: -3 if part in name else None]) for name in book.namelist())
+    folder = make_data(release_files=[(f"{name}.xlsx", content, NOW) for name, content in landed.items()])
+    cells = [("Data", 1, 1, "Ann"), ("Data", 1, 3, "5"), ("Data", 3, 2, "Ann"), ("Notes", 1, 1, "A note")]
+    assert_rows(files.read_workbook_cells(spark, folder), [("sound.xlsx", *cell) for cell in cells])

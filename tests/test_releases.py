@@ -1,12 +1,15 @@
-"""Loading ZIP releases, and releases whose layout changes."""
+"""Loading ZIP releases, plain files and sheets by declared headers, and releases whose layout changes."""
 
 import csv
 import io
+import re
 import zipfile
 from contextlib import suppress
 from fnmatch import fnmatchcase
+from itertools import product
 
-from onomast.jobs.intake import UNREADABLE_ARCHIVES
+from onomast.jobs.audit import GATED_FILES
+from onomast.jobs.intake import MISSING_COLUMNS, UNLISTED_FILES
 from onomast.jobs.layouts import load_with_layouts
 from onomast.plans import runs
 from onomast.plans.context import writing
@@ -14,7 +17,21 @@ from onomast.sources import unpack
 from onomast.sources.rows import ROW_FIELDS
 from onomast.tables import FILE_LOG, RELEASE_FILES, SURNAMES
 from onomast.warehouse import Warehouse
-from tests.builders import NOW, assert_rows, read_tables, source, zipped
+from tests import brute_force
+from tests.builders import NOW, assert_rows, read_tables, source, workbook, zipped
+
+
+def declared_values(declared, header, records):
+    """The raw fields of each record, and the declared titles that the header lacks."""
+    missing = ",".join(title for title in declared["headers"].values() if title not in header) or None
+    for record in filter(None, records):
+        values = dict(zip(header, record + [""] * len(header)))
+        yield *(values.get(declared["headers"].get(field)) or None for field in ROW_FIELDS), missing
+
+
+def csv_values(declared, content):
+    header, *records = csv.reader(io.StringIO(content.decode("utf-8-sig", "replace") or "\n", newline=""))
+    return declared_values(declared, header, records)
 
 
 def rows_by_python(folder):
@@ -23,16 +40,70 @@ def rows_by_python(folder):
         with suppress(zipfile.BadZipFile), zipfile.ZipFile(io.BytesIO(file["content"])) as archive:
             members |= {(file["path"], item.filename.split("/")[-1]): archive.read(item) for item in archive.infolist()}
     for (path, member), content in members.items():
-        for declared in (each for each in runs.ZIP_SOURCES if content and fnmatchcase(member, each["member_pattern"])):
-            header, *records = csv.reader(io.StringIO(content.decode("utf-8-sig", "replace"), newline=""))
-            missing = ",".join(title for title in declared["headers"].values() if title not in header) or None
-            for record in filter(None, records):
-                values = dict(zip(header, record + [""] * len(header)))
-                fields = (values.get(declared["headers"].get(field)) or None for field in ROW_FIELDS)
-                rows.append((declared["source_id"], path, member, *fields, missing))
+        for declared in (each for each in runs.ZIP_SOURCES if fnmatchcase(member, each["member_pattern"])):
+            rows += [(declared["source_id"], path, member, *values) for values in csv_values(declared, content)]
     return rows
 
 
+def plain_rows_by_python(folder):
+    for file, declared in product(read_tables(folder)["release_files"], runs.PLAIN_SOURCES):
+        filename, first = file["path"].split("/")[-1], declared.get("header_row")
+        if filename.startswith(".") or not re.fullmatch(declared["file_pattern"].replace("*", "[^/]*"), file["path"]):
+            continue
+        if first is None:
+            yield from ((declared["source_id"], filename, None, *row) for row in csv_values(declared, file["content"]))
+        for sheet, cells in brute_force.sheets_of(file["content"]).items():
+            rows = {number: [row.get(column + 1, "") for column in range(max(row))] for number, row in cells.items()}
+            values = declared_values(declared, rows.get(first, []), [rows[number] for number in rows if number > first])
+            yield from ((declared["source_id"], filename, sheet, *row) for row in values)
+
+
+def test_sample_files_and_sheets_load_like_python(spark, sample_dir):
+    expected = [row[:4] + row[5:] for row in plain_rows_by_python(sample_dir)]
+    assert len({row[0] for row in expected}) == len(runs.PLAIN_SOURCES)
+    assert_rows(runs.load_plain_releases(spark, sample_dir), expected)
+
+
+def test_sheets_load_by_their_own_headers_and_what_is_absent_is_reported(spark, make_data, tmp_path):
+    notes = [["Note"], [], []]
+    sheets = {"A": [*notes, ["Surname", "Number", "Surname"], ["x", 5.0, " Mason"], [None, None, None, "far"]]}
+    landed = {
+        "drumvale/a_surnames.xlsx": workbook(sheets | {"No header": [*notes, [], ["y"]], "Empty": []}),
+        "drumvale/b_surnames.xlsx": b"no workbook",
+        "drumvale/c_surnames.xlsx": b"",
+        "brenmark_cwyllen/names.xlsx": workbook(sheets),
+    }
+    folder = make_data(release_files=[(*file, NOW) for file in landed.items()])
+    expected = [("A", " Mason", "5", "Rank,Year"), ("A", None, None, "Rank,Year")]
+    for _ in range(2):
+        rows = runs.load_plain_releases(spark, folder, out=str(tmp_path)).select("sheet", "name", "count", "missing_columns")
+        assert_rows(rows, [*expected, ("No header", None, None, "Surname,Number,Rank,Year")])
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert warehouse.read(MISSING_COLUMNS).count() == warehouse.read(FILE_LOG).where("status = 'success'").count() == 3
+    reported = [("b_surnames.xlsx", "BadZipFile: File is not a zip file"), ("names.xlsx", "There is no sheet Table_6")]
+    assert_rows(warehouse.read(UNLISTED_FILES).drop("source_id"), reported)
+
+
+def test_declared_sources_take_the_normal_run_into_the_marts(spark, make_data, tmp_path):
+    landed = {
+        "main/yob2020.txt": b"Ann,F,1",
+        "deep/down/a.zip": zipped([("a.csv", "Who,Sex,N,When\nann,F,2,2020"), ("b.csv", "Who\nBea"), ("c.txt", "x")]),
+        "plain/a.csv": b"N,Who,Sex,When\n4,ANN,f,2020\n9,Bea,F,2020",
+        "plain/a.xlsx": workbook({"S": [["Who", "Sex", "N", "When"], ["Ann", "F", 8, 2020]]}),
+    }
+    headers = {"name": "Who", "sex": "Sex", "count": "N", "year": "When"}
+    common = {"kind": "forename", "staging": "counted", "iso_alpha2": "XA", "headers": headers}
+    own = {"zip": {"member_pattern": "*.csv"}} | {end: {"file_pattern": f"plain/*.{end}"} for end in ("csv", "xlsx", "no")}
+    sources = [common | settings | {"source_id": name} for name, settings in own.items()]
+    folder = make_data(release_files=[(*file, NOW) for file in landed.items()])
+    rankings = runs.run_declared_sources(spark, folder, sources=sources, out=str(tmp_path))
+    assert_rows(rankings.select("name", "count", "rank"), [("Ann", 15, 1), ("Bea", 9, 2)])
+    warehouse, lacking = Warehouse(spark, str(tmp_path)), "deep/down/a.zip/b.csv"
+    tiers = dict.fromkeys(["yob2020.txt", "deep/down/a.zip/a.csv", "a.csv", "a.xlsx/S"], "done") | {lacking: "rejected"}
+    assert_rows(warehouse.read(GATED_FILES).select("filename", "tier"), tiers.items())
+    assert_rows(warehouse.read(MISSING_COLUMNS).select("filename", "missing_columns"), [(lacking, "Sex,N,When")])
+
+
 def test_sample_archives_load_like_python(spark, sample_dir):
     assert rows_by_python(sample_dir)
     assert_rows(runs.load_zip_releases(spark, sample_dir), rows_by_python(sample_dir))
@@ -56,7 +127,7 @@ def test_members_load_unchanged_once_with_warnings(spark, make_data, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     loaded = warehouse.read(FILE_LOG).where("status = 'success'").select("filename", "row_count")
     assert_rows(loaded, [("x/a.zip/forenames.csv", 2), ("b.zip/forenames.csv", 1)])
-    assert_rows(warehouse.read(UNREADABLE_ARCHIVES).select("path"), [("c.zip",)])
+    assert_rows(warehouse.read(UNLISTED_FILES).drop("error"), [("zip_forenames", "c.zip"), ("zip_surnames", "c.zip")])
 
 
 def test_a_large_member_is_cut_between_records(spark, make_data, monkeypatch):

@@ -1,6 +1,7 @@
 """Streams count each input once, across restarts and crashes."""
 
-from datetime import date
+from contextlib import contextmanager
+from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
 from shutil import copyfile
@@ -8,14 +9,17 @@ from shutil import copyfile
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from onomast.jobs.entries import CHANGE_HISTORY, merge_entries
+from onomast.jobs import entries as entry_jobs
+from onomast.jobs.audit import GATED_FILES
+from onomast.jobs.entries import CHANGE_HISTORY, ENTRY_REVISIONS, INVALID_CHANGES, current_entries, merge_entries
 from onomast.jobs.load import load_landing_files
 from onomast.jobs.marts import refresh_marts
+from onomast.operators import frames
 from onomast.streaming import arrivals, entries, monitors, rankings
 from onomast.streaming.feeds import drain, read_feed
 from onomast.tables import ENTRY_CHANGES, FILE_LOG, FORENAMES, RELEASE_FILES, SURNAMES, USER_ENTRIES
 from onomast.warehouse import Warehouse
-from tests.builders import FEMALE, NOW, assert_rows, source
+from tests.builders import FEMALE, NOW, assert_rows, source, zipped
 
 
 class Feed:
@@ -37,6 +41,17 @@ class Feed:
         return read_feed(self.spark, str(self.folder / "feed"), self.table)
 
 
+@contextmanager
+def spoiling(files):
+    """Makes files unreadable for a while, on purpose, so that a job that opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    for file in contents:
+        file.write_bytes(b"spoilt")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 @pytest.fixture
 def make_feed(spark, make_data, tmp_path):
     return lambda table, **tables: Feed(spark, make_data, tmp_path, table, **tables)
@@ -144,14 +159,10 @@ def test_a_batch_of_entry_changes_opens_only_its_own_blocks(make_feed, tmp_path)
     far = 5 * 65536
     feed = make_feed(ENTRY_CHANGES, user_entries=[(1, "Near", "surname"), (far, "Far", "surname")])
     drain(entries.track_entries(feed.deliver((5, "delete", 1), (6, "update", far, "Farther")), feed.warehouse))
-    # The files of the other block are spoilt on purpose, so that reading one would fail.
-    spoilt = {file: file.read_bytes() for file in tmp_path.glob("warehouse/*/*/block=5/*.parquet")}
-    assert {USER_ENTRIES.name, CHANGE_HISTORY.name} <= {file.parts[-4] for file in spoilt}
-    for file in spoilt:
-        file.write_bytes(b"spoilt")
-    drain(entries.track_entries(feed.deliver((7, "insert", 1, "Back"), (4, "update", 1, "Late")), feed.warehouse))
-    for file, content in spoilt.items():
-        file.write_bytes(content)
+    others = list(tmp_path.glob("warehouse/*/*/block=5/*.parquet"))
+    assert {USER_ENTRIES.name, CHANGE_HISTORY.name} <= {file.parts[-4] for file in others}
+    with spoiling(others):
+        drain(entries.track_entries(feed.deliver((7, "insert", 1, "Back"), (4, "update", 1, "Late")), feed.warehouse))
     assert_rows(feed.warehouse.read(USER_ENTRIES).select("id", "name"), [(1, "Back"), (far, "Farther")])
 
 
@@ -192,3 +203,84 @@ def test_entries_survive_a_crash(make_feed, crashing):
     crashing(entries.track_entries(feed.deliver((1, "update", 1, "Early"), (2, "insert", 1, "First")), feed.warehouse))
     drain(entries.track_entries(feed.deliver((3, "insert", 1, "Second"), (4, "insert", 2, "New")), feed.warehouse))
     assert_rows(feed.warehouse.read(USER_ENTRIES).select("id", "name"), [(1, "First"), (2, "New")])
+
+
+def test_a_scattered_batch_of_entry_changes_costs_what_it_brings(make_feed, rows_read, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    given = {100 * at: str(7**at % 10**90) for at in range(3000)}
+    feed = make_feed(ENTRY_CHANGES, user_entries=[(*entry, "surname") for entry in given.items()])
+
+    def deliver(*changes):
+        drain(entries.track_entries(feed.deliver(*changes), feed.warehouse))
+
+    deliver((1, "delete", 0), (2, "update", 100, ""), (3, "update", 70_000, "Old"))
+    revised = {70_000 * at: "New" for at in range(1, 5)}
+    without_effect = [(1, "delete", 0), (2, "update", 100, ""), (4, "insert", 200, "Taken"), (5, "update", 7, "None")]
+    assert rows_read(lambda: deliver(*((at, "update", at, "New") for at in revised), *without_effect)) < 100
+    assert not feed.warehouse.has_written(USER_ENTRIES) and feed.warehouse.read(ENTRY_REVISIONS).count() == 2 + 4
+    assert feed.warehouse.read(INVALID_CHANGES).count() == 1
+    expected = [entry for entry in (given | revised).items() if entry[0]]
+    assert_rows(current_entries(feed.warehouse).select("id", "name"), expected)
+
+    monkeypatch.setattr(entry_jobs, "FOLDED_AT_SHARE", 0)
+    deliver((6, "insert", 0, "Back"))
+    assert not feed.warehouse.folders(ENTRY_REVISIONS)
+    assert_rows(feed.warehouse.read(USER_ENTRIES).select("id", "name"), [*expected, (0, "Back")])
+
+
+def test_a_reissued_file_takes_back_what_it_gave(make_feed, crashing):
+    feed = make_feed(RELEASE_FILES, source_manifest=[source("main", "recoded_csv")])
+
+    def issued(name, day, *records):
+        return f"main/{name}.csv", "\n".join(["Name,Number,Year", *records]).encode(), NOW + timedelta(day)
+
+    def arriving(*files):
+        return arrivals.load_arrivals(feed.deliver(*files), feed.warehouse, lambda: NOW)
+
+    first = issued("a", 0, "Ann,9,2020", "Bea,7,2020", "Cleo,1,2021", "B4d,1,2020", "Dora,1,never")
+    drain(arriving(first, issued("b", 0, "Ann,4,02020", "W0rse,1,2020")))
+    crashing(arriving(issued("a", 1, "Ann,2,2020", "Eva,3,2020")))
+    drain(arriving(first))
+    ranked = feed.warehouse.read(FORENAMES.rankings).select("name", "year", "count", "rank")
+    assert_rows(ranked, [("Ann", 2020, 4, 1), ("Eva", 2020, 3, 2)])
+    assert_rows(feed.warehouse.read(FORENAMES.raw).select("name"), [["Ann"], ["Ann"], ["Eva"], ["W0rse"]])
+    assert_rows(feed.warehouse.read(FORENAMES.quarantine).select("name"), [["W0rse"]])
+    verdicts = [("a.csv", 5, "rejected"), ("a.csv", 2, "success"), ("b.csv", 2, "rejected")]
+    assert_rows(feed.warehouse.read(FILE_LOG).select("filename", "row_count", "status"), verdicts)
+    assert_rows(feed.warehouse.read(GATED_FILES).select("filename", "total", "status"), verdicts)
+
+
+def test_a_reissued_archive_of_an_undated_source_replaces_what_a_batch_job_loaded(make_feed):
+    layout = {"headers": {"name": "Surname", "count": "Count", "year": "Year"}}
+    manifest = [source("main", "zip_csv", "wiki", versions=[layout])]
+
+    def issued(name, **members):
+        content = zipped((f"{member}.csv", f"Surname,Count,Year\n{row}") for member, row in members.items())
+        return f"main/{name}.zip", content, NOW
+
+    landed = [issued("a", one="Mason,9,1990", two="Weaver,1,1990"), issued("old/a", one="Mason,5,1991")]
+    feed = make_feed(RELEASE_FILES, source_manifest=manifest, release_files=landed)
+    load_landing_files(feed.warehouse, NOW)
+    refresh_marts(feed.warehouse, NOW)
+    drain(arrivals.load_arrivals(feed.deliver(issued("a", one="Mason,2,1990")), feed.warehouse, lambda: NOW))
+    assert_rows(feed.warehouse.read(SURNAMES.facts).select("name", "count"), [("Mason", 5)])
+
+
+def test_a_batch_of_files_reads_nothing_of_the_history_in_other_years(make_feed, rows_read, tmp_path):
+    feed = make_feed(RELEASE_FILES)
+
+    def deliver(*files):
+        landed = ((f"main/yob{name}.txt", text.encode(), NOW) for name, text in files)
+        drain(arrivals.load_arrivals(feed.deliver(*landed), feed.warehouse, lambda: NOW))
+
+    def cost_of_a_year(year):
+        deliver((year, "Ann,F,2"))
+        return rows_read(lambda: deliver((year, "Ann,F,1"), (f"{year}b", "Bea,F,1"), ("1999", "Ann,F,1")))
+
+    deliver(("1999", "Ann,F,1"))
+    at_first = cost_of_a_year(2020)
+    deliver(*((f"{2000 + at % 10}_{at}", "Ann,F,1\nB4d,F,1") for at in range(1000)))
+    tables = (FILE_LOG.name, GATED_FILES.name, "validated_files", FORENAMES.raw.name, FORENAMES.quarantine.name)
+    with spoiling(file for name in tables for file in tmp_path.glob(f"warehouse/{name}/**/*.parquet")):
+        assert cost_of_a_year(2021) <= 1.2 * at_first < 1000
+    assert_rows(feed.warehouse.read(FORENAMES.facts).where("year = 2021").select("count"), [[1], [1]])
