@@ -78,7 +78,8 @@ def _verified_links(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Links between nodes that connect exactly those distinct `sets` that a chain of similar pairs connects."""
     weight = F.greatest("n_shingles", F.lit(resemblance.tile_shingles // _SETS_PER_TILE)).alias("weight")
     postings = sets.select("node", "commonness", weight, F.explode("signatures").alias("signature"))
-    heads = postings.groupBy("signature").agg(F.max(F.struct("commonness", "node")).alias("head"), F.count("*").alias("n"))
+    most_common = F.max(F.struct("commonness", "node"))
+    heads = postings.groupBy("signature").agg(most_common.alias("head"), F.count("*").alias("n"))
     met = lookup(postings, materialize(heads.where(F.col("n") > 1).drop("n")), "signature", spread_by="node")
     met = materialize(met.where(F.col("head").isNotNull()).drop("commonness"))
     anchored = materialize(met.groupBy("node", "weight").agg(F.max("head").node.alias("anchor")))
@@ -111,7 +112,8 @@ def _seats(grouped: DataFrame, postings: DataFrame, resemblance: Resemblance) ->
     """For each `pair` of tiles that must meet, the `node`s on either `side`. A tile that meets itself has one side."""
     tiles = F.ceil(F.sum("weight") / resemblance.tile_shingles)
     sizes = materialize(grouped.groupBy("group").agg(F.least(tiles, F.count("*")).alias("tiles")))
-    sized = lookup(grouped, sizes, "group", spread_by="node").select("node", F.struct("group.*", "tiles").alias("group"))
+    with_tiles = F.struct("group.*", "tiles").alias("group")
+    sized = lookup(grouped, sizes, "group", spread_by="node").select("node", with_tiles)
     signed = materialize(postings.join(broadcast_if_small(sized), "node").select("signature", "group").distinct())
     sharing = join_in_cells(signed.toDF("signature", "left"), signed.toDF("signature", "right"), "signature")
     pairs = sharing.where("left < right OR left = right AND NOT left.in_star").select("left", "right").distinct()
@@ -119,13 +121,15 @@ def _seats(grouped: DataFrame, postings: DataFrame, resemblance: Resemblance) ->
     def tile(group: str, number: Column) -> Column:
         return F.struct(f"{group}.anchor", f"{group}.in_star", number.alias("number"))
 
-    for side in ("left", "right"):
-        each = F.explode(F.transform(F.sequence(F.lit(0), F.col(f"{side}.tiles") - 1), partial(tile, side)))
-        pairs = pairs.withColumn(side, each).repartition("left", "right")
+    def each_tile(group: str) -> Column:
+        return F.explode(F.transform(F.sequence(F.lit(0), F.col(f"{group}.tiles") - 1), partial(tile, group)))
+
+    pairs = pairs.withColumn("left", each_tile("left")).repartition("left", "right")
+    pairs = pairs.withColumn("right", each_tile("right"))
     ends = F.posexplode(F.array_distinct(F.array("left", "right"))).alias("side", "tile")
-    sides = materialize(pairs.where("left <= right").select(F.struct("left", "right").alias("pair"), ends))
+    sides = pairs.where("left <= right").select(F.struct("left", "right").alias("pair"), ends)
     members = sized.select("node", tile("group", F.pmod(F.xxhash64("node"), "group.tiles")).alias("tile"))
-    return join_in_cells(sides, members, "tile").drop("tile")
+    return sides.join(members, "tile").drop("tile")
 
 
 def _join_tiles(seated: pa.Table, resemblance: Resemblance) -> pa.Table:

@@ -129,7 +129,8 @@ def verify_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     known = F.col("rank").isNotNull()
     proven = union_all([prove_leaves(manifest, requests.where(known)), requests.where(~known)])
     root = F.lit(manifest.root).cast("string").alias("root")
-    folded = proven.select("doc_id", "leaf", "subroot", root, "proof", fold_proof("claimed", "proof").alias("folded_root"))
+    folded_root = fold_proof("claimed", "proof").alias("folded_root")
+    folded = proven.select("doc_id", "leaf", "subroot", root, "proof", folded_root)
     return folded.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
 

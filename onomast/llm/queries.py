@@ -77,7 +77,7 @@ def conversation_digests(turns: DataFrame, tokenizer_dir: str | None = None) ->
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is benchmark text, from which items, whether that is too much, and its longest match."""
+    """Each document's benchmark text: how much, from which items, whether too much, and the longest match."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     return decontamination.find_contamination(docs, benchmark).select(
         "doc_id",

@@ -65,7 +65,8 @@ def test_shards_hold_the_planned_copies_well_shuffled(spark, nothing_is_small):
 
 def test_copies_and_shards_equal_a_walk_along_each_source(spark):
     rows = [(at, "word " * (at * 7 % 23), None, "abc"[at**2 % 7 % 3]) for at in range(300)]
-    docs, recipe = spark.createDataFrame(rows, DOCUMENTS), mixing.Recipe(queries.cycling_weights, block_words=40, shards=5)
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    recipe = mixing.Recipe(queries.cycling_weights, block_words=40, shards=5)
     # Only the random order is taken from Spark.
     draws = dict(docs.select("doc_id", F.xxhash64(mixing._row_identity(docs), F.lit(recipe.seed))).collect())
     sizes = {source: {at: len(text.split()) for at, text, _, own in rows if own == source} for source in "abc"}
@@ -76,7 +77,8 @@ def test_copies_and_shards_equal_a_walk_along_each_source(spark):
         if high - low == 1:
             return {(source, block): low for source, own in zip(sizes, blocks) for block in own}
         middle, random = (low + high) // 2, np.random.default_rng([recipe.seed, low, high])
-        cuts = random.multivariate_hypergeometric([*map(len, blocks)], sum(quotas) * middle // 5 - sum(quotas) * low // 5)
+        wanted = sum(quotas) * middle // 5 - sum(quotas) * low // 5
+        cuts = random.multivariate_hypergeometric([*map(len, blocks)], wanted)
         lower, upper = zip(*((own[:cut], own[cut:]) for own, cut in zip(blocks, cuts)))
         return deal(lower, low, middle) | deal(upper, middle, high)
 

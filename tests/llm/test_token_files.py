@@ -83,7 +83,8 @@ def test_a_file_ends_with_the_document_that_fills_it_and_joined_rows_keep_their_
     documents(spark, ["a b c"] * 10).write.parquet(str(tmp_path / "docs"))
     docs = spark.read.parquet(str(tmp_path / "docs"))
     joined = docs.join(docs.select("doc_id"), "doc_id").coalesce(1).sortWithinPartitions("doc_id", ascending=False)
-    index = write_token_files(joined, str(tmp_path), tokenizer_file(BY_WORDS), Layout(1, file_tokens=10), keep_order=True)
+    layout = Layout(end_id=1, file_tokens=10)
+    index = write_token_files(joined, str(tmp_path), tokenizer_file(BY_WORDS), layout, keep_order=True)
     assert [row.n_tokens for row in sorted(index.collect())] == [12, 12, 12, 4]
     stored = read_token_documents(spark, str(tmp_path)).select("start", "doc_id")
     assert sorted(stored.collect()) == [(4 * place, 9 - place) for place in range(10)]
