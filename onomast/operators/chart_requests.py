@@ -128,7 +128,9 @@ def _aggregate(pairs: DataFrame) -> DataFrame:
     member = F.when(F.col("measure.aggregate") == "count_distinct", text).alias("member")
     return (
         measured.groupBy(*_GROUP, "measure_no", "measure.aggregate", member)
-        .agg(F.sum(part.total).alias("total"), F.sum(part.counted).alias("counted"), F.max(part.highest).alias("highest"))
+        .agg(
+            F.sum(part.total).alias("total"), F.sum(part.counted).alias("counted"), F.max(part.highest).alias("highest")
+        )
         .groupBy(*_GROUP, "measure_no", "aggregate")
         .agg(F.expr(VALUE).alias("value"))
         .groupBy(*_GROUP)

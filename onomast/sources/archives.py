@@ -28,7 +28,7 @@ def open_archives(landing: DataFrame, pattern: str = ANY_CSV) -> DataFrame:
 
 
 def open_source_archives(files: DataFrame, manifest: Manifest, with_chunks: bool = True) -> DataFrame:
-    """Like `open_archives` for matched files and the `members` of their layouts. Each chunk is a CSV file of its own."""
+    """Like `open_archives` for matched files and the `members` of their layouts. Each chunk is a whole CSV text."""
     sources, key = manifest.read_by(ZIP_CSV), ["source_id", "filename"]
     pattern = F.coalesce("layout.members", F.lit(ANY_CSV)).alias("pattern")
     archives = resolve_layouts(files.where(sources.selected), sources).select(*key, "content", pattern)

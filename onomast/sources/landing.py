@@ -75,7 +75,8 @@ def _starts_with_any(prefixes: list[str]) -> Column:
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Add each file's `size_bytes` and `sha256`."""
-    size, digest = F.coalesce("piece.size_bytes", F.length("content")), F.coalesce("piece.sha256", F.sha2("content", 256))
+    size = F.coalesce("piece.size_bytes", F.length("content"))
+    digest = F.coalesce("piece.sha256", F.sha2("content", 256))
     return files.withColumns({"size_bytes": size, "sha256": digest})
 
 

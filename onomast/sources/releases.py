@@ -59,7 +59,7 @@ def read_releases(files: DataFrame, manifest: Manifest) -> Releases:
         lacking.append(missing_headers(texts.where("chunk_no = 0")))
     if manifest.read_by(*TEXT_FORMATS) or not rows:
         rows.append(read_text_files(files, manifest))
-    unreadable = union_all(found.select("source_id", "filename", "error") for found in errors).where("error IS NOT NULL")
+    unreadable = union_all(each.where("error IS NOT NULL").select("source_id", "filename", "error") for each in errors)
     return Releases(union_all(rows), unreadable, union_all(lacking) if lacking else None)
 
 

@@ -88,7 +88,8 @@ def unpack_files(
             yield *key, *nothing, error
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_batches((row for batch in batches for file in batch.to_pylist() for row in rows_of(file)), arrow_schema)
+        rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(file))
+        return in_batches(rows, arrow_schema)
 
     return files.mapInArrow(run, schema)
 
@@ -190,7 +191,8 @@ def workbook_rows(content: bytes, sheets: list[str] | None = None) -> Iterator[t
         parts, strings_part = _layout(book)
         if sum(entry.file_size for entry in book.infolist()) > LARGE_WORKBOOK_BYTES:
             for place, (name, part) in enumerate([*parts, (None, strings_part)] if strings_part else parts):
-                yield name, None, None, None, (place, sheets is None or name in sheets, _packed(book, book.getinfo(part)))
+                wanted = sheets is None or name in sheets
+                yield name, None, None, None, (place, wanted, _packed(book, book.getinfo(part)))
             return
         strings = dict(enumerate(map(_string, _elements(book.open(strings_part), "si")))) if strings_part else {}
         for name, part in parts:

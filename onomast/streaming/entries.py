@@ -69,9 +69,10 @@ def _store_events(draft: Transaction, batch: DataFrame) -> None:
         rows = events.where(F.col("event") == event).select(F.col("entry_id").alias("id"), "change.*")
         return rows.withColumn("requested_at", F.timestamp_micros("requested_at"))
 
+    revised = changes(REVISED).selectExpr("id", *ENTRY_FIELDS, "op IS NOT NULL AS present")
     writes = {
         INVALID: lambda: draft.append(INVALID_CHANGES, changes(INVALID)),
         KEPT: lambda: draft.append(CHANGE_HISTORY, changes(KEPT)),
-        REVISED: lambda: revise_entries(draft, changes(REVISED).selectExpr("id", *ENTRY_FIELDS, "op IS NOT NULL present")),
+        REVISED: lambda: revise_entries(draft, revised),
     }
     in_parallel(draft.spark, *(write for event, write in writes.items() if event in occurring))

@@ -197,13 +197,15 @@ def test_a_large_file_is_parsed_by_several_tasks(spark, make_data):
 
 
 def test_the_members_of_one_archive_are_unpacked_by_several_tasks(spark):
-    buffer, methods = io.BytesIO(b"a stub before the archive"), (0, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    buffer = io.BytesIO(b"a stub before the archive")
+    methods = zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA
     with zipfile.ZipFile(buffer, "a") as archive:
         for number in range(40):
             archive.writestr(f"{number}.csv", str(number) * 99, methods[number % 4])
     given = spark.createDataFrame([("a.zip", buffer.getvalue(), "*")], ["path", "content", "pattern"]).coalesce(1)
     rows = archives.unpack_members(given, ["path"]).selectExpr("*", "spark_partition_id() AS task").collect()
-    assert {row.member: row.content for row in rows if row.content} == {f"{at}.csv": b"%d" % at * 99 for at in range(40)}
+    contents = {row.member: row.content for row in rows if row.content}
+    assert contents == {f"{number}.csv": b"%d" % number * 99 for number in range(40)}
     assert len({row.task for row in rows}) > 1
 
 

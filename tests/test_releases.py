@@ -53,6 +53,8 @@ def plain_rows_by_python(folder):
         if first is None:
             yield from ((declared["source_id"], filename, None, *row) for row in csv_values(declared, file["content"]))
         for sheet, cells in brute_force.sheets_of(file["content"]).items():
+            if sheet != declared.get("sheet", sheet):
+                continue
             rows = {number: [row.get(column + 1, "") for column in range(max(row))] for number, row in cells.items()}
             values = declared_values(declared, rows.get(first, []), [rows[number] for number in rows if number > first])
             yield from ((declared["source_id"], filename, sheet, *row) for row in values)
@@ -76,7 +78,7 @@ def test_sheets_load_by_their_own_headers_and_what_is_absent_is_reported(spark,
     folder = make_data(release_files=[(*file, NOW) for file in landed.items()])
     expected = [("A", " Mason", "5", "Rank,Year"), ("A", None, None, "Rank,Year")]
     for _ in range(2):
-        rows = runs.load_plain_releases(spark, folder, out=str(tmp_path)).select("sheet", "name", "count", "missing_columns")
+        rows = runs.load_plain_releases(spark, folder, out=str(tmp_path)).drop("source_id", "filename", "rank", "year")
         assert_rows(rows, [*expected, ("No header", None, None, "Surname,Number,Rank,Year")])
     warehouse = Warehouse(spark, str(tmp_path))
     assert warehouse.read(MISSING_COLUMNS).count() == warehouse.read(FILE_LOG).where("status = 'success'").count() == 3
@@ -93,7 +95,8 @@ def test_declared_sources_take_the_normal_run_into_the_marts(spark, make_data, t
     }
     headers = {"name": "Who", "sex": "Sex", "count": "N", "year": "When"}
     common = {"kind": "forename", "staging": "counted", "iso_alpha2": "XA", "headers": headers}
-    own = {"zip": {"member_pattern": "*.csv"}} | {end: {"file_pattern": f"plain/*.{end}"} for end in ("csv", "xlsx", "no")}
+    own = {ending: {"file_pattern": f"plain/*.{ending}"} for ending in ("csv", "xlsx", "none")}
+    own["zip"] = {"member_pattern": "*.csv"}
     sources = [common | settings | {"source_id": name} for name, settings in own.items()]
     folder = make_data(release_files=[(*file, NOW) for file in landed.items()])
     rankings = runs.run_declared_sources(spark, folder, sources=sources, out=str(tmp_path))
