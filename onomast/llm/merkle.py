@@ -87,7 +87,7 @@ def prove_leaves(manifest: Manifest, requests: DataFrame) -> DataFrame:
     A proof has one step per level, from the leaf up to the root: the `position` among its `siblings`, from 0.
     Repeated requests get the same answer. The requests are read once per level.
     """
-    places = manifest.read("subroots").join(requests, "tree", "left_semi")
+    places = manifest.read("subroots").join(requests.select("tree").distinct(), "tree")
     languages = places.select(F.lit(_CORPUS).alias("tree"), "rank", F.struct("tree", "height").alias("below"))
     root = manifest.read("root").withColumns({"tree": F.lit(_CORPUS), "path": F.array().cast(PROOF)})
     subroots = materialize(_descend(manifest, _CORPUS, root, languages).select("below.*", "digest", "path"))
