@@ -76,7 +76,7 @@ def write_manifest(docs: DataFrame, folder: str) -> Manifest:
         hashed = materialize(docs.select(docs["doc_id"].cast("long"), tree, leaf_digest(docs).alias("digest")))
         leaves = manifest.write("leaves", _ranked(hashed, ["tree"], [F.asc_nulls_last("doc_id"), "digest"]))
         subroots = manifest.write("subroots", _ranked(_build_trees(manifest, _LANGUAGES, leaves), [], ["tree"]))
-        top = _build_trees(manifest, _CORPUS, subroots.withColumn("tree", F.lit(_CORPUS)))
+        top = _build_trees(manifest, _CORPUS, materialize(subroots.withColumn("tree", F.lit(_CORPUS))))
         manifest.write("root", top.select("digest", "height"))
     return manifest
 
@@ -90,7 +90,9 @@ def prove_leaves(manifest: Manifest, requests: DataFrame) -> DataFrame:
     places = manifest.read("subroots").join(requests.select("tree").distinct(), "tree")
     languages = places.select(F.lit(_CORPUS).alias("tree"), "rank", F.struct("tree", "height").alias("below"))
     root = manifest.read("root").withColumns({"tree": F.lit(_CORPUS), "path": F.array().cast(PROOF)})
-    subroots = materialize(_descend(manifest, _CORPUS, root, languages).select("below.*", "digest", "path"))
+    # Stored, or Spark would fold their constant key away and join them by a nested loop.
+    above = _descend(manifest, _CORPUS, materialize(root), materialize(languages))
+    subroots = materialize(above.select("below.*", "digest", "path"))
     reached = _descend(manifest, _LANGUAGES, subroots, requests)
     found = [F.col("digest").alias("leaf"), F.col("top").alias("subroot"), F.reverse("path").alias("proof")]
     return reached.select(*requests.columns, *found)
@@ -122,7 +124,7 @@ def verify_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     )
     shared_ids = leaves.join(by_id.where(F.col("leaves") > 1), "id", "left_semi")
     by_digest = materialize(shared_ids.groupBy(F.col("digest").alias("claimed")).agg(first.alias("of_digest")))
-    located = lookup(lookup(claims, by_id, "id", spread_by="claimed"), by_digest, "claimed", spread_by="id")
+    located = lookup(claims.join(by_id, "id", "left"), by_digest, "claimed", spread_by="id")
     place = F.coalesce("of_digest", "of_id")
     requests = materialize(located.select("id.doc_id", "claimed", place.tree.alias("tree"), place.rank.alias("rank")))
 
