@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onomast.manifest import Manifest
 from onomast.operators.frames import spread
 from onomast.session import materialize
-from onomast.sources.landing import ZIP_CSV, resolve_layouts
+from onomast.sources.landing import ZIP_CSV, resolve_layouts, with_pieces
 from onomast.sources.unpack import PACKED, member_chunks, packed_members, unpack_files, without_damaged
 
 MEMBER_ROW = "chunk_no int, content binary, size_bytes bigint, sha256 string"
@@ -23,15 +23,15 @@ def open_archives(landing: DataFrame, pattern: str = ANY_CSV) -> DataFrame:
     A member of any size gives rows of `chunk_no` and `content`, and one with its `size_bytes` and `sha256`. An archive
     with damage to its directory or to any of these members gives one row with its `error`.
     """
-    archives = landing.where(F.col("path").endswith(".zip")).select("path", "content", F.lit(pattern).alias("pattern"))
+    archives = _to_unpack(landing.where(F.col("path").endswith(".zip")), ["path"], F.lit(pattern))
     return without_damaged(materialize(unpack_members(archives, ["path"])), ["path"])
 
 
 def open_source_archives(files: DataFrame, manifest: Manifest, with_chunks: bool = True) -> DataFrame:
     """Like `open_archives` for matched files and the `members` of their layouts. Each chunk is a whole CSV text."""
     sources, key = manifest.read_by(ZIP_CSV), ["source_id", "filename"]
-    pattern = F.coalesce("layout.members", F.lit(ANY_CSV)).alias("pattern")
-    archives = resolve_layouts(files.where(sources.selected), sources).select(*key, "content", pattern)
+    pattern = F.coalesce("layout.members", F.lit(ANY_CSV))
+    archives = _to_unpack(resolve_layouts(files.where(sources.selected), sources), key, pattern)
     return without_damaged(materialize(unpack_members(archives, key, as_csv=True, with_chunks=with_chunks)), key)
 
 
@@ -40,3 +40,8 @@ def unpack_members(archives: DataFrame, key: list[str], as_csv: bool = False, wi
     packed = unpack_files(archives, key, packed_members, f"member string, packed {PACKED}")
     unpack = partial(member_chunks, as_csv=as_csv, with_chunks=with_chunks)
     return unpack_files(spread(packed, *key, "member"), [*key, "member"], unpack, MEMBER_ROW, whole=False)
+
+
+def _to_unpack(files: DataFrame, key: list[str], pattern: Column) -> DataFrame:
+    directory = F.col("piece.header").alias("directory")
+    return with_pieces(files).select(*key, "content", pattern.alias("pattern"), directory)

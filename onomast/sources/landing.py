@@ -2,7 +2,8 @@
 
 Landing files are rows of `path` and `content`. Once matched to a source they also have `source_id` and
 `filename`. A large text file may come as several rows of whole records. Each then has a `piece`: the byte at which it
-starts, the file's first record unless it is the first, and the size and hash of the whole file.
+starts, the file's first record unless it is the first, and the size and hash of the whole file. A large archive may
+likewise come as rows of whole members, each with the directory of those members as its header.
 """
 
 from __future__ import annotations

@@ -10,12 +10,10 @@ import hashlib
 import io
 import lzma
 import posixpath
-import struct
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from decimal import Decimal, InvalidOperation
-from fnmatch import fnmatchcase
 from functools import partial
 from typing import IO
 from xml.etree import ElementTree
@@ -30,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from onomast.operators.frames import broadcast_if_small, union_all
 from onomast.session import materialize
+from onomast.sources.members import find_members, seek_packed_bytes
 from onomast.sources.records import between_records
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,8 +60,6 @@ LARGE_WORKBOOK_BYTES = 32 * 1024 * 1024
 
 # A member's byte range in its archive, with what the central directory says about it.
 PACKED = "struct<content: binary, method: int, size: bigint, crc: bigint>"
-# A member's own header, which ends with the lengths of the name and the extra field that follow it.
-_LOCAL_HEADER = "<26xHH"
 
 
 def unpack_files(
@@ -127,13 +124,13 @@ def _size(values: Iterable) -> int:
     return sum(_size(value) if type(value) in (list, tuple) else value.__sizeof__() + 8 for value in values)
 
 
-def packed_members(content: bytes, pattern: str) -> Iterator[tuple[str, tuple]]:
-    """The base name and `PACKED` form of each member that fits `pattern`. Of equal names, the last one counts."""
-    with ZipFile(io.BytesIO(content)) as archive:
-        members = {posixpath.basename(entry.filename): entry for entry in archive.infolist()}
-        for name, entry in members.items():
-            if name and fnmatchcase(name, pattern):
-                yield name, _packed(archive, entry)
+def packed_members(content: bytes, pattern: str, directory: bytes | None = None) -> Iterator[tuple[str, tuple]]:
+    """The base name and `PACKED` form of each member that fits `pattern`. Of equal names, the last one counts.
+
+    A piece of a large archive comes with its `directory`.
+    """
+    for name, archive, entry in find_members(content, pattern, directory):
+        yield name, _packed(archive, entry)
 
 
 def member_chunks(packed: dict, as_csv: bool, with_chunks: bool) -> Iterator[tuple]:
@@ -153,8 +150,7 @@ def member_chunks(packed: dict, as_csv: bool, with_chunks: bool) -> Iterator[tup
 def _packed(archive: ZipFile, entry: ZipInfo) -> tuple[bytes, int, int, int]:
     # Opening checks the member's own header, and that it is neither encrypted nor packed in an unknown way.
     archive.open(entry).close()
-    archive.fp.seek(entry.header_offset)
-    archive.fp.seek(sum(struct.unpack(_LOCAL_HEADER, archive.fp.read(struct.calcsize(_LOCAL_HEADER)))), io.SEEK_CUR)
+    seek_packed_bytes(archive, entry)
     return archive.fp.read(entry.compress_size), entry.compress_type, min(entry.file_size, sys.maxsize), entry.CRC
 
 
