@@ -16,7 +16,7 @@ from onomast.operators.chart_requests import answer_chart_requests
 from onomast.operators.metrics import Metrics
 from onomast.session import in_parallel, scratch_scope
 from onomast.tables import FORENAMES, KINDS, SURNAMES, Table
-from onomast.views import Views, by_kind
+from onomast.views import SharedViews, Views, by_kind
 from onomast.warehouse import Warehouse
 
 CHART_ANSWERS = Table("chart_answers")
@@ -85,7 +85,7 @@ _DATASETS = (
     ),
     _dataset(
         "year_coverage",
-        lambda views: by_kind(lambda kind: coverage.year_coverage(views.facts(kind), views.dimensions)),
+        lambda views: by_kind(lambda kind: coverage.coverage_of_figures(views.year_figures(kind), views.dimensions)),
         "kind country year",
         rows="sum(row_count)",
     ),
@@ -162,14 +162,14 @@ _DATASETS = (
     ),
     _dataset(
         "forename_share_history",
-        lambda views: trends.share_history(views.facts(FORENAMES), views.dimensions),
+        lambda views: trends.share_history(views.facts(FORENAMES), views.dimensions, views.year_figures(FORENAMES)),
         "name country country_code gender year",
         total_births="sum(count)",
         pct_of_births="avg(pct_of_year_total)",
     ),
     _dataset(
         "top_name_share",
-        lambda views: trends.top_name_share(views.facts(FORENAMES), views.dimensions),
+        lambda views: trends.top_name_share(views.facts(FORENAMES), views.dimensions, views.year_figures(FORENAMES)),
         "top_name country country_code gender year",
         top_name_pct="avg(top_name_pct)",
     ),
@@ -180,8 +180,8 @@ DATASETS = {dataset.name: dataset for dataset in _DATASETS}
 def refresh_dashboards(warehouse: Warehouse, now: datetime) -> dict[str, DataFrame]:
     """Store every dataset from one build of the marts, made first if there is none. Returns them as stored."""
     ensure_marts(warehouse, now)
-    with warehouse.transaction() as draft:
-        views = Views(draft, now)
+    with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
+        views = SharedViews(draft, now)
 
         def store(dataset: Dataset) -> DataFrame:
             return draft.replace(dataset.table, dataset.derive(views))

@@ -42,7 +42,12 @@ def births_cube(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def year_coverage(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The number of facts per country and year, for countries with more than one year. The year is a label."""
-    years = with_time_series(facts.groupBy("country_id", "year").agg(F.count("*").alias("row_count")))
+    return coverage_of_figures(facts.withColumn("names", F.lit(1)), dimensions)
+
+
+def coverage_of_figures(figures: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """`year_coverage` from rows that each stand for a number of `names`."""
+    years = with_time_series(figures.groupBy("country_id", "year").agg(F.sum("names").alias("row_count")))
     return dimensions.label(years).selectExpr("country", "string(year) AS year", "row_count")
 
 

@@ -33,6 +33,12 @@ def count_levels(facts: DataFrame, kind: Kind) -> DataFrame:
     )
 
 
+def year_figures(facts: DataFrame, kind: Kind) -> DataFrame:
+    """One row per country, year and, for forenames, gender: its `names` and their `total` and `highest` count."""
+    figures = F.count("*").alias("names"), F.sum("count").alias("total"), F.max("count").alias("highest")
+    return facts.groupBy(*kind.group).agg(*figures)
+
+
 def rank_facts(facts: DataFrame, kind: Kind, max_rank: int | None = None) -> DataFrame:
     """Add `rank` and `pct_of_year_total`, optionally for the best ranks only. Counts 10, 10, 5 rank 1, 1, 3."""
     levels = _level_ranks(facts, kind)

@@ -9,7 +9,7 @@ from onomast.functions.numbers import WIDE_INTEGER, per_million, percent, sum_wh
 from onomast.operators.dimensions import Dimensions, label_columns
 from onomast.operators.facts import last_year
 from onomast.operators.frames import union_all
-from onomast.operators.rankings import count_levels, with_time_series
+from onomast.operators.rankings import count_levels, with_time_series, year_figures
 from onomast.tables import FORENAMES, Kind
 
 # A trend compares two periods of this length, and takes a change of more than this percentage.
@@ -27,22 +27,25 @@ def per_capita(facts: DataFrame, kind: Kind, dimensions: Dimensions) -> DataFram
     return dimensions.label(facts).select("name", *label_columns(kind), "year", "count", rate)
 
 
-def share_history(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Every forename fact with its share of the year's births, for countries with more than one year."""
+def share_history(facts: DataFrame, dimensions: Dimensions, figures: DataFrame | None = None) -> DataFrame:
+    """Every forename fact with its share of the year's births, for countries with more than one year.
+
+    A caller that has the `year_figures` of the facts at hand can give them as `figures`, which saves a scan.
+    """
     share = percent(F.col("count"), F.col("total")).alias("pct_of_year_total")
-    return dimensions.label(_with_year_figures(facts)).select("name", *FORENAME_LABELS, "year", "count", share)
+    return dimensions.label(_with_year_figures(facts, figures)).select("name", *FORENAME_LABELS, "year", "count", share)
 
 
-def top_name_share(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Each year's leading forenames, ties included, and their share, for countries with more than one year."""
-    leaders = dimensions.label(_with_year_figures(facts).where("count = highest"))
+def top_name_share(facts: DataFrame, dimensions: Dimensions, figures: DataFrame | None = None) -> DataFrame:
+    """Each year's leading forenames, ties included, and their share. Countries and `figures` as in `share_history`."""
+    leaders = dimensions.label(_with_year_figures(facts, figures).where("count = highest"))
     share = percent(F.col("count"), F.col("total")).alias("top_name_pct")
     return leaders.select(F.col("name").alias("top_name"), *FORENAME_LABELS, "year", share)
 
 
-def _with_year_figures(facts: DataFrame) -> DataFrame:
+def _with_year_figures(facts: DataFrame, figures: DataFrame | None = None) -> DataFrame:
     """Add the `total` and `highest` count of each group. There is at most one per country, gender and year."""
-    figures = facts.groupBy(*FORENAMES.group).agg(F.sum("count").alias("total"), F.max("count").alias("highest"))
+    figures = year_figures(facts, FORENAMES) if figures is None else figures
     return facts.join(F.broadcast(with_time_series(figures)), list(FORENAMES.group))
 
 

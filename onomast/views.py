@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onomast import tables
@@ -15,9 +15,9 @@ from onomast.operators.dimensions import Dimensions
 from onomast.operators.facts import build_facts, build_latest_facts, conform, source_countries
 from onomast.operators.frames import is_small, union_all
 from onomast.operators.gate import latest_batches
-from onomast.operators.rankings import find_latest_years, rank_facts
+from onomast.operators.rankings import find_latest_years, rank_facts, year_figures
 from onomast.operators.staging import Staging
-from onomast.session import materialize
+from onomast.session import in_parallel, materialize
 from onomast.tables import KINDS, Kind, Table
 from onomast.warehouse import Scope, Warehouse
 
@@ -106,9 +106,13 @@ class Views:
         """
         if not self.warehouse.has_written(kind.facts):
             return build_latest_facts(self._staging_of(kind, country), self.dimensions)
-        years, is_latest = find_latest_years(self.facts(kind, country), kind)
+        years, is_latest = self._latest_years(self.facts(kind, country), kind)
         return self.facts(kind, country, years).where(is_latest)
 
+    def year_figures(self, kind: Kind) -> DataFrame:
+        """The number of `facts` of each group, and their total and highest count."""
+        return year_figures(self.facts(kind), kind)
+
     def stored_facts(self, kind: Kind) -> DataFrame:
         """`facts` for callers that read them many times."""
         return self.facts(kind) if self.warehouse.has_written(kind.facts) else materialize(self.facts(kind))
@@ -133,9 +137,12 @@ class Views:
         """The `rankings` of the latest year of each country and gender."""
         if not self.warehouse.has_written(kind.rankings):
             return rank_facts(self.latest_facts(kind, country), kind, max_rank)
-        years, is_latest = find_latest_years(self.rankings(kind, country), kind)
+        years, is_latest = self._latest_years(self.rankings(kind, country), kind)
         return self.rankings(kind, country, years, max_rank).where(is_latest)
 
+    def _latest_years(self, rows: DataFrame, kind: Kind) -> tuple[list[int], Column]:
+        return find_latest_years(rows, kind)
+
     def _staging_of(self, kind: Kind, country: str | None) -> Staging:
         return self.staging(kind, self.sources_of(self.dimensions.countries_with(country)) if country else None)
 
@@ -146,6 +153,25 @@ class Views:
         return rows if years is None else rows.where(F.col("year").isin(*years))
 
 
+class SharedViews(Views):
+    """Views for many reports on one state of the marts.
+
+    Each kind's facts are scanned once for their `year_figures`, which are stored and also give the latest years.
+    """
+
+    def __init__(self, warehouse: Warehouse, now: datetime):
+        super().__init__(warehouse, now)
+        scans = (partial(materialize, year_figures(self.facts(kind), kind)) for kind in KINDS)
+        self._figures = dict(zip((kind.name for kind in KINDS), in_parallel(warehouse.spark, *scans)))
+
+    def year_figures(self, kind: Kind) -> DataFrame:
+        """The stored figures."""
+        return self._figures[kind.name]
+
+    def _latest_years(self, rows: DataFrame, kind: Kind) -> tuple[list[int], Column]:
+        return find_latest_years(self.year_figures(kind), kind)
+
+
 def by_kind(build: Callable[[Kind], DataFrame]) -> DataFrame:
     """Stack what `build` gives for forenames and for surnames, behind a first column `kind`."""
     return union_all(build(kind).select(F.lit(kind.name).alias("kind"), "*") for kind in KINDS)
