@@ -242,13 +242,18 @@ def _local(tag: str) -> str:
 
 
 def _elements(xml: IO[bytes], tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements named `tag`, in any namespace, releasing each after use."""
-    suffix = "}" + tag
+    """Stream the elements named `tag`, in any namespace. Each leaves the tree after use, so that does not grow."""
+    suffix, parents = "}" + tag, []
     with xml:
-        for _, element in ElementTree.iterparse(xml):
+        for event, element in ElementTree.iterparse(xml, ("start", "end")):
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
             if element.tag.endswith(suffix) or element.tag == tag:
                 yield element
-                element.clear()
+                if parents:
+                    parents[-1].remove(element)
 
 
 def _string(item: ElementTree.Element) -> str:
