@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from onomast.operators.frames import carry_forward, union_all
+from onomast.operators.frames import carry_forward, is_small, union_all
 from onomast.operators.joins import lookup
 from onomast.session import materialize
 
@@ -71,7 +71,8 @@ def shared_cells(questions: DataFrame, datasets: Mapping[str, Chartable]) -> Dat
         number = F.when(F.array_contains("measured", at), F.get("numbers", at))
         return F.sum(number), F.count(number), F.max(number)
 
-    read = lookup(rows, by_key, "key", spread_by="texts").select("texts", "numbers", F.inline("cuts"))
+    asked = lookup(_likely_asked(rows, by_key), by_key, "key", spread_by="texts")
+    read = asked.where("cuts IS NOT NULL").select("texts", "numbers", F.inline("cuts"))
     texts = F.array(*(F.when(F.array_contains("cut.grain", at), F.get("texts", at)) for at in range(width)))
     cells = materialize(read.groupBy("cut", texts.alias("texts")).agg(_totals(totals, width)))
     is_ranged = F.col("cut.ranged").isNotNull()
@@ -107,6 +108,16 @@ def _in_common_shape(name: str, dataset: Chartable, in_use: set[tuple[str, int |
     )
 
 
+def _likely_asked(rows: DataFrame, by_key: DataFrame) -> DataFrame:
+    """Where keys are too many to broadcast but their hashes are not, drop other rows before they are shuffled."""
+    if is_small(by_key):
+        return rows
+    hashes = materialize(by_key.select(F.hash("key").alias("key_hash")))
+    if not is_small(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), F.hash("key") == F.col("key_hash"), "left_semi")
+
+
 def _totals(aggregates: Callable[[int], tuple[Column, Column, Column]], width: int) -> Column:
     parts = F.array(*(F.struct(*aggregates(at)) for at in range(width)))
     return parts.cast(f"array<struct<total: decimal(38, 4), counted: bigint, highest: {NUMBER}>>").alias("totals")

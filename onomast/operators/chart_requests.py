@@ -3,22 +3,24 @@
 Requests are data, never code: names are looked up in a catalogue, and the rows of all datasets take one shape,
 an array of texts and one of numbers. Requests that differ only in labels are one question. A question meets
 no rows, only the cells that it shares with all others that need the same columns, so the plan has the same few
-joins however many requests there are.
+joins however many requests there are. Only broad questions with nobody to share cells with read the rows themselves.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onomast.operators.chart_cells import Chartable, comparable, shared_cells, with_cuts
-from onomast.operators.frames import number_rows
+from onomast.operators.chart_scans import broad_questions, scanned_groups
+from onomast.operators.frames import number_rows, union_all
 from onomast.operators.joins import hand_out, join_in_cells
 from onomast.operators.metrics import COMPARISONS
-from onomast.session import materialize
+from onomast.session import in_parallel, materialize
 
 # Up to this limit, Spark lets every task keep only its best groups of a question before they are shuffled.
 MAX_TOP_GROUPS = 1000
@@ -60,10 +62,20 @@ def answer_chart_requests(requests: DataFrame, datasets: Mapping[str, Chartable]
     checked = materialize(_check(requests, datasets))
     distinct = checked.where("status = 'ok'").select("question", *ASKED).dropDuplicates(["question"])
     questions = materialize(with_cuts(distinct))
-    groups = _aggregate(join_in_cells(questions, shared_cells(questions, datasets), "cut"))
+    broad = broad_questions(questions, datasets)
+    sharing = questions.where(~F.col("question").isin([each.question for each in broad]))
     first = F.col("values")[0]
     order = [F.when(F.col("descending"), -first).otherwise(first).asc_nulls_last(), "group"]
-    ranked = number_rows(contenders(groups, questions, order), ["question"], order, "position")
+
+    def best(groups: DataFrame) -> DataFrame:
+        return materialize(contenders(groups, questions, order))
+
+    def best_from_cells() -> DataFrame:
+        return best(_aggregate(join_in_cells(sharing, shared_cells(sharing, datasets), "cut")))
+
+    scans = (partial(best, groups) for groups in scanned_groups(broad, datasets))
+    found = union_all(in_parallel(requests.sparkSession, best_from_cells, *scans))
+    ranked = number_rows(found, ["question"], order, "position")
     answers = ranked.where("row_limit IS NULL OR position <= row_limit")
     asked = checked.select("request_id", "status", "labels", "question")
     return hand_out(asked, answers.select("question", "position", "group", "values"), "question").select(

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from onomast.jobs.dashboards import DATASETS
-from onomast.operators import chart_requests
+from onomast.operators import chart_requests, chart_scans
 from onomast.operators.chart_cells import Chartable
 from onomast.operators.chart_requests import answer_chart_requests
 from onomast.operators.metrics import COMPARISONS
@@ -108,6 +108,33 @@ def test_a_thousand_range_questions_share_a_few_passes_over_their_dataset(spark,
     assert questions.select("cut.key.at", "cut.grain").distinct().count() == 3 and cells.count() < len(rows) / 2
 
 
+def test_broad_questions_need_no_cells_and_get_the_same_answers(spark, monkeypatch):
+    rows = spark.range(12_000).selectExpr(
+        "nullif(concat('n', id % 4001), 'n7') AS name", "int(2000 + id % 2) AS year", "nullif(id % 97, 5) / 10 AS share"
+    )
+    figures = [(None, aggregate, "share") for aggregate in (*AGGREGATES, "count_distinct")]
+    asked = [
+        (figures, ["name"], [], True, 7),
+        (figures, ["name"], [("year", "==", ["2000.0", "2001"]), ("name", "<", ["n11", "n10"])], False, None),
+        (figures, ["name"], [("year", "==", ["2001"]), ("name", "<", ["n2"])], True, 1001),
+        ([(None, "count_distinct", "name")], [], [("share", ">", ["9", "-0"])], True, None),
+        ([(None, "count_distinct", "name")], [], [("share", ">", ["1e3"])], True, None),
+        (figures, ["year", "year"], [("name", "==", ["n5"])], True, None),
+    ]
+    requests = spark.createDataFrame([(at, "d", *each) for at, each in enumerate(asked)], CHART_REQUESTS.schema)
+    cells, join = [], chart_requests.join_in_cells
+    monkeypatch.setattr(chart_requests, "join_in_cells", lambda *sides: cells.append(sides[1].count()) or join(*sides))
+
+    def answers():
+        found = answer_chart_requests(requests, {"d": Chartable(rows, ["name", "year"])})
+        return found.orderBy("request_id", "position").collect()
+
+    scanned = answers()
+    monkeypatch.setattr(chart_scans, "MAX_BROAD_QUESTIONS", 0)
+    assert scanned == answers() and len(scanned) > 1001
+    assert cells[0] == 3 and cells[1] > 10_000
+
+
 def test_tasks_keep_only_their_best_groups_before_the_shuffle(spark):
     groups = spark.range(9000).selectExpr("id % 3 AS question", "array(2, 5, NULL)[id % 3] AS row_limit", "id AS group")
     kept = chart_requests.contenders(groups, groups, ["group"])
