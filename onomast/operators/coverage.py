@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,12 @@ from pyspark.sql import functions as F
 from onomast.functions.numbers import per_million
 from onomast.operators.dimensions import Dimensions
 from onomast.operators.rankings import with_time_series
+from onomast.session import materialize
 from onomast.tables import FORENAMES
 
+# A task of the cube holds up to eight sums for each of its facts, about a kilobyte together.
+CUBE_FACTS_PER_TASK = 100_000
+
 
 def volume_by_country(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Forename facts, distinct names and births per country and gender, over all years."""
@@ -28,11 +33,14 @@ def births_cube(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Births and distinct forenames for every subset of country, gender and year. Null stands for all.
 
     `cube` with a distinct count would shuffle eight copies of each fact. Here the facts are shuffled once,
-    by name, and copied afterwards. A name has at most one fact per country, gender and year.
+    by name, and copied afterwards. A name has at most one fact per country, gender and year. Spark sizes tasks by
+    their shuffled bytes and does not foresee the copies, so the number of tasks is set from the number of facts.
     """
+    facts = materialize(facts)
+    tasks = max(math.ceil(facts.count() / CUBE_FACTS_PER_TASK), facts.sparkSession.sparkContext.defaultParallelism)
     choices = ((F.col(column), F.lit(None).alias(column)) for column in FORENAMES.group)
     subsets = F.array(*(F.struct(*subset) for subset in product(*choices)))
-    copies = facts.repartition("name").select("name", "count", F.inline(subsets))
+    copies = facts.repartition(tasks, "name").select("name", "count", F.inline(subsets))
     names = copies.groupBy("name", *FORENAMES.group).agg(F.sum("count").alias("births"))
     cube = names.groupBy(*FORENAMES.group).agg(
         F.sum("births").alias("total_births"), F.count("*").alias("unique_names")

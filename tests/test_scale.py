@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from onomast.operators import chains, fingerprints, frames, joins, trends
+from onomast.operators import chains, coverage, fingerprints, frames, joins, trends
 from onomast.operators.rankings import count_levels, rank_facts
 from onomast.operators.staging import Staging
 from onomast.plans import runs
@@ -207,3 +207,15 @@ def test_plans_leave_the_session_as_it_is(spark, odd_dir):
     settings = session.conf.getAll
     PLANS["source_scorecard"](session, odd_dir).collect()
     assert session.conf.getAll == settings
+
+
+def test_the_cube_gets_more_tasks_as_its_facts_grow(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(coverage, "CUBE_FACTS_PER_TASK", 10)
+    tasks = 3 * spark.sparkContext.defaultParallelism + 1
+    facts = spark.range(10 * tasks).selectExpr(
+        "string(id DIV 2) AS name", "1L AS gender_id", "1L AS country_id", "int(2000 + id % 2) AS year", "3L AS count"
+    )
+    cube = coverage.births_cube(facts, reading(spark, odd_dir).dimensions)
+    assert re.search(rf"hashpartitioning\(name#\d+, {tasks}\), REPARTITION_BY_NUM", executed_plan(cube))
+    totals = [(None, 30 * tasks, 5 * tasks), (2000, 15 * tasks, 5 * tasks), (2001, 15 * tasks, 5 * tasks)]
+    assert_rows(cube.select("year", "total_births", "unique_names"), totals * 4)
