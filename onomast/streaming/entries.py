@@ -22,20 +22,24 @@ from onomast.operators.entries import ENTRY_FIELDS, validate_changes
 from onomast.operators.frames import union_all
 from onomast.session import in_parallel, materialize_result
 from onomast.streaming.feeds import into_warehouse, take_turn
-from onomast.streaming.state import INVALID, KEPT, REVISED, EntryTracker, thin_out_changes
+from onomast.streaming.state import INVALID, KEPT, REVISED, Bundled, EntryTracker, thin_out_changes
 from onomast.warehouse import Transaction, Warehouse
 
 # A change is carried through the state as JSON, with its time in microseconds.
 _CARRIED = INVALID_CHANGES.schema.replace("timestamp", "bigint")
 _BEFORE_ALL_CHANGES = -(2**63)
+# Neighbouring ids share a value of the state, whose size is thus bounded. Of an invalid change it holds only the id.
+_BUNDLE = {"entries": "if(invalid_id IS NULL, entry_id DIV 256, NULL)", "invalid_changes": "invalid_id DIV 2048"}
 
 
 def track_entries(change_stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Maintain the `current_entries` so that they always reflect all changes so far, in `change_id` order."""
-    name, known = take_turn(warehouse, "entry_changes", BATCH_MERGES, _known_changes)
+    name, known = take_turn(warehouse, "entry_bundles", BATCH_MERGES, _known_changes)
     changes = _as_tracked(change_stream, known=False).unionByName(known)
-    keyed = changes.mapInArrow(thin_out_changes, known.schema).groupBy("entry_id", "invalid_id")
-    events = keyed.transformWithState(EntryTracker(), EntryTracker.OUTPUT, outputMode="Append", timeMode="None")
+    thinned = changes.mapInArrow(thin_out_changes, known.schema)
+    keyed = thinned.withColumns({column: F.expr(value) for column, value in _BUNDLE.items()}).groupBy(*_BUNDLE)
+    tracker = Bundled(EntryTracker(), ["entry_id", "invalid_id"])
+    events = keyed.transformWithState(tracker, EntryTracker.OUTPUT, outputMode="Append", timeMode="None")
     return into_warehouse(events, warehouse, name, _store_events)
 
 
