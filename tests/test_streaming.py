@@ -16,7 +16,7 @@ from onomast.jobs.load import load_landing_files
 from onomast.jobs.marts import refresh_marts
 from onomast.operators import frames
 from onomast.streaming import arrivals, entries, monitors, rankings
-from onomast.streaming.feeds import drain, read_feed
+from onomast.streaming.feeds import drain, launch, read_feed
 from onomast.tables import ENTRY_CHANGES, FILE_LOG, FORENAMES, RELEASE_FILES, SURNAMES, USER_ENTRIES
 from onomast.warehouse import Warehouse
 from tests.builders import FEMALE, NOW, assert_rows, source, zipped
@@ -284,3 +284,13 @@ def test_a_batch_of_files_reads_nothing_of_the_history_in_other_years(make_feed,
     with spoiling(file for name in tables for file in tmp_path.glob(f"warehouse/{name}/**/*.parquet")):
         assert cost_of_a_year(2021) <= 1.2 * at_first < 1000
     assert_rows(feed.warehouse.read(FORENAMES.facts).where("year = 2021").select("count"), [[1], [1]])
+
+
+def test_many_files_share_a_few_values_of_the_state(make_feed, monkeypatch):
+    monkeypatch.setattr(arrivals, "FILE_BUNDLES", 2)
+    feed = make_feed(RELEASE_FILES)
+    stream = feed.deliver(*((f"main/yob{year}.txt", b"Ann,F,1", NOW) for year in range(1980, 2020)))
+    query = launch(arrivals.load_arrivals(stream, feed.warehouse, lambda: NOW).trigger(availableNow=True))
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 2
+    assert feed.warehouse.read(FORENAMES.facts).count() == 40
