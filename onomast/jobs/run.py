@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -17,6 +17,7 @@ from onomast.manifest import Manifest
 from onomast.operators import checks, gate
 from onomast.operators.frames import union_all
 from onomast.operators.monitoring import raw_row_counts
+from onomast.operators.staging import Staging, StoredStaging
 from onomast.session import in_parallel, scratch_scope
 from onomast.sources.landing import match_files
 from onomast.sources.pages import PAGE_READERS
@@ -65,10 +66,11 @@ def run_sources(
                 report = _audit(draft, sources, outcomes, now, until=now)
                 _publish_what_passed(draft, sources, report, now)
             else:
+                staged = _stage_once(draft, now) if source_ids is None else ()
                 report, _ = in_parallel(
                     warehouse.spark,
-                    partial(_audit, draft, sources, outcomes, now),
-                    partial(refresh_marts, draft, now, None if source_ids is None else sources),
+                    partial(_audit, draft, sources, outcomes, now, staged=staged),
+                    partial(refresh_marts, draft, now, None if source_ids is None else sources, staged=staged),
                 )
                 if draft.has_written(WITHHELD_SOURCES):
                     draft.replace(WITHHELD_SOURCES, report.limit(0), sources.scope)
@@ -77,6 +79,12 @@ def run_sources(
     return report
 
 
+def _stage_once(draft: Transaction, now: datetime) -> list[Staging]:
+    """Both raw tables staged, for a full run, whose checks and marts need the same rows."""
+    views = Views(draft, now)
+    return in_parallel(draft.spark, *(partial(StoredStaging, views.staging(kind)) for kind in KINDS))
+
+
 def _publish_what_passed(draft: Transaction, sources: Manifest, report: DataFrame, now: datetime) -> None:
     judged = report.where(F.col("load_outcome") != FAILED)
     draft.replace(WITHHELD_SOURCES, judged.where(STOPPED), Scope.of(judged, "source_id"))
@@ -112,7 +120,12 @@ def _take_in(
 
 
 def _audit(
-    draft: Transaction, sources: Manifest, outcomes: dict[str, str], now: datetime, until: datetime | None = None
+    draft: Transaction,
+    sources: Manifest,
+    outcomes: dict[str, str],
+    now: datetime,
+    until: datetime | None = None,
+    staged: Sequence[Staging] = (),
 ) -> DataFrame:
     """Quarantine, check and gate `sources`, and log how each fared.
 
@@ -132,7 +145,7 @@ def _audit(
     judged, results, ages = in_parallel(
         draft.spark,
         quarantine_and_gate,
-        partial(audit.check_columns, draft, sources, now),
+        partial(audit.check_columns, draft, sources, now, staged),
         partial(audit.check_freshness, draft, sources, now),
     )
     findings = (
