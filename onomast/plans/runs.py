@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from onomast.jobs.run import run_sources
 from onomast.operators.frames import union_all
 from onomast.operators.joins import lookup
 from onomast.plans.context import MAIN_SOURCE, WIKI_SITE, writing
+from onomast.session import in_parallel
 from onomast.tables import FORENAMES
 from onomast.views import by_kind
 from onomast.warehouse import Warehouse
@@ -202,9 +204,11 @@ def merge_reloaded_facts(spark: SparkSession, data_dir: str, *, out: str | None
     """Reload the changed forename sources, merge that into the stored facts, and return what changed."""
     views = writing(spark, data_dir, out)
     with views.warehouse.transaction() as draft:
+        steps = [partial(load_landing_files, draft, views.now, views.manifest.of_kind(FORENAMES).ids)]
         if not draft.has_written(FORENAMES.facts):
-            draft.replace(FORENAMES.facts, views.facts(FORENAMES))
-        outcomes = load_landing_files(draft, views.now, views.manifest.of_kind(FORENAMES).ids)
+            # These read the raw rows as published, which the load leaves where they are.
+            steps.append(partial(draft.replace, FORENAMES.facts, views.facts(FORENAMES)))
+        outcomes, *_ = in_parallel(spark, *steps)
         reloaded = views.manifest.where(lambda source: outcomes.get(source.source_id) == LOADED)
         return marts.merge_facts(draft, FORENAMES, reloaded, views.now)
 
