@@ -81,11 +81,12 @@ def listed_names(
     entries = evaluate_once(_decoded_links(_only(pages, visits)), decoded=strip(F.col("text")))
     text = F.col("decoded")
     name = F.when(text.endswith(")"), strip(F.substring_index(text, "(", 1))).otherwise(text)
-    names = entries.select("url", "position", name.alias("name")).join(visits, "url")
+    named = evaluate_once(entries.select("url", "position", name.alias("name")), folded=fold_case(F.col("name")))
+    names = named.join(visits.withColumn("folded_stop", fold_case(F.col("stop_name"))), "url")
 
-    folded = fold_case(F.col("name"))
+    folded = F.col("folded")
     no_name = (F.col("name") == "") | folded.rlike(rf"\A(?:{'|'.join(NOT_NAMES)})")
-    overview = folded.eqNullSafe(fold_case(F.col("stop_name")))
+    overview = folded.eqNullSafe(F.col("folded_stop"))
     kept = names.where(~overview & ~(paged & no_name))
     return kept.select("target_id", "page_no", "position", "source_id", "name", "origin_tag")
 
@@ -150,6 +151,8 @@ def _decoded_links(pages: DataFrame) -> DataFrame:
         pages.select("url", _listed_entries().alias("entries"))
         .withColumn("encoded", F.array_distinct(F.filter("entries", lambda entry: entry.contains("&"))))
         .withColumn("decoded", F.map_from_arrays("encoded", unescape("encoded")))
-        .select("url", "decoded", F.posexplode("entries"))
+        # For a plain explode, Spark would search every page twice more, only to see whether it has entries.
+        .select("url", "decoded", F.posexplode_outer("entries"))
+        .where("pos IS NOT NULL")
     )
     return entries.selectExpr("url", "pos + 1 AS position", "coalesce(decoded[col], col) AS text")
